@@ -1,7 +1,8 @@
 """The plain SQL that states what a job returns, for checking its results with DuckDB.
 
-The statements lie in the ``sql`` folders beside the jobs and are written for clarity, not for
-scale. One that builds on others names them in a ``-- uses:`` line.
+The statements lie in the ``sql`` folders beside the jobs and assume the default settings. They are
+written for clarity on small data and never run on Spark. One that builds on others names them in a
+line ``-- uses: first, second as other_name``.
 """
 
 import re
@@ -18,13 +19,17 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over the input tables, with all it builds on in a WITH clause."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_texts()[part]})" for part in _needed(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    parts = (f"{alias} AS MATERIALIZED (\n{text})" for alias, text in _needed(name).items())
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
-def _needed(name: str) -> list[str]:
-    used = [part for line in _USES.findall(_texts()[name]) for part in line.split(", ")]
-    return list(dict.fromkeys([*(needed for part in used for needed in _needed(part)), name]))
+def _needed(use: str) -> dict[str, str]:
+    name, _, alias = use.partition(" as ")
+    needed = {}
+    for line in _USES.findall(_texts()[name]):
+        for used in line.split(", "):
+            needed |= _needed(used)
+    return needed | {alias or name: _texts()[name]}
 
 
 @cache
