@@ -1,11 +1,11 @@
 """Jobs that keep stored tables current while bars are delivered, corrected and withdrawn."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilwatch.functions.times import day_start
+from coilwatch.functions.times import DAY, day_start
 from coilwatch.operators import revisions
 from coilwatch.operators.bars import BAR_KEY, clean_bars, fetch_dates
 from coilwatch.operators.indicators import INDICATORS, with_indicators
@@ -28,19 +28,19 @@ def merge_load(store: StoredTable, label: str, load: DataFrame) -> None:
 
 
 def bar_store_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, until: date | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, before: date | None = None
 ) -> DataFrame:
     """Merge each UTC day's downloads into ``bar_store``, starting at the first day not yet in it.
 
     A load writes only the bars that it touches and becomes visible all at once. A day is merged
-    only once, so pass ``until`` to leave out one whose downloads are still coming in.
+    only once, so pass today as ``before`` while its downloads are still coming in.
     """
     store = bar_store(spark, output_folder(spark, output_dir))
     deliveries = read_table(spark, data_dir, "raw_bars")
     fetched_at, applied = F.col("fetched_at"), store.labels()
-    for day in fetch_dates(deliveries, until):
+    for day in fetch_dates(deliveries, before and before - DAY):
         if str(day) not in applied:
-            that_day = (fetched_at >= day_start(day)) & (fetched_at < day_start(day + timedelta(1)))
+            that_day = (fetched_at >= day_start(day)) & (fetched_at < day_start(day + DAY))
             merge_load(store, str(day), deliveries.where(that_day))
     return store.read()
 
