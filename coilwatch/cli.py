@@ -18,7 +18,6 @@ from coilwatch.errors import RunFailedError
 from coilwatch.session import build_session
 from coilwatch.settings import INDIA_TIME, RUN_START_UTC
 from coilwatch.sources.chat import http_post
-from coilwatch.sources.outputs import write_table
 from coilwatch.sources.quotes import url_client
 
 # Arguments that are functions in Python are given as URL templates on the command line.
@@ -42,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except RunFailedError:
         return 1
     if given.save:
-        result = write_table(result, given.save)
+        result.write.parquet(given.save)
+        result = result.sparkSession.read.parquet(given.save)
     if given.show:
         result.orderBy(*result.columns[:2]).show(given.show, truncate=60)
     return 0
@@ -53,9 +53,10 @@ def _parser(jobs: dict[str, catalog.Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet table for the result")
         command.add_argument("--show", type=int, default=20, metavar="N", help="print N rows")
         command.add_argument("--quiet", action="store_true", help="log errors only")
         for option in _options(job):
@@ -110,7 +111,11 @@ def _reader(kind: type) -> Callable[[str], Any]:
     if kind in (int, float, str):
         return kind
     parts = get_type_hints(kind).values()
-    return lambda text: kind(*(part(each) for part, each in zip(parts, text.split(","), strict=True)))
+
+    def read_record(text: str) -> Any:
+        return kind(*(part(each) for part, each in zip(parts, text.split(","), strict=True)))
+
+    return read_record
 
 
 def _value(name: str, default: Any, given: argparse.Namespace) -> Any:

@@ -20,7 +20,7 @@ def percent_change(later: Column | str, earlier: Column | str) -> Column:
 
 def ratio(dividend: str, divisor: str) -> Column:
     """The quotient of two columns, null unless the divisor is positive."""
-    return F.when(F.col(divisor) > 0, F.try_divide(dividend, divisor))
+    return F.expr(f"if({divisor} > 0, try_divide({dividend}, {divisor}), null)")
 
 
 def clamp(value: Column, limit: float) -> Column:

@@ -17,7 +17,7 @@ def equities(bars: DataFrame, benchmark: str) -> DataFrame:
 
 
 def benchmark_closes(bars: DataFrame, benchmark: str) -> DataFrame:
-    """The benchmark's closes with ``session_no`` from 1, stored because they are read repeatedly."""
+    """The benchmark's closes with ``session_no`` from 1, stored because they are read often."""
     closes = bars.where(F.col("ticker") == benchmark).select("ticker", "bar_date", "close_px")
     return materialize(closes.withColumn("session_no", bar_no()))
 
@@ -29,15 +29,15 @@ def join_as_of(rows: DataFrame, series: DataFrame, day: str, **values: Column) -
     Days after the last bar look up that bar. Rows before the first one get nulls.
     """
     first_day = F.unix_date("bar_date")
-    last_day = F.coalesce(later(first_day) - 1, first_day)
+    last_day = F.coalesce(later("unix_date(bar_date) - 1"), first_day)
     calendar = series.select(
         F.sequence(first_day, last_day).alias("_days"),
         *(value.alias(name) for name, value in values.items()),
-    ).select(F.explode("_days").alias("_day"), *values)
+    ).selectExpr("explode(_days) as _day", *values)
     end = series.agg(F.max(first_day)).scalar()
-    wanted = F.when(F.col(day).isNotNull(), F.least(F.unix_date(day), end))
-    joined = rows.withColumn("_day", wanted).join(F.broadcast(calendar), "_day", "left")
-    return joined.drop("_day")
+    wanted = F.when(F.isnotnull(day), F.least(F.unix_date(day), end))
+    placed = rows.drop(*values).withColumn("_day", wanted)
+    return placed.join(F.broadcast(calendar), "_day", "left").drop("_day")
 
 
 def with_session_no(bars: DataFrame, market: DataFrame) -> DataFrame:
@@ -46,4 +46,5 @@ def with_session_no(bars: DataFrame, market: DataFrame) -> DataFrame:
         bars, market, "bar_date", session_no=F.col("session_no"), session_date=F.col("bar_date")
     )
     on_session = F.col("bar_date").eqNullSafe(F.col("session_date"))
-    return placed.fillna(0, ["session_no"]).withColumn("on_session", on_session).drop("session_date")
+    flagged = placed.withColumn("on_session", on_session).drop("session_date")
+    return flagged.fillna(0, ["session_no"])

@@ -19,7 +19,9 @@ _CENTRE_TOLERANCE = 0.05
 _SHAPES_PER_PARTITION = 20_000
 
 
-def assign_clusters(shapes: DataFrame, clusters: int = CLUSTERS, restarts: int = RESTARTS) -> DataFrame:
+def assign_clusters(
+    shapes: DataFrame, clusters: int = CLUSTERS, restarts: int = RESTARTS
+) -> DataFrame:
     """Add ``cluster_no``, counted from 1 in the order of each cluster's least ticker.
 
     No cluster is empty and identical shapes stay together. Seeding samples per partition, so the

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import doubles
 from coilwatch.functions.numbers import total
+from coilwatch.operators.skew import spread
 from coilwatch.operators.vectors import RETURN_SESSIONS, as_matrix, dot
 from coilwatch.session import materialize
 
@@ -47,11 +48,14 @@ def pairs_within(
         members.join(oversized, list(bucket), "left")
         .withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .withColumn("low_block", F.least("block", "other"))
+        .withColumn("high_block", F.greatest("block", "other"))
         .select(*tile, "block", "ticker", "vector", "earlier_keys")
-        .repartition(*tile)
+        .transform(spread, *tile)
         .groupBy(*tile)
-        .applyInArrow(lambda rows: _tile_pairs(rows, threshold), "a string, b string, correlation double")
+        .applyInArrow(
+            lambda rows: _tile_pairs(rows, threshold), "a string, b string, correlation double"
+        )
         .selectExpr("least(a, b) as ticker_a", "greatest(a, b) as ticker_b", "correlation")
     )
 
@@ -88,7 +92,8 @@ def index_pairs(
     vectors: DataFrame, members: DataFrame, threshold: float = LINK_CORRELATION
 ) -> DataFrame:
     """``ticker_a`` and ``ticker_b`` of all correlated pairs that share an index; none is missed."""
-    rows = members.join(vectors, "ticker").withColumn("earlier_keys", F.array().cast("array<bigint>"))
+    no_keys = F.array().cast("array<bigint>")
+    rows = members.join(vectors, "ticker").withColumn("earlier_keys", no_keys)
     return pairs_within(rows, ["index_name"], threshold).select("ticker_a", "ticker_b").distinct()
 
 

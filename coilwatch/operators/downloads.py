@@ -28,7 +28,7 @@ def wide_bars(downloads: DataFrame) -> DataFrame:
 
 
 def merge_batches(downloads: DataFrame) -> DataFrame:
-    """Per run, each of its tickers on each of its dates, with the bar of the latest file or nulls."""
+    """Per run, each of its tickers on each of its dates, with the latest file's bar or nulls."""
     dated = wide_csv.data_lines(downloads).where(F.col("bar_date").isNotNull())
     dates = dated.select("run_id", "bar_date").distinct()
     tickers = (
@@ -39,6 +39,7 @@ def merge_batches(downloads: DataFrame) -> DataFrame:
     )
     key = ["run_id", "ticker", "bar_date"]
     picked = [F.max_by(name, "download_id").alias(name) for name in BAR_VALUES]
-    bars = wide_bars(downloads).groupBy(*key).agg(F.max("download_id").alias("download_id"), *picked)
+    latest_file = F.max("download_id").alias("download_id")
+    bars = wide_bars(downloads).groupBy(*key).agg(latest_file, *picked)
     grid = skew.spread_join(tickers, dates, ["run_id"], fan_out=_USUAL_DATES_PER_RUN)
     return grid.join(bars, key, "left")

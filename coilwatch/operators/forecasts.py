@@ -24,7 +24,7 @@ VOLUME_FEATURES = ("log_volume", "log_mean_volume")
 
 
 def breakout_examples(judged: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
-    """Every close above resistance, with ``won``, ``is_train`` and features capped against outliers."""
+    """Every close above resistance, with ``won``, ``is_train`` and features capped for outliers."""
     quantity = gate_quantities()
     features = {
         "volume_spike": F.least(quantity["volume_ratio"], F.lit(6.0)),
@@ -40,8 +40,10 @@ def breakout_examples(judged: DataFrame, split_date: date = SPLIT_DATE) -> DataF
     )
 
 
-def breakout_scores(examples: DataFrame, model: LinearModel, split_date: date = SPLIT_DATE) -> DataFrame:
-    """One row: the held-out log loss of the model, and of always predicting the training win rate."""
+def breakout_scores(
+    examples: DataFrame, model: LinearModel, split_date: date = SPLIT_DATE
+) -> DataFrame:
+    """One row: the held-out log loss of the model, and of predicting the training win rate."""
     (win_rate,) = examples.where("is_train").agg(F.avg(F.col("won").cast("double"))).first()
     usable = win_rate is not None and 0 < win_rate < 1
     base_odds = F.lit(math.log(win_rate / (1 - win_rate)) if usable else None).cast("double")
@@ -63,7 +65,9 @@ def volume_examples(indicators: DataFrame, split_date: date = SPLIT_DATE) -> Dat
     )
 
 
-def volume_scores(examples: DataFrame, model: LinearModel, split_date: date = SPLIT_DATE) -> DataFrame:
+def volume_scores(
+    examples: DataFrame, model: LinearModel, split_date: date = SPLIT_DATE
+) -> DataFrame:
     """One row: the held-out root mean squared error of the model, and of the plain volume mean."""
     actual = F.col("actual")
     errors = {"model_rmse": model.value() - actual, "mean_rmse": F.col("log_mean_volume") - actual}

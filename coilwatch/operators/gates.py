@@ -1,45 +1,43 @@
 """The six gates that make a bar a breakout, and the metrics reported with one."""
 
+from collections.abc import Mapping
+from dataclasses import asdict, fields
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coilwatch.functions.numbers import all_of, is_true, ratio, total
+from coilwatch.functions.numbers import ratio
 from coilwatch.operators.indicators import INDICATORS
 from coilwatch.settings import Thresholds
 
-GATES = ("trend", "contraction", "strength", "volume", "breakout", "chase")
+# Each gate's rule, with the fields of ``Thresholds`` in braces.
+GATE_RULES = {
+    "trend": "close_px > sma_200 and sma_50 > sma_200",
+    "contraction": "vcp_streak >= {min_streak}",
+    "strength": "return_50d > benchmark_return_50d",
+    "volume": "volume > {volume_floor} and volume > vol_sma_20 * {volume_multiple}",
+    "breakout": "close_px > resistance_50",
+    "chase": "close_px <= resistance_50 * {chase_limit}",
+}
+
+GATES = tuple(GATE_RULES)
 GATE_FLAGS = tuple(f"{gate}_ok" for gate in GATES)
 VERDICT = (*GATE_FLAGS, "gates_passed", "ready", "passes")
 METRICS = ("volume_spike_pct", "distance_from_resistance_pct", "atr_ratio", "relative_strength")
+THRESHOLDS = tuple(field.name for field in fields(Thresholds))
 
 
 def with_gates(rows: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Add the ``VERDICT`` to bars that have the indicators and ``benchmark_return_50d``.
 
-    A gate with an unknown input is closed, so no verdict is ever null. The fields of
-    ``thresholds`` may be columns, which lets each row be judged by its own setting.
+    A gate with an unknown input is closed, so no verdict is ever null.
     """
-    close, volume, ceiling = F.col("close_px"), F.col("volume"), F.col("resistance_50")
-    conditions = {
-        "trend_ok": (close > F.col("sma_200")) & (F.col("sma_50") > F.col("sma_200")),
-        "contraction_ok": F.col("vcp_streak") >= thresholds.min_streak,
-        "strength_ok": F.col("return_50d") > F.col("benchmark_return_50d"),
-        "volume_ok": (volume > thresholds.volume_floor)
-        & (volume > F.col("vol_sma_20") * thresholds.volume_multiple),
-        "breakout_ok": close > ceiling,
-        "chase_ok": close <= ceiling * thresholds.chase_limit,
-    }
-    flags = {name: is_true(condition) for name, condition in conditions.items()}
-    known = all_of(F.isnotnull(name) for name in (*INDICATORS, "benchmark_return_50d"))
-    ready = is_true(known & (ceiling > 0))
-    return rows.withColumns(
-        {
-            **flags,
-            "gates_passed": total(flag.cast("int") for flag in flags.values()),
-            "ready": ready,
-            "passes": ready & all_of(flags.values()),
-        }
-    )
+    return _with_verdict(rows, asdict(thresholds))
+
+
+def with_own_gates(rows: DataFrame) -> DataFrame:
+    """Like ``with_gates``, for rows that each bring their ``THRESHOLDS`` as columns."""
+    return _with_verdict(rows, {name: name for name in THRESHOLDS})
 
 
 def gate_margins(thresholds: Thresholds = Thresholds()) -> dict[str, tuple[Column, Column]]:
@@ -62,7 +60,7 @@ def gate_quantities() -> dict[str, Column]:
         "volume_ratio": ratio("volume", "vol_sma_20"),
         "resistance_ratio": ratio("close_px", "resistance_50"),
         "atr_ratio": ratio("prior_atr_10", "prior_atr_50"),
-        "relative_strength": F.col("return_50d") - F.col("benchmark_return_50d"),
+        "relative_strength": F.expr("return_50d - benchmark_return_50d"),
     }
 
 
@@ -77,3 +75,17 @@ def with_metrics(rows: DataFrame) -> DataFrame:
             "relative_strength": quantities["relative_strength"],
         }
     )
+
+
+def _with_verdict(rows: DataFrame, bounds: Mapping[str, object]) -> DataFrame:
+    rules = (rule.format(**bounds) for rule in GATE_RULES.values())
+    flags = {flag: f"(({rule}) is true)" for flag, rule in zip(GATE_FLAGS, rules)}
+    known = [f"{name} is not null" for name in (*INDICATORS, "benchmark_return_50d")]
+    ready = " and ".join([*known, "(resistance_50 > 0) is true"])
+    verdict = {
+        **flags,
+        "gates_passed": " + ".join(f"int({flag})" for flag in flags.values()),
+        "ready": ready,
+        "passes": " and ".join([*flags.values(), ready]),
+    }
+    return rows.withColumns({name: F.expr(rule) for name, rule in verdict.items()})

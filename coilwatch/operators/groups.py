@@ -16,11 +16,11 @@ def linked_groups(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     ``pairs`` holds each link once, with ``ticker_a`` before ``ticker_b``.
     """
     edges = materialize(pairs.selectExpr("ticker_a as low", "ticker_b as high"))
-    links = _both_ways(edges).groupBy(F.col("node").alias("ticker")).agg(F.count("*").alias("links"))
+    links = _both_ways(edges).groupBy("node").count().toDF("ticker", "links")
     stars = edges
     while not _is_star_forest(stars):
         stars = materialize(_small_star(_large_star(stars)))
-    sizes = stars.groupBy(F.col("low").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
+    sizes = stars.groupBy("low").agg(F.count("*") + 1).toDF("group_ticker", "group_size")
     return (
         tickers.select("ticker")
         .join(stars.withColumnRenamed("high", "ticker"), "ticker", "left")
@@ -40,18 +40,19 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the greater neighbours of every node on the least node around it."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").selectExpr("coalesce(least, low) as low", "high").distinct()
+    moved = edges.join(least, "low", "left")
+    return moved.selectExpr("coalesce(least, low) as low", "high").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its lesser neighbours on the least of these."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high").selectExpr("least as low", "if(low = least, high, low) as high")
-    return moved.distinct()
+    moved = edges.join(least, "high")
+    return moved.selectExpr("least as low", "if(low = least, high, low) as high").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
     has_lesser = F.min("neighbour") < F.col("node")
-    unsettled = _both_ways(edges).groupBy("node").agg((has_lesser & (F.count("*") > 1)).alias("open"))
-    return unsettled.where("open").isEmpty()
+    is_open = has_lesser & (F.count("*") > 1)
+    return _both_ways(edges).groupBy("node").agg(is_open.alias("open")).where("open").isEmpty()

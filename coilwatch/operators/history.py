@@ -1,6 +1,8 @@
 """The history that a run screens: a fixed span of months, from one source per ticker."""
 
+from calendar import monthrange
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +22,15 @@ def with_origin(batch: DataFrame, retry: DataFrame) -> DataFrame:
     )
 
 
-def span_start(run_date: Column, settings: ScreenSettings) -> Column:
+def span_start(run_date: date, settings: ScreenSettings) -> date:
     """The first day of a run's history. True-range averages start there, so it shapes results."""
-    return F.add_months(run_date, -settings.history_months)
+    year, month = divmod(run_date.year * 12 + run_date.month - 1 - settings.history_months, 12)
+    return date(year, month + 1, min(run_date.day, monthrange(year, month + 1)[1]))
 
 
 def in_span(settings: ScreenSettings) -> Column:
     """Whether a bar is dated within the run's history; Spark pushes this into the scan."""
-    run_date = F.lit(settings.run_date)
-    return F.col("bar_date").between(span_start(run_date, settings), run_date)
+    return F.col("bar_date").between(span_start(settings.run_date, settings), settings.run_date)
 
 
 def clean_span(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:
@@ -37,25 +39,26 @@ def clean_span(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> Da
 
 
 def keep_chosen_source(
-    rows: DataFrame, bars: Column, min_bars: int, within: Sequence[str] = ()
+    rows: DataFrame, bars: str, min_bars: int, within: Sequence[str] = ()
 ) -> DataFrame:
     """Keep a ticker's batch rows if they have enough bars, else its retry rows if those have.
 
-    ``bars`` is the number of bars that one row stands for. Sources are never mixed, because they
-    may have been adjusted for splits at different times.
+    The expression ``bars`` gives the number of bars that one row stands for. Sources are never
+    mixed, because they may have been adjusted for splits at different times.
     """
     ticker = Window.partitionBy("ticker", *within)
 
     def if_enough(origin: str) -> Column:
-        return F.when(F.sum(F.when(F.col("origin") == origin, bars)).over(ticker) >= min_bars, origin)
+        length = F.sum(F.expr(f"if(origin = '{origin}', {bars}, 0)")).over(ticker)
+        return F.when(length >= min_bars, origin)
 
     chosen = rows.withColumn("_chosen", F.coalesce(if_enough("batch"), if_enough("retry")))
-    return chosen.where(F.col("origin") == F.col("_chosen")).drop("_chosen")
+    return chosen.where("origin = _chosen").drop("_chosen")
 
 
 def usable_history(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:
     """The bars of every ticker that has enough of them in one source."""
-    return keep_chosen_source(clean_span(deliveries, settings), F.lit(1), settings.min_bars)
+    return keep_chosen_source(clean_span(deliveries, settings), "1", settings.min_bars)
 
 
 def source_lengths(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:

@@ -1,11 +1,12 @@
 """The eight indicators of the screen, for every bar or for each series' last bar only."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coilwatch.functions.numbers import is_true, percent_change, total
+from coilwatch.functions.numbers import percent_change
 from coilwatch.operators.series import (
     bar_no,
     by_date,
@@ -13,9 +14,8 @@ from coilwatch.operators.series import (
     newest_first,
     rolling_max,
     rolling_mean,
-    rolling_sum,
     so_far,
-    with_decayed_sums,
+    with_decayed_means,
 )
 from coilwatch.settings import Spans
 
@@ -30,25 +30,33 @@ INDICATORS = (
     "return_50d",
 )
 
+# The widest of a bar's range and its gaps to the previous close; null on a first bar.
+_TRUE_RANGE = """
+    if(previous_close is null, null, greatest(
+        abs(high_px - low_px), abs(high_px - previous_close), abs(previous_close - low_px)))
+"""
+
 # A constant true range has two equal averages; their last digits must not read as a contraction.
 _SUMMATION_NOISE = 1e-13
 
 
-def true_range(previous_close: Column) -> Column:
-    """The widest of a bar's range and its gaps to the previous close; null on a first bar."""
-    high, low = F.col("high_px"), F.col("low_px")
-    ranges = (high - low, high - previous_close, previous_close - low)
-    return F.when(previous_close.isNotNull(), F.greatest(*map(F.abs, ranges)))
+def is_tight(fast_range: str, slow_range: str) -> Column:
+    """Whether recent volatility is below the long-run one; false if either is unknown."""
+    return F.expr(f"({fast_range} < {slow_range} * {1 - _SUMMATION_NOISE}d) is true")
+
 
+def tight_bars(span: int, fast_range: str = "atr_10", slow_range: str = "atr_50") -> Column:
+    """How many of the last ``span`` bars came after a bar on which the averages were tight.
 
-def is_tight(fast_range: Column, slow_range: Column) -> Column:
-    """Whether recent volatility is below the long-run one; false if either is unknown."""
-    return is_true(fast_range < slow_range * (1 - _SUMMATION_NOISE))
+    A bar's own range is left out: a breakout day is wide by nature, and the calm before it counts.
+    """
+    bars_before = by_date().rowsBetween(-span, -1)
+    return F.count_if(is_tight(fast_range, slow_range)).over(bars_before).cast("int")
 
 
 def resistance(span: int) -> Column:
     """The greatest high of the ``span`` bars before this one."""
-    return earlier(rolling_max("high_px", span))
+    return rolling_max("high_px", span, skip=1)
 
 
 def trailing_return(span: int) -> Column:
@@ -62,132 +70,139 @@ def with_average_ranges(bars: DataFrame, spans: Spans = Spans()) -> DataFrame:
     An average over n is the mean of all true ranges so far, the one k bars back weighing
     ``(1 - 1/n) ** k``. It needs n true ranges. Bars without one age the others but add no weight.
     """
-    lengths = _range_lengths(spans)
-    terms = {}
-    for name, length in lengths.items():
-        terms[f"_{name}_sum"] = (F.col("true_range"), 1 - 1 / length)
-        terms[f"_{name}_weight"] = (F.lit(1.0), 1 - 1 / length)
-    averages = {
-        name: F.when(F.col("_ranges") >= length, F.try_divide(f"_{name}_sum", f"_{name}_weight"))
-        for name, length in lengths.items()
-    }
-    summed = with_decayed_sums(_with_true_range(bars), F.col("bar_no"), _has_range(), terms)
-    return summed.withColumns(averages).drop("_ranges", *terms)
+    return _with_ranges(bars, _range_lengths(spans), seeded=False)
 
 
 def with_seeded_ranges(bars: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """Add ``seeded_atr_10`` and ``seeded_atr_50``: Wilder's average, started from a plain mean.
 
-    Unrolled, the recursion is a decayed sum on a clock that counts true ranges, in which the first
-    n of them age only from the n-th on.
+    Unrolled, the recursion is a weighted mean in which the first n true ranges weigh the same and
+    bars without one do not count.
     """
     lengths = {f"seeded_{name}": length for name, length in _range_lengths(spans).items()}
-    terms = {}
-    for name, length in lengths.items():
-        decay = 1 - 1 / length
-        head_start = F.pow(F.lit(decay), F.least(F.col("_ranges") - length, F.lit(0)))
-        terms[name] = (F.col("true_range") / length * head_start, decay)
-    seeded = {name: F.when(F.col("_ranges") >= n, F.col(name)) for name, n in lengths.items()}
-    summed = with_decayed_sums(_with_true_range(bars), F.col("_ranges"), _has_range(), terms)
-    return summed.withColumns(seeded).drop("_ranges")
+    return _with_ranges(bars, lengths, seeded=True)
 
 
 def with_indicators(bars: DataFrame, spans: Spans = Spans()) -> DataFrame:
-    """Add the eight ``INDICATORS``, ``bar_no`` and ``tight`` to every clean bar.
+    """Add the eight ``INDICATORS`` and the columns of ``with_average_ranges`` to every clean bar.
 
-    Volatility is judged on the previous bar's averages: a breakout day is wide by nature, and what
-    matters is the calm before it. Spark prunes the windows of columns that a caller does not use.
+    Spark prunes the windows of the columns that a caller does not use.
     """
-    ranged = with_average_ranges(bars, spans).withColumns(
+    has_streak = F.col("bar_no") >= spans.streak_bars
+    return with_average_ranges(bars, spans).withColumns(
         {
             "sma_50": rolling_mean("close_px", spans.fast_mean_bars),
             "sma_200": rolling_mean("close_px", spans.slow_mean_bars),
             "prior_atr_10": earlier("atr_10"),
             "prior_atr_50": earlier("atr_50"),
-            "tight": is_tight(earlier("atr_10"), earlier("atr_50")),
+            "vcp_streak": F.when(has_streak, tight_bars(spans.streak_bars)),
             "vol_sma_20": rolling_mean("volume", spans.volume_bars),
             "resistance_50": resistance(spans.resistance_bars),
             "return_50d": trailing_return(spans.return_bars),
         }
     )
-    streak = rolling_sum(F.col("tight").cast("int"), spans.streak_bars)
-    return ranged.withColumn("vcp_streak", streak.cast("int"))
 
 
 def last_bar_indicators(
-    bars: DataFrame, within: Sequence[str] = (), spans: Spans = Spans(), extra: Sequence[Column] = ()
+    bars: DataFrame, within: Sequence[str] = (), spans: Spans = Spans(), **extra: str
 ) -> DataFrame:
     """One row per ticker and ``within`` values: the last bar, its indicators and ``bars``.
 
     The values are those of ``with_indicators``, but come from one aggregation over each bar's age,
-    without any sliding window. ``extra`` takes further aggregates, which can use ``aged``.
+    without any sliding window. ``extra`` names further SQL aggregates, which can use ``aged``.
     """
+    lengths, streak_bars = _range_lengths(spans), spans.streak_bars
+    weights = {name: f"exp(age * {math.log1p(-1 / length)}d)" for name, length in lengths.items()}
+    # The averages of the streak's bars differ only in a few recent ranges, so the rest is shared.
+    recent = {f"_range_{age}": age for age in range(1, streak_bars)}
+    older = f"filter (where age >= {streak_bars} and true_range is not null)"
+    range_parts = {
+        **{name: f"max({aged('true_range', age)})" for name, age in recent.items()},
+        **{f"_{name}_amount": f"sum({name} * true_range) {older}" for name in lengths},
+        **{f"_{name}_mass": f"sum({name}) {older}" for name in lengths},
+        "_ranges": f"count(*) {older}",
+    }
+
+    def mean(column: str, span: int) -> str:
+        return f"if(count(*) >= {span}, sum({aged(column, 0, span - 1)}) / {span}, null)"
+
+    def average_range(name: str, lag: int) -> str:
+        amount, mass, count = f"nvl(_{name}_amount, 0)", f"nvl(_{name}_mass, 0)", "_ranges"
+        for column, age in list(recent.items())[lag - 1 :]:
+            weight = (1 - 1 / lengths[name]) ** age
+            amount += f" + nvl({column}, 0) * {weight}d"
+            mass += f" + if({column} is null, 0, {weight}d)"
+            count += f" + if({column} is null, 0, 1)"
+        return f"if({count} >= {lengths[name]}, try_divide({amount}, {mass}), null)"
+
+    close, base = (f"max({aged('close_px', age)})" for age in (0, spans.return_bars))
+    aggregates = {
+        "bars": "count(*)",
+        "bar_date": "max(bar_date)",
+        "close_px": close,
+        "volume": f"max({aged('volume', 0)})",
+        "sma_50": mean("close_px", spans.fast_mean_bars),
+        "sma_200": mean("close_px", spans.slow_mean_bars),
+        "vol_sma_20": mean("volume", spans.volume_bars),
+        "resistance_50": greatest_high(1, spans.resistance_bars),
+        "return_50d": f"(try_divide({close}, {base}) - 1) * 100",
+        **range_parts,
+        **extra,
+    }
+    streak = sum(
+        is_tight(average_range("atr_10", lag), average_range("atr_50", lag)).cast("int")
+        for lag in range(1, streak_bars + 1)
+    )
+    volatility = {
+        "prior_atr_10": F.expr(average_range("atr_10", 1)),
+        "prior_atr_50": F.expr(average_range("atr_50", 1)),
+        "vcp_streak": F.when(F.col("bars") >= streak_bars, streak),
+    }
     series = newest_first(*within)
-    lengths = _range_lengths(spans)
-    lags = range(1, spans.streak_bars + 1)
-    weights = {name: F.pow(F.lit(1 - 1 / length), "age") for name, length in lengths.items()}
-
-    def mean(column: str, span: int) -> Column:
-        return F.when(F.count("*") >= span, F.sum(aged(column, 0, span - 1)) / span)
-
-    def average_range(name: str, lag: int) -> Column:
-        known = f"filter (where age >= {lag} and true_range is not null)"
-        return F.expr(
-            f"if(count(*) {known} >= {lengths[name]}, "
-            f"try_divide(sum(true_range * {name}) {known}, sum({name}) {known}), null)"
-        )
-
-    tight = [is_tight(average_range("atr_10", lag), average_range("atr_50", lag)) for lag in lags]
-    streak = total(flag.cast("int") for flag in tight)
-    close = F.max(aged("close_px", 0))
+    placed = {
+        "age": F.row_number().over(series) - 1,
+        "previous_close": F.lead("close_px").over(series),
+    }
     return (
         bars.repartition("ticker")
-        .withColumns(
-            {
-                "age": F.row_number().over(series) - 1,
-                "true_range": true_range(F.lead("close_px").over(series)),
-            }
-        )
-        .withColumns(weights)
+        .withColumns(placed)
+        .selectExpr("*", *_named({"true_range": _TRUE_RANGE, **weights}))
         .groupBy("ticker", *within)
-        .agg(
-            F.count("*").alias("bars"),
-            F.max("bar_date").alias("bar_date"),
-            close.alias("close_px"),
-            F.max(aged("volume", 0)).alias("volume"),
-            mean("close_px", spans.fast_mean_bars).alias("sma_50"),
-            mean("close_px", spans.slow_mean_bars).alias("sma_200"),
-            average_range("atr_10", 1).alias("prior_atr_10"),
-            average_range("atr_50", 1).alias("prior_atr_50"),
-            F.when(F.count("*") >= spans.streak_bars, streak).alias("vcp_streak"),
-            mean("volume", spans.volume_bars).alias("vol_sma_20"),
-            greatest_high(1, spans.resistance_bars).alias("resistance_50"),
-            percent_change(close, F.max(aged("close_px", spans.return_bars))).alias("return_50d"),
-            *extra,
-        )
+        .agg(*map(F.expr, _named(aggregates)))
+        .withColumns(volatility)
+        .drop(*range_parts)
     )
 
 
-def aged(column: str, youngest: int, oldest: int | None = None) -> Column:
+def aged(column: str, youngest: int, oldest: int | None = None) -> str:
     """Inside ``last_bar_indicators``: ``column`` on bars of these ages, the last bar being 0."""
     oldest = youngest if oldest is None else oldest
-    return F.expr(f"if(age >= {youngest} and age <= {oldest}, {column}, null)")
+    return f"if(age >= {youngest} and age <= {oldest}, {column}, null)"
 
 
-def greatest_high(youngest: int, oldest: int) -> Column:
+def greatest_high(youngest: int, oldest: int) -> str:
     """Inside ``last_bar_indicators``: the top of the highs of these ages, if all are known."""
     highs = aged("high_px", youngest, oldest)
-    return F.when(F.count(highs) == oldest - youngest + 1, F.max(highs))
+    return f"if(count({highs}) = {oldest - youngest + 1}, max({highs}), null)"
 
 
-def _range_lengths(spans: Spans) -> dict[str, int]:
-    return {"atr_10": spans.fast_range_bars, "atr_50": spans.slow_range_bars}
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} as {name}" for name, expression in expressions.items()]
 
 
-def _has_range() -> Column:
-    return F.col("true_range").isNotNull()
+def _range_lengths(spans: Spans) -> dict[str, int]:
+    return {"atr_10": spans.fast_range_bars, "atr_50": spans.slow_range_bars}
 
 
-def _with_true_range(bars: DataFrame) -> DataFrame:
-    ranged = bars.withColumns({"bar_no": bar_no(), "true_range": true_range(earlier("close_px"))})
-    return ranged.withColumn("_ranges", F.count("true_range").over(so_far(by_date())))
+def _with_ranges(bars: DataFrame, lengths: Mapping[str, int], *, seeded: bool) -> DataFrame:
+    # Counted from the prices, which saves a pass: every bar but the first has a true range if it
+    # has a high or a low.
+    priced = F.expr("int(coalesce(high_px, low_px) is not null)")
+    ranges = F.sum(priced).over(so_far(by_date())) - F.first(priced).over(so_far(by_date()))
+    ranged = bars.withColumns(
+        {"bar_no": bar_no(), "previous_close": earlier("close_px"), "_ranges": ranges}
+    ).withColumn("true_range", F.expr(_TRUE_RANGE))
+    clock = "_ranges" if seeded else "bar_no"
+    averaged = with_decayed_means(ranged, "true_range", clock, lengths, seeded=seeded)
+    complete = {name: F.expr(f"if(_ranges >= {n}, {name}, null)") for name, n in lengths.items()}
+    return averaged.withColumns(complete).drop("_ranges")

@@ -11,13 +11,12 @@ from coilwatch.operators.membership import join_spells
 from coilwatch.operators.series import (
     bar_no,
     by_date,
-    daily_return,
     earlier,
     later,
-    limited_return,
     rolling_max,
     rolling_mean,
     so_far,
+    with_daily_returns,
 )
 
 STRENGTH_HIGH_SESSIONS = 50
@@ -36,8 +35,7 @@ def breadth(indicators: DataFrame) -> DataFrame:
     close = F.col("close_px")
     line = F.sum(F.col("advancers") - F.col("decliners")).over(so_far(Window.orderBy("bar_date")))
     return (
-        indicators.withColumn("previous_close", earlier(close))
-        .groupBy("bar_date")
+        indicators.groupBy("bar_date")
         .agg(
             F.count("*").alias("tickers"),
             F.count_if(close > F.col("previous_close")).alias("advancers"),
@@ -84,10 +82,10 @@ def strength_line(
     positive = bars.where(F.col("close_px") > 0)
     market = benchmark_closes(positive, benchmark)
     calendar = market.selectExpr("session_no", "bar_date", "close_px as benchmark_close")
-    first_no = F.col("session_no") + (~F.col("on_session")).cast("int")
     return (
         with_session_no(equities(positive, benchmark), market)
-        .withColumns({"first_no": first_no, "last_no": F.coalesce(later(first_no) - 1, "session_no")})
+        .withColumn("first_no", F.expr("if(on_session, session_no, session_no + 1)"))
+        .withColumn("last_no", F.coalesce(later("first_no") - 1, "session_no"))
         .where(F.col("first_no") <= F.col("last_no"))
         .select(
             "ticker",
@@ -102,27 +100,32 @@ def strength_line(
             (F.col("closed_on") < F.col("bar_date")).alias("carried"),
             (100 * F.col("close_px") / F.col("benchmark_close")).alias("strength"),
         )
-        .withColumn("strength_high_50", earlier(rolling_max("strength", high_sessions)))
+        .withColumn("strength_high_50", rolling_max("strength", high_sessions, skip=1))
     )
 
 
 def betas(bars: DataFrame, benchmark: str, pairs: int = BETA_PAIRS) -> DataFrame:
-    """Slope and intercept of each ticker's recent returns on the benchmark's over the same days."""
+    """Slope and intercept of each ticker's recent returns on the benchmark's of the same days.
+
+    Both are null while the benchmark's returns do not vary. That is told from when they last
+    changed, because a variance computed from sums need not come out as exactly zero.
+    """
     market = bars.where(F.col("ticker") == benchmark).selectExpr("bar_date", "close_px as level")
-    slope = F.regr_slope("own", "market").over(by_date().rowsBetween(1 - pairs, 0))
-    intercept = rolling_mean("own", pairs) - slope * rolling_mean("market", pairs)
+    levelled = equities(bars, benchmark).join(F.broadcast(market), "bar_date", "left")
+    moments = {"x": "market", "y": "own", "xx": "market * market", "xy": "market * own"}
+    changed_at = F.when(F.col("market") != earlier("market"), bar_no())
+    varies = F.max(changed_at).over(so_far(by_date())) > bar_no() - pairs + 1
     return (
-        equities(bars, benchmark)
-        .join(F.broadcast(market), "bar_date", "left")
+        with_daily_returns(levelled, own="close_px", market="level")
+        .dropna(subset=["own", "market"])
         .select(
             *BAR_KEY,
-            daily_return().alias("own"),
-            limited_return(F.col("level"), earlier("level")).alias("market"),
+            varies.alias("varies"),
+            *(rolling_mean(value, pairs).alias(name) for name, value in moments.items()),
         )
-        .dropna()
-        .withColumns({"pair_no": bar_no(), "beta": slope, "alpha": intercept})
-        .where(F.col("pair_no") >= pairs)
-        .select(*BAR_KEY, "beta", "alpha")
+        .where("x is not null")
+        .withColumn("beta", F.expr("if(varies, try_divide(xy - x * y, xx - x * x), null)"))
+        .selectExpr(*BAR_KEY, "beta", "y - beta * x as alpha")
     )
 
 
@@ -148,8 +151,8 @@ def industries(scores: DataFrame, industry_of: DataFrame) -> DataFrame:
 
 
 def equal_weight_levels(bars: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Per index and day, the mean return of that day's members and the level compounded from 100."""
-    returns = bars.select(*BAR_KEY, daily_return().alias("gain")).dropna()
+    """Per index and day, the mean return of that day's members and the level, starting at 100."""
+    returns = with_daily_returns(bars, gain="close_px").select(*BAR_KEY, "gain").dropna()
     days_so_far = so_far(Window.partitionBy("index_name").orderBy("bar_date"))
     return (
         join_spells(memberships, returns, _USUAL_BARS_PER_TICKER)

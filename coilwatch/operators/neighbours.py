@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coilwatch.operators.skew import spread
 from coilwatch.operators.vectors import as_matrix
 from coilwatch.session import materialize
 
@@ -29,10 +30,11 @@ _ROWS_PER_PRODUCT = 512
 def nearest_shapes(
     shapes: DataFrame, matches: int = MATCHES, probes: int = PROBES, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For each ticker its ``matches`` nearest others among the cells it probes, by exact distance."""
+    """Per ticker its ``matches`` nearest others in the cells that it probes, by exact distance."""
     # Of identical shapes only the first few by ticker can be anyone's match.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("ticker"))
-    eligible = materialize(shapes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= matches + 1))
+    numbered = shapes.withColumn("copy_no", copy_no)
+    eligible = materialize(numbered.where(F.col("copy_no") <= matches + 1))
     cells = min(_MAX_CELLS, math.ceil(2 * math.sqrt(eligible.count())))
     distinct = eligible.where(F.col("copy_no") == 1)
     landmarks = distinct.orderBy(F.xxhash64("ticker"), "ticker").limit(cells).toArrow()
@@ -46,7 +48,7 @@ def nearest_shapes(
     tile = ["cell", "seeker_block", "resident_block"]
     found = (
         _in_tiles(seekers, residents, block_rows)
-        .repartition(*tile)
+        .transform(spread, *tile)
         .groupBy(*tile)
         .applyInArrow(
             lambda rows: _tile_matches(rows, matches),
@@ -72,13 +74,16 @@ def _with_nearest_cells(shapes: DataFrame, landmarks: pa.Table, probes: int) ->
                 cells = pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1])
                 yield rows.append_column("cells", cells.cast(pa.list_(pa.int32())))
 
-    return materialize(shapes.mapInArrow(locate, "ticker string, vector array<double>, cells array<int>"))
+    schema = "ticker string, vector array<double>, cells array<int>"
+    return materialize(shapes.mapInArrow(locate, schema))
 
 
 def _in_tiles(seekers: DataFrame, residents: DataFrame, block_rows: int) -> DataFrame:
     """Both sides of each cell in blocks, every row repeated once per block of the other side."""
     seeks = F.col("seeks")
-    rows = seekers.withColumn("seeks", F.lit(True)).unionByName(residents.withColumn("seeks", F.lit(False)))
+    rows = seekers.withColumn("seeks", F.lit(True)).unionByName(
+        residents.withColumn("seeks", F.lit(False))
+    )
     blocks = rows.groupBy("cell").agg(
         F.greatest(F.ceil(F.count_if(seeks) / block_rows), F.lit(1)).alias("seeker_blocks"),
         F.greatest(F.ceil(F.count_if(~seeks) / block_rows), F.lit(1)).alias("resident_blocks"),

@@ -2,12 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.functions.numbers import is_true, percent_change
 from coilwatch.operators.bars import BAR_KEY, own_factor
-from coilwatch.operators.series import by_date, earlier, later, rolling_max, so_far, stretch_no
+from coilwatch.operators.indicators import is_tight
+from coilwatch.operators.series import (
+    by_date,
+    earlier,
+    later,
+    rolling_max,
+    so_far,
+    stretch_no,
+    whole,
+)
 
 ADJUSTMENT_NOISE = 0.002
 DIVIDEND_RATIOS = (0.8, 1.25)
@@ -43,15 +52,14 @@ def adjustment_jumps(bars: DataFrame) -> DataFrame:
 
 def mean_crosses(indicators: DataFrame) -> DataFrame:
     """The bars on which the fast mean changed sides of the slow one, and how long that lasted."""
-    direction = F.when(F.col("sma_50") > F.col("sma_200"), "up").otherwise("down")
     end = F.coalesce(later("bar_no"), F.col("last_bar_no") + 1)
     return (
         indicators.where(F.col("sma_200").isNotNull())
+        .withColumn("direction", F.expr("if(sma_50 > sma_200, 'up', 'down')"))
         .withColumns(
             {
-                "direction": direction,
-                "crossed": direction != earlier(direction),
-                "last_bar_no": F.max("bar_no").over(Window.partitionBy("ticker")),
+                "crossed": F.col("direction") != earlier("direction"),
+                "last_bar_no": F.max("bar_no").over(whole(by_date())),
             }
         )
         .where("crossed")
@@ -70,9 +78,8 @@ def tight_episodes(indicators: DataFrame) -> DataFrame:
     """One row per unbroken run of tight bars, with its tightest ratio and first breakout."""
     breaks_out = F.col("close_px") > F.col("resistance_50")
     return (
-        indicators.withColumns(
-            {"episode": stretch_no(~F.col("tight")), "is_last": later("bar_date").isNull()}
-        )
+        indicators.withColumn("tight", is_tight("prior_atr_10", "prior_atr_50"))
+        .withColumns({"episode": stretch_no(~F.col("tight")), "next_date": later("bar_date")})
         .where("tight")
         .groupBy("ticker", "episode")
         .agg(
@@ -81,7 +88,7 @@ def tight_episodes(indicators: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("bars"),
             F.min(F.try_divide("prior_atr_10", "prior_atr_50")).alias("tightest_ratio"),
             F.min(F.when(breaks_out, F.col("bar_date"))).alias("breakout_date"),
-            F.bool_or("is_last").alias("ongoing"),
+            F.bool_or(F.isnull("next_date")).alias("ongoing"),
         )
         .drop("episode")
     )
@@ -95,8 +102,10 @@ def pullbacks(bars: DataFrame, peak_bars: int) -> DataFrame:
     no later than the next peak.
     """
     close = F.col("close_px")
-    top = rolling_max(close, peak_bars)
-    is_peak = is_true((close > earlier(top)) & (close >= later(top, peak_bars)))
+    top_before = rolling_max("close_px", peak_bars, skip=1)
+    top_after = F.max(close).over(by_date().rowsBetween(1, peak_bars))
+    confirmed = later("bar_date", peak_bars).isNotNull()
+    is_peak = is_true((close > top_before) & (close >= top_after) & confirmed)
     peak = F.last(F.when(F.col("is_peak"), close), ignorenulls=True).over(so_far(by_date()))
     at_next_peak = F.when(later("peak") > F.col("peak"), later("bar_date"))
     return (

@@ -112,7 +112,8 @@ def disagreements(batch: DataFrame, retry: DataFrame) -> DataFrame:
         )
 
     def covered_by(name: str) -> Column:
-        dates, ticker = F.when(F.isnotnull(f"{name}_close"), F.col("bar_date")), Window.partitionBy("ticker")
+        dates = F.when(F.isnotnull(f"{name}_close"), F.col("bar_date"))
+        ticker = Window.partitionBy("ticker")
         return F.col("bar_date").between(F.min(dates).over(ticker), F.max(dates).over(ticker))
 
     finding = (
@@ -155,14 +156,15 @@ def missed_sessions(bars: DataFrame, benchmark: str) -> DataFrame:
         .where(F.col("first_no") <= F.col("last_no"))
         .join(dated("first_no", "gap_start"), "first_no")
         .join(dated("last_no", "gap_end"), "last_no")
-        .selectExpr("ticker", "gap_start", "gap_end", "last_no - first_no + 1 as sessions", "ongoing")
+        .withColumn("sessions", F.expr("last_no - first_no + 1"))
+        .select("ticker", "gap_start", "gap_end", "sessions", "ongoing")
     )
 
 
 def bad_prints(
     bars: DataFrame, neighbours: int = NEIGHBOUR_BARS, factor: float = BAD_PRINT_FACTOR
 ) -> DataFrame:
-    """Closes that are not positive, or ``factor`` times off the median of the closes around them."""
+    """Closes that are not positive, or ``factor`` times off the median of those around them."""
     close, median, size = F.col("close_px"), F.col("local_median"), F.size("around")
     around = F.collect_list(close).over(by_date().rowsBetween(-neighbours, neighbours))
     lower, upper = (F.get("around", F.shiftright(place, 1)) for place in (size - 1, size))

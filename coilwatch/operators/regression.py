@@ -40,7 +40,7 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row per coefficient."""
-        rows = [{"feature": name, "coefficient": weight} for name, weight in self.coefficients.items()]
+        rows = ({"feature": name, "coefficient": each} for name, each in self.coefficients.items())
         write_table(records_table(spark, rows, "feature string, coefficient double"), path)
 
     @classmethod
@@ -55,7 +55,9 @@ def log_loss(log_odds: Column, outcome: Column) -> Column:
     return F.greatest(wrong_way, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong_way)))
 
 
-def fit_ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: float = 1.0) -> LinearModel:
+def fit_ridge(
+    rows: DataFrame, features: Sequence[str], target: str, penalty: float = 1.0
+) -> LinearModel:
     """Minimise the summed squared error plus ``penalty`` times the squared coefficients."""
     names = [INTERCEPT, *features]
     gram, moments, _ = _sums(rows, names, F.lit(1.0), F.col(target), F.lit(0.0))

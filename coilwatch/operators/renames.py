@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.numbers import is_true
 from coilwatch.functions.tickers import add_suffix
-from coilwatch.session import materialize
+from coilwatch.session import materialize, stage
 from coilwatch.sources.tables import BAR_VALUES
 
 
@@ -53,7 +53,7 @@ def stitch(bars: DataFrame, chains: DataFrame) -> DataFrame:
     candidate = F.struct(F.coalesce("hops", F.lit(0)).alias("hops"), "source_ticker", *BAR_VALUES)
     return (
         bars.withColumnRenamed("ticker", "source_ticker")
-        .join(moves, "source_ticker", "left")
+        .join(stage(moves), "source_ticker", "left")
         .groupBy(F.coalesce("current", "source_ticker").alias("ticker"), "bar_date")
         .agg(F.min(candidate).alias("winner"))
         .select("ticker", "bar_date", "winner.*")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from coilwatch.operators import skew
 from coilwatch.operators.bars import BAR_KEY, is_blank, last_copy, traded_volume, with_finite_values
-from coilwatch.operators.indicators import INDICATORS, with_indicators
-from coilwatch.session import materialize
+from coilwatch.operators.indicators import with_indicators
+from coilwatch.session import stage
 from coilwatch.settings import Spans
 from coilwatch.sources.tables import BAR_VALUES, PRICES
 
@@ -20,7 +20,7 @@ INDICATOR_INPUTS = ("high_px", "low_px", "close_px", "volume")
 INDICATOR_STORE_SCHEMA = (
     "ticker string, bar_date date, high_px double, low_px double, close_px double, volume double, "
     "sma_50 double, sma_200 double, prior_atr_10 double, prior_atr_50 double, vcp_streak int, "
-    "vol_sma_20 double, resistance_50 double, return_50d double"
+    "vol_sma_20 double, resistance_50 double, return_50d double, action string"
 )
 
 
@@ -79,8 +79,10 @@ def versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def indicator_changes(stored: DataFrame, bars: DataFrame, spans: Spans = Spans()) -> DataFrame:
-    """The rows to ``insert``, ``update`` and ``delete`` so that ``stored`` matches ``bars``.
+def indicator_changes(
+    stored: DataFrame, bars: DataFrame, spans: Spans = Spans()
+) -> tuple[DataFrame, DataFrame]:
+    """What makes ``stored`` match ``bars``: rows to write with their ``action``, keys to delete.
 
     Indicators look only backwards, so nothing before a ticker's first changed bar is touched, and
     tickers without one are not computed at all.
@@ -88,19 +90,13 @@ def indicator_changes(stored: DataFrame, bars: DataFrame, spans: Spans = Spans()
     key = list(BAR_KEY)
     inputs = F.struct(*INDICATOR_INPUTS)
     action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    differences = materialize(
+    differences = stage(
         stored.select(*key, inputs.alias("old"))
         .join(bars.select(*key, inputs.alias("new")), key, "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(*key, action.alias("action"))
     )
     first_changes = differences.groupBy("ticker").agg(F.min("bar_date").alias("first_change"))
-    tails = (
-        with_indicators(bars.join(first_changes, "ticker"), spans)
-        .where(F.col("bar_date") >= F.col("first_change"))
-        .join(differences, key, "left")
-        .fillna("update", ["action"])
-        .select(*key, "action", *INDICATOR_INPUTS, *INDICATORS)
-    )
-    deleted = differences.where(F.col("action") == "delete")
-    return tails.unionByName(deleted, allowMissingColumns=True)
+    changed = bars.join(differences, key, "left").join(first_changes, "ticker")
+    tails = with_indicators(changed, spans).where("bar_date >= first_change")
+    return tails.fillna("update", ["action"]), differences.where("action = 'delete'")

@@ -58,7 +58,8 @@ def assign_scans(requests: DataFrame, scan_time: timedelta = SCAN_TIME) -> DataF
         blocks.withColumn("outcomes", F.transform(F.slice("instants", 1, contested + 1), outcome))
         .groupBy("chat_id")
         .agg(F.sort_array(F.collect_list(F.struct("block", "outcomes"))).alias("blocks"))
-        .select("chat_id", "blocks.block", F.aggregate("blocks", no_scan_yet, cross_block).alias("scan"))
+        .withColumn("scan", F.aggregate("blocks", no_scan_yet, cross_block))
+        .select("chat_id", "blocks.block", "scan")
         .select("chat_id", F.inline(F.arrays_zip("block", "scan")))
     )
     begun = F.filter("scans", lambda scan: scan["at"] <= F.col("at"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.operators.benchmark import benchmark_closes, equities, join_as_of
@@ -23,16 +23,21 @@ SCORECARD_COLUMNS = (
 )
 
 
-def last_bars(
-    deliveries: DataFrame, settings: ScreenSettings = DEFAULTS, extra: Sequence[Column] = ()
-) -> DataFrame:
-    """The last bar of every usable ticker, the benchmark included, with its indicators."""
-    bars = clean_span(deliveries, settings)
-    per_source = last_bar_indicators(bars, ["origin"], settings.spans, extra)
-    chosen = keep_chosen_source(per_source, F.col("bars"), settings.min_bars)
+def last_bars(bars: DataFrame, settings: ScreenSettings = DEFAULTS, **extra: str) -> DataFrame:
+    """From ``clean_span``: every usable ticker's last bar and indicators, the benchmark's too."""
+    per_source = last_bar_indicators(bars, ["origin"], settings.spans, **extra)
+    chosen = keep_chosen_source(per_source, "bars", settings.min_bars)
     return chosen.withColumn("run_date", F.lit(settings.run_date))
 
 
+def benchmark_return(
+    latest: DataFrame, benchmark: str, run: Sequence[str] = ("run_date",)
+) -> DataFrame:
+    """Per run with a usable benchmark: ``benchmark_return_50d`` and ``benchmark_rows``."""
+    own = latest.where(F.col("ticker") == benchmark)
+    return own.selectExpr(*run, "return_50d as benchmark_return_50d", "bars as benchmark_rows")
+
+
 def judge(
     latest: DataFrame, settings: ScreenSettings = DEFAULTS, run: Sequence[str] = ("run_date",)
 ) -> DataFrame:
@@ -41,20 +46,17 @@ def judge(
     The dates need not agree: a halted ticker is judged on its old bar. ``latest`` is read twice,
     so it should be stored. The broadcast holds one row per run.
     """
-    benchmark = latest.where(F.col("ticker") == settings.benchmark).select(
-        *run,
-        F.col("return_50d").alias("benchmark_return_50d"),
-        F.col("bars").alias("benchmark_rows"),
-    )
-    rows = equities(latest, settings.benchmark).join(F.broadcast(benchmark), list(run), "left")
+    benchmark = F.broadcast(benchmark_return(latest, settings.benchmark, run))
+    rows = equities(latest, settings.benchmark).join(benchmark, list(run), "left")
     return with_gates(rows, settings.thresholds)
 
 
 def scorecard(
-    deliveries: DataFrame, settings: ScreenSettings = DEFAULTS, extra: Sequence[Column] = ()
+    deliveries: DataFrame, settings: ScreenSettings = DEFAULTS, **extra: str
 ) -> DataFrame:
-    """One row per usable equity with its last bar, indicators and verdict."""
-    return judge(materialize(last_bars(deliveries, settings, extra)), settings)
+    """One row per usable equity with its last bar, indicators, ``extra`` aggregates and verdict."""
+    latest = last_bars(clean_span(deliveries, settings), settings, **extra)
+    return judge(materialize(latest), settings)
 
 
 def one_gate_short(scores: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:
@@ -63,7 +65,9 @@ def one_gate_short(scores: DataFrame, settings: ScreenSettings = DEFAULTS) -> Da
     misses = [
         F.when(
             ~F.col(f"{gate}_ok"),
-            F.struct(F.lit(gate).alias("failed_gate"), actual.alias("actual"), bound.alias("bound")),
+            F.struct(
+                F.lit(gate).alias("failed_gate"), actual.alias("actual"), bound.alias("bound")
+            ),
         )
         for gate, (actual, bound) in margins.items()
     ]
@@ -81,16 +85,17 @@ def triggers(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> Data
     ``V > m * (S + V) / n`` becomes ``V > m * S / (n - m)``; no volume passes once m reaches n.
     """
     spans, thresholds = settings.spans, settings.thresholds
-    extra = [
-        greatest_high(0, spans.resistance_bars - 1).alias("trigger_price"),
-        F.sum(aged("volume", 0, spans.volume_bars - 2)).alias("prior_volume"),
-    ]
+    scores = scorecard(
+        deliveries,
+        settings,
+        trigger_price=greatest_high(0, spans.resistance_bars - 1),
+        prior_volume=f"sum({aged('volume', 0, spans.volume_bars - 2)})",
+    )
     room = F.lit(spans.volume_bars - thresholds.volume_multiple)
     spike = F.try_divide(F.col("prior_volume") * thresholds.volume_multiple, room)
     needed = F.when(room > 0, F.greatest(F.lit(float(thresholds.volume_floor)), spike))
     return (
-        scorecard(deliveries, settings, extra)
-        .where("ready and trend_ok and contraction_ok and strength_ok")
+        scores.where("ready and trend_ok and contraction_ok and strength_ok")
         .where(F.col("trigger_price").isNotNull())
         .select(
             "ticker",
@@ -111,10 +116,9 @@ def provisional_scorecard(
     is_new = F.col("bar_date") > settings.run_date
     appended = equities(tape_bars, settings.benchmark).where(is_new).select(*columns)
     extended = usable_history(deliveries, settings).select(*columns).unionByName(appended)
-    has_history = F.bool_or(~is_new).alias("has_history")
     latest = (
-        last_bar_indicators(extended, spans=settings.spans, extra=[has_history])
-        .where("has_history")
+        last_bar_indicators(extended, spans=settings.spans, first_date="min(bar_date)")
+        .where(F.col("first_date") <= settings.run_date)
         .withColumn("run_date", F.lit(settings.run_date))
     )
     return judge(materialize(latest), settings).where(is_new)

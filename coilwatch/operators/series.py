@@ -1,20 +1,21 @@
 """Window building blocks for series with at most one row per ticker and date.
 
 Every window here is partitioned by ticker first, so any number of them share a single shuffle.
+Values are given as column names or SQL expressions.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coilwatch.functions.numbers import clamp, finite, percent_change, total
+from coilwatch.functions.numbers import clamp, percent_change
 
 DAILY_RETURN_LIMIT = 20.0
 
-_DIRECT_SPAN = 10
-_PIECES_PER_SPAN = 5
+_SERIES = "partition by ticker order by bar_date"
+_PIECE_BARS = 10
 _WEIGHT_DIGITS = 100
 
 
@@ -38,19 +39,24 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows. Keeping the order lets Spark compute it in one pass with the ordered windows."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def bar_no() -> Column:
     """The place of a bar in its ticker's series, from 1."""
-    return F.row_number().over(by_date())
+    return F.expr(f"row_number() over ({_SERIES})")
 
 
-def earlier(value: Column | str, bars: int = 1) -> Column:
+def earlier(value: str, bars: int = 1) -> Column:
     """``value`` on the ticker's bar that many bars back."""
-    return F.lag(value, bars).over(by_date())
+    return F.expr(f"lag({value}, {bars}) over ({_SERIES})")
 
 
-def later(value: Column | str, bars: int = 1) -> Column:
+def later(value: str, bars: int = 1) -> Column:
     """``value`` on the ticker's bar that many bars ahead."""
-    return F.lead(value, bars).over(by_date())
+    return F.expr(f"lead({value}, {bars}) over ({_SERIES})")
 
 
 def stretch_no(starts: Column) -> Column:
@@ -58,102 +64,107 @@ def stretch_no(starts: Column) -> Column:
     return F.count_if(starts).over(so_far(by_date()))
 
 
-def limited_return(close: Column, previous_close: Column) -> Column:
-    """The return between two positive closes, limited so that a bad print cannot dominate."""
-    change = clamp(percent_change(close, previous_close), DAILY_RETURN_LIMIT)
-    return F.when((close > 0) & (previous_close > 0), change)
+def with_daily_returns(bars: DataFrame, **closes: str) -> DataFrame:
+    """Add under each name the percent change of that column since the ticker's previous bar.
 
+    It needs two positive closes, and is limited so that one bad print cannot dominate.
+    """
+    rows = bars.withColumns({name: earlier(close) for name, close in closes.items()})
+    return rows.withColumns(
+        {
+            name: F.when(
+                F.expr(f"{close} > 0 and {name} > 0"),
+                clamp(percent_change(close, name), DAILY_RETURN_LIMIT),
+            )
+            for name, close in closes.items()
+        }
+    )
 
-def daily_return() -> Column:
-    """The limited return since the ticker's previous bar."""
-    return limited_return(F.col("close_px"), earlier("close_px"))
 
+def rolling_sum(value: str, span: int, skip: int = 0) -> Column:
+    """The sum of a value without nulls over ``span`` bars, the last of them ``skip`` bars back.
 
-def rolling_sum(value: Column | str, span: int) -> Column:
-    """The sum over the last ``span`` bars of a column without nulls; null with fewer bars."""
-    return F.when(bar_no() >= span, _rolling(F.sum, total, value, span))
+    An incomplete span gives null.
+    """
+    pieces = " + ".join(_pieces("sum", value, span, skip))
+    return F.expr(_if_complete(pieces, span + skip))
 
 
-def rolling_mean(value: Column | str, span: int) -> Column:
-    """The mean over the last ``span`` bars of a column without nulls; null with fewer bars."""
+def rolling_mean(value: str, span: int) -> Column:
+    """The mean of a value without nulls over the last ``span`` bars; null with fewer bars."""
     return rolling_sum(value, span) / span
 
 
-def rolling_max(value: Column | str, span: int) -> Column:
-    """The greatest value of the last ``span`` bars; null with fewer, or with a null among them."""
-    null_on_top = F.coalesce(value, F.lit(math.inf))
-    greatest = _rolling(F.max, lambda pieces: F.greatest(*pieces), null_on_top, span)
-    return F.when(bar_no() >= span, finite(greatest))
+def rolling_max(value: str, span: int, skip: int = 0) -> Column:
+    """The greatest value of ``span`` bars, the last of them ``skip`` bars back.
 
+    An incomplete span gives null, and so does a null within it.
+    """
+    pieces = ", ".join(_pieces("max", f"coalesce({value}, double('nan'))", span, skip))
+    return F.expr(_if_complete(f"nanvl(greatest({pieces}, null), null)", span + skip))
 
-def _rolling(
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[list[Column]], Column],
-    value: Column | str,
-    span: int,
-) -> Column:
-    """Build a long span from shifted shorter ones: 200 bars are 4 x 50, and 50 are 5 x 10.
 
-    Spark aggregates a sliding frame afresh for every row, so this cuts 200 steps a row to 19.
-    Differences of running sums would be as fast, but one huge bad print would then blur every
-    later value.
-    """
-    if span <= _DIRECT_SPAN:
-        return aggregate(value).over(by_date().rowsBetween(1 - span, 0))
-    size = _DIRECT_SPAN
-    while size * _PIECES_PER_SPAN < span:
-        size *= _PIECES_PER_SPAN
-    count, rest = divmod(span, size)
-    piece = _rolling(aggregate, combine, value, size)
-    pieces = [earlier(piece, place * size) for place in range(count)]
-    if rest:
-        pieces.append(earlier(_rolling(aggregate, combine, value, rest), count * size))
-    return combine(pieces)
-
-
-def with_decayed_sums(
-    bars: DataFrame, clock: Column, counted: Column, terms: Mapping[str, tuple[Column, float]]
+def with_decayed_means(
+    bars: DataFrame, value: str, clock: str, lengths: Mapping[str, int], *, seeded: bool = False
 ) -> DataFrame:
-    """Add exponentially weighted running sums, one column per entry ``name: (value, decay)``.
+    """Add per entry ``name: n`` a weighted mean of all the ticker's non-null values so far.
 
-    Each sums ``value * decay ** age`` over the ticker's ``counted`` bars so far. ``clock`` is a
-    whole number that never falls, and a bar's age is its distance on that clock from the latest
-    counted bar.
+    ``clock`` names a whole number that never falls, and each tick of it shrinks the weight of the
+    values before by ``1 - 1/n``. If ``seeded``, values start to age only at the n-th tick.
 
-    Weighting by ``decay ** -clock`` turns the recursion into a plain running sum, but such weights
-    overflow after some thousand bars. So they start anew in every block of the clock, and the
-    closing sums of all earlier blocks are decayed and added back. No history is cut off.
+    Weights that grow with the clock turn this recursion into plain running sums, but they overflow
+    after some thousand bars. So they start anew in every block of the clock, and the closing sums
+    of all earlier blocks are scaled down and added back. No history is cut off.
     """
-    block_length = int(_WEIGHT_DIGITS / -math.log10(min(decay for _, decay in terms.values())))
-    in_block = by_date("_block")
-    latest = F.max(F.when(counted, F.col("_clock"))).over(so_far(in_block))
-
-    def block_sum(value: Column, decay: float) -> Column:
-        weight = F.pow(F.lit(decay), -(F.col("_clock") % block_length))
-        weighted = F.sum(F.when(counted, value * weight)).over(so_far(in_block))
-        return weighted * F.pow(F.lit(decay), latest % block_length)
-
-    own, closed = F.col("_own"), F.col("_closed")
-    closing = F.when(F.col("_ends_block") & own["clock"].isNotNull(), own)
-    now = F.coalesce(own["clock"], F.try_element_at(closed, F.lit(-1))["clock"])
-
-    def full_sum(name: str, decay: float) -> Column:
-        return F.aggregate(
-            closed,
-            F.coalesce(own[name], F.lit(0.0)),
-            lambda result, block: result + block[name] * F.pow(F.lit(decay), now - block["clock"]),
-        )
-
-    block_sums = [block_sum(*term).alias(name) for name, term in terms.items()]
+    rates = {name: -math.log1p(-1 / length) for name, length in lengths.items()}
+    block_ticks = int(_WEIGHT_DIGITS * math.log(10) / max(rates.values()))
+    in_block = "over (partition by ticker, _block order by bar_date rows unbounded preceding)"
+    filled = f"_{next(iter(lengths))}_mass is not null"
+    latest_block = f"if({filled}, _block, try_element_at(_closed, -1)._block)"
+
+    def with_carry(column: str, rate: float) -> str:
+        carried = f"old.{column} * exp((old._block - {latest_block}) * {rate * block_ticks}d)"
+        whole = f"aggregate(_closed, coalesce({column}, 0d), (total, old) -> total + {carried})"
+        return f"if(size(_closed) = 0, {column}, {whole})"
+
+    weights, sums, means = [], {}, []
+    for name, rate in rates.items():
+        ticks = f"greatest({clock}, {lengths[name]})" if seeded else clock
+        weight = f"exp(({ticks} - _block * {block_ticks}) * {rate}d)"
+        weights.append(f"if({value} is null, null, {weight}) as _{name}")
+        amount, mass = f"_{name}_amount", f"_{name}_mass"
+        sums[amount] = F.expr(f"sum(_{name} * {value}) {in_block}")
+        sums[mass] = F.expr(f"sum(_{name}) {in_block}")
+        means.append(f"try_divide({with_carry(amount, rate)}, {with_carry(mass, rate)}) as {name}")
+
+    closes = F.lead("bar_date").over(by_date("_block")).isNull()
+    closing = F.expr(f"if(_closes and {filled}, struct(_block, {', '.join(sums)}), null)")
     return (
-        bars.withColumn("_clock", clock)
-        .withColumn("_block", F.floor(F.col("_clock") / block_length))
-        .withColumns(
-            {
-                "_own": F.struct(latest.alias("clock"), *block_sums),
-                "_ends_block": F.lead("bar_date").over(in_block).isNull(),
-            }
-        )
+        bars.selectExpr("*", f"{clock} div {block_ticks} as _block")
+        .selectExpr("*", *weights)
+        .withColumns({**sums, "_closes": closes})
         .withColumn("_closed", F.collect_list(closing).over(before(by_date())))
-        .select(*bars.columns, *(full_sum(name, term[1]).alias(name) for name, term in terms.items()))
+        .selectExpr(*bars.columns, *means)
     )
+
+
+def _pieces(aggregate: str, value: str, span: int, skip: int) -> list[str]:
+    """A span as aggregates of consecutive pieces, which are shifted copies of one short frame.
+
+    Spark aggregates a sliding frame afresh for every row, so this cuts 200 steps a row to 30.
+    Differences of running sums would be as fast, but one huge bad print would then blur every
+    later value.
+    """
+    size = _PIECE_BARS * math.ceil(math.sqrt(span) / _PIECE_BARS)
+    if span <= size:
+        frame = f"rows between {skip + span - 1} preceding and {skip} preceding"
+        return [f"{aggregate}({value}) over ({_SERIES} {frame})"]
+    return [
+        f"lag({aggregate}({value}) over ({_SERIES} rows {min(size, span - start) - 1} preceding), "
+        f"{skip + start}) over ({_SERIES})"
+        for start in range(0, span, size)
+    ]
+
+
+def _if_complete(result: str, bars: int) -> str:
+    return f"if(row_number() over ({_SERIES}) >= {bars}, {result}, null)"

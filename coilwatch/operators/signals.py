@@ -14,8 +14,9 @@ from coilwatch.operators import skew
 from coilwatch.operators.bars import BAR_KEY, adjust_prices
 from coilwatch.operators.benchmark import benchmark_closes, equities, join_as_of
 from coilwatch.operators.gates import METRICS, with_gates, with_metrics
-from coilwatch.operators.indicators import trailing_return, with_indicators
-from coilwatch.operators.series import later
+from coilwatch.operators.indicators import INDICATORS, trailing_return, with_indicators
+from coilwatch.operators.series import by_date, later, whole
+from coilwatch.session import materialize
 from coilwatch.settings import DEFAULTS, ScreenSettings
 
 HORIZONS = (5, 20, 60)
@@ -33,22 +34,9 @@ def judge_every_bar(
     ``seasoned`` marks the bars with enough history behind them; no other bar is ready or passes.
     Callers that need the ``benchmark_closes`` themselves can pass them as ``market``.
     """
-    aligned = join_as_of(
-        with_indicators(equities(bars, settings.benchmark), settings.spans),
-        benchmark_closes(bars, settings.benchmark) if market is None else market,
-        "bar_date",
-        benchmark_date=F.col("bar_date"),
-        benchmark_close=F.col("close_px"),
-        benchmark_return_50d=trailing_return(settings.spans.return_bars),
-    )
-    seasoned = F.col("bar_no") >= settings.min_bars
-    return with_gates(aligned, settings.thresholds).withColumns(
-        {
-            "seasoned": seasoned,
-            "ready": seasoned & F.col("ready"),
-            "passes": seasoned & F.col("passes"),
-        }
-    )
+    market = benchmark_closes(bars, settings.benchmark) if market is None else market
+    indicators = with_indicators(equities(bars, settings.benchmark), settings.spans)
+    return _judge_against(indicators, market, settings)
 
 
 def with_outcome(bars: DataFrame, horizon: int = OUTCOME_BARS) -> DataFrame:
@@ -219,21 +207,52 @@ def cooldown(signals: DataFrame, quiet_days: int = COOLDOWN_DAYS) -> DataFrame:
 
 
 def adjustment_effects(bars: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:
-    """The bars that pass as delivered, after ``adjust_prices``, or both."""
+    """The bars that pass as delivered, after ``adjust_prices``, or both.
 
-    def verdicts(version: DataFrame, name: str, *kept: str) -> DataFrame:
-        judged = judge_every_bar(version, settings).where("seasoned")
-        gates = F.col("gates_passed").alias(f"{name}_gates")
-        return judged.select(*BAR_KEY, F.col("passes").alias(name), gates, *kept)
-
-    change = (
-        F.when(F.col("delivered") & F.col("adjusted"), "both")
-        .when(F.col("delivered"), "only_delivered")
-        .otherwise("only_adjusted")
+    Indicators are computed a second time only for the tickers that state an adjustment. For the
+    others just the benchmark can differ, which matters only on bars above their resistance.
+    """
+    states_factor = F.count("adj_close").over(whole(by_date())) > 0
+    marked = bars.withColumn("states_factor", states_factor)
+    inputs = ["close_px", *INDICATORS]
+    rescaled = with_indicators(adjust_prices(marked.where("states_factor")), settings.spans).select(
+        *BAR_KEY, "factor", F.struct(*inputs).alias("rescaled")
+    )
+    market = materialize(bars.where(F.col("ticker") == settings.benchmark))
+    candidates = (
+        judge_every_bar(marked, settings, market)
+        .where("seasoned and (states_factor or breakout_ok)")
+        .withColumnsRenamed({"passes": "delivered", "gates_passed": "delivered_gates"})
+        .join(rescaled, list(BAR_KEY), "left")
+        .withColumns({each: F.expr(f"nvl2(factor, rescaled.{each}, {each})") for each in inputs})
     )
     return (
-        verdicts(bars, "delivered")
-        .join(verdicts(adjust_prices(bars), "adjusted", "factor"), list(BAR_KEY))
-        .where("delivered or adjusted")
-        .select(*BAR_KEY, change.alias("change"), "factor", "delivered_gates", "adjusted_gates")
+        _judge_against(candidates, adjust_prices(market), settings)
+        .where("delivered or passes")
+        .selectExpr(
+            *BAR_KEY,
+            "if(delivered, if(passes, 'both', 'only_delivered'), 'only_adjusted') as change",
+            "coalesce(factor, 1d) as factor",
+            "delivered_gates",
+            "gates_passed as adjusted_gates",
+        )
+    )
+
+
+def _judge_against(indicators: DataFrame, market: DataFrame, settings: ScreenSettings) -> DataFrame:
+    aligned = join_as_of(
+        indicators,
+        market,
+        "bar_date",
+        benchmark_date=F.col("bar_date"),
+        benchmark_close=F.col("close_px"),
+        benchmark_return_50d=trailing_return(settings.spans.return_bars),
+    )
+    seasoned = F.col("bar_no") >= settings.min_bars
+    return with_gates(aligned, settings.thresholds).withColumns(
+        {
+            "seasoned": seasoned,
+            "ready": seasoned & F.col("ready"),
+            "passes": seasoned & F.col("passes"),
+        }
     )

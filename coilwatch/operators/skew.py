@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coilwatch.operators.series import before, so_far
+from coilwatch.operators.series import before, so_far, whole
 from coilwatch.session import materialize
 
 GROUP_ROWS_SETTING = "spark.coilwatch.groupRows"
@@ -62,11 +62,10 @@ def rows_through_ties() -> Measure:
 
 def group_size() -> Measure:
     """The number of rows in the group."""
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Measure(
         F.count("*"),
-        lambda rows, slices: F.sum(rows).over(slices.rowsBetween(*everything)) - rows,
-        lambda others, rows: F.count("*").over(rows.rowsBetween(*everything)) + _or_zero(others),
+        lambda rows, slices: F.sum(rows).over(whole(slices)) - rows,
+        lambda others, rows: F.count("*").over(whole(rows)) + _or_zero(others),
     )
 
 
@@ -127,8 +126,8 @@ class SlicedGroups:
     def add(self, **measures: Measure) -> "SlicedGroups":
         """Add one column per measure."""
         if not self.has_cuts:
-            whole = Window.partitionBy(*self.group).orderBy(*self.order)
-            values = {name: each.value(F.lit(None), whole) for name, each in measures.items()}
+            uncut = Window.partitionBy(*self.group).orderBy(*self.order)
+            values = {name: each.value(F.lit(None), uncut) for name, each in measures.items()}
             return replace(self, rows=self.rows.withColumns(values))
 
         key = [*self.group, "_slice"]
@@ -178,11 +177,11 @@ def spread_join(
 ) -> DataFrame:
     """An inner or left join that salts the hot keys of ``many`` and repeats their rows of ``few``.
 
-    ``fan_out`` is the usual number of rows of ``few`` per key. Only the largest keys are salted,
-    which bounds the broadcast; every other key holds under a thousandth of the rows.
+    ``fan_out`` says by how much the join usually blows up a row of ``many``. Only the largest keys
+    are salted, which bounds the broadcast; every other key holds under a thousandth of the rows.
     """
-    on = list(on)
-    rows_per_salt = max(1, group_rows(many.sparkSession) // fan_out)
+    spark, on = many.sparkSession, list(on)
+    rows_per_salt = max(1, group_rows(spark) // fan_out)
     hot_keys = F.broadcast(
         many.groupBy(*on)
         .count()
@@ -196,9 +195,22 @@ def spread_join(
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     left = many.join(hot_keys, on, "left").select(*many.columns, one_salt)
     right = few.join(hot_keys, on, "left").select(*few.columns, every_salt)
+    if fan_out > 1:
+        # Spark would size the tasks by what goes into the join, not by what comes out.
+        left = spread(left, *on, "_salt")
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` into partitions that Spark will not merge, for work that outgrows them."""
+    return rows.repartition(_task_count(rows.sparkSession), *key)
+
+
+def _task_count(spark: SparkSession) -> int:
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+
+
 def _place(order: Sequence[Column | str]) -> Column:
     parts = (F.col(part) if isinstance(part, str) else part for part in order)
     return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
@@ -214,7 +226,7 @@ def _cut_points(
     """
     spark = rows.sparkSession
     count = rows.count()
-    most_cuts = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_cuts = _SLICES_PER_PARTITION * _task_count(spark)
     slice_rows = max(group_rows(spark), count // most_cuts)
     if count <= slice_rows:
         return None

@@ -108,14 +108,14 @@ def most_active(trades: DataFrame, share: float = ACTIVE_SHARE) -> DataFrame:
 
 
 def levels(bars: DataFrame, level: Column) -> DataFrame:
-    """A ``level`` computed on each bar, which holds on the days after it through ``valid_until``."""
+    """A ``level`` computed on each bar; it holds on the days after it through ``valid_until``."""
     valid_until = F.coalesce(later("bar_date"), F.lit("9999-12-31").cast("date"))
     rows = bars.select(*BAR_KEY, valid_until.alias("valid_until"), level.alias("level"))
     return rows.where(F.col("level").isNotNull())
 
 
 def with_level(days: DataFrame, known_levels: DataFrame) -> DataFrame:
-    """Rows by ticker and ``trade_date`` with the level of the last bar before; others are dropped."""
+    """The rows by ticker and ``trade_date`` whose last bar before has a ``level``, with it."""
     day = F.col("trade_date")
     return (
         days.join(known_levels, "ticker")
@@ -125,7 +125,7 @@ def with_level(days: DataFrame, known_levels: DataFrame) -> DataFrame:
 
 
 def bursts(trades: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
-    """Trades folded into slots of one ``gap``; no pause inside a slot can be long enough to split."""
+    """Trades folded into slots of one ``gap``; no pause inside a slot is long enough to split."""
     return (
         trades.groupBy("ticker", slot_no("traded_at", gap).alias("slot"))
         .agg(

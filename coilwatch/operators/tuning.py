@@ -5,7 +5,7 @@ repeated per setting, and counts are folded per ticker before they are shuffled.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict
 from itertools import product
 from typing import NamedTuple
 
@@ -16,9 +16,21 @@ from coilwatch.functions.literals import records, records_table
 from coilwatch.functions.numbers import all_of, clamp, percent_change, total
 from coilwatch.operators.bars import BAR_KEY
 from coilwatch.operators.benchmark import benchmark_closes, join_as_of
-from coilwatch.operators.gates import GATE_FLAGS, GATES, gate_quantities, with_gates
-from coilwatch.operators.indicators import is_tight, resistance, trailing_return, with_seeded_ranges
-from coilwatch.operators.series import before, earlier, rolling_mean, rolling_sum
+from coilwatch.operators.gates import (
+    GATE_FLAGS,
+    GATES,
+    THRESHOLDS,
+    gate_quantities,
+    with_gates,
+    with_own_gates,
+)
+from coilwatch.operators.indicators import (
+    resistance,
+    tight_bars,
+    trailing_return,
+    with_seeded_ranges,
+)
+from coilwatch.operators.series import before, earlier, rolling_mean
 from coilwatch.operators.signals import judge_every_bar, with_outcome
 from coilwatch.settings import DEFAULTS, ScreenSettings, Thresholds
 
@@ -41,14 +53,15 @@ WINDOW_GRID = tuple(
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 CASE_RETURN_LIMIT = 50.0
 
-_THRESHOLDS = [field.name for field in fields(Thresholds)]
-_THRESHOLD_SCHEMA = "volume_multiple double, chase_limit double, volume_floor bigint, min_streak int"
+_THRESHOLD_SCHEMA = (
+    "volume_multiple double, chase_limit double, volume_floor bigint, min_streak int"
+)
 _WINDOW_SCHEMA = "resistance_bars int, volume_bars int, return_bars int"
 _QUANTILE_ACCURACY = 1_000
 
 
 def funnel(judged: DataFrame) -> DataFrame:
-    """Per day and gate: ready bars, those passing it, surviving up to it, and blocked only by it."""
+    """Per day and gate: ready bars, those passing it, surviving up to it, blocked only by it."""
     flags = [F.col(flag) for flag in GATE_FLAGS]
     one_short = F.col("gates_passed") == len(GATES) - 1
     stages = [
@@ -104,7 +117,7 @@ def sweep_thresholds(judged: DataFrame, grid: Sequence[Thresholds] = THRESHOLD_G
     signals = _judge_per_setting(with_outcome(judged).where(_is_candidate()), grid).where("passes")
     counts = {"signals": F.count("*"), "evaluated": F.count("won"), "wins": F.count_if("won")}
     totals = _totals_per_setting(signals, choices, _THRESHOLD_SCHEMA, counts)
-    return totals.select(*_THRESHOLDS, "signals", "tickers", "evaluated", "wins")
+    return totals.select(*THRESHOLDS, "signals", "tickers", "evaluated", "wins")
 
 
 def walk_forward(judged: DataFrame, grid: Sequence[Thresholds] = THRESHOLD_GRID) -> DataFrame:
@@ -116,7 +129,7 @@ def walk_forward(judged: DataFrame, grid: Sequence[Thresholds] = THRESHOLD_GRID)
     quarter = F.trunc("bar_date", "quarter")
     rows = (
         with_outcome(judged.where("seasoned"))
-        .withColumn("opens_quarter", ~quarter.eqNullSafe(earlier(quarter)))
+        .withColumn("opens_quarter", ~quarter.eqNullSafe(F.trunc(earlier("bar_date"), "quarter")))
         .where(_is_candidate() | F.col("opens_quarter"))
     )
     booked = _judge_per_setting(rows, grid).select(
@@ -124,12 +137,12 @@ def walk_forward(judged: DataFrame, grid: Sequence[Thresholds] = THRESHOLD_GRID)
     )
     entered = F.col("passes") & (F.col("pos") == 0)
     exited = F.col("passes") & (F.col("pos") == 1)
-    past = before(Window.partitionBy(*_THRESHOLDS).orderBy("quarter_start"))
+    past = before(Window.partitionBy(*THRESHOLDS).orderBy("quarter_start"))
     win_rate = (F.col("train_wins") + 1) / (F.col("train_signals") + 2)
-    best_first = Window.partitionBy("quarter_start").orderBy(win_rate.desc(), *_THRESHOLDS)
+    best_first = Window.partitionBy("quarter_start").orderBy(win_rate.desc(), *THRESHOLDS)
     return (
         booked.where(F.col("col").isNotNull())
-        .groupBy(F.col("col").alias("quarter_start"), *_THRESHOLDS)
+        .groupBy(F.col("col").alias("quarter_start"), *THRESHOLDS)
         .agg(
             F.count_if(exited).alias("train_signals"),
             F.count_if(exited & F.col("won")).alias("train_wins"),
@@ -146,7 +159,9 @@ def walk_forward(judged: DataFrame, grid: Sequence[Thresholds] = THRESHOLD_GRID)
 
 
 def sweep_windows(
-    bars: DataFrame, settings: ScreenSettings = DEFAULTS, grid: Sequence[WindowSetting] = WINDOW_GRID
+    bars: DataFrame,
+    settings: ScreenSettings = DEFAULTS,
+    grid: Sequence[WindowSetting] = WINDOW_GRID,
 ) -> DataFrame:
     """Per setting: its signals, their tickers, and how many the configured lengths share."""
     if not grid:
@@ -187,23 +202,20 @@ def sweep_windows(
 
 def contraction_readings(bars: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:
     """For bars that pass the other five gates, four ways to read "volatility has contracted"."""
-    needed = settings.thresholds.min_streak
-    seeded_tight = is_tight(earlier("seeded_atr_10"), earlier("seeded_atr_50")).cast("int")
-    seeded = with_seeded_ranges(bars, settings.spans).withColumn(
-        "seeded_streak", rolling_sum(seeded_tight, settings.spans.streak_bars)
-    )
+    needed, span = settings.thresholds.min_streak, settings.spans.streak_bars
+    readings = {
+        "three_of_five": F.col("contraction_ok"),
+        "latest_only": tight_bars(1) == 1,
+        "three_in_a_row": tight_bars(max(needed, 1)) >= needed,
+        "seeded_three_of_five": tight_bars(span, "seeded_atr_10", "seeded_atr_50") >= needed,
+    }
     others_pass = all_of(F.col(flag) for flag in GATE_FLAGS if flag != "contraction_ok")
+    market = benchmark_closes(bars, settings.benchmark)
     return (
-        judge_every_bar(seeded, settings, benchmark_closes(bars, settings.benchmark))
-        .withColumn("in_a_row", rolling_sum(F.col("tight").cast("int"), max(needed, 1)))
+        judge_every_bar(with_seeded_ranges(bars, settings.spans), settings, market)
+        .withColumns(readings)
         .where(F.col("ready") & others_pass)
-        .select(
-            *BAR_KEY,
-            F.col("contraction_ok").alias("three_of_five"),
-            F.col("tight").alias("latest_only"),
-            (F.col("in_a_row") >= needed).alias("three_in_a_row"),
-            (F.col("seeded_streak") >= needed).alias("seeded_three_of_five"),
-        )
+        .select(*BAR_KEY, *readings)
     )
 
 
@@ -239,7 +251,7 @@ def _is_candidate() -> Column:
 
 def _judge_per_setting(rows: DataFrame, grid: Sequence[Thresholds]) -> DataFrame:
     choices = records(map(asdict, dict.fromkeys(grid)), _THRESHOLD_SCHEMA)
-    return with_gates(rows.select("*", F.inline(choices)), Thresholds(*map(F.col, _THRESHOLDS)))
+    return with_own_gates(rows.select("*", F.inline(choices)))
 
 
 def _totals_per_setting(

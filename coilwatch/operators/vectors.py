@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.operators.benchmark import equities
 from coilwatch.operators.history import close_charts
-from coilwatch.operators.series import daily_return, newest_first
+from coilwatch.operators.series import newest_first, with_daily_returns
 from coilwatch.session import materialize
 from coilwatch.settings import CHART_BARS
 
@@ -33,8 +33,7 @@ def return_vectors(
     absent = F.array_except(F.sequence(F.lit(0), F.lit(sessions.count() - 1)), "known.slot")
     zeros = F.transform(absent, lambda slot: F.struct(slot.alias("slot"), F.lit(0.0).alias("gain")))
     series = (
-        equities(bars, benchmark)
-        .withColumn("gain", daily_return())
+        with_daily_returns(equities(bars, benchmark), gain="close_px")
         .where(F.col("gain").isNotNull())
         .join(F.broadcast(sessions), "bar_date")
         .groupBy("ticker")
@@ -88,4 +87,5 @@ def _standardized(rows: DataFrame, values: str, length: float) -> DataFrame:
     centred = F.aggregate(values, F.lit(0.0), lambda result, value: result + value, centre)
     vector = F.aggregate("centred", F.lit(0.0), lambda result, value: result + value * value, scale)
     varying = rows.where(F.array_min(values) < F.array_max(values))
-    return materialize(varying.withColumn("centred", centred).select("ticker", vector.alias("vector")))
+    centred_rows = varying.withColumn("centred", centred)
+    return materialize(centred_rows.select("ticker", vector.alias("vector")))

@@ -11,7 +11,7 @@ from coilwatch.session import materialize, output_folder
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources import wide_csv
 from coilwatch.sources.outputs import report, write_table
-from coilwatch.sources.quotes import ArchivedQuotes, LiveQuotes, QuoteClient
+from coilwatch.sources.quotes import ArchivedQuotes, LiveQuotes, QuoteClient, QuoteSource
 from coilwatch.sources.tables import read_table
 
 
@@ -33,8 +33,10 @@ def history_download(
     bars that each attempt brought.
     """
     folder = output_folder(spark, output_dir)
-    source = LiveQuotes(client, f"{folder}/answers") if client else ArchivedQuotes(data_dir)
-    (first_day,) = spark.range(1).select(span_start(F.lit(settings.run_date), settings)).first()
+    source: QuoteSource = ArchivedQuotes(data_dir)
+    if client:
+        source = LiveQuotes(client, f"{folder}/answers")
+    first_day = span_start(settings.run_date, settings)
 
     def land(requests: DataFrame, request_id: str, table: str) -> DataFrame:
         numbered = requests.select(F.col(request_id).cast("bigint").alias("batch_id"), "ticker")

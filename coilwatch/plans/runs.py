@@ -44,9 +44,10 @@ def daily_screen_run(
         outputs.run_folder(f"{folder}/missing_symbols", run_date),
         "no usable history",
     )
-    reports = write_reports(screen, folder)
     if alert:
-        queue_alerts(reports, data_dir, folder, run_date)
+        queue_alerts(screen, data_dir, folder)
+    else:
+        write_reports(screen, folder)
     if status != "ok":
         report_failure(f"the screen of {run_date} stopped with {status}", strict=strict)
     return results
@@ -74,7 +75,8 @@ def read_list_results(
 ) -> DataFrame:
     """One list's rows of ``watchlist_screen_runs``, without reading those of the others."""
     path = outputs.run_folder(f"{output_dir}/list_results", settings.run_date)
-    return outputs.look_up(spark, path, f"list_name string, {RESULT_SCHEMA}", "list_name", list_name)
+    schema = f"list_name string, {RESULT_SCHEMA}"
+    return outputs.look_up(spark, path, schema, "list_name", list_name)
 
 
 def run_summary(
@@ -128,7 +130,7 @@ def dashboard_refresh(
             for name, rows in tables.items():
                 tables[name] = outputs.write_table(rows, f"{commit.folder}/{name}")
         if alert:
-            queue_alerts(write_reports(screen, folder), data_dir, folder, settings.run_date)
+            queue_alerts(screen, data_dir, folder)
     else:
         report_failure(f"the dashboard was not refreshed: {headline.status}", strict=strict)
 

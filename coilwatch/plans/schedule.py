@@ -13,7 +13,7 @@ from coilwatch.functions.literals import records_table
 from coilwatch.operators import past_runs
 from coilwatch.operators.bars import distinct_dates, fetch_dates
 from coilwatch.operators.gates import with_metrics
-from coilwatch.operators.lists import RESULT_SCHEMA, rank_winners
+from coilwatch.operators.lists import RESULT_SCHEMA, rank_winners, with_result_row
 from coilwatch.operators.past_runs import Run
 from coilwatch.operators.universe import list_equities, requests
 from coilwatch.plans import inputs
@@ -88,8 +88,8 @@ def month_end_screens(
     if run_dates is None:
         batch = deliveries.where(F.col("origin") == "batch")
         run_dates = distinct_dates(batch, F.last_day("bar_date"))
-    winners = past_runs.past_winners(deliveries, list(map(Run.in_hindsight, run_dates)), settings)
-    return with_metrics(winners).select(
+    runs = [Run(day, in_hindsight=True) for day in run_dates]
+    return with_metrics(past_runs.past_winners(deliveries, runs, settings)).select(
         "run_date", "ticker", "bar_date", "origin", "close_px", "relative_strength", "atr_ratio"
     )
 
@@ -107,7 +107,7 @@ def repainted_signals(
     """
     deliveries = inputs.both_sources(spark, data_dir)
     days = fetch_dates(deliveries.where(F.col("origin") == "batch"))
-    runs = [*map(Run.as_scheduled, days), *map(Run.in_hindsight, days)]
+    runs = [Run(day, in_hindsight) for day in days for in_hindsight in (False, True)]
     listed = list_equities(inputs.default_list(spark, data_dir, symbol_file), settings.benchmark)
     winners = past_runs.past_winners(deliveries, runs, settings).join(listed, "ticker", "left_semi")
     return past_runs.compare_with_hindsight(winners)
@@ -144,9 +144,10 @@ class _Backlog:
 
     def _screen(self, days: Sequence[date]) -> DataFrame:
         """Write the results of these dates, and return their rows for the run log."""
-        runs = list(map(Run.as_scheduled, days))
+        runs = [Run(day) for day in days]
         winners = past_runs.past_winners(self.deliveries, runs, self.settings)
-        ranked = rank_winners(winners.join(self.listed, "ticker", "left_semi"), ["run_date"])
+        on_list = with_result_row(winners.join(self.listed, "ticker", "left_semi"))
+        ranked = rank_winners(materialize(on_list), ["run_date"])
         write_dates(ranked.drop("ticker"), f"{self.folder}/results", "run_date", covered=days)
         counts = past_runs.run_counts(self.deliveries, self.listed, ranked, runs, self.settings)
         return counts.withColumn("error", F.lit(None).cast("string"))

@@ -52,7 +52,7 @@ def bar_versions(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def indicator_store(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored indicators of every bar, with the values they were computed from."""
+    """The stored indicators of every bar, with their inputs and the ``action`` that wrote them."""
     return StoredTable(spark, f"{output_dir}/indicators", revisions.INDICATOR_STORE_SCHEMA, BAR_KEY)
 
 
@@ -66,21 +66,20 @@ def indicator_refresh(
     """Bring the stored ``indicators`` up to date, rewriting a ticker only from its first change on.
 
     An empty store is first filled from what had been fetched before the run date. Returns the
-    inserts, updates and deletes; they are kept in ``indicator_changes``, so a repeat on the same
-    deliveries returns them again and changes nothing.
+    inserts, updates and deletes; a repeat on the same deliveries returns them again and changes
+    nothing.
     """
-    folder = output_folder(spark, output_dir)
-    store = indicator_store(spark, folder)
-    journal = StoredTable(spark, f"{folder}/indicator_changes", f"action string, {store.schema}")
+    store = indicator_store(spark, output_folder(spark, output_dir))
     deliveries = read_table(spark, data_dir, "raw_bars")
     if not store.labels():
-        known = deliveries.where(F.col("fetched_at") < day_start(settings.run_date))
-        store.replace("first-build", with_indicators(clean_bars(known), settings.spans))
+        known = clean_bars(deliveries.where(F.col("fetched_at") < day_start(settings.run_date)))
+        first_rows = with_indicators(known, settings.spans).withColumn("action", F.lit("insert"))
+        store.replace("first-build", first_rows)
 
     label = "{}-rows-through-{}".format(*deliveries.agg(F.count("*"), F.max("ingest_seq")).first())
     if label not in store.labels():
-        found = revisions.indicator_changes(store.read(), clean_bars(deliveries), settings.spans)
-        journal.replace(label, found)
-        changes, deleted = journal.read(), F.col("action") == "delete"
-        store.upsert(label, changes.where(~deleted), remove=changes.where(deleted))
-    return journal.read().select(*BAR_KEY, "action", *INDICATORS)
+        bars = clean_bars(deliveries)
+        tails, deleted = revisions.indicator_changes(store.read(), bars, settings.spans)
+        store.upsert(label, tails, remove=deleted)
+    changes = store.written_by(label).fillna("delete", ["action"])
+    return changes.select(*BAR_KEY, "action", *INDICATORS)

@@ -79,7 +79,8 @@ def _attempt(message: dict[str, Any], post: Post | None) -> dict[str, Any]:
 
 
 def _post_parts(message: dict[str, Any], parts: list[str], post: Post) -> tuple[str, int | None]:
-    options = {name: message[name] for name in ("chat_id", "parse_mode", "disable_web_page_preview")}
+    names = ("chat_id", "parse_mode", "disable_web_page_preview")
+    options = {name: message[name] for name in names}
     status = None
     for part in parts:
         try:

@@ -35,7 +35,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     all_records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
     records = F.filter(all_records, lambda record: ~record.isin("", "\r"))
-    header = F.transform(_cells(F.get("records", 0)), lambda name: F.lower(trim_space(_value(name))))
+    names = _cells(F.get("records", 0))
+    header = F.transform(names, lambda name: F.lower(trim_space(_value(name))))
     by_position = F.when(F.array_size("header") >= 3, 3).otherwise(1)
     layout = F.struct(
         F.coalesce(_column_named(SYMBOL_HEADERS), by_position).alias("symbol_column"),

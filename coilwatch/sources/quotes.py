@@ -77,7 +77,7 @@ class LiveQuotes:
 
 
 def url_client(template: str, timeout: float = 60) -> QuoteClient:
-    """A client that reads a URL in which ``{tickers}``, ``{first}`` and ``{last}`` are filled in."""
+    """A client that reads a URL after filling in ``{tickers}``, ``{first}`` and ``{last}``."""
 
     def read(tickers: list[str], first: date, last: date) -> str:
         url = template.format(tickers=quote(",".join(tickers), safe=""), first=first, last=last)

@@ -11,10 +11,11 @@ from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coilwatch.session import stage
 from coilwatch.sources import files
 from coilwatch.sources.tables import empty_table
 
@@ -103,6 +104,11 @@ class StoredTable:
             rows = rows.alias("old").join(changed.alias("new"), replaced, "left_anti")
         return rows.where(F.col("_removed").isNull()).select(*self.columns)
 
+    def written_by(self, label: str) -> DataFrame:
+        """The rows that one step wrote; a removed key has nulls in all other columns."""
+        commit = next(commit for commit in self.log.commits() if commit.label == label)
+        return self._scan([commit]).select(*self.columns)
+
     def upsert(self, label: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and drop the other keys in ``remove``."""
         if label in self.labels():
@@ -116,9 +122,23 @@ class StoredTable:
             self._write(label, self.read(), whole=True)
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
-        stored = self.read().join(rows.select(*self.key).distinct(), self.key, "left_semi")
-        self.upsert(label, combine(stored.unionByName(rows.select(*self.columns))))
+        """Fold ``rows`` into the table; ``combine`` reduces any rows to one per key.
+
+        The stored rows are only scanned for the keys of a small step, not shuffled.
+        """
+        if label in self.labels():
+            return
+        incoming = combine(rows.select(*self.columns))
+        if commits := self.log.current():
+            incoming = stage(incoming)
+            versions = self._scan(commits).join(incoming, self.key, "left_semi")
+            current = (
+                versions.unionByName(incoming, allowMissingColumns=True)
+                .withColumn("_last_step", F.max("_step").over(Window.partitionBy(*self.key)))
+                .where("_step is null or (_step = _last_step and _removed is null)")
+            )
+            incoming = combine(current.select(*self.columns))
+        self.upsert(label, incoming)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -25,10 +25,11 @@ def read_symbol_folder(spark: SparkSession, folder: str) -> DataFrame:
     A list is named after its file, ``NAME.txt``, or lies in ``list_name=NAME/`` as written by
     ``write_symbol_folder``. A file that cannot be read counts as empty and stops no other list.
     """
-    reader = spark.read.schema("value string").options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
     text = reader.text(str(folder), recursiveFileLookup=True)
     # One blank line for each file, so that an empty file still makes a list.
-    blanks = records_table(spark, ({"path": path} for path in text.inputFiles()), "path string").select(
+    paths = records_table(spark, ({"path": path} for path in text.inputFiles()), "path string")
+    blanks = paths.select(
         F.lit(-1).cast("bigint").alias("line_id"),
         _list_name(F.col("path")).alias("list_name"),
         F.lit("").alias("line_text"),
@@ -39,8 +40,8 @@ def read_symbol_folder(spark: SparkSession, folder: str) -> DataFrame:
 def write_symbol_file(symbols: DataFrame, path: str, comments: Sequence[str]) -> None:
     """Write ``symbol`` in order of ``pos`` to the one file ``path``, replacing its content."""
     spark = symbols.sparkSession
-    header = records_table(spark, [{"pos": 0, "symbol": _header(comments)}], "pos bigint, symbol string")
-    lines = header.unionByName(symbols.select("pos", "symbol"))
+    header = spark.range(1).select(F.col("id").alias("pos"), F.lit(_header(comments)))
+    lines = symbols.select("pos", "symbol").union(header)
     staging = output_folder(spark, None)
     in_order = lines.repartition(1).sortWithinPartitions("pos").select("symbol")
     in_order.write.option("maxRecordsPerFile", 0).text(staging, compression="none")

@@ -43,6 +43,15 @@ SCHEMAS = {
 }
 
 _OPTIONAL_COLUMNS = {"adj_close"}
+_OPTIONAL_TABLES = {
+    "retry_bars",
+    "symbol_lines",
+    "bundled_symbols",
+    "symbol_aliases",
+    "excluded_symbols",
+    "alert_targets",
+    "delivery_log",
+}
 
 
 class MissingColumnsError(ValueError):
@@ -74,22 +83,26 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """``<table>.parquet``, or ``<table>.csv`` if only that exists; either may be a folder."""
-    parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
-    return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
-
-
-def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
-    """Whether the data folder holds this table."""
-    return files.exists(spark, table_path(spark, data_dir, table))
+def find_table(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """The path of ``<table>.parquet`` or else ``<table>.csv``; either may be a folder."""
+    paths = (f"{data_dir}/{table}.{kind}" for kind in ("parquet", "csv"))
+    return next((path for path in paths if files.exists(spark, path)), None)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of the data folder and check it against its declared schema."""
-    path = table_path(spark, data_dir, table)
+    """Read a table of the data folder and check it against its declared schema.
+
+    A side table that a small installation can do without, such as the renames, may be absent.
+    """
+    path = find_table(spark, data_dir, table)
+    if path is None:
+        if table not in _OPTIONAL_TABLES or not files.exists(spark, data_dir):
+            raise FileNotFoundError(f"{data_dir} has no table {table}")
+        log.info("%s has no table %s, so it counts as empty", data_dir, table)
+        return empty_table(spark, SCHEMAS[table])
     if path.endswith(".csv"):
-        return conform(spark.read.csv(path, header=True, escape='"', enforceSchema=False), table)
+        text = spark.read.csv(path, header=True, escape='"', multiLine="body" in SCHEMAS[table])
+        return conform(text, table)
     return conform(spark.read.parquet(path), table)
 
 

@@ -3,13 +3,14 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from coilwatch.operators.bars import BAR_KEY
+from coilwatch.operators.bars import BAR_KEY, clean_bars
 from coilwatch.operators.gates import GATE_FLAGS
-from coilwatch.operators.history import with_origin
+from coilwatch.operators.history import in_span, with_origin
 from coilwatch.operators.scorecard import judge, last_bars
 from coilwatch.plans.store import bar_store, merge_load
+from coilwatch.session import stage
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources.stored import StoredTable
 from coilwatch.sources.tables import BAR_VALUES, read_deliveries
@@ -21,11 +22,11 @@ _LAST_BAR_SCHEMA = (
     "vol_sma_20 double, resistance_50 double, return_50d double"
 )
 _SCORECARD_SCHEMA = (
-    "ticker string, bar_date date, close_px double, return_50d double, benchmark_return_50d double, "
+    "ticker string, bar_date date, close_px double, return_50d double, "
+    + "benchmark_return_50d double, "
     + "".join(f"{flag} boolean, " for flag in GATE_FLAGS)
     + "gates_passed int, ready boolean, passes boolean"
 )
-_OPENING = "opening"
 
 
 class Rescreen(StreamJob):
@@ -53,27 +54,31 @@ class Rescreen(StreamJob):
         """The verdict on every usable equity."""
         return self.stored("scorecard", _SCORECARD_SCHEMA)
 
-    def start(self, inbox: str, every: str | None = None) -> list[StreamingQuery]:
-        """Open with the retry source alone, whose tickers may never get a streamed bar."""
-        if _OPENING not in self.scorecard.labels():
-            self._rescreen(read_deliveries(self.spark, self.data_dir, "retry_bars"), _OPENING)
-        return super().start(inbox, every)
-
     def apply(self, portion: DataFrame, label: str) -> None:
         merge_load(self.bars, label, portion)
-        self._rescreen(portion, label)
+        changed = portion.select("ticker")
+        if not self.latest.labels():
+            # The tickers of the retry source may never get a streamed bar.
+            changed = changed.union(self._retried.select("ticker"))
+        touched = stage(changed.distinct())
+        self.latest.upsert(label, self._last_bars(touched), remove=touched)
+        self.scorecard.replace(label, judge(self.latest.read(), self.settings))
 
     def result(self) -> DataFrame:
-        return self.scorecard.read()
+        """The stored scorecard; before the first portion, that of the retry source alone."""
+        if self.scorecard.labels():
+            return self.scorecard.read()
+        return judge(self._last_bars(self._retried), self.settings).select(*self.scorecard.columns)
+
+    def _last_bars(self, tickers: DataFrame) -> DataFrame:
+        stored = self.bars.read().where(in_span(self.settings) & ~F.col("withdrawn"))
+        sources = with_origin(stored.select(*self._retried.columns), self._retried)
+        return last_bars(sources.join(tickers, "ticker", "left_semi"), self.settings)
 
-    def _rescreen(self, changed: DataFrame, label: str) -> None:
-        columns = [*BAR_KEY, "ingest_seq", *BAR_VALUES]
+    @cached_property
+    def _retried(self) -> DataFrame:
         retry = read_deliveries(self.spark, self.data_dir, "retry_bars")
-        sources = with_origin(self.bars.read().select(*columns), retry.select(*columns))
-        touched = changed.select("ticker").distinct()
-        fresh = last_bars(sources.join(touched, "ticker", "left_semi"), self.settings)
-        self.latest.upsert(label, fresh, remove=touched)
-        self.scorecard.replace(label, judge(self.latest.read(), self.settings))
+        return stage(clean_bars(retry.where(in_span(self.settings))).select(*BAR_KEY, *BAR_VALUES))
 
 
 def stream_rescreen(

@@ -22,7 +22,8 @@ def timely_trades(ticks: DataFrame) -> DataFrame:
     The receiving clock gets a watermark too, on a branch that passes no rows. Spark follows the
     slower of the two, so a trade stamped in the future cannot make the honest ones look late.
     """
-    timely = trades.valid_rows(ticks.where(~trades.is_late())).withWatermark("traded_at", _WATERMARK)
+    in_time = trades.valid_rows(ticks.where(~trades.is_late()))
+    timely = in_time.withWatermark("traded_at", _WATERMARK)
     receiving_clock = (
         ticks.select(F.col("received_at").alias("traded_at"))
         .withWatermark("traded_at", _WATERMARK)

@@ -35,6 +35,6 @@ def samples() -> Path:
 
 @pytest.fixture
 def small_groups(spark: SparkSession) -> Iterator[None]:
-    """Treat every group of more than a few rows as hot, so that small data gets split and salted."""
+    """Treat every group of more than a few rows as hot, so that small data is split and salted."""
     with session_settings(spark, {GROUP_ROWS_SETTING: "3"}):
         yield
