@@ -30,7 +30,7 @@ _URL_OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     jobs = catalog.jobs()
-    given = _parser(jobs).parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coilwatch").setLevel(logging.ERROR if given.quiet else logging.INFO)
 
@@ -48,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser(jobs: dict[str, catalog.Job]) -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, catalog.Job]) -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser("coilwatch", description="End-of-day breakout screening.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):

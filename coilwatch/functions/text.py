@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coilwatch.functions.numbers import finite
-
 # The characters with the Unicode White_Space property. Spark's ``trim`` knows only the space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
@@ -12,7 +10,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PADDING = f"[{WHITE_SPACE}]*+"
+_DECIMAL_NUMBER = rf"\A{_PADDING}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_PADDING}\z"
 _LEADING_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 
 
@@ -23,7 +22,7 @@ def trim_space(text: Column) -> Column:
 
 def drop_byte_order_mark(text: Column) -> Column:
     """``text`` without the mark that some editors put at the start of a UTF-8 file."""
-    return F.regexp_replace(text, "\\A\ufeff", "")
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def words(text: Column) -> Column:
@@ -32,8 +31,9 @@ def words(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal number, else null. A bare cast would also take ``1d`` or ``0x1p3``."""
-    return finite(F.regexp_extract(trim_space(text), _DECIMAL_NUMBER, 0).try_cast("double"))
+    """A decimal number, padded or not, else null. A bare cast would take ``1d`` or ``0x1p3``."""
+    digits = F.regexp_extract(text, _DECIMAL_NUMBER, 1)
+    return F.nullif(digits, F.lit("")).try_cast("double")
 
 
 def parse_leading_date(text: Column) -> Column:

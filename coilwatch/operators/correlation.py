@@ -25,7 +25,6 @@ FACTORS = 3
 BLOCK_ROWS = 2_000
 
 _BUCKET_ROWS = 256
-_MIN_BITS = 6
 _RANK_TOLERANCE = 1e-12
 
 
@@ -71,7 +70,7 @@ def market_pairs(
     Keys get longer as the market grows, which keeps buckets small. There are enough bands that a
     pair correlated at ``sure_from`` is missed with a chance of at most ``miss_rate``.
     """
-    bits = max(_MIN_BITS, math.ceil(math.log2(max(vectors.count(), 1) / _BUCKET_ROWS)))
+    bits = math.ceil(math.log2(max(vectors.count() / _BUCKET_ROWS, 1)))
     same_key = (1 - math.acos(sure_from) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-same_key)) if same_key < 1 else 1
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.operators import skew
-from coilwatch.operators.bars import drop_blanks
+from coilwatch.operators.bars import drop_blanks, with_finite_values
 from coilwatch.operators.universe import DOWNLOAD_BATCH_SIZE, download_batches
+from coilwatch.session import materialize
 from coilwatch.sources import wide_csv
 from coilwatch.sources.tables import BAR_VALUES
 
@@ -24,16 +25,16 @@ def shared_batches(
 
 def wide_bars(downloads: DataFrame) -> DataFrame:
     """The clean bars of wide files, per ``run_id`` and ``download_id``."""
-    return drop_blanks(wide_csv.long_rows(downloads))
+    return drop_blanks(with_finite_values(wide_csv.long_rows(downloads)))
 
 
 def merge_batches(downloads: DataFrame) -> DataFrame:
     """Per run, each of its tickers on each of its dates, with the latest file's bar or nulls."""
     dated = wide_csv.data_lines(downloads).where(F.col("bar_date").isNotNull())
     dates = dated.select("run_id", "bar_date").distinct()
-    tickers = (
+    tickers = materialize(
         wide_csv.complete_tickers(downloads)
-        .join(dated.select("download_id").distinct(), "download_id", "left_semi")
+        .join(dated.select(*wide_csv.FILE).distinct(), wide_csv.FILE, "left_semi")
         .select("run_id", "ticker")
         .distinct()
     )

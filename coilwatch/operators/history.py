@@ -79,7 +79,8 @@ def close_charts(bars: DataFrame, length: int) -> DataFrame:
     """Per ticker its ``symbol`` and the ``dates`` and ``closes`` of its last bars, oldest first."""
     points = F.sort_array(F.collect_list(F.struct("bar_date", "close_px")))
     return (
-        bars.withColumn("_from_end", F.row_number().over(newest_first()))
+        bars.repartition("ticker")
+        .withColumn("_from_end", F.row_number().over(newest_first()))
         .where(F.col("_from_end") <= length)
         .groupBy("ticker")
         .agg(points.alias("points"))

@@ -11,6 +11,8 @@ from coilwatch.functions.numbers import is_true
 from coilwatch.functions.tickers import add_suffix
 from coilwatch.functions.times import run_start
 from coilwatch.operators import skew
+from coilwatch.session import materialize
+from coilwatch.sources.constituent_csv import parse_files
 
 FULL_LIST_SYMBOLS = 400
 
@@ -21,22 +23,19 @@ SPELL_SCHEMA = (
 )
 
 
-def newest_lists(parsed: DataFrame, full_size: int = FULL_LIST_SYMBOLS) -> DataFrame:
+def newest_lists(checked: DataFrame, full_size: int = FULL_LIST_SYMBOLS) -> DataFrame:
     """Per index the symbols of its newest usable file, and a status: ok, short or failed."""
-    recency = F.when(F.col("problem").isNull(), _stamp())
-    newest = F.max_by(F.struct("file_id", F.col("members.symbol").alias("symbols")), recency)
-    count = F.array_size("newest.symbols").cast("bigint")
+    preference = F.struct(F.isnull("problem").alias("usable"), "fetched_at", "file_id")
+    newest = F.max_by(F.struct("file_id", "problem", "body"), preference).alias("newest")
+    chosen = checked.groupBy("index_name").agg(newest).select("index_name", "newest.*")
+    count = F.array_size("members").cast("bigint")
     status = F.when(count.isNull(), "failed").when(count < full_size, "short").otherwise("ok")
-    return (
-        parsed.groupBy("index_name")
-        .agg(newest.alias("newest"))
-        .select(
-            "index_name",
-            status.alias("status"),
-            "newest.file_id",
-            count.alias("symbol_count"),
-            "newest.symbols",
-        )
+    return parse_files(chosen).select(
+        "index_name",
+        status.alias("status"),
+        F.when(count.isNotNull(), F.col("file_id")).alias("file_id"),
+        count.alias("symbol_count"),
+        F.col("members.symbol").alias("symbols"),
     )
 
 
@@ -109,7 +108,8 @@ def join_spells(memberships: DataFrame, daily: DataFrame, days_per_ticker: int)
         "index_name", add_suffix(F.col("symbol")).alias("ticker"), "valid_from", "valid_to"
     )
     moment = run_start("bar_date")
-    return skew.spread_join(periods, daily, ["ticker"], fan_out=days_per_ticker).withColumns(
+    joined = skew.spread_join(materialize(periods), daily, ["ticker"], fan_out=days_per_ticker)
+    return joined.withColumns(
         {
             "member_then": (F.col("valid_from") <= moment) & ~is_true(F.col("valid_to") <= moment),
             "member_now": F.col("valid_to").isNull(),

@@ -114,14 +114,11 @@ class SlicedGroups:
     ) -> "SlicedGroups":
         """Slice ``rows`` in ascending ``order``. They are read several times, so store them."""
         cuts = _cut_points(rows, group, order)
-        if cuts is not None:
-            rows = (
-                rows.withColumn("_place", _place(order))
-                .join(F.broadcast(cuts), list(group), "left")
-                .withColumn("_slice", _cuts_passed(F.col("_cuts"), F.col("_place")))
-                .drop("_cuts")
-            )
-        return cls(rows, list(group), list(order), cuts is not None)
+        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] if cuts is not None else None
+        if most_cuts:
+            placed = rows.withColumn("_place", _place(order))
+            rows = _with_slice(placed.join(F.broadcast(cuts), list(group), "left"), most_cuts)
+        return cls(rows, list(group), list(order), bool(most_cuts))
 
     def add(self, **measures: Measure) -> "SlicedGroups":
         """Add one column per measure."""
@@ -133,7 +130,7 @@ class SlicedGroups:
         key = [*self.group, "_slice"]
         slices = Window.partitionBy(*self.group).orderBy("_slice")
         inside = Window.partitionBy(*key).orderBy(*self.order)
-        carried = {f"_{name}": each for name, each in measures.items()}
+        carried = {_carry(name): each for name, each in measures.items()}
         # One row per slice of a cut group, so at most twice as many as there are cuts.
         carries = (
             self.rows.where(F.col("_slice").isNotNull())
@@ -141,7 +138,9 @@ class SlicedGroups:
             .agg(*(each.summary.alias(name) for name, each in carried.items()))
             .withColumns({name: each.carry(F.col(name), slices) for name, each in carried.items()})
         )
-        values = {name: each.value(F.col(f"_{name}"), inside) for name, each in measures.items()}
+        values = {
+            name: each.value(F.col(_carry(name)), inside) for name, each in measures.items()
+        }
         rows = self.rows.repartition(*key).join(F.broadcast(carries), key, "left")
         return replace(self, rows=rows.withColumns(values).drop(*carried))
 
@@ -177,40 +176,55 @@ def spread_join(
 ) -> DataFrame:
     """An inner or left join that salts the hot keys of ``many`` and repeats their rows of ``few``.
 
-    ``fan_out`` says by how much the join usually blows up a row of ``many``. Only the largest keys
-    are salted, which bounds the broadcast; every other key holds under a thousandth of the rows.
+    ``many`` is read twice, and ``fan_out`` says by how much the join usually blows up a row of it.
+    Only the largest keys are salted, which bounds the broadcast; every other key holds under a
+    thousandth of the rows.
     """
-    spark, on = many.sparkSession, list(on)
-    rows_per_salt = max(1, group_rows(spark) // fan_out)
-    hot_keys = F.broadcast(
-        many.groupBy(*on)
+    key = list(on)
+    rows_per_salt = max(1, group_rows(many.sparkSession) // fan_out)
+    hot_keys = materialize(
+        many.groupBy(*key)
         .count()
         .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *on)
+        .orderBy(F.desc("count"), *key)
         .limit(_MAX_HOT_KEYS)
-        .select(*on, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
+        .selectExpr(*key, f"least(ceil(count / {rows_per_salt}), {_MAX_SALTS}) as _salts")
     )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MAX_SALTS))
-    one_salt = F.pmod(F.xxhash64(*many.columns), salts).alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    left = many.join(hot_keys, on, "left").select(*many.columns, one_salt)
-    right = few.join(hot_keys, on, "left").select(*few.columns, every_salt)
+    if not hot_keys.isEmpty():
+        salts = F.coalesce("_salts", F.lit(1))
+        one_salt = F.pmod(F.xxhash64(*many.columns), salts).alias("_salt")
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        many = many.join(F.broadcast(hot_keys), key, "left").select(*many.columns, one_salt)
+        few = few.join(F.broadcast(hot_keys), key, "left").select(*few.columns, every_salt)
+        key.append("_salt")
     if fan_out > 1:
-        # Spark would size the tasks by what goes into the join, not by what comes out.
-        left = spread(left, *on, "_salt")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+        many = spread(many, *key)
+    return many.join(few, key, how).drop("_salt")
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by ``key`` into partitions that Spark will not merge, for work that outgrows them."""
+    """Shuffle by ``key`` for work that is much larger than its input.
+
+    Spark would otherwise merge the partitions by their size and leave the work to a few tasks.
+    """
     return rows.repartition(_task_count(rows.sparkSession), *key)
 
 
+def on_all_cores(table: DataFrame, *key: str) -> DataFrame:
+    """``spread`` a table of bulky rows, unless it already has a split for every core."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else spread(table, *key)
+
+
 def _task_count(spark: SparkSession) -> int:
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
 
+def _carry(measure: str) -> str:
+    return f"_carried_{measure}"
+
+
 def _place(order: Sequence[Column | str]) -> Column:
     parts = (F.col(part) if isinstance(part, str) else part for part in order)
     return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
@@ -219,7 +233,7 @@ def _place(order: Sequence[Column | str]) -> Column:
 def _cut_points(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame | None:
-    """The sorted places at which to cut each oversized group, or None if there is no such group.
+    """The sorted places at which to cut each oversized group, or None if the input is small.
 
     Slices grow with the input, so the sample and the number of cuts are bounded by the number of
     shuffle partitions, not by the data.
@@ -232,7 +246,7 @@ def _cut_points(
         return None
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
     sample_no = F.row_number().over(Window.partitionBy(*group).orderBy("_place"))
-    cuts = materialize(
+    return materialize(
         rows.select(*group, _place(order).alias("_place"))
         .sample(fraction=samples / slice_rows, seed=0)
         .withColumn("_is_cut", sample_no % samples == 0)
@@ -240,14 +254,13 @@ def _cut_points(
         .groupBy(*group)
         .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
     )
-    return None if cuts.isEmpty() else cuts
-
-
-def _cuts_passed(cuts: Column, place: Column) -> Column:
-    """How many of the sorted cuts lie at or before ``place``, by binary search."""
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, found + step) <= place, found + step).otherwise(found)
 
-    steps = F.lit([2**power for power in reversed(range(20))])
-    return F.when(cuts.isNotNull(), F.aggregate(steps, F.lit(0), advance))
+def _with_slice(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Replace the sorted ``_cuts`` by how many lie at or before ``_place``, by binary search."""
+    rows = rows.withColumn("_slice", F.expr("if(_cuts is null, null, 0)"))
+    for power in reversed(range(most_cuts.bit_length())):
+        further = f"_slice + {2**power}"
+        is_passed = f"try_element_at(_cuts, {further}) <= _place"
+        rows = rows.withColumn("_slice", F.expr(f"if({is_passed}, {further}, _slice)"))
+    return rows.drop("_cuts")

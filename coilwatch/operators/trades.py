@@ -68,13 +68,17 @@ def daily_bars(trades: DataFrame) -> DataFrame:
 
 
 def reconcile(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each day's trades against the downloaded bar: volume covered and prices out of its range."""
-    official = bars.select(
+    """Each day's trades against the downloaded bar: volume covered and prices out of its range.
+
+    ``trades`` should be stored. Only the bars within their dates are read.
+    """
+    first_day, last_day = trades.agg(F.min("trade_date"), F.max("trade_date")).first()
+    official = bars.where(F.col("bar_date").between(first_day, last_day)).selectExpr(
         *BAR_KEY,
-        F.col("high_px").alias("bar_high"),
-        F.col("low_px").alias("bar_low"),
-        F.col("close_px").alias("bar_close"),
-        F.col("volume").alias("bar_volume"),
+        "high_px as bar_high",
+        "low_px as bar_low",
+        "close_px as bar_close",
+        "volume as bar_volume",
     )
     price = F.col("price")
     above = price > F.col("bar_high") + PRICE_TOLERANCE
@@ -83,14 +87,14 @@ def reconcile(trades: DataFrame, bars: DataFrame) -> DataFrame:
         spread_join(trades.withColumnRenamed("trade_date", "bar_date"), official, BAR_KEY, "left")
         .groupBy(*BAR_KEY, "bar_close", "bar_volume")
         .agg(*trade_totals("close_px", "volume"), F.count_if(above | below).alias("outside"))
-        .select(
+        .selectExpr(
             *BAR_KEY,
-            F.col("close_px").alias("tape_close"),
-            F.col("volume").alias("tape_volume"),
+            "close_px as tape_close",
+            "volume as tape_volume",
             "bar_close",
             "bar_volume",
-            F.try_divide("volume", "bar_volume").alias("volume_share"),
-            F.when(F.col("bar_close").isNotNull(), F.col("outside")).alias("trades_outside"),
+            "try_divide(volume, bar_volume) as volume_share",
+            "if(bar_close is null, null, outside) as trades_outside",
         )
     )
 

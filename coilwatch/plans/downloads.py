@@ -12,7 +12,6 @@ from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources import wide_csv
 from coilwatch.sources.outputs import report, write_table
 from coilwatch.sources.quotes import ArchivedQuotes, LiveQuotes, QuoteClient, QuoteSource
-from coilwatch.sources.tables import read_table
 
 
 def history_download(
@@ -64,7 +63,7 @@ def wide_to_long(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     Tickers that lack a field go to ``incomplete_tickers``, undated lines to ``rejected_lines``.
     """
     folder = output_folder(spark, output_dir)
-    files = read_table(spark, data_dir, "wide_downloads")
+    files = inputs.wide_files(spark, data_dir)
     incomplete = wide_csv.ticker_columns(files).where(F.size("missing_fields") > 0)
     report(
         incomplete.select("download_id", "ticker", "missing_fields"),
@@ -85,4 +84,4 @@ def wide_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ticker gets a row for every date of its run, so what a batch failed to bring shows as nulls.
     """
-    return downloads.merge_batches(read_table(spark, data_dir, "wide_downloads"))
+    return downloads.merge_batches(inputs.wide_files(spark, data_dir))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from coilwatch.errors import report_failure
 from coilwatch.operators import membership
+from coilwatch.operators.skew import spread
 from coilwatch.plans import inputs
 from coilwatch.session import materialize, output_folder
-from coilwatch.sources.constituent_csv import member_rows
+from coilwatch.sources.constituent_csv import member_rows, parse_files
 from coilwatch.sources.outputs import report
 from coilwatch.sources.stored import StoredTable
 from coilwatch.sources.symbol_files import write_symbol_folder
@@ -27,13 +28,13 @@ def constituents_parse(
 
     Failed and unreadable downloads go to ``unreadable_files`` with the reason.
     """
-    parsed = inputs.constituents(spark, data_dir)
+    checked = inputs.constituent_files(spark, data_dir)
     report(
-        parsed.where(F.col("problem").isNotNull()).select("file_id", "index_name", "problem"),
+        checked.where(F.col("problem").isNotNull()).select("file_id", "index_name", "problem"),
         f"{output_folder(spark, output_dir)}/unreadable_files",
         "member list cannot be read",
     )
-    return member_rows(parsed)
+    return member_rows(parse_files(checked))
 
 
 def universe_refresh(
@@ -50,10 +51,11 @@ def universe_refresh(
     its layout. An index without a usable download keeps its file and makes the run fail.
     """
     folder = output_folder(spark, output_dir)
-    lists = materialize(membership.newest_lists(inputs.constituents(spark, data_dir), full_size))
+    checked = inputs.constituent_files(spark, data_dir)
+    lists = materialize(membership.newest_lists(checked, full_size))
     status = F.col("status")
     usable = lists.where(status != "failed").withColumnRenamed("index_name", "list_name")
-    write_symbol_folder(usable, f"{folder}/symbol_lists", _REFRESH_COMMENTS)
+    write_symbol_folder(spread(usable, "list_name"), f"{folder}/symbol_lists", _REFRESH_COMMENTS)
     doubtful = report(
         lists.where(status != "ok").select("index_name", "status", "symbol_count"),
         f"{folder}/doubtful_lists",

@@ -11,8 +11,9 @@ from coilwatch.operators.history import with_origin
 from coilwatch.operators.indicators import with_indicators
 from coilwatch.operators.lists import ListScreen
 from coilwatch.operators.signals import judge_every_bar
+from coilwatch.operators.skew import on_all_cores
 from coilwatch.settings import DEFAULT_LIST, ScreenSettings
-from coilwatch.sources.constituent_csv import parse_files
+from coilwatch.sources.constituent_csv import check_files, parse_files
 from coilwatch.sources.symbol_files import read_symbol_file, read_symbol_folder
 from coilwatch.sources.tables import read_deliveries, read_table
 
@@ -38,9 +39,19 @@ def judged_bars(spark: SparkSession, data_dir: str, settings: ScreenSettings) ->
     return judge_every_bar(bars(spark, data_dir), settings)
 
 
+def constituent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded member lists, each with its ``problem`` if it cannot be read."""
+    return check_files(on_all_cores(read_table(spark, data_dir, "constituent_files"), "file_id"))
+
+
 def constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded member lists, parsed, one row per file."""
-    return parse_files(read_table(spark, data_dir, "constituent_files"))
+    return parse_files(constituent_files(spark, data_dir))
+
+
+def wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multi-ticker downloads in wide form, one row per file."""
+    return on_all_cores(read_table(spark, data_dir, "wide_downloads"), "run_id", "download_id")
 
 
 def corrections(spark: SparkSession, data_dir: str) -> DataFrame:

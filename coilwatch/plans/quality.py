@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coilwatch.operators import quality, trades
 from coilwatch.plans import inputs
+from coilwatch.session import materialize
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources.tables import read_deliveries, read_table
 
@@ -50,4 +51,4 @@ def bad_price_prints(
 def tape_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check downloaded bars against the trade feed: volume covered, and trades out of range."""
     tape = trades.valid_trades(read_table(spark, data_dir, "trade_ticks"))
-    return trades.reconcile(tape, inputs.bars(spark, data_dir))
+    return trades.reconcile(materialize(tape), inputs.bars(spark, data_dir))

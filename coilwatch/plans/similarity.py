@@ -8,7 +8,7 @@ from coilwatch.operators import clusters, correlation, neighbours, vectors
 from coilwatch.operators.groups import linked_groups
 from coilwatch.operators.membership import current_members
 from coilwatch.plans import inputs
-from coilwatch.session import output_folder
+from coilwatch.session import materialize, output_folder
 from coilwatch.settings import CHART_BARS, DEFAULTS, ScreenSettings
 from coilwatch.sources.outputs import write_table
 
@@ -34,7 +34,7 @@ def comovement_groups(
 ) -> DataFrame:
     """Group index members that move together, directly or through others: they are one bet."""
     _, returns = _return_vectors(spark, data_dir, settings)
-    members = current_members(inputs.constituents(spark, data_dir))
+    members = materialize(current_members(inputs.constituents(spark, data_dir)))
     return linked_groups(returns, correlation.index_pairs(returns, members, threshold))
 
 

@@ -1,6 +1,6 @@
 -- uses: indicator_table
 WITH marked AS (
-    SELECT *, (prior_atr_10 < prior_atr_50) IS TRUE AS tight,
+    SELECT *, (prior_atr_10 < prior_atr_50 * (1 - 1e-13)) IS TRUE AS tight,
            row_number() OVER (PARTITION BY ticker ORDER BY bar_date DESC) AS age
     FROM indicator_table
     WHERE ticker <> '^NSEI'

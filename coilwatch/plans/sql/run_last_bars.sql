@@ -30,7 +30,8 @@ SELECT run_date, known_at, ticker, origin, bar_date, bars, closes, highs, volume
        closes[1] AS close_px, volumes[1] AS volume,
        list_avg(closes[:50]) AS sma_50, list_avg(closes[:200]) AS sma_200,
        atr[1][1] AS prior_atr_10, atr[2][1] AS prior_atr_50,
-       len([back FOR back IN [1, 2, 3, 4, 5] IF atr[1][back] < atr[2][back]]) AS vcp_streak,
+       len([back FOR back IN [1, 2, 3, 4, 5] IF atr[1][back] < atr[2][back] * (1 - 1e-13)])
+           AS vcp_streak,
        list_avg(volumes[:20]) AS vol_sma_20,
        CASE WHEN list_count(highs[2:51]) = 50 THEN list_max(highs[2:51]) END AS resistance_50,
        (closes[1] / nullif(closes[51], 0) - 1) * 100 AS return_50d

@@ -18,25 +18,30 @@ NO_SYMBOL = ("", "NAN")
 # neither backtracks nor recurses, however long a body is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
-_RECORD = rf"\G((?:{_FIELD},)*+{_FIELD})(?:\n|\z)"
+_RECORD = rf'\G([^"\n]*+|(?:{_FIELD},)*+{_FIELD})(?:\n|\z)'
 _CELL = rf"\G({_FIELD}),"
-_WELL_FORMED = rf"\A(?:{_FIELD}[,\n])*+{_FIELD}\z"
+_WELL_FORMED = rf'\A(?:[^"]++|(?<=[^,\n])"|"{_QUOTED_TEXT}")*+\z'
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Per file either its ``members``, an array of symbol and industry, or its ``problem``."""
-    text = F.col("text")
+def check_files(files: DataFrame) -> DataFrame:
+    """Add ``problem``, the reason why a file cannot be read, or null."""
+    body = F.col("body")
     problem = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") != 200, F.format_string("http_%d", "http_status"))
-        .when(text.isNull(), "no_body")
-        .when(~text.rlike(_WELL_FORMED), "unclosed_quote")
-        .when(~text.rlike(r"[^\r\n]"), "no_header")
+        .when(body.isNull(), "no_body")
+        .when(~body.rlike(_WELL_FORMED), "unclosed_quote")
+        .when(~body.rlike(r"[^\r\n]"), "no_header")
     )
-    all_records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
-    records = F.filter(all_records, lambda record: ~record.isin("", "\r"))
+    return files.withColumn("body", drop_byte_order_mark(body)).withColumn("problem", problem)
+
+
+def parse_files(checked: DataFrame) -> DataFrame:
+    """Turn each ``body`` into ``members``, an array of symbol and industry; null with a problem."""
+    all_records = F.regexp_extract_all("body", F.lit(_RECORD), 1)
+    records = F.array_remove(F.array_remove(all_records, ""), "\r")
     names = _cells(F.get("records", 0))
-    header = F.transform(names, lambda name: F.lower(trim_space(_value(name))))
+    header = F.transform(names, lambda name: F.lower(trim_space(name)))
     by_position = F.when(F.array_size("header") >= 3, 3).otherwise(1)
     layout = F.struct(
         F.coalesce(_column_named(SYMBOL_HEADERS), by_position).alias("symbol_column"),
@@ -44,34 +49,30 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     rows = F.transform(F.slice("records", 2, F.array_size("records")), _cells)
     members = F.filter(F.transform(rows, _member), lambda row: ~row["symbol"].isin(*NO_SYMBOL))
+    # What comes out of a generator is computed once per file. As plain columns, Spark would repeat
+    # the layout for every record and the members in every filter on them.
     return (
-        files.withColumn("text", drop_byte_order_mark(F.col("body")))
-        .withColumn("problem", problem)
-        .withColumn("records", F.when(F.col("problem").isNull(), records))
+        checked.withColumn("records", F.when(F.col("problem").isNull(), records))
         .withColumn("header", header)
-        # As the output of a generator the layout is found once per file, not once per record.
         .select("*", F.inline(F.array(layout)))
-        .select("file_id", "index_name", "fetched_at", "problem", members.alias("members"))
+        .select(*checked.drop("body").columns, F.explode(F.array(members)).alias("members"))
     )
 
 
 def member_rows(parsed: DataFrame) -> DataFrame:
     """One row per record of the parsed files, numbered from 1 in ``pos``."""
-    return parsed.select("*", F.posexplode("members")).select(
-        "file_id",
-        (F.col("pos") + 1).cast("bigint").alias("pos"),
-        "index_name",
-        "fetched_at",
-        "col.symbol",
-        "col.industry",
+    return parsed.select("*", F.posexplode("members")).selectExpr(
+        "file_id", "bigint(pos + 1) as pos", "index_name", "fetched_at", "col.*"
     )
 
 
 def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
-def _value(cell: Column) -> Column:
+def _unquote(cell: Column) -> Column:
     inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"', "$1")
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
@@ -82,10 +83,9 @@ def _column_named(names: tuple[str, ...]) -> Column:
 
 
 def _member(cells: Column) -> Column:
-    def cell(column: str) -> Column:
-        return _value(F.try_element_at(cells, F.col(column)))
-
+    symbol = F.try_element_at(cells, "symbol_column")
+    industry = F.try_element_at(cells, "industry_column")
     return F.struct(
-        tidy_symbol(cell("symbol_column")).alias("symbol"),
-        F.nullif(trim_space(cell("industry_column")), F.lit("")).alias("industry"),
+        tidy_symbol(symbol).alias("symbol"),
+        F.nullif(trim_space(industry), F.lit("")).alias("industry"),
     )

@@ -11,12 +11,20 @@ from coilwatch.session import output_folder
 from coilwatch.sources import files
 from coilwatch.sources.tables import SCHEMAS, empty_table
 
+# On a local disk Hadoop keeps a checksum beside every file that it wrote, and would refuse the file
+# once somebody has edited it.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_symbol_file(spark: SparkSession, path: str, list_name: str) -> DataFrame:
     """The lines of one file as rows of ``symbol_lines``; a missing file has none."""
     if not files.exists(spark, path):
         return empty_table(spark, SCHEMAS["symbol_lines"])
-    return _numbered_lines(spark.read.text(str(path)), F.lit(list_name))
+    text = spark.read.options(**_WITHOUT_CHECKSUMS).text(str(path))
+    return _numbered_lines(text, F.lit(list_name))
 
 
 def read_symbol_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +34,7 @@ def read_symbol_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``write_symbol_folder``. A file that cannot be read counts as empty and stops no other list.
     """
     reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    text = reader.text(str(folder), recursiveFileLookup=True)
+    text = reader.options(**_WITHOUT_CHECKSUMS).text(str(folder), recursiveFileLookup=True)
     # One blank line for each file, so that an empty file still makes a list.
     paths = records_table(spark, ({"path": path} for path in text.inputFiles()), "path string")
     blanks = paths.select(

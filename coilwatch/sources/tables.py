@@ -89,6 +89,12 @@ def find_table(spark: SparkSession, data_dir: str, table: str) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
+def table_versions(spark: SparkSession, data_dir: str, *tables: str) -> list:
+    """A value that changes whenever one of these tables is written to."""
+    paths = (find_table(spark, data_dir, table) for table in tables)
+    return [path and files.fingerprint(spark, path) for path in paths]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of the data folder and check it against its declared schema.
 

@@ -18,7 +18,7 @@ FIELDS = {
     "volume": "Volume",
 }
 
-_FILE = ["run_id", "download_id"]
+FILE = ["run_id", "download_id"]
 
 
 def ticker_columns(downloads: DataFrame) -> DataFrame:
@@ -33,10 +33,10 @@ def ticker_columns(downloads: DataFrame) -> DataFrame:
     missing = F.array(*(F.when(F.isnull(name), header) for name, header in FIELDS.items()))
     header_cells = F.posexplode(F.split(F.get(_lines(), 0), ",")).alias("column_no", "cell")
     return (
-        downloads.select(*_FILE, header_cells)
+        downloads.select(*FILE, header_cells)
         .where((F.col("column_no") > 0) & cell.contains("|"))
         .withColumns({"ticker": ticker, "field": field})
-        .groupBy(*_FILE, "ticker")
+        .groupBy(*FILE, "ticker")
         .agg(*first_columns)
         .withColumn("missing_fields", F.array_compact(missing))
     )
@@ -50,7 +50,7 @@ def complete_tickers(downloads: DataFrame) -> DataFrame:
 def data_lines(downloads: DataFrame) -> DataFrame:
     """Every ``line`` after the header, with ``line_no`` and ``bar_date``; null rejects the line."""
     return (
-        downloads.select(*_FILE, F.posexplode(_lines()).alias("line_no", "line"))
+        downloads.select(*FILE, F.posexplode(_lines()).alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .withColumn("bar_date", parse_leading_date(F.col("line")))
     )
@@ -60,18 +60,19 @@ def long_rows(downloads: DataFrame) -> DataFrame:
     """The five values per file, complete ticker and date, from the last line with that date."""
     layouts = (
         complete_tickers(downloads)
-        .groupBy(*_FILE)
+        .groupBy(*FILE)
         .agg(F.collect_list(F.struct("ticker", *FIELDS)).alias("layout"))
     )
     values = [parse_number(F.get("cells", F.col(name))).alias(name) for name in FIELDS]
     return (
         data_lines(downloads)
         .where(F.col("bar_date").isNotNull())
-        .groupBy(*_FILE, "bar_date")
+        .groupBy(*FILE, "bar_date")
         .agg(F.split(F.max_by("line", "line_no"), ",").alias("cells"))
-        .join(layouts, _FILE)
-        .select(*_FILE, "bar_date", "cells", F.inline("layout"))
-        .select(*_FILE, "ticker", "bar_date", *values)
+        .join(layouts, FILE)
+        .select(*FILE, "bar_date", "cells", F.inline("layout"))
+        # Behind a generator, the cells are not parsed again for every filter on the values.
+        .select(*FILE, "ticker", "bar_date", F.inline(F.array(F.struct(*values))))
     )
 
 

@@ -2,7 +2,7 @@
 
 The statements lie in the ``sql`` folders beside the jobs and assume the default settings. They are
 written for clarity on small data and never run on Spark. One that builds on others names them in a
-line ``-- uses: first, second as other_name``.
+line ``-- uses: first, second as other_name``; a name that is given again means the first.
 """
 
 import re
@@ -28,7 +28,7 @@ def _needed(use: str) -> dict[str, str]:
     needed = {}
     for line in _USES.findall(_texts()[name]):
         for used in line.split(", "):
-            needed |= _needed(used)
+            needed |= {key: text for key, text in _needed(used).items() if key not in needed}
     return needed | {alias or name: _texts()[name]}
 
 

@@ -1,8 +1,9 @@
 """Streams that alert during the session, when live trades pass a level set by earlier bars."""
 
 from abc import abstractmethod
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,35 +13,47 @@ from coilwatch.operators import skew, trades
 from coilwatch.operators.series import rolling_max, rolling_sum, so_far
 from coilwatch.operators.trades import TRADE_ORDER, TRADING_DAY
 from coilwatch.plans import inputs
+from coilwatch.session import stage
 from coilwatch.settings import DEFAULTS, ScreenSettings
-from coilwatch.sources.outputs import write_table
 from coilwatch.sources.stored import StoredTable
+from coilwatch.sources.tables import table_versions
 from coilwatch.streaming.tape import TradeStream
 
 _MINUTE = timedelta(minutes=1)
+_LATE_TRADE_ALLOWANCE = timedelta(days=7)
 _TRADE_SCHEMA = (
     "ticker string, trade_date date, trade_id bigint, traded_at timestamp, price double, qty bigint"
 )
 
 
+class _Levels(NamedTuple):
+    rows: DataFrame
+    since: date
+    version: list
+
+
 class LevelAlerts(TradeStream):
-    """Keeps at most one alert per ticker and day. The bars are read once, when the job starts."""
+    """Keeps at most one alert per ticker and day.
+
+    Levels are worked out with the first portion, for its first day and all later ones. That is
+    repeated only when the downloaded bars change or a trade of an earlier day turns up.
+    """
+
+    _known: _Levels | None = None
 
     @abstractmethod
     def level(self) -> Column:
         """The level that a bar sets for the days after it; null if it sets none."""
 
-    def levels_for(self, portion: DataFrame) -> DataFrame:
+    def levels_for(self, portion: DataFrame, first_day: date) -> DataFrame:
         """The ``level`` of each ticker and day in the portion that has one."""
-        first_day, last_day = portion.agg(F.min("trade_date"), F.max("trade_date")).first()
-        in_reach = (F.col("bar_date") < last_day) & (F.col("valid_until") >= first_day)
-        days = portion.select(*TRADING_DAY).distinct()
-        return trades.with_level(days, self._levels.where(in_reach))
-
-    @cached_property
-    def _levels(self) -> DataFrame:
-        levels = trades.levels(inputs.bars(self.spark, self.data_dir), self.level())
-        return write_table(levels, f"{self._own_folder}/levels")
+        version = table_versions(self.spark, self.data_dir, "raw_bars")
+        if not self._known or self._known.version != version or self._known.since > first_day:
+            since = first_day - _LATE_TRADE_ALLOWANCE
+            levels = trades.levels(inputs.bars(self.spark, self.data_dir), self.level())
+            current = stage(levels.where(F.col("valid_until") >= since))
+            self._known = _Levels(current, since, version)
+        return trades.with_level(portion.select(*TRADING_DAY).distinct(), self._known.rows)
 
 
 class ResistanceCrosses(LevelAlerts):
@@ -64,10 +77,11 @@ class ResistanceCrosses(LevelAlerts):
         return trades.valid_rows(stream)
 
     def apply(self, portion: DataFrame, label: str) -> None:
+        (first_day,) = portion.agg(F.min("trade_date")).first()
         price, level = F.col("price"), F.col("level")
         within_chase = price <= level * self.settings.thresholds.chase_limit
         crossings = (
-            skew.spread_join(portion, self.levels_for(portion), TRADING_DAY)
+            skew.spread_join(portion, self.levels_for(portion, first_day), TRADING_DAY)
             .where(price > level)
             .withColumns({"resistance": level, "within_chase": within_chase})
         )
@@ -113,7 +127,7 @@ class VolumeAlerts(LevelAlerts):
 
         first_day, first_minute = portion.agg(F.min("trade_date"), F.min(minute)).first()
         known_minutes = self.minutes.read().where(F.col("trade_date") >= first_day)
-        deciding = self._deciding_minutes(known_minutes, self.levels_for(portion))
+        deciding = self._deciding_minutes(known_minutes, self.levels_for(portion, first_day))
         since = F.timestamp_micros(F.lit(first_minute * micros(_MINUTE)))
         recent = self.tape.read().where(F.col("traded_at") >= since).select("*", minute)
         in_order = skew.over_groups(
