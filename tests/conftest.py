@@ -1,7 +1,6 @@
-"""One Spark session for all tests, and the folders with sample tables."""
+"""One Spark session for all tests, and the sample market."""
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -9,16 +8,18 @@ from pyspark.sql import SparkSession
 
 from coilwatch.operators.skew import GROUP_ROWS_SETTING
 from coilwatch.session import build_session
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a time zone far from UTC, on which no result may depend."""
     settings = {
-        "spark.master": "local[8]",
+        "spark.master": "local[4]",
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        # On so few rows the optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -28,13 +29,14 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample markets of several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def splitting_spark(spark: SparkSession) -> SparkSession:
+    """A session in which a few rows make a hot group, so that small data is sliced and salted."""
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "3")
+    return session
 
 
-@pytest.fixture
-def small_groups(spark: SparkSession) -> Iterator[None]:
-    """Treat every group of more than a few rows as hot, so that small data is split and salted."""
-    with session_settings(spark, {GROUP_ROWS_SETTING: "3"}):
-        yield
+@pytest.fixture(scope="session")
+def sample_market() -> str:
+    """A data folder with about a hundred tickers."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

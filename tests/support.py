@@ -1,32 +1,19 @@
 """Comparing Spark results with expected rows and with plain SQL."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coilwatch import statements
 from coilwatch.sources.tables import SCHEMAS
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set options that the test session leaves at their defaults, for the length of a block."""
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def run_sql(name: str, data_dir: Path | str) -> pa.Table:
     """The result of a statement of the library, computed by DuckDB over a data folder."""
     with duckdb.connect() as connection:
@@ -35,9 +22,17 @@ def run_sql(name: str, data_dir: Path | str) -> pa.Table:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
+            else:
+                columns = SCHEMAS[table].replace("timestamp", "timestamptz")
+                connection.execute(f"CREATE TABLE {table} ({columns})")
         return connection.sql(statements.statement(name)).to_arrow_table()
 
 
+def read_rows(data_dir: Path | str, table: str) -> list[dict[str, Any]]:
+    """The rows of an input table."""
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order; instants are in UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
