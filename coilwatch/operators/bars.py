@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coilwatch.functions.numbers import finite
 from coilwatch.functions.times import utc_date
 from coilwatch.operators.series import by_date, so_far
+from coilwatch.session import stage
 from coilwatch.sources.tables import BAR_VALUES, PRICES
 
 BAR_KEY = ("ticker", "bar_date")
@@ -61,6 +62,15 @@ def clean_bars(deliveries: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame
     return drop_blanks(last_copies(deliveries, key))
 
 
+def of_tickers(bars: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The clean bars of the tickers in ``wanted``.
+
+    If these are few enough to broadcast, Spark drops the others in the scan. If not, it joins after
+    the copies are folded, when no ticker is hot any more.
+    """
+    return bars.join(stage(wanted.select("ticker").distinct()), "ticker", "left_semi")
+
+
 def distinct_dates(rows: DataFrame, day: Column) -> list[date]:
     """The sorted values of a date expression; the calendar bounds how many there are."""
     return sorted(row.day for row in rows.select(day.alias("day")).distinct().collect())
@@ -78,11 +88,15 @@ def own_factor() -> Column:
     return F.when(stated, F.try_divide("adj_close", "close_px"))
 
 
+def stated_factor() -> Column:
+    """The latest adjustment that the ticker stated up to this bar, or else 1."""
+    return F.coalesce(F.last(own_factor(), ignorenulls=True).over(so_far(by_date())), F.lit(1.0))
+
+
 def adjust_prices(bars: DataFrame) -> DataFrame:
-    """Scale prices by ``factor``: the latest adjustment that the ticker stated, or else 1."""
-    factor = F.coalesce(F.last(own_factor(), ignorenulls=True).over(so_far(by_date())), F.lit(1.0))
+    """Scale the prices by the ``stated_factor``, which is added as ``factor``."""
     scaled = {name: F.col(name) * F.col("factor") for name in PRICES}
-    return bars.withColumn("factor", factor).withColumns(scaled)
+    return bars.withColumn("factor", stated_factor()).withColumns(scaled)
 
 
 def resample(bars: DataFrame, periods: Sequence[str]) -> DataFrame:
