@@ -1,62 +1,67 @@
-"""Finding correlated return vectors, and the factors that drive them.
+"""Finding the pairs of return vectors that are highly correlated.
 
 Vectors are compared by matrix products inside tasks. Only pairs above the threshold ever become
 rows, and a bucket too large for one task is cut into tiles, so nothing is capped.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coilwatch.functions.literals import doubles
-from coilwatch.functions.numbers import total
 from coilwatch.operators.skew import spread
-from coilwatch.operators.vectors import RETURN_SESSIONS, as_matrix, dot
+from coilwatch.operators.vectors import as_lists, as_matrix
 from coilwatch.session import materialize
 
 LINK_CORRELATION = 0.7
 SURE_CORRELATION = 0.8
-MISS_RATE = 0.005
-FACTORS = 3
+MISS_RATE = 0.002
 BLOCK_ROWS = 2_000
 
 _BUCKET_ROWS = 256
-_RANK_TOLERANCE = 1e-12
+_SIGNATURE_BITS = 512
+_TILE = ["low_block", "high_block"]
+
+
+@dataclass(frozen=True)
+class Bands:
+    """``count`` ways to bucket signatures, each by ``bits`` of their bits."""
+
+    count: int
+    bits: int
+
+    def keys(self, signs: np.ndarray) -> np.ndarray:
+        """For each row of signature bits, its bucket in every band."""
+        picks = np.random.default_rng(1).integers(_SIGNATURE_BITS, size=(self.count, self.bits))
+        return signs[:, picks] @ (1 << np.arange(self.bits, dtype=np.int64))
 
 
 def pairs_within(
-    members: DataFrame, bucket: Sequence[str], threshold: float, block_rows: int = BLOCK_ROWS
+    members: DataFrame,
+    vectors: DataFrame,
+    bucket: Sequence[str],
+    threshold: float,
+    block_rows: int = BLOCK_ROWS,
+    bands: Bands | None = None,
 ) -> DataFrame:
-    """Every pair of unit vectors that share a bucket and correlate at ``threshold`` or more.
+    """Every pair of stored ``members`` that share a bucket and correlate at ``threshold`` or more.
 
-    A pair is left out if the two agree anywhere in their ``earlier_keys`` arrays, which says that
-    another bucket reports it.
+    With ``bands``, a pair is reported only by the first band in which it shares a bucket.
     """
-    oversized = (
-        members.groupBy(*bucket)
-        .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    tile = [*bucket, "low_block", "high_block"]
-    return (
-        members.join(oversized, list(bucket), "left")
-        .withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .select(*tile, "block", "ticker", "vector", "earlier_keys")
-        .transform(spread, *tile)
-        .groupBy(*tile)
-        .applyInArrow(
-            lambda rows: _tile_pairs(rows, threshold), "a string, b string, correlation double"
-        )
-        .selectExpr("least(a, b) as ticker_a", "greatest(a, b) as ticker_b", "correlation")
-    )
+
+    def exact_pairs(tile: pa.Table) -> pa.Table:
+        left, right, products = _close_pairs(tile, as_matrix(tile), threshold, bands)
+        names = {"a": tile["ticker"].take(left), "b": tile["ticker"].take(right)}
+        return pa.table({**names, "correlation": np.minimum(products, 1.0)})
+
+    tiles = _in_tiles(members, bucket, block_rows).join(vectors, "ticker")
+    pairs = _per_tile(tiles, bucket, exact_pairs, "a string, b string, correlation double")
+    return pairs.selectExpr("least(a, b) as ticker_a", "greatest(a, b) as ticker_b", "correlation")
 
 
 def market_pairs(
@@ -64,98 +69,93 @@ def market_pairs(
     threshold: float = LINK_CORRELATION,
     sure_from: float = SURE_CORRELATION,
     miss_rate: float = MISS_RATE,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Correlated pairs across all vectors, by random-hyperplane hashing (Charikar, 2002).
 
-    Keys get longer as the market grows, which keeps buckets small. There are enough bands that a
-    pair correlated at ``sure_from`` is missed with a chance of at most ``miss_rate``.
+    Only 64-byte signatures are copied into every band. A whole vector follows just to the buckets
+    in which its signature met a close one. Keys get longer as the market grows, which keeps buckets
+    small. The bands and the closeness are each set to miss about ``miss_rate`` of the pairs that
+    correlate at ``sure_from``.
     """
+    same_bit = 1 - math.acos(sure_from) / math.pi
     bits = math.ceil(math.log2(max(vectors.count() / _BUCKET_ROWS, 1)))
-    same_key = (1 - math.acos(sure_from) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-same_key)) if same_key < 1 else 1
+    same_key = same_bit**bits
+    bands = Bands(math.ceil(math.log(miss_rate, 1 - same_key)) if same_key < 1 else 1, bits)
+    noise = math.sqrt(same_bit * (1 - same_bit) / _SIGNATURE_BITS)
+    least_share = same_bit + NormalDist().inv_cdf(miss_rate) * noise
+    least_product = (2 * least_share - 1) * _SIGNATURE_BITS
 
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("keys", _band_keys(as_matrix(batch), bands, bits))
-
-    keyed = vectors.mapInArrow(add_keys, "ticker string, vector array<double>, keys array<bigint>")
-    members = (
-        materialize(keyed)
-        .select("*", F.posexplode("keys").alias("band", "key"))
-        .withColumn("earlier_keys", F.slice("keys", 1, F.col("band")))
-    )
-    return pairs_within(members, ["band", "key"], threshold)
+            matrix = as_matrix(batch)
+            planes = np.random.default_rng(0).standard_normal((matrix.shape[1], _SIGNATURE_BITS))
+            signs = matrix @ planes > 0
+            signature = as_lists(np.packbits(signs, axis=1).view(np.int64))
+            keys = as_lists(bands.keys(signs))
+            yield pa.record_batch({"ticker": batch["ticker"], "signature": signature, "keys": keys})
+
+    def with_close_partner(tile: pa.Table) -> pa.Table:
+        plus_minus = _signs(tile).astype(np.float32) * 2 - 1
+        left, right, _ = _close_pairs(tile, plus_minus, least_product, bands)
+        return tile.take(np.union1d(left, right)).drop_columns(["block", *_TILE])
+
+    signature, bucket = "ticker string, signature array<bigint>", ["band", "key"]
+    signed = materialize(vectors.mapInArrow(sign, f"{signature}, keys array<bigint>"))
+    hashed = signed.select("ticker", "signature", F.posexplode("keys").alias(*bucket))
+    tiles = _in_tiles(hashed, bucket, block_rows)
+    promising = _per_tile(tiles, bucket, with_close_partner, f"{signature}, band int, key bigint")
+    members = materialize(promising.distinct())
+    return pairs_within(members, vectors, bucket, threshold, block_rows, bands)
 
 
 def index_pairs(
     vectors: DataFrame, members: DataFrame, threshold: float = LINK_CORRELATION
 ) -> DataFrame:
     """``ticker_a`` and ``ticker_b`` of all correlated pairs that share an index; none is missed."""
-    no_keys = F.array().cast("array<bigint>")
-    rows = members.join(vectors, "ticker").withColumn("earlier_keys", no_keys)
-    return pairs_within(rows, ["index_name"], threshold).select("ticker_a", "ticker_b").distinct()
+    pairs = pairs_within(materialize(members), vectors, ["index_name"], threshold)
+    return pairs.select("ticker_a", "ticker_b").distinct()
 
 
-def leading_factors(vectors: DataFrame, count: int = FACTORS) -> np.ndarray:
-    """The strongest right singular vectors of the stacked vectors, one per row; zero beyond rank.
+def _in_tiles(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
+    """Hash a bucket into blocks, and repeat each row for every pair of blocks that has its own."""
+    oversized = (
+        members.groupBy(*bucket)
+        .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        .where(F.col("blocks") > 1)
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (
+        members.join(oversized, list(bucket), "left")
+        .withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("low_block", F.least("block", "other"))
+        .withColumn("high_block", F.greatest("block", "other"))
+        .drop("blocks", "other")
+    )
 
-    Tasks sum their part of the Gram matrix, whose size depends only on the number of sessions.
-    Each factor points so that the loadings on it do not sum to less than zero.
-    """
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram, column_sums = 0.0, 0.0
-        for matrix in map(as_matrix, batches):
-            gram, column_sums = gram + matrix.T @ matrix, column_sums + matrix.sum(axis=0)
-        if isinstance(gram, np.ndarray):
-            sums = np.vstack([gram, column_sums]).ravel()
-            yield pa.record_batch({"cell": np.arange(len(sums), dtype=np.int64), "amount": sums})
-
-    parts = vectors.select("vector").mapInArrow(partial_sums, "cell bigint, amount double")
-    cells = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow().sort_by("cell")
-    size = math.isqrt(cells.num_rows)
-    factors = np.zeros((count, size or RETURN_SESSIONS))
-    if size:
-        sums = cells["amount"].to_numpy().reshape(size + 1, size)
-        strengths, directions = np.linalg.eigh(sums[:-1])
-        found = directions.T[strengths > strengths[-1] * _RANK_TOLERANCE][::-1][:count]
-        factors[: len(found)] = found * np.where(found @ sums[-1] < 0, -1, 1)[:, None]
-    return factors
-
-
-def loadings(vectors: DataFrame, factors: np.ndarray) -> DataFrame:
-    """Each ticker's loading on every factor, and the ``own_share`` of movement that they leave."""
-    columns = {
-        f"loading_{number}": dot("vector", doubles(factor))
-        for number, factor in enumerate(factors, start=1)
-    }
-    own_share = 1 - total(F.col(name) * F.col(name) for name in columns)
-    return vectors.withColumns(columns).select("ticker", *columns, own_share.alias("own_share"))
-
-
-def _band_keys(matrix: np.ndarray, bands: int, bits: int) -> pa.Array:
-    planes = np.random.default_rng(0).standard_normal((bands, matrix.shape[1], bits))
-    place_values = 1 << np.arange(bits, dtype=np.int64)
-    keys = np.stack([(matrix @ band > 0) @ place_values for band in planes], axis=1)
-    return pa.FixedSizeListArray.from_arrays(keys.ravel(), bands).cast(pa.list_(pa.int64()))
-
-
-def _tile_pairs(rows: pa.Table, threshold: float) -> pa.Table:
-    matrix, block = as_matrix(rows), rows["block"].to_numpy()
-    low, high = rows["low_block"][0].as_py(), rows["high_block"][0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    correlations = matrix[left] @ matrix[right].T
-    close = correlations >= threshold
-    if low == high:
-        close = np.triu(close, 1)
-    at_left, at_right = np.nonzero(close)
-    for keys in as_matrix(rows, "earlier_keys").T:
-        unseen = keys[left[at_left]] != keys[right[at_right]]
-        at_left, at_right = at_left[unseen], at_right[unseen]
-    return pa.table(
-        {
-            "a": rows["ticker"].take(left[at_left]),
-            "b": rows["ticker"].take(right[at_right]),
-            "correlation": np.minimum(correlations[at_left, at_right], 1.0),
-        }
-    )
+def _per_tile(
+    tiles: DataFrame, bucket: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    return spread(tiles, *bucket, *_TILE).groupBy(*bucket, *_TILE).applyInArrow(work, schema)
+
+
+def _signs(tile: pa.Table) -> np.ndarray:
+    return np.unpackbits(as_matrix(tile, "signature").view(np.uint8), axis=1)
+
+
+def _close_pairs(
+    tile: pa.Table, matrix: np.ndarray, least: float, bands: Bands | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row numbers and dot products of a tile's pairs whose product is at least ``least``."""
+    low, high = (tile[name][0].as_py() for name in _TILE)
+    lows, highs = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+    products = matrix[lows] @ matrix[highs].T
+    at_low, at_high = np.nonzero(products >= least)
+    left, right = lows[at_low], highs[at_high]
+    kept = np.flatnonzero((left < right) | (low != high))
+    if bands and len(kept):
+        for keys in bands.keys(_signs(tile)).T[: tile["band"][0].as_py()]:
+            kept = kept[keys[left[kept]] != keys[right[kept]]]
+    return left[kept], right[kept], products[at_low[kept], at_high[kept]]

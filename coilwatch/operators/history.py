@@ -25,6 +25,8 @@ def with_origin(batch: DataFrame, retry: DataFrame) -> DataFrame:
 def span_start(run_date: date, settings: ScreenSettings) -> date:
     """The first day of a run's history. True-range averages start there, so it shapes results."""
     year, month = divmod(run_date.year * 12 + run_date.month - 1 - settings.history_months, 12)
+    if year < date.min.year:
+        return date.min
     return date(year, month + 1, min(run_date.day, monthrange(year, month + 1)[1]))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilwatch.operators.skew import spread
-from coilwatch.operators.vectors import as_matrix
+from coilwatch.operators.vectors import as_lists, as_matrix
 from coilwatch.session import materialize
 
 MATCHES = 5
@@ -70,11 +70,9 @@ def _with_nearest_cells(shapes: DataFrame, landmarks: pa.Table, probes: int) ->
                 rows = batch.slice(start, _ROWS_PER_PRODUCT)
                 remoteness = _remoteness(as_matrix(rows), centres)
                 remoteness[_same_ticker(rows["ticker"], names)] = -np.inf
-                nearest = _smallest(remoteness, probes)
-                cells = pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1])
-                yield rows.append_column("cells", cells.cast(pa.list_(pa.int32())))
+                yield rows.append_column("cells", as_lists(_smallest(remoteness, probes)))
 
-    schema = "ticker string, vector array<double>, cells array<int>"
+    schema = "ticker string, vector array<double>, cells array<bigint>"
     return materialize(shapes.mapInArrow(locate, schema))
 
 

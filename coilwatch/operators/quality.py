@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.numbers import is_true
 from coilwatch.functions.times import run_start, utc_date
-from coilwatch.operators.bars import BAR_KEY, clean_bars, is_blank, last_copy, with_finite_values
+from coilwatch.operators.bars import (
+    BAR_KEY,
+    clean_bars,
+    is_blank,
+    last_copy,
+    of_tickers,
+    with_finite_values,
+)
 from coilwatch.operators.benchmark import benchmark_closes, equities, with_session_no
 from coilwatch.operators.history import in_span
 from coilwatch.operators.series import bar_no, by_date, later, so_far
@@ -123,8 +130,7 @@ def disagreements(batch: DataFrame, retry: DataFrame) -> DataFrame:
         .when(F.col("batch_volume") != F.col("retry_volume"), "volume_differs")
     )
     return (
-        side(batch, "batch")
-        .join(retry.select("ticker").distinct(), "ticker", "left_semi")
+        of_tickers(side(batch, "batch"), retry)
         .join(side(retry, "retry"), list(BAR_KEY), "full")
         .withColumn("finding", F.when(covered_by("batch") & covered_by("retry"), finding))
         .where(F.isnotnull("finding"))

@@ -67,6 +67,12 @@ def as_matrix(rows: pa.Table | pa.RecordBatch, column: str = "vector") -> np.nda
     return values.reshape(rows.num_rows, len(values) // max(rows.num_rows, 1))
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Inside a task: a matrix as a column with one array per row."""
+    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+    return rows.cast(pa.list_(rows.type.value_type))
+
+
 def _sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda result, value: result + value)
 

@@ -93,13 +93,13 @@ def screen_default_list(
     spark: SparkSession, data_dir: str, settings: ScreenSettings, symbol_file: str | None = None
 ) -> ListScreen:
     """A run of the screen for the default list."""
-    entries = default_list(spark, data_dir, symbol_file)
-    return ListScreen(entries, both_sources(spark, data_dir), settings)
+    entries, deliveries = default_list(spark, data_dir, symbol_file), both_sources(spark, data_dir)
+    return ListScreen(entries, deliveries, settings, listed_only=bool(symbol_file))
 
 
 def screen_all_lists(
     spark: SparkSession, data_dir: str, settings: ScreenSettings, symbol_folder: str | None = None
 ) -> ListScreen:
     """A run of the screen for every list."""
-    entries = all_lists(spark, data_dir, symbol_folder)
-    return ListScreen(entries, both_sources(spark, data_dir), settings)
+    entries, deliveries = all_lists(spark, data_dir, symbol_folder), both_sources(spark, data_dir)
+    return ListScreen(entries, deliveries, settings, listed_only=bool(symbol_folder))

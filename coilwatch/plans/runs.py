@@ -11,7 +11,7 @@ from coilwatch.plans.alerts import queue_alerts, write_reports
 from coilwatch.session import output_folder
 from coilwatch.settings import CHART_BARS, DEFAULTS, ScreenSettings
 from coilwatch.sources import outputs
-from coilwatch.sources.stored import CommitLog
+from coilwatch.sources.stored import FIRST_COMMIT, CommitLog
 
 _HEADLINE_COUNTS = ("universe_size", "symbols_screened", "breakouts")
 
@@ -126,7 +126,7 @@ def dashboard_refresh(
     }
     headline = screen.summary.first()
     if headline.status == "ok":
-        with _dashboard(spark, folder).publish(str(settings.run_date), whole=True) as commit:
+        with _dashboard(spark, folder).publish(str(settings.run_date), FIRST_COMMIT) as commit:
             for name, rows in tables.items():
                 tables[name] = outputs.write_table(rows, f"{commit.folder}/{name}")
         if alert:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import doubles
 from coilwatch.operators import clusters, correlation, neighbours, vectors
+from coilwatch.operators.factors import leading_factors, loadings
 from coilwatch.operators.groups import linked_groups
 from coilwatch.operators.membership import current_members
 from coilwatch.plans import inputs
-from coilwatch.session import materialize, output_folder
+from coilwatch.session import output_folder
 from coilwatch.settings import CHART_BARS, DEFAULTS, ScreenSettings
 from coilwatch.sources.outputs import write_table
 
@@ -19,7 +20,7 @@ def correlated_pairs(
     """Find pairs across the whole market whose daily returns moved together over the last year.
 
     Reported correlations are exact and at least 0.7. The search is by hashing: a pair at 0.8 is
-    found 199 times in 200, a closer one more often, and one between 0.7 and 0.8 less often.
+    found about 99 times in 100, a closer one more often, and one under 0.8 less often.
     """
     _, returns = _return_vectors(spark, data_dir, settings)
     return correlation.market_pairs(returns)
@@ -34,7 +35,7 @@ def comovement_groups(
 ) -> DataFrame:
     """Group index members that move together, directly or through others: they are one bet."""
     _, returns = _return_vectors(spark, data_dir, settings)
-    members = materialize(current_members(inputs.constituents(spark, data_dir)))
+    members = current_members(inputs.constituents(spark, data_dir))
     return linked_groups(returns, correlation.index_pairs(returns, members, threshold))
 
 
@@ -50,14 +51,14 @@ def return_factors(
     The factors themselves are stored by session in ``factor_series``.
     """
     sessions, returns = _return_vectors(spark, data_dir, settings)
-    factors = correlation.leading_factors(returns)
+    factors = leading_factors(returns)
     series = [
         F.get(doubles(factor), F.col("slot")).alias(f"factor_{number}")
         for number, factor in enumerate(factors, start=1)
     ]
     path = f"{output_folder(spark, output_dir)}/factor_series"
     write_table(sessions.select("bar_date", *series), path)
-    return correlation.loadings(returns, factors)
+    return loadings(returns, factors)
 
 
 def similar_charts(

@@ -13,11 +13,17 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # In RocksDB the state of a stream can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The jobs and their micro-batches share most of their generated code. Keeping it, in one class
     # loader, spares compiling and warming it up again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python line behind every column triples the time it takes to build a plan.
+    # Recording the Python line behind every column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,9 +1,19 @@
 """The few file operations that Spark has no API for, on any file system that Spark can read."""
 
-from py4j.java_gateway import JavaObject
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+class Fingerprint(NamedTuple):
+    """When a path was last modified, and the bytes and files under it."""
+
+    modified: int
+    size: int
+    file_count: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -15,15 +25,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined inside the JVM, because fetching the entries one by one takes a round trip each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
-def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """Modification time, bytes and number of files: it changes when a table is written to."""
+def fingerprint(spark: SparkSession, path: str) -> Fingerprint:
+    """What changes when a file or folder is written to."""
     system, location = _locate(spark, path)
     content = system.getContentSummary(location)
     modified = system.getFileStatus(location).getModificationTime()
-    return modified, content.getLength(), content.getFileCount()
+    return Fingerprint(modified, content.getLength(), content.getFileCount())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -49,13 +62,17 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the bytes of ``source`` to the file ``target``, creating its folder."""
     source_system, source_location = _locate(spark, source)
     target_system, target_location = _locate(spark, target)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
+    _java(spark, "org.apache.hadoop.io.IOUtils").copyBytes(
         source_system.open(source_location),
         target_system.create(target_location, True),
         source_system.getConf(),
     )
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

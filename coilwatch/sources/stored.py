@@ -20,13 +20,14 @@ from coilwatch.sources import files
 from coilwatch.sources.tables import empty_table
 
 COMPACT_AFTER = 24
+FIRST_COMMIT = 1
 
 
 class Commit(NamedTuple):
-    """One finished step. A ``whole`` commit holds the full table and hides all earlier ones."""
+    """One finished step. It stands in for all commits from ``since`` through its own ``number``."""
 
     number: int
-    whole: bool
+    since: int
     label: str
     folder: str
 
@@ -44,32 +45,32 @@ class CommitLog:
         return [self._parse(name) for name in names if not name.startswith(".")]
 
     def current(self) -> list[Commit]:
-        """The commits that a reader needs: the last whole one and those after it."""
-        commits = self.commits()
-        start = max((place for place, commit in enumerate(commits) if commit.whole), default=0)
-        return commits[start:]
+        """The commits that a reader needs, oldest first: those that no later one stands in for."""
+        needed: list[Commit] = []
+        for commit in reversed(self.commits()):
+            if not needed or commit.number < needed[-1].since:
+                needed.append(commit)
+        return needed[::-1]
 
     @contextmanager
-    def publish(self, label: str, *, whole: bool) -> Iterator[Commit]:
+    def publish(self, label: str, since: int | None = None) -> Iterator[Commit]:
         """Hand out a new folder, and make it visible only if the block ends without an error."""
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        kind = "whole" if whole else "change"
-        name = f"{number:010d}.{kind}.{uuid.uuid4().hex[:8]}.{quote(label, safe='')}"
+        number = max((commit.number + 1 for commit in self.commits()), default=FIRST_COMMIT)
+        name = f"{number:010d}.{since or number}.{uuid.uuid4().hex[:8]}.{quote(label, safe='')}"
         yield self._parse(name)
         files.create_marker(self.spark, f"{self.path}/_commits/{name}")
 
     def _parse(self, name: str) -> Commit:
-        number, kind, attempt, label = name.split(".", 3)
-        folder = f"{self.path}/{number}-{attempt}"
-        return Commit(int(number), kind == "whole", unquote(label), folder)
+        number, since, attempt, label = name.split(".", 3)
+        return Commit(int(number), int(since), unquote(label), f"{self.path}/{number}-{attempt}")
 
 
 class StoredTable:
     """A table in which the latest step that names a key decides that key's rows.
 
     A step writes only the keys it changes, and a step whose label is already recorded does
-    nothing. Without a key, steps only append. After ``compact_after`` steps a keyed table is
-    rewritten whole, which bounds the work of a read.
+    nothing. Without a key, steps only append. Once a read would need more than ``compact_after``
+    folders, the small recent ones are written together; a large old one is left alone.
     """
 
     def __init__(
@@ -96,13 +97,7 @@ class StoredTable:
         commits = self.log.current()
         if not commits:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(commits)
-        if self.key and len(commits) > 1:
-            changed = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("_step").alias("_step"))
-            replaced = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
-            replaced.append(F.col("old._step") < F.col("new._step"))
-            rows = rows.alias("old").join(changed.alias("new"), replaced, "left_anti")
-        return rows.where(F.col("_removed").isNull()).select(*self.columns)
+        return self._latest(commits).where("_removed is null").select(*self.columns)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one step wrote; a removed key has nulls in all other columns."""
@@ -115,11 +110,10 @@ class StoredTable:
             return
         change = rows.select(*self.columns)
         if remove is not None:
-            removals = remove.select(*self.key, F.lit(True).alias("_removed"))
+            removals = remove.selectExpr(*self.key, "true as _removed")
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._write(label, change, whole=False)
-        if self.key and len(self.log.current()) > self.compact_after:
-            self._write(label, self.read(), whole=True)
+        self._write(label, change)
+        self._compact(label)
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows`` into the table; ``combine`` reduces any rows to one per key.
@@ -143,12 +137,32 @@ class StoredTable:
     def replace(self, label: str, rows: DataFrame) -> None:
         """Replace the whole table."""
         if label not in self.labels():
-            self._write(label, rows.select(*self.columns), whole=True)
+            self._write(label, rows.select(*self.columns), since=FIRST_COMMIT)
 
-    def _write(self, label: str, rows: DataFrame, *, whole: bool) -> None:
-        with self.log.publish(label, whole=whole) as commit:
+    def _compact(self, label: str) -> None:
+        """Join the commits from the first one that is no larger than all after it together."""
+        commits = self.log.current()
+        if len(commits) <= self.compact_after:
+            return
+        sizes = [files.fingerprint(self.spark, commit.folder).size for commit in commits]
+        while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
+            commits, sizes = commits[1:], sizes[1:]
+        rows = self.read() if commits[0].since == FIRST_COMMIT else self._latest(commits)
+        self._write(label, rows, commits[0].since)
+
+    def _write(self, label: str, rows: DataFrame, since: int | None = None) -> None:
+        with self.log.publish(label, since) as commit:
             rows.withColumn("_step", F.lit(commit.number)).write.parquet(commit.folder)
 
+    def _latest(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if not self.key or len(commits) == 1:
+            return rows
+        changed = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("_step").alias("_step"))
+        same_key = [f"old.{name} = new.{name}" for name in self.key]
+        replaced = F.expr(" and ".join([*same_key, "old._step < new._step"]))
+        return rows.alias("old").join(changed.alias("new"), replaced, "left_anti")
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _step int, _removed boolean")
         return reader.parquet(*(commit.folder for commit in commits))

@@ -11,6 +11,8 @@ from coilwatch.session import output_folder
 from coilwatch.sources import files
 from coilwatch.sources.tables import SCHEMAS, empty_table
 
+_LONGEST_NAME = 200
+
 # On a local disk Hadoop keeps a checksum beside every file that it wrote, and would refuse the file
 # once somebody has edited it.
 _WITHOUT_CHECKSUMS = {
@@ -60,7 +62,7 @@ def write_symbol_file(symbols: DataFrame, path: str, comments: Sequence[str]) ->
 def write_symbol_folder(lists: DataFrame, folder: str, comments: Sequence[str]) -> None:
     """Write one file per row of ``list_name`` and ``symbols``; other lists keep their files."""
     text = F.concat_ws("\n", F.lit(_header(comments)), "symbols")
-    writer = lists.select(F.url_encode("list_name").alias("list_name"), text).write
+    writer = lists.select(_folder_name(F.col("list_name")).alias("list_name"), text).write
     writer = writer.partitionBy("list_name").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").text(folder, compression="none")
 
@@ -69,12 +71,19 @@ def _header(comments: Sequence[str]) -> str:
     return "".join(f"# {comment}\n" for comment in comments)
 
 
+def _folder_name(list_name: Column) -> Column:
+    """URL encoding with ``~`` for ``%``. A name too long for a file system ends in its hash."""
+    encoded = F.translate(F.url_encode(list_name), "%", "~")
+    start = F.regexp_replace(F.left(encoded, F.lit(_LONGEST_NAME // 2)), r"\W", "_")
+    shortened = F.concat_ws("-", start, F.md5(list_name))
+    return F.when(F.length(encoded) <= _LONGEST_NAME, encoded).otherwise(shortened)
+
+
 def _list_name(uri: Column) -> Column:
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     partition = F.regexp_extract(path, r"/list_name=([^/]+)/[^/]+\z", 1)
     file_stem = F.regexp_replace(F.substring_index(path, "/", -1), r"\.txt(\.\w+)?\z", "")
-    # A partition name is encoded twice: by ``write_symbol_folder`` and by Spark.
-    decoded = F.try_url_decode(F.try_url_decode(partition))
+    decoded = F.try_url_decode(F.translate(partition, "~", "%"))
     return F.coalesce(F.nullif(decoded, F.lit("")), file_stem)
 
 

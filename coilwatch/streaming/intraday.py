@@ -63,6 +63,8 @@ class ResistanceCrosses(LevelAlerts):
     watermark and no streaming state: an earlier trade simply replaces the stored alert.
     """
 
+    keeps_state = False
+
     @cached_property
     def alerts(self) -> StoredTable:
         """The first trade above the resistance, per ticker and day."""

@@ -38,6 +38,7 @@ class TradeStream(StreamJob):
 
     table = "trade_ticks"
     arrival = "received_at"
+    keeps_state = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timely_trades(stream)

@@ -12,6 +12,7 @@ from coilwatch.operators.regression import INTERCEPT, LinearModel, fit_logistic,
 from coilwatch.plans import models
 from coilwatch.plans.quality import approx_download_coverage
 from coilwatch.plans.tuning import approx_gate_quantiles
+from tests.markets import bar, sessions, write_market
 from tests.support import run_sql, tuples
 
 SPLIT = pd.Timestamp(date(2025, 1, 1))
@@ -89,6 +90,12 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, sample_market):
             assert low - 1e-12 <= estimate <= high + 1e-12
 
 
+def test_a_day_of_blank_rows_covers_nothing(spark, tmp_path):
+    rows = [bar("A", day, 1.0, volume=volume) for day, volume in zip(sessions(3), (None, 1, None))]
+    found = approx_download_coverage(spark, write_market(tmp_path, raw_bars=rows))
+    assert [row[1:] for row in tuples(found)] == [(1, 0, 0, 0), (1, 1, 1, 1), (1, 0, 0, 1)]
+
+
 def test_coverage_is_within_five_percent(spark, sample_market):
     exact = tuples(run_sql("exact_download_coverage", sample_market))
     found = tuples(approx_download_coverage(spark, sample_market))

@@ -6,6 +6,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from coilwatch.operators import clusters, correlation, neighbours
+from coilwatch.operators.factors import leading_factors
 from coilwatch.operators.groups import linked_groups
 from coilwatch.plans import similarity
 from tests.support import run_sql, tuples
@@ -80,19 +81,21 @@ def test_correlated_pairs(spark, sample_market):
     assert_good_pairs(found, *named_series("return_series", sample_market))
 
 
-def test_hashing_finds_pairs_close_to_the_promised_correlation(spark):
+@pytest.mark.parametrize(("copies", "block_rows"), [(0, 2_000), (400, 150)])
+def test_hashing_finds_pairs_close_to_the_promised_correlation(spark, copies, block_rows):
     random = np.random.default_rng(1)
     shared = np.repeat(random.normal(size=(400, 250)), 3, axis=0)
     matrix = standardized(shared + 0.5 * random.normal(size=shared.shape)) / np.sqrt(250)
+    matrix[:copies] = matrix[0]
     names, vectors = vector_table(spark, matrix)
-    assert_good_pairs(correlation.market_pairs(vectors), names, matrix)
+    assert_good_pairs(correlation.market_pairs(vectors, block_rows=block_rows), names, matrix)
 
 
 def test_an_oversized_bucket_is_tiled_without_losing_a_pair(spark):
     matrix = standardized(np.random.default_rng(2).normal(size=(200, 9))) / 3
     names, vectors = vector_table(spark, matrix)
-    members = vectors.selectExpr("*", "0 as bucket", "cast(array() as array<long>) as earlier_keys")
-    found = correlation.pairs_within(members, ["bucket"], 0.7, block_rows=30)
+    members = vectors.selectExpr("ticker", "0 as bucket")
+    found = correlation.pairs_within(members, vectors, ["bucket"], 0.7, block_rows=30)
     assert tuples(found, "ticker_a", "ticker_b") == sorted(pairs_from(names, matrix, 0.7))
 
 
@@ -132,7 +135,7 @@ def test_return_factors(spark, sample_market, tmp_path):
 def test_factors_beyond_the_rank_are_zero(spark):
     _, vectors = vector_table(spark, np.array([[0.6, -0.8, 0, 0]] * 3))
     expected = [[0.6, -0.8, 0, 0], [0] * 4, [0] * 4]
-    assert_allclose(correlation.leading_factors(vectors), expected, atol=1e-12)
+    assert_allclose(leading_factors(vectors), expected, atol=1e-12)
 
 
 def test_similar_charts(spark, sample_market):

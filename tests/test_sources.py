@@ -57,7 +57,7 @@ def test_a_symbol_file_keeps_its_order_when_read_in_many_splits(spark, tmp_path)
 
 
 def test_a_folder_of_lists_survives_a_round_trip(spark, tmp_path):
-    lists = [("Mid/Small 50%", ["B", "A", "B"]), ("a+b=ü", ["C"]), ("_x", ["D"]), ("none", [])]
+    lists = [("Mid/Small 50%", ["B", "A", "B"]), ("a+b=ü", ["C"]), ("_*~", ["D"]), ("none", [])]
     table = spark.createDataFrame(lists, "list_name string, symbols array<string>")
     write_symbol_folder(table, str(tmp_path), ["A comment."])
     read = read_symbol_folder(spark, str(tmp_path))
@@ -66,6 +66,14 @@ def test_a_folder_of_lists_survives_a_round_trip(spark, tmp_path):
     assert read.select("list_name").distinct().count() == len(lists)
 
 
+def test_names_too_long_for_a_folder_stay_apart(spark, tmp_path):
+    lists = [("指" * 100 + last, [last]) for last in "AB"]
+    table = spark.createDataFrame(lists, "list_name string, symbols array<string>")
+    write_symbol_folder(table, str(tmp_path), [])
+    found = tuples(tokens(read_symbol_folder(spark, str(tmp_path))), "list_name", "token")
+    assert sorted(dict(found).values()) == ["A", "B"]
+
+
 def test_member_lists_are_read_like_the_standard_csv_reader_does(spark, tmp_path):
     dice = Random(5)
     files = [constituent_file(dice, ["A", "b", 'Q"T', "X,Y"]) for _ in range(400)]

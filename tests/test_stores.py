@@ -45,12 +45,26 @@ def test_the_latest_step_decides_and_a_label_applies_once(table, rows):
     assert table.labels() == {"first", "second/2.0"}
 
 
-def test_compaction_keeps_rows_and_labels(table, rows):
+@pytest.mark.parametrize(("base_rows", "rewritten"), [(2, True), (20_000, False)])
+def test_compaction_keeps_rows_and_removals_and_spares_a_large_base(
+    spark, table, rows, base_rows, rewritten
+):
+    table.replace("base", spark.range(base_rows).selectExpr("'key' || id as name", "0 as value"))
     for step in range(5):
-        table.upsert(str(step), rows(a=step, **{f"key{step}": step}), remove=rows(key1=0))
-    assert len(table.log.current()) == 2
-    assert len(table.labels()) == 5
-    assert tuples(table.read()) == [("a", 4), ("key0", 0), ("key2", 2), ("key3", 3), ("key4", 4)]
+        table.upsert(str(step), rows(key0=step), remove=rows(key1=0) if step == 0 else None)
+    assert len(table.log.current()) <= 3
+    assert (table.log.current()[0].label != "base") == rewritten
+    assert len(table.labels()) == 6
+    assert table.read().count() == base_rows - 1
+    assert tuples(table.read().where("name in ('key0', 'key1')")) == [("key0", 4)]
+
+
+def test_a_table_without_a_key_is_compacted_too(spark, tmp_path, rows):
+    journal = StoredTable(spark, str(tmp_path), SCHEMA, compact_after=2)
+    for step in range(4):
+        journal.upsert(str(step), rows(a=1))
+    assert len(journal.log.current()) <= 2
+    assert tuples(journal.read()) == [("a", 1)] * 4
 
 
 def test_readers_see_neither_a_failed_step_nor_a_later_one(table, rows):

@@ -92,4 +92,5 @@ def test_the_listener_answers_a_failed_screen_and_recovers(spark, tmp_path):
     markets.write_market(data, symbol_lines=markets.lines(main="dull"))
     expected = [(1, "failed", None), (2, "report", 2), (3, "no_breakouts", 0)]
     assert tuples(ask(3), "update_id", "reply", "breakouts") == expected
-    assert tuples(listener.queue.read(), "update_id") == [(2,)]
+    owed = listener.queue.read().join(listener.replies.read(), "report_id", "left")
+    assert tuples(owed, "update_id") == [(2,)]
