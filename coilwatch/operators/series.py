@@ -114,7 +114,7 @@ def with_decayed_means(
 
     Weights that grow with the clock turn this recursion into plain running sums, but they overflow
     after some thousand bars. So they start anew in every block of the clock, and the closing sums
-    of all earlier blocks are scaled down and added back. No history is cut off.
+    of earlier blocks are scaled down and added back, as long as they weigh more than 1e-100.
     """
     rates = {name: -math.log1p(-1 / length) for name, length in lengths.items()}
     block_ticks = int(_WEIGHT_DIGITS * math.log(10) / max(rates.values()))
@@ -124,8 +124,10 @@ def with_decayed_means(
 
     def with_carry(column: str, rate: float) -> str:
         carried = f"old.{column} * exp((old._block - {latest_block}) * {rate * block_ticks}d)"
-        whole = f"aggregate(_closed, coalesce({column}, 0d), (total, old) -> total + {carried})"
-        return f"if(size(_closed) = 0, {column}, {whole})"
+        reach = 1 + math.ceil(max(rates.values()) / rate)
+        blocks = f"slice(_closed, -least(size(_closed), {reach}), {reach})"
+        total = f"aggregate({blocks}, coalesce({column}, 0d), (total, old) -> total + {carried})"
+        return f"if(size(_closed) = 0, {column}, {total})"
 
     weights, sums, means = [], {}, []
     for name, rate in rates.items():

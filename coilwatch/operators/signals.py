@@ -25,6 +25,8 @@ FAILURE_BARS = 10
 STOP_RANGES = 3.0
 COOLDOWN_DAYS = 30
 
+_WALK_LEGS = (32, 256, 2_048, 16_384)
+
 
 def judge_every_bar(
     bars: DataFrame, settings: ScreenSettings = DEFAULTS, market: DataFrame | None = None
@@ -143,41 +145,45 @@ def failures(judged: DataFrame, watch_bars: int = FAILURE_BARS) -> DataFrame:
 def trailing_stops(judged: DataFrame, stop_ranges: float = STOP_RANGES) -> DataFrame:
     """Per signal, the first close more than ``stop_ranges`` average ranges under the peak since.
 
-    Each signal walks along an array of its ticker's closes, which the calendar bounds. Joining
-    signals to all their later bars would multiply the rows instead.
+    Each signal walks along an array of its ticker's bars, which the calendar bounds. Joining
+    signals to all their later bars would multiply the rows instead. A fold cannot end early, so the
+    walk goes in ever longer legs and skips those after its stop.
     """
-    distance = F.when(F.col("passes"), F.col("prior_atr_50") * stop_ranges).alias("distance")
-    path = F.sort_array(F.collect_list(F.struct("bar_date", "close_px", distance)))
-    entries = F.transform("path", lambda bar, index: F.when(bar["distance"].isNotNull(), index))
-    entry = F.col("path")[F.col("entry")]
 
     def position(held: Column, peak: Column, stopped: Column) -> Column:
         return F.struct(held.alias("held"), peak.alias("peak"), stopped.alias("stopped"))
 
-    def advance(state: Column, close: Column) -> Column:
-        hit = close < state["peak"] - F.col("signal.distance")
-        moved = position(state["held"] + 1, F.greatest(state["peak"], close), hit)
-        return F.when(state["stopped"], state).otherwise(moved)
+    def follow(signal: Column, place: Column) -> Column:
+        def step(state: Column, bar: Column) -> Column:
+            hit = bar["close_px"] < state["peak"] - signal["distance"]
+            moved = position(state["held"] + 1, F.greatest(state["peak"], bar["close_px"]), hit)
+            return F.when(state["stopped"], state).otherwise(moved)
+
+        def leg(state: Column, length: Column) -> Column:
+            ahead = F.slice("path", place + state["held"] + 2, length)
+            return F.when(state["stopped"], state).otherwise(F.aggregate(ahead, state, step))
+
+        def describe(end: Column) -> Column:
+            exit_bar = F.get("path", place + end["held"])
+            return F.struct(
+                signal["bar_date"].alias("bar_date"),
+                exit_bar["bar_date"].alias("exit_date"),
+                end["stopped"].alias("stopped"),
+                end["held"].alias("bars_held"),
+                end["peak"].alias("peak_close"),
+                percent_change(exit_bar["close_px"], signal["close_px"]).alias("return_pct"),
+            )
+
+        legs = F.array_append(F.lit(list(_WALK_LEGS)), F.size("path"))
+        opened = position(F.lit(0), signal["close_px"], F.lit(False))
+        return F.when(signal["distance"].isNotNull(), F.aggregate(legs, opened, leg, describe))
 
-    later_closes = F.slice(F.col("path.close_px"), F.col("entry") + 2, F.size("path"))
-    opened = position(F.lit(0), F.col("signal.close_px"), F.lit(False))
-    exit_bar = F.col("path")[F.col("entry") + F.col("end.held")]
+    distance = F.when(F.col("passes"), F.col("prior_atr_50") * stop_ranges).alias("distance")
     return (
         judged.where("seasoned")
         .groupBy("ticker")
-        .agg(path.alias("path"))
-        .withColumn("entry", F.explode(F.array_compact(entries)))
-        .withColumn("signal", entry)
-        .withColumn("end", F.aggregate(later_closes, opened, advance))
-        .select(
-            "ticker",
-            "signal.bar_date",
-            exit_bar["bar_date"].alias("exit_date"),
-            "end.stopped",
-            F.col("end.held").alias("bars_held"),
-            F.col("end.peak").alias("peak_close"),
-            percent_change(exit_bar["close_px"], "signal.close_px").alias("return_pct"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("bar_date", "close_px", distance))).alias("path"))
+        .select("ticker", F.inline(F.array_compact(F.transform("path", follow))))
     )
 
 

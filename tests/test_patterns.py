@@ -1,4 +1,4 @@
-"""Contracting bases on drawn charts and by brute force, and signals after price adjustment."""
+"""Contracting bases, trailing stops and adjusted signals, on drawn charts and by brute force."""
 
 from itertools import groupby, pairwise
 from statistics import fmean
@@ -6,6 +6,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from coilwatch.operators.signals import trailing_stops
 from coilwatch.plans.indicators import contraction_pattern_search
 from coilwatch.plans.signals import adjusted_signal_changes
 from tests.markets import BENCHMARK, awkward_market, bar, sessions, write_market
@@ -76,6 +77,19 @@ def test_bases_of_a_whole_market(spark, sample_market):
     assert tuples(found, "ticker", "start_date", "end_date", "pullbacks") == expected != []
 
 
+def test_a_trailing_stop_has_no_time_limit(spark):
+    judged = spark.range(20_000).selectExpr(
+        "'A' as ticker",
+        "date_add(date '1950-01-01', int(id)) as bar_date",
+        "if(id = 19990, 1d, 100d + id) as close_px",
+        "1d as prior_atr_50",
+        "true as seasoned",
+        "id in (0, 19958, 19995, 19999) as passes",
+    )
+    exits = tuples(trailing_stops(judged), "bars_held", "stopped")
+    assert exits == [(0, False), (4, False), (32, True), (19_990, True)]
+
+
 def test_adjusted_signals_are_those_of_a_market_delivered_adjusted(spark, tmp_path):
     market = awkward_market(tmp_path / "delivered")
     adjusted = run_sql("adjusted_bars", market)
