@@ -30,6 +30,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^,{WHITE_SPACE}]+"), 0)
 
 
+def has_words(line: Column) -> Column:
+    """Whether a line has ``words`` and is no comment, which starts with ``#``."""
+    return line.rlike(rf"\A{_PADDING}(?!#)[,{WHITE_SPACE}]*+(?!\z)")
+
+
 def parse_number(text: Column) -> Column:
     """A decimal number, padded or not, else null. A bare cast would take ``1d`` or ``0x1p3``."""
     digits = F.regexp_extract(text, _DECIMAL_NUMBER, 1)

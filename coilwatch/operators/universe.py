@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.functions.numbers import is_true
-from coilwatch.functions.text import trim_space, words
+from coilwatch.functions.text import has_words, words
 from coilwatch.functions.tickers import add_suffix, drop_suffix, is_index, tidy_symbol
 from coilwatch.operators import skew
+from coilwatch.session import materialize
 from coilwatch.settings import EXCHANGE_SUFFIX
 
 DOWNLOAD_BATCH_SIZE = 80
@@ -51,7 +52,7 @@ def resolve(rows: DataFrame, fixes: DataFrame, token: Column, into: str) -> Data
 def tokens(lines: DataFrame) -> DataFrame:
     """One row per word outside comment lines: ``list_name``, ``place`` and upper-case ``token``."""
     return (
-        lines.where(~trim_space(F.col("line_text")).startswith("#"))
+        lines.where(has_words(F.col("line_text")))
         .select("list_name", "line_id", F.posexplode(words(F.col("line_text"))))
         .select("list_name", _place("line_id", F.col("pos")), F.upper("col").alias("token"))
     )
@@ -59,24 +60,25 @@ def tokens(lines: DataFrame) -> DataFrame:
 
 def explain_tokens(lines: DataFrame, fixes: DataFrame) -> DataFrame:
     """Every token, numbered within its list, with its symbol and what became of it."""
-    resolved = resolve(tokens(lines), fixes, F.col("token"), "symbol")
-    numbered = skew.over_groups(resolved, ["list_name"], ["place"], token_no=skew.row_number())
-    # Joining on the unique token number avoids the skew of a symbol that a list repeats often.
-    firsts = (
-        numbered.groupBy("list_name", "symbol")
-        .agg(F.min("token_no").alias("token_no"))
-        .select("list_name", "token_no", F.lit(True).alias("is_first"))
+    written = materialize(tokens(lines))
+    distinct = materialize(resolve(_first_places(written), fixes, F.col("token"), "symbol"))
+    # Joined by place, because all excluded tokens of a list share the same null symbol.
+    firsts = distinct.groupBy("list_name", "symbol").agg(F.min("place").alias("place"))
+    verdicts = distinct.join(
+        firsts.selectExpr("list_name", "place", "place as first_place"),
+        ["list_name", "place"],
+        "left",
     )
     outcome = (
         F.when(F.col("excluded"), "excluded")
         .when(F.col("symbol").isNull(), "empty")
-        .when(F.col("is_first").isNull(), "repeat")
+        .when(~F.col("place").eqNullSafe(F.col("first_place")), "repeat")
         .when(F.col("aliased"), "aliased")
         .otherwise("kept")
     )
-    return numbered.join(firsts, ["list_name", "token_no"], "left").select(
-        "list_name", "token_no", "token", "symbol", outcome.alias("outcome")
-    )
+    explained = skew.spread_join(written, verdicts.drop("place"), ["list_name", "token"])
+    numbered = skew.over_groups(explained, ["list_name"], ["place"], token_no=skew.row_number())
+    return numbered.select("list_name", "token_no", "token", "symbol", outcome.alias("outcome"))
 
 
 def list_entries(
@@ -88,7 +90,7 @@ def list_entries(
     of the bundle and is marked ``from_bundle``; rows with a null token only say that it exists.
     Making the ticker resolves the symbol again, so a second rename takes effect there.
     """
-    written = tokens(lines).groupBy("list_name", "token").agg(F.min("place").alias("place"))
+    written = _first_places(tokens(lines))
     page = F.pmod(F.xxhash64("entry_id"), F.lit(_BUNDLE_PAGES)).alias("page")
     bundled = bundle.select(
         page, tidy_symbol(F.col("symbol")).alias("token"), _place("entry_id", F.lit(0))
@@ -168,14 +170,17 @@ def download_batches(
     )
 
 
+def _first_places(written: DataFrame) -> DataFrame:
+    return written.groupBy("list_name", "token").agg(F.min("place").alias("place"))
+
+
 def _lists_without_tokens(lines: DataFrame, wanted_lists: DataFrame) -> DataFrame:
     return (
-        wanted_lists.select("list_name")
-        .unionByName(lines.select("list_name"))
-        .unionByName(tokens(lines).select("list_name", "place"), allowMissingColumns=True)
+        lines.select("list_name", has_words(F.col("line_text")).alias("filled"))
+        .unionByName(wanted_lists.selectExpr("list_name", "false as filled"))
         .groupBy("list_name")
-        .agg(F.count("place").alias("tokens"))
-        .where(F.col("tokens") == 0)
+        .agg(F.bool_or("filled").alias("filled"))
+        .where("not filled")
         .select("list_name")
     )
 

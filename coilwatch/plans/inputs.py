@@ -80,6 +80,11 @@ def default_list(spark: SparkSession, data_dir: str, symbol_file: str | None = N
     return entries_of(spark, data_dir, lines.where(F.col("list_name") == DEFAULT_LIST))
 
 
+def default_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers of the default list."""
+    return read_table(spark, data_dir, "alert_targets").where(F.col("list_name") == DEFAULT_LIST)
+
+
 def all_lists(spark: SparkSession, data_dir: str, symbol_folder: str | None = None) -> DataFrame:
     """The entries of every list that exists or has subscribers, from text files or the table."""
     if symbol_folder:

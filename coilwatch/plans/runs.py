@@ -45,7 +45,7 @@ def daily_screen_run(
         "no usable history",
     )
     if alert:
-        queue_alerts(screen, data_dir, folder)
+        queue_alerts(screen, inputs.default_targets(spark, data_dir), folder)
     else:
         write_reports(screen, folder)
     if status != "ok":
@@ -130,7 +130,7 @@ def dashboard_refresh(
             for name, rows in tables.items():
                 tables[name] = outputs.write_table(rows, f"{commit.folder}/{name}")
         if alert:
-            queue_alerts(screen, data_dir, folder)
+            queue_alerts(screen, inputs.default_targets(spark, data_dir), folder)
     else:
         report_failure(f"the dashboard was not refreshed: {headline.status}", strict=strict)
 

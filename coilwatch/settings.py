@@ -44,7 +44,11 @@ class Spans:
 
 @dataclass(frozen=True)
 class ScreenSettings:
-    """What one run screens: its day, its history and its rules."""
+    """What one run screens: its day, its history and its rules.
+
+    The library never reads the clock for the day, so that a call can be repeated. Pass
+    ``run_date``, as the command line does with today's date.
+    """
 
     run_date: date = date(2025, 6, 30)
     benchmark: str = "^NSEI"

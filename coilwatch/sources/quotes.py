@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coilwatch.operators.skew import spread_join
 from coilwatch.session import stage
 from coilwatch.sources.outputs import write_table
 from coilwatch.sources.tables import SCHEMAS, conform, read_deliveries
@@ -37,7 +38,7 @@ class ArchivedQuotes:
     def fetch(self, requests: DataFrame, table: str, first: date, last: date) -> DataFrame:
         archive = read_deliveries(requests.sparkSession, self.data_dir, table)
         in_range = archive.where(F.col("bar_date").between(first, last)).drop("batch_id")
-        return conform(in_range.join(stage(requests), "ticker"), table)
+        return conform(spread_join(in_range, stage(requests), ["ticker"]), table)
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,6 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
-        # On so few rows the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/Los_Angeles",

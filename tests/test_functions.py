@@ -45,6 +45,7 @@ def test_only_finite_numbers_are_values(evaluate):
     ("function", "cases"),
     [
         (text.words, {"a, b\t c": ["a", "b", "c"], ",\N{NO-BREAK SPACE},": [], "x#": ["x#"]}),
+        (text.has_words, {" # a": False, " ,\t": False, "": False, ",#": True, "a # b": True}),
         (text.parse_number, {" 1.5 ": 1.5, "-2E2": -200.0, "1d": None, "NaN": None, "": None}),
         (
             text.parse_leading_date,
