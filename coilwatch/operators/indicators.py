@@ -15,8 +15,8 @@ from coilwatch.operators.series import (
     rolling_max,
     rolling_mean,
     so_far,
-    with_decayed_means,
 )
+from coilwatch.operators.smoothing import DecayedMean, with_decayed_means
 from coilwatch.settings import Spans
 
 INDICATORS = (
@@ -202,7 +202,7 @@ def _with_ranges(bars: DataFrame, lengths: Mapping[str, int], *, seeded: bool) -
     ranged = bars.withColumns(
         {"bar_no": bar_no(), "previous_close": earlier("close_px"), "_ranges": ranges}
     ).withColumn("true_range", F.expr(_TRUE_RANGE))
-    clock = "_ranges" if seeded else "bar_no"
-    averaged = with_decayed_means(ranged, "true_range", clock, lengths, seeded=seeded)
+    means = [DecayedMean(name, n, ages_from=n if seeded else 0) for name, n in lengths.items()]
+    averaged = with_decayed_means(ranged, "true_range", "_ranges" if seeded else "bar_no", means)
     complete = {name: F.expr(f"if(_ranges >= {n}, {name}, null)") for name, n in lengths.items()}
     return averaged.withColumns(complete).drop("_ranges")

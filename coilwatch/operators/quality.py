@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coilwatch.functions.numbers import is_true
 from coilwatch.functions.times import run_start, utc_date
 from coilwatch.operators.bars import (
     BAR_KEY,
@@ -15,7 +14,7 @@ from coilwatch.operators.bars import (
 )
 from coilwatch.operators.benchmark import benchmark_closes, equities, with_session_no
 from coilwatch.operators.history import in_span
-from coilwatch.operators.series import bar_no, by_date, later, so_far
+from coilwatch.operators.series import bar_no, later, so_far
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources.tables import BAR_VALUES
 
@@ -170,18 +169,28 @@ def missed_sessions(bars: DataFrame, benchmark: str) -> DataFrame:
 def bad_prints(
     bars: DataFrame, neighbours: int = NEIGHBOUR_BARS, factor: float = BAD_PRINT_FACTOR
 ) -> DataFrame:
-    """Closes that are not positive, or ``factor`` times off the median of those around them."""
+    """Closes that are not positive, or ``factor`` times off the median of those around them.
+
+    A median is worked out only for the few closes that are so far off some neighbour.
+    """
     close, median, size = F.col("close_px"), F.col("local_median"), F.size("around")
-    around = F.collect_list(close).over(by_date().rowsBetween(-neighbours, neighbours))
+
+    def finding(least: Column, greatest: Column) -> Column:
+        return (
+            F.when(close <= 0, "nonpositive")
+            .when(close > least * factor, "spike")
+            .when(close * factor < greatest, "dip")
+        )
+
+    around = F.array(*(later("close_px", step) for step in range(-neighbours, neighbours + 1)))
     lower, upper = (F.get("around", F.shiftright(place, 1)) for place in (size - 1, size))
-    finding = (
-        F.when(close <= 0, "nonpositive")
-        .when(close > median * factor, "spike")
-        .when(close * factor < median, "dip")
-    )
     return (
-        bars.withColumn("around", F.sort_array(around))
-        .withColumn("local_median", F.when(size >= 3, (lower + upper) / 2))
-        .where(is_true(median.isNotNull() & finding.isNotNull()))
-        .select(*BAR_KEY, close, median, finding.alias("finding"))
+        bars.withColumn("around", around)
+        .where(finding(F.array_min("around"), F.array_max("around")).isNotNull())
+        # The generator keeps Spark from merging the costly filter below into the cheap one above.
+        .withColumn("around", F.explode(F.array(F.sort_array(F.array_compact("around")))))
+        .withColumn("local_median", (lower + upper) / 2)
+        .withColumn("finding", finding(median, median))
+        .where((size >= 3) & F.isnotnull("finding"))
+        .select(*BAR_KEY, close, median, "finding")
     )

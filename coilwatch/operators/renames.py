@@ -44,20 +44,31 @@ def follow_chains(fixes: DataFrame) -> DataFrame:
 
 
 def stitch(bars: DataFrame, chains: DataFrame) -> DataFrame:
-    """Bars under their current tickers. On a shared date the nearest former ticker wins whole."""
-    moves = chains.where(F.col("status") == "ok").select(
-        add_suffix(F.col("symbol")).alias("source_ticker"),
-        add_suffix(F.col("final_symbol")).alias("current"),
-        "hops",
+    """Bars under their current tickers. On a shared date the nearest former ticker wins whole.
+
+    Only the bars of former tickers and their successors are grouped anew.
+    """
+    moves = stage(
+        chains.where(F.col("status") == "ok").select(
+            add_suffix(F.col("symbol")).alias("ticker"),
+            add_suffix(F.col("final_symbol")).alias("current"),
+            "hops",
+        )
     )
-    candidate = F.struct(F.coalesce("hops", F.lit(0)).alias("hops"), "source_ticker", *BAR_VALUES)
-    return (
-        bars.withColumnRenamed("ticker", "source_ticker")
-        .join(stage(moves), "source_ticker", "left")
-        .groupBy(F.coalesce("current", "source_ticker").alias("ticker"), "bar_date")
+    involved = stage(moves.selectExpr("explode(array(ticker, current)) as ticker").distinct())
+    candidate = F.struct(F.coalesce("hops", F.lit(0)).alias("hops"), "ticker", *BAR_VALUES)
+    merged = (
+        bars.join(involved, "ticker", "left_semi")
+        .join(moves, "ticker", "left")
+        .groupBy(F.coalesce("current", "ticker").alias("current"), "bar_date")
         .agg(F.min(candidate).alias("winner"))
-        .select("ticker", "bar_date", "winner.*")
-        .select("ticker", "bar_date", "source_ticker", "hops", *BAR_VALUES)
+        .select("current", "bar_date", "winner.*")
+    )
+    untouched = bars.join(involved, "ticker", "left_anti").selectExpr(
+        "ticker as current", "bar_date", "0 as hops", "ticker", *BAR_VALUES
+    )
+    return merged.unionByName(untouched).selectExpr(
+        "current as ticker", "bar_date", "ticker as source_ticker", "hops", *BAR_VALUES
     )
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from coilwatch.operators.benchmark import benchmark_closes, equities, join_as_of
 from coilwatch.operators.gates import VERDICT, gate_margins, with_gates
-from coilwatch.operators.history import clean_span, keep_chosen_source, usable_history
+from coilwatch.operators.history import (
+    SOURCE_KEY,
+    clean_span,
+    keep_chosen_source,
+    usable_history,
+    with_origin,
+)
 from coilwatch.operators.indicators import aged, greatest_high, last_bar_indicators, trailing_return
 from coilwatch.session import materialize
 from coilwatch.settings import DEFAULTS, ScreenSettings
@@ -111,17 +117,21 @@ def triggers(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> Data
 def provisional_scorecard(
     deliveries: DataFrame, tape_bars: DataFrame, settings: ScreenSettings = DEFAULTS
 ) -> DataFrame:
-    """The scorecard of the usable tickers that have bars in ``tape_bars`` after the run date."""
-    columns = ["ticker", "bar_date", *BAR_VALUES]
-    is_new = F.col("bar_date") > settings.run_date
-    appended = equities(tape_bars, settings.benchmark).where(is_new).select(*columns)
-    extended = usable_history(deliveries, settings).select(*columns).unionByName(appended)
-    latest = (
-        last_bar_indicators(extended, spans=settings.spans, first_date="min(bar_date)")
-        .where(F.col("first_date") <= settings.run_date)
-        .withColumn("run_date", F.lit(settings.run_date))
+    """The scorecard of the usable tickers that have bars in ``tape_bars`` after the run date.
+
+    These bars continue both sources, but do not count when one of the two is chosen.
+    """
+    columns = [*SOURCE_KEY, *BAR_VALUES]
+    is_new = f"bar_date > date '{settings.run_date}'"
+    new_bars = materialize(equities(tape_bars, settings.benchmark).where(is_new))
+    appended = with_origin(new_bars, new_bars).select(*columns)
+    extended = clean_span(deliveries, settings).select(*columns).unionByName(appended)
+    per_source = last_bar_indicators(
+        extended, ["origin"], settings.spans, downloaded=f"count_if(not {is_new})"
     )
-    return judge(materialize(latest), settings).where(is_new)
+    latest = keep_chosen_source(per_source, "downloaded", settings.min_bars)
+    dated = latest.withColumn("run_date", F.lit(settings.run_date))
+    return judge(materialize(dated), settings).where(is_new)
 
 
 def rejudge_stale_bars(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:

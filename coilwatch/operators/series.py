@@ -5,7 +5,6 @@ Values are given as column names or SQL expressions.
 """
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ DAILY_RETURN_LIMIT = 20.0
 
 _SERIES = "partition by ticker order by bar_date"
 _PIECE_BARS = 10
-_WEIGHT_DIGITS = 100
 
 
 def by_date(*within: str) -> WindowSpec:
@@ -100,56 +98,11 @@ def rolling_max(value: str, span: int, skip: int = 0) -> Column:
 
     An incomplete span gives null, and so does a null within it.
     """
+    # NaN sorts above every number, so it carries a null through the maximum.
     pieces = ", ".join(_pieces("max", f"coalesce({value}, double('nan'))", span, skip))
     return F.expr(_if_complete(f"nanvl(greatest({pieces}, null), null)", span + skip))
 
 
-def with_decayed_means(
-    bars: DataFrame, value: str, clock: str, lengths: Mapping[str, int], *, seeded: bool = False
-) -> DataFrame:
-    """Add per entry ``name: n`` a weighted mean of all the ticker's non-null values so far.
-
-    ``clock`` names a whole number that never falls, and each tick of it shrinks the weight of the
-    values before by ``1 - 1/n``. If ``seeded``, values start to age only at the n-th tick.
-
-    Weights that grow with the clock turn this recursion into plain running sums, but they overflow
-    after some thousand bars. So they start anew in every block of the clock, and the closing sums
-    of earlier blocks are scaled down and added back, as long as they weigh more than 1e-100.
-    """
-    rates = {name: -math.log1p(-1 / length) for name, length in lengths.items()}
-    block_ticks = int(_WEIGHT_DIGITS * math.log(10) / max(rates.values()))
-    in_block = "over (partition by ticker, _block order by bar_date rows unbounded preceding)"
-    filled = f"_{next(iter(lengths))}_mass is not null"
-    latest_block = f"if({filled}, _block, try_element_at(_closed, -1)._block)"
-
-    def with_carry(column: str, rate: float) -> str:
-        carried = f"old.{column} * exp((old._block - {latest_block}) * {rate * block_ticks}d)"
-        reach = 1 + math.ceil(max(rates.values()) / rate)
-        blocks = f"slice(_closed, -least(size(_closed), {reach}), {reach})"
-        total = f"aggregate({blocks}, coalesce({column}, 0d), (total, old) -> total + {carried})"
-        return f"if(size(_closed) = 0, {column}, {total})"
-
-    weights, sums, means = [], {}, []
-    for name, rate in rates.items():
-        ticks = f"greatest({clock}, {lengths[name]})" if seeded else clock
-        weight = f"exp(({ticks} - _block * {block_ticks}) * {rate}d)"
-        weights.append(f"if({value} is null, null, {weight}) as _{name}")
-        amount, mass = f"_{name}_amount", f"_{name}_mass"
-        sums[amount] = F.expr(f"sum(_{name} * {value}) {in_block}")
-        sums[mass] = F.expr(f"sum(_{name}) {in_block}")
-        means.append(f"try_divide({with_carry(amount, rate)}, {with_carry(mass, rate)}) as {name}")
-
-    closes = F.lead("bar_date").over(by_date("_block")).isNull()
-    closing = F.expr(f"if(_closes and {filled}, struct(_block, {', '.join(sums)}), null)")
-    return (
-        bars.selectExpr("*", f"{clock} div {block_ticks} as _block")
-        .selectExpr("*", *weights)
-        .withColumns({**sums, "_closes": closes})
-        .withColumn("_closed", F.collect_list(closing).over(before(by_date())))
-        .selectExpr(*bars.columns, *means)
-    )
-
-
 def _pieces(aggregate: str, value: str, span: int, skip: int) -> list[str]:
     """A span as aggregates of consecutive pieces, which are shifted copies of one short frame.
 

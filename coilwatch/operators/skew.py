@@ -132,7 +132,7 @@ class SlicedGroups:
         inside = Window.partitionBy(*key).orderBy(*self.order)
         carried = {_carry(name): each for name, each in measures.items()}
         # One row per slice of a cut group, so at most twice as many as there are cuts.
-        carries = (
+        carries = materialize(
             self.rows.where(F.col("_slice").isNotNull())
             .groupBy(*key)
             .agg(*(each.summary.alias(name) for name, each in carried.items()))
@@ -163,10 +163,12 @@ def over_groups(
 def with_middle_flag(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add ``is_middle``, true for the one or two non-null values whose mean is the exact median.
 
-    Spark's ``median`` would gather all values of a group in one task's memory.
+    Spark's ``median`` would gather all values of a group in one task's memory. Here even equal
+    values are spread, in the order of a hash.
     """
     known = rows.withColumn("_known", F.col(value).isNotNull())
-    placed = over_groups(known, [*group, "_known"], [value], _no=row_number(), _size=group_size())
+    order = [value, F.xxhash64(*rows.columns)]
+    placed = over_groups(known, [*group, "_known"], order, _no=row_number(), _size=group_size())
     is_middle = F.col("_known") & (2 * F.col("_no") - F.col("_size")).between(0, 2)
     return placed.select(*rows.columns, is_middle.alias("is_middle"))
 

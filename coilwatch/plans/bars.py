@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilwatch.errors import report_failure
+from coilwatch.functions.times import utc_date
 from coilwatch.operators import history, trades
-from coilwatch.operators.bars import BAR_KEY, adjust_prices, resample
+from coilwatch.operators.bars import BAR_KEY, adjust_prices, distinct_dates, resample
 from coilwatch.operators.benchmark import equities
 from coilwatch.operators.patterns import adjustment_jumps
 from coilwatch.operators.renames import follow_chains, stitch
@@ -99,11 +100,12 @@ def ticks_to_daily_bars(
     """Build daily bars from the trade feed and store them by date in ``tape_bars``.
 
     A resent trade counts once. Invalid rows go to ``quarantined_ticks`` with the reason. A rerun
-    replaces the dates that it has bars for and keeps the others.
+    replaces the dates that its feed covers and keeps the others.
     """
     folder = output_folder(spark, output_dir)
     ticks = read_table(spark, data_dir, "trade_ticks")
     invalid = ticks.withColumn("reason", trades.invalid_reason()).dropna(subset="reason")
     outputs.write_table(invalid, f"{folder}/quarantined_ticks")
     bars = trades.daily_bars(trades.valid_trades(ticks))
-    return outputs.write_dates(bars, f"{folder}/tape_bars", "bar_date")
+    covered = distinct_dates(ticks, utc_date("traded_at"))
+    return outputs.write_dates(bars, f"{folder}/tape_bars", "bar_date", covered)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilwatch.operators import downloads
-from coilwatch.operators.history import source_lengths, span_start, with_origin
+from coilwatch.operators.bars import clean_bars
+from coilwatch.operators.history import in_span, span_start
 from coilwatch.operators.universe import DOWNLOAD_BATCH_SIZE
 from coilwatch.plans import inputs
 from coilwatch.session import materialize, output_folder
@@ -37,24 +38,25 @@ def history_download(
         source = LiveQuotes(client, f"{folder}/answers")
     first_day = span_start(settings.run_date, settings)
 
-    def land(requests: DataFrame, request_id: str, table: str) -> DataFrame:
-        numbered = requests.select(F.col(request_id).cast("bigint").alias("batch_id"), "ticker")
+    def land(requests: DataFrame, request_id: str, table: str, count: str) -> DataFrame:
+        """Fetch into ``table``, and return each ticker's number of clean bars as ``count``."""
+        numbered = requests.selectExpr(f"bigint({request_id}) as batch_id", "ticker")
         answers = source.fetch(numbered, table, first_day, settings.run_date)
-        return write_table(answers, f"{folder}/{table}.parquet")
-
-    def with_lengths(deliveries: DataFrame) -> DataFrame:
-        lengths = plan.join(source_lengths(deliveries, settings), "ticker", "left")
-        return lengths.fillna({"batch_bars": 0, "retry_bars": 0, "usable": False})
+        landed = write_table(answers, f"{folder}/{table}.parquet").where(in_span(settings))
+        return clean_bars(landed).groupBy("ticker").agg(F.count("*").alias(count))
 
     entries = inputs.all_lists(spark, data_dir, symbol_folder)
     plan = materialize(downloads.shared_batches(entries, settings.benchmark, batch_size))
-    batch = land(plan, "batch_no", "raw_bars")
-    short = with_lengths(batch.withColumn("origin", F.lit("batch"))).where("not usable")
-    retry = land(short, "pos", "retry_bars")
-    retried = (F.col("batch_bars") < settings.min_bars).alias("retried")
-    return with_lengths(with_origin(batch, retry)).select(
-        "ticker", "batch_no", "is_benchmark", "batch_bars", retried, "retry_bars", "usable"
+    batch = land(plan, "batch_no", "raw_bars", "batch_bars")
+    attempted = materialize(
+        plan.join(batch, "ticker", "left")
+        .fillna(0)
+        .withColumn("retried", F.col("batch_bars") < settings.min_bars)
     )
+    retry = land(attempted.where("retried"), "pos", "retry_bars", "retry_bars")
+    usable = F.greatest("batch_bars", "retry_bars") >= settings.min_bars
+    outcome = attempted.drop("pos").join(retry, "ticker", "left").fillna(0)
+    return outcome.withColumn("usable", usable)
 
 
 def wide_to_long(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

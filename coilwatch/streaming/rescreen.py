@@ -10,7 +10,7 @@ from coilwatch.operators.gates import GATE_FLAGS
 from coilwatch.operators.history import in_span, with_origin
 from coilwatch.operators.scorecard import judge, last_bars
 from coilwatch.plans.store import bar_store, merge_load
-from coilwatch.session import stage
+from coilwatch.session import materialize, stage
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources.stored import StoredTable
 from coilwatch.sources.tables import BAR_VALUES, read_deliveries
@@ -33,7 +33,8 @@ class Rescreen(StreamJob):
     """Keeps ``bar_store``, ``last_bars`` and ``scorecard`` current; files may come in any order.
 
     Indicators are computed again only for the tickers in a portion. The gates are then applied to
-    all last bars, one row per ticker, because a benchmark bar changes everyone's verdict.
+    all last bars, one row per ticker, because a benchmark bar changes everyone's verdict. Each run
+    date has its own last bars and scorecard, which start from all that is stored.
     """
 
     table = "raw_bars"
@@ -47,33 +48,33 @@ class Rescreen(StreamJob):
     @cached_property
     def latest(self) -> StoredTable:
         """The last bar and indicators of every usable ticker."""
-        return self.stored("last_bars", _LAST_BAR_SCHEMA, "ticker")
+        return self.stored(f"last_bars/{self.settings.run_date}", _LAST_BAR_SCHEMA, "ticker")
 
     @cached_property
     def scorecard(self) -> StoredTable:
         """The verdict on every usable equity."""
-        return self.stored("scorecard", _SCORECARD_SCHEMA)
+        return self.stored(f"scorecard/{self.settings.run_date}", _SCORECARD_SCHEMA)
 
     def apply(self, portion: DataFrame, label: str) -> None:
         merge_load(self.bars, label, portion)
-        changed = portion.select("ticker")
-        if not self.latest.labels():
-            # The tickers of the retry source may never get a streamed bar.
-            changed = changed.union(self._retried.select("ticker"))
-        touched = stage(changed.distinct())
-        self.latest.upsert(label, self._last_bars(touched), remove=touched)
+        if self.latest.labels():
+            touched = stage(portion.select("ticker").distinct())
+            history = self._history().join(touched, "ticker", "left_semi")
+            self.latest.upsert(label, last_bars(history, self.settings), remove=touched)
+        else:
+            self.latest.replace(label, last_bars(self._history(), self.settings))
         self.scorecard.replace(label, judge(self.latest.read(), self.settings))
 
     def result(self) -> DataFrame:
-        """The stored scorecard; before the first portion, that of the retry source alone."""
+        """The stored scorecard; before the run date's first portion, one computed on the spot."""
         if self.scorecard.labels():
             return self.scorecard.read()
-        return judge(self._last_bars(self._retried), self.settings).select(*self.scorecard.columns)
+        latest = materialize(last_bars(self._history(), self.settings))
+        return judge(latest, self.settings).select(*self.scorecard.columns)
 
-    def _last_bars(self, tickers: DataFrame) -> DataFrame:
+    def _history(self) -> DataFrame:
         stored = self.bars.read().where(in_span(self.settings) & ~F.col("withdrawn"))
-        sources = with_origin(stored.select(*self._retried.columns), self._retried)
-        return last_bars(sources.join(tickers, "ticker", "left_semi"), self.settings)
+        return with_origin(stored.select(*self._retried.columns), self._retried)
 
     @cached_property
     def _retried(self) -> DataFrame:

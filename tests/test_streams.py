@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coilwatch.settings import ScreenSettings
 from coilwatch.sources.stored import StoredTable
 from coilwatch.streaming import chat, intraday, rescreen, tape
 from tests import markets
@@ -58,6 +59,35 @@ def test_a_crash_within_a_portion_changes_nothing(
     assert_same(restart(), expected)
 
 
+def test_a_stopped_replay_goes_on_where_it_was(spark, market, tmp_path, monkeypatch):
+    apply, labels = tape.TradingSpells.apply, []
+
+    def crash_once(job, portion, label):
+        labels.append(label)
+        if len(labels) == 2:
+            raise OSError("the machine is gone")
+        apply(job, portion, label)
+
+    monkeypatch.setattr(tape.TradingSpells, "apply", crash_once)
+    with pytest.raises(StreamingQueryException):
+        tape.stream_trading_spells(spark, market, output_dir=str(tmp_path))
+    resumed = tape.stream_trading_spells(spark, market, output_dir=str(tmp_path))
+    assert labels == ["portion-0", "portion-1", "portion-1", "portion-2"]
+    assert_same(resumed, run_sql("stream_trading_spells", market))
+
+
+def test_a_new_run_date_judges_also_the_tickers_without_news(spark, tmp_path):
+    def screen(run_date, rows):
+        write_file(tmp_path / "inbox" / f"{run_date}.parquet", "raw_bars", rows)
+        job = rescreen.Rescreen(spark, str(tmp_path), f"{tmp_path}/out", ScreenSettings(run_date))
+        return tuples(job.follow(f"{tmp_path}/inbox"), "bar_date", "passes")
+
+    *market, last_session = markets.flat_series(markets.BENCHMARK)
+    eve = market[-1]["bar_date"]
+    assert screen(eve, market + markets.breakout_series("A.NS")) == [(eve, False)]
+    assert screen(RUN_DATE, [last_session]) == [(RUN_DATE, True)]
+
+
 def test_a_trade_from_the_future_makes_no_other_late(spark, tmp_path):
     def trade(number, traded_at, received_at, qty=1):
         return rows_of("trade_ticks", [(number, "A", traded_at, 1.0, qty, received_at)])
