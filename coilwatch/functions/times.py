@@ -25,6 +25,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot_no(instant, DAY).cast("int"))
 
 
+def is_between(day: str, first: date, last: date) -> Column:
+    """Whether a date column lies in a range, which unlike with ``lit`` may start in any year."""
+    return F.expr(f"{day} >= date '{first}' and {day} <= date '{last}'")
+
+
 def day_start(day: date) -> Column:
     """Midnight UTC at the start of ``day``, as a constant that a scan can filter by."""
     return F.timestamp_micros(F.lit(micros(day - date(1970, 1, 1))))

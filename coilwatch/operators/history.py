@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilwatch.functions.tickers import display_symbol
+from coilwatch.functions.times import is_between
 from coilwatch.operators.bars import clean_bars, is_blank, last_copies
 from coilwatch.operators.series import newest_first
 from coilwatch.settings import DEFAULTS, ScreenSettings
@@ -32,7 +33,7 @@ def span_start(run_date: date, settings: ScreenSettings) -> date:
 
 def in_span(settings: ScreenSettings) -> Column:
     """Whether a bar is dated within the run's history; Spark pushes this into the scan."""
-    return F.col("bar_date").between(span_start(settings.run_date, settings), settings.run_date)
+    return is_between("bar_date", span_start(settings.run_date, settings), settings.run_date)
 
 
 def clean_span(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:

@@ -130,6 +130,7 @@ def awkward_market(folder: Path, seed: int = 1) -> str:
     batch += breakout_series("HALT.NS", last=RUN_DATE - timedelta(days=40))
     batch.append(bar("COPY.NS", RUN_DATE, 1.0, close_px=None, fetched_at=at(RUN_DATE, hour=30)))
     batch.append(bar("BLANK.NS", RUN_DATE, 1.0, volume=math.nan))
+    batch.append(bar("UNDATED.NS", date.min, 1.0))
     retry = breakout_series("SHORT.NS") + _wandering_bars(dice, "ALFA.NS", sessions(230), drift=0)
     symbols += ["LEAD", "COPY", "SHORT", "HALT", "BLANK"]
     renames = {"OLDER": "OLD", "OLD": "ALFA", "GONE": "DEAD", "SELF": "SELF", "P": "Q", "Q": "P"}
