@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import doubles, records_table
+from coilwatch.operators.skew import spread_join
 from coilwatch.operators.vectors import distance
 from coilwatch.session import materialize
 
@@ -43,7 +44,7 @@ def assign_clusters(
     numbers = [{"label": row.label, "cluster_no": no} for no, row in enumerate(in_order, start=1)]
     numbering = records_table(shapes.sparkSession, numbers, "label string, cluster_no int")
     numbered = labelled.join(F.broadcast(numbering), "label").select("vector", "cluster_no")
-    return materialize(shapes.join(numbered, "vector"))
+    return materialize(spread_join(shapes, numbered, ["vector"]))
 
 
 def cluster_means(assigned: DataFrame) -> DataFrame:

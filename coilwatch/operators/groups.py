@@ -1,7 +1,7 @@
 """Connected groups of linked tickers, by alternating star passes (Kiveris and others, 2014).
 
 The number of passes grows with the logarithm of a group's size rather than with its diameter, and
-no pass collects a node's neighbours, so a hub linked to a third of the market does no harm.
+no pass collects a node's neighbours, so Spark's skew join can split up the links of a hub.
 """
 
 from pyspark.sql import DataFrame

@@ -138,9 +138,7 @@ class SlicedGroups:
             .agg(*(each.summary.alias(name) for name, each in carried.items()))
             .withColumns({name: each.carry(F.col(name), slices) for name, each in carried.items()})
         )
-        values = {
-            name: each.value(F.col(_carry(name)), inside) for name, each in measures.items()
-        }
+        values = {name: each.value(F.col(_carry(name)), inside) for name, each in measures.items()}
         rows = self.rows.repartition(*key).join(F.broadcast(carries), key, "left")
         return replace(self, rows=rows.withColumns(values).drop(*carried))
 
@@ -178,9 +176,9 @@ def spread_join(
 ) -> DataFrame:
     """An inner or left join that salts the hot keys of ``many`` and repeats their rows of ``few``.
 
-    ``many`` is read twice, and ``fan_out`` says by how much the join usually blows up a row of it.
-    Only the largest keys are salted, which bounds the broadcast; every other key holds under a
-    thousandth of the rows.
+    ``many`` is read twice and should hold no copies, which would share their salt. ``fan_out`` says
+    by how much the join usually blows up a row of it. Only the largest keys are salted, which
+    bounds the broadcast; every other key holds under a thousandth of the rows.
     """
     key = list(on)
     rows_per_salt = max(1, group_rows(many.sparkSession) // fan_out)

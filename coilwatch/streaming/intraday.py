@@ -83,7 +83,7 @@ class ResistanceCrosses(LevelAlerts):
         price, level = F.col("price"), F.col("level")
         within_chase = price <= level * self.settings.thresholds.chase_limit
         crossings = (
-            skew.spread_join(portion, self.levels_for(portion, first_day), TRADING_DAY)
+            skew.spread_join(portion.distinct(), self.levels_for(portion, first_day), TRADING_DAY)
             .where(price > level)
             .withColumns({"resistance": level, "within_chase": within_chase})
         )

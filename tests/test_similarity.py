@@ -167,7 +167,7 @@ def test_chart_shape_clusters(spark, sample_market, tmp_path):
     assert (reported**2).sum() <= 1.2 * least_cost(matrix, 8)
 
 
-def test_few_distinct_shapes_each_make_a_cluster(spark):
-    _, shapes = vector_table(spark, np.array([[1.0, -1], [-1, 1], [1, -1]]))
+def test_few_distinct_shapes_each_make_a_cluster(splitting_spark):
+    _, shapes = vector_table(splitting_spark, np.array([[1.0, -1], [-1, 1], [1, -1]] * 9))
     assigned = clusters.assign_clusters(shapes)
-    assert [number for _, number in tuples(assigned, "ticker", "cluster_no")] == [1, 2, 1]
+    assert [number for _, number in tuples(assigned, "ticker", "cluster_no")] == [1, 2, 1] * 9
