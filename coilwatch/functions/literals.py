@@ -22,3 +22,8 @@ def records_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema
 def doubles(values: Iterable[float]) -> Column:
     """A constant array of doubles."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
+def longs(values: Iterable[int]) -> Column:
+    """A constant array of long integers."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

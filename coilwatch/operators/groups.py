@@ -1,12 +1,13 @@
-"""Connected groups of linked tickers, by alternating star passes (Kiveris and others, 2014).
+"""Connected groups of linked nodes, by alternating star passes (Kiveris and others, 2014).
 
 The number of passes grows with the logarithm of a group's size rather than with its diameter, and
-no pass collects a node's neighbours, so Spark's skew join can split up the links of a hub.
+no pass collects a node's neighbours, so the links of a hub can be salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coilwatch.operators.skew import spread_join
 from coilwatch.session import materialize
 
 
@@ -17,21 +18,31 @@ def linked_groups(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     edges = materialize(pairs.selectExpr("ticker_a as low", "ticker_b as high"))
     links = _both_ways(edges).groupBy("node").count().toDF("ticker", "links")
-    stars = edges
-    while not _is_star_forest(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+    stars = star_forest(edges)
     sizes = stars.groupBy("low").agg(F.count("*") + 1).toDF("group_ticker", "group_size")
-    return (
+    members = materialize(
         tickers.select("ticker")
         .join(stars.withColumnRenamed("high", "ticker"), "ticker", "left")
         .join(links, "ticker", "left")
         .withColumn("group_ticker", F.coalesce("low", "ticker"))
-        .join(sizes, "group_ticker", "left")
+    )
+    return (
+        spread_join(members, sizes, ["group_ticker"], "left")
         .fillna({"group_size": 1, "links": 0})
         .select("ticker", "group_ticker", "group_size", "links")
     )
 
 
+def star_forest(edges: DataFrame) -> DataFrame:
+    """Link every node, as ``high``, straight to the least node of its group, as ``low``.
+
+    ``edges`` are stored rows of ``low`` and a greater ``high``. The least nodes get no row.
+    """
+    while not _is_star_forest(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     up = edges.selectExpr("low as node", "high as neighbour")
     return up.unionByName(edges.selectExpr("high as node", "low as neighbour"))
@@ -40,14 +51,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the greater neighbours of every node on the least node around it."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    moved = edges.join(least, "low", "left")
+    moved = spread_join(edges, least, ["low"], "left")
     return moved.selectExpr("coalesce(least, low) as low", "high").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its lesser neighbours on the least of these."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high")
+    moved = spread_join(edges, least, ["high"])
     return moved.selectExpr("least as low", "if(low = least, high, low) as high").distinct()
 
 

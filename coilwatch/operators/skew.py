@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from coilwatch.functions.literals import longs
 from coilwatch.operators.series import before, so_far, whole
 from coilwatch.session import materialize
 
@@ -207,7 +208,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     Spark would otherwise merge the partitions by their size and leave the work to a few tasks.
     """
-    return rows.repartition(_task_count(rows.sparkSession), *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 def on_all_cores(table: DataFrame, *key: str) -> DataFrame:
@@ -216,7 +217,14 @@ def on_all_cores(table: DataFrame, *key: str) -> DataFrame:
     return table if table.rdd.getNumPartitions() >= cores else spread(table, *key)
 
 
-def _task_count(spark: SparkSession) -> int:
+def with_places_passed(rows: DataFrame, name: str, value: Column, cuts: Sequence[int]) -> DataFrame:
+    """Add ``name``, how many of the ascending ``cuts`` are at most ``value``, by binary search."""
+    placed = rows.withColumns({"_place": value, "_cuts": longs(cuts)})
+    return _with_slice(placed, len(cuts)).drop("_place").withColumnRenamed("_slice", name)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Into how many parts work is worth cutting: one per shuffle partition, or per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
@@ -240,7 +248,7 @@ def _cut_points(
     """
     spark = rows.sparkSession
     count = rows.count()
-    most_cuts = _SLICES_PER_PARTITION * _task_count(spark)
+    most_cuts = _SLICES_PER_PARTITION * task_count(spark)
     slice_rows = max(group_rows(spark), count // most_cuts)
     if count <= slice_rows:
         return None

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and in full, for libraries that do not know Spark's defaults."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
