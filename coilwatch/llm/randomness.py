@@ -42,10 +42,13 @@ def regularity(values: np.ndarray, symbols: int) -> np.ndarray:
     """How strongly each row of symbol values speaks against being random.
 
     This is the sum of three squared standard scores, so for random rows of any length it is about
-    chi-squared with at most three degrees of freedom.
+    chi-squared with at most three degrees of freedom. Few runs go with a high serial correlation,
+    so only the part of the latter counts that the runs do not explain.
     """
-    scores = (test(values, symbols) for test in (uniformity_score, runs_score, serial_score))
-    return sum(score**2 for score in scores)
+    runs, serial = runs_score(values, symbols), serial_score(values, symbols)
+    correlation = -0.75 * symbols**2 / (symbols**2 - 1)
+    unexplained = (serial - correlation * runs) ** 2 / (1 - correlation**2)
+    return uniformity_score(values, symbols) ** 2 + runs**2 + unexplained
 
 
 def uniformity_score(values: np.ndarray, symbols: int) -> np.ndarray:
