@@ -23,7 +23,9 @@ from coilwatch.llm.text_statistics import (
 )
 
 _NAMES = list(MEASURES)
-_PRUNING_TOLERANCE = 0.005
+# Rejecting one good document does as much harm as keeping this many poor ones.
+_COST_OF_GOOD = 9
+_OPENINGS = 6
 
 
 @dataclass(frozen=True)
@@ -112,14 +114,21 @@ def apply_rules(
 def cover_sequentially(
     measures: np.ndarray, poor: np.ndarray, min_precision: float, min_support: int
 ) -> list[Rule]:
-    """Learn rules one at a time from a matrix of measures, each on the rows not yet covered."""
+    """Learn rules one at a time from a matrix of measures, each on the rows not yet covered.
+
+    Several openings are grown and pruned, and short rules are strongly preferred: a measure that
+    loosely fits several kinds of poor text has the most gain, but makes a brittle rule.
+    """
     rules = []
     while poor.any():
         pruning = np.where(poor, np.cumsum(poor), np.cumsum(~poor)) % 3 == 0
-        grown = _grow(measures[~pruning], poor[~pruning])
-        if not grown:
+        growing = measures[~pruning], poor[~pruning]
+        grown = (_grow(opening, *growing) for opening in _gainful_conditions(*growing)[:_OPENINGS])
+        pruned = [_prune(conditions, measures, poor, pruning) for conditions in grown]
+        if not pruned:
             break
-        rule = _prune(grown, measures, poor, pruning)
+        merits = [_worth(each, measures, poor) / len(each.conditions) ** 2 for each in pruned]
+        rule = pruned[np.argmax(merits)]
         covered = rule.covers(measures)
         if poor[covered].sum() < max(min_support, min_precision * covered.sum()):
             break
@@ -128,23 +137,28 @@ def cover_sequentially(
     return rules
 
 
-def _grow(measures: np.ndarray, poor: np.ndarray) -> tuple[Condition, ...]:
+def _grow(opening: Condition, measures: np.ndarray, poor: np.ndarray) -> tuple[Condition, ...]:
     """Add the condition of greatest gain until only poor rows are left or nothing helps."""
-    conditions = []
-    while poor.any() and not poor.all():
-        offers = [
-            _best_threshold(name, above, values, poor)
-            for name, values in zip(_NAMES, measures.T)
-            if values.min() < values.max()
-            for above in (True, False)
-        ]
-        (gain, _), best = max(offers, key=operator.itemgetter(0), default=((0, 0), None))
-        if gain <= 0:
-            break
-        conditions.append(best)
-        covered = Rule((best,)).covers(measures)
-        measures, poor = measures[covered], poor[covered]
-    return tuple(conditions)
+    conditions, offers = (), [opening]
+    while offers:
+        conditions += (offers[0],)
+        covered = Rule(conditions).covers(measures)
+        offers = _gainful_conditions(measures[covered], poor[covered])
+    return conditions
+
+
+def _gainful_conditions(measures: np.ndarray, poor: np.ndarray) -> list[Condition]:
+    """The best condition for each measure and direction that gains anything, best first."""
+    if poor.all() or not poor.any():
+        return []
+    offers = [
+        _best_threshold(name, above, values, poor)
+        for name, values in zip(_NAMES, measures.T)
+        if values.min() < values.max()
+        for above in (True, False)
+    ]
+    offers.sort(key=operator.itemgetter(0), reverse=True)
+    return [condition for (gain, _), condition in offers if gain > 0]
 
 
 def _best_threshold(
@@ -167,14 +181,14 @@ def _prune(
 ) -> Rule:
     """The leading conditions that do best on the ``pruning`` rows; the fewest of equals.
 
-    Conditions stay if the rule would clearly reject more good rows of the others without them.
+    Few rows prove little, so conditions stay if they clearly paid off where they were grown.
     """
+    rules = [Rule(grown[:length]) for length in range(1, len(grown) + 1)]
+    worths = [_worth(rule, measures[~pruning], poor[~pruning]) for rule in rules]
+    safe = (rule for rule, worth in zip(rules, worths) if worth >= worths[-1])
+    return max(safe, key=lambda rule: _worth(rule, measures[pruning], poor[pruning]))
 
-    def precision(rule: Rule, rows: np.ndarray) -> float:
-        caught = poor[rule.covers(measures) & rows]
-        return (caught.sum() + 1) / (len(caught) + 2)
 
-    rules = [Rule(grown[:length]) for length in range(1, len(grown) + 1)]
-    least = precision(rules[-1], ~pruning) - _PRUNING_TOLERANCE
-    safe = [rule for rule in rules if precision(rule, ~pruning) >= least]
-    return max(safe, key=lambda rule: precision(rule, pruning))
+def _worth(rule: Rule, measures: np.ndarray, poor: np.ndarray) -> int:
+    caught = poor[rule.covers(measures)]
+    return caught.sum() - _COST_OF_GOOD * (~caught).sum()
