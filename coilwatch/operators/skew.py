@@ -46,6 +46,15 @@ def running_sum(value: Column | str) -> Measure:
     return _continued(F.sum(value), lambda rows: F.sum(value).over(so_far(rows)))
 
 
+def running_max(value: Column | str) -> Measure:
+    """The greatest non-null value up to and including this row."""
+    return Measure(
+        F.max(value),
+        lambda greatest, slices: F.max(greatest).over(before(slices)),
+        lambda carried, rows: F.greatest(F.max(value).over(so_far(rows)), carried),
+    )
+
+
 def row_number() -> Measure:
     """The row's place in its group, from 1."""
     return _continued(F.count("*"), F.row_number().over)

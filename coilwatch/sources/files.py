@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Fingerprint(NamedTuple):
@@ -20,23 +20,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and in full, for libraries that do not know Spark's defaults."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names inside a folder that match a glob; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
+    wanted = [] if pattern == "*" else [_java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)]
+    entries = system.listStatus(location, *wanted)
     # Joined inside the JVM, because fetching the entries one by one takes a round trip each.
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
     joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
+def input_paths(table: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a table, also of the empty ones, which no scan shows.
+
+    The paths go from Spark's own listing straight into a table, without passing through Python.
+    """
+    spark = table.sparkSession
+    paths = _java(spark, "scala.Predef").genericWrapArray(table._jdf.inputFiles()).toSeq()
+    strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
 def fingerprint(spark: SparkSession, path: str) -> Fingerprint:
     """What changes when a file or folder is written to."""
     system, location = _locate(spark, path)

@@ -11,16 +11,18 @@ from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from coilwatch.functions.times import utc_date
 from coilwatch.session import stage
 from coilwatch.sources import files
 from coilwatch.sources.tables import empty_table
 
 COMPACT_AFTER = 24
 FIRST_COMMIT = 1
+SMALL_STEP_ROWS = 100_000
 
 
 class Commit(NamedTuple):
@@ -62,7 +64,15 @@ class CommitLog:
 
     def _parse(self, name: str) -> Commit:
         number, since, attempt, label = name.split(".", 3)
-        return Commit(int(number), int(since), unquote(label), f"{self.path}/{number}-{attempt}")
+        folder = f"{self.path}/commit={number}-{attempt}"
+        return Commit(int(number), int(since), unquote(label), folder)
+
+
+class Periods(NamedTuple):
+    """Folders by the UTC day, or the month, of a column that is the same for all rows of a key."""
+
+    column: str
+    monthly: bool = False
 
 
 class StoredTable:
@@ -71,6 +81,8 @@ class StoredTable:
     A step writes only the keys it changes, and a step whose label is already recorded does
     nothing. Without a key, steps only append. Once a read would need more than ``compact_after``
     folders, the small recent ones are written together; a large old one is left alone.
+
+    With ``periods``, merges and reads from some date on open only the folders that they need.
     """
 
     def __init__(
@@ -80,6 +92,7 @@ class StoredTable:
         schema: str,
         key: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER,
+        periods: Periods | None = None,
     ) -> None:
         self.spark = spark
         self.log = CommitLog(spark, path)
@@ -87,52 +100,69 @@ class StoredTable:
         self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
         self.compact_after = compact_after
+        self.periods = periods
 
     def labels(self) -> set[str]:
         """The labels of all applied steps."""
         return {commit.label for commit in self.log.commits()}
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later steps do not change the result."""
+    def read(self, since: Column | None = None) -> DataFrame:
+        """The table as it stands now; later steps do not change the result.
+
+        ``since`` is a constant, the least value of the column of ``periods`` that is wanted.
+        """
         commits = self.log.current()
         if not commits:
             return empty_table(self.spark, self.schema)
-        return self._latest(commits).where("_removed is null").select(*self.columns)
+        if since is None:
+            rows = self._latest(commits)
+        else:
+            rows = self._latest(commits, F.col("_period") >= self._period(since))
+            rows = rows.where(F.col(self.periods.column) >= since)
+        return rows.where("_removed is null").select(*self.columns)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one step wrote; a removed key has nulls in all other columns."""
         commit = next(commit for commit in self.log.commits() if commit.label == label)
         return self._scan([commit]).select(*self.columns)
 
-    def upsert(self, label: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
+    def upsert(
+        self, label: str, rows: DataFrame, remove: DataFrame | None = None, by_period: bool = True
+    ) -> None:
         """Replace the rows of every key in ``rows``, and drop the other keys in ``remove``."""
         if label in self.labels():
             return
         change = rows.select(*self.columns)
         if remove is not None:
-            removals = remove.selectExpr(*self.key, "true as _removed")
+            placing = {*self.key, self.periods.column} if self.periods else self.key
+            removals = remove.selectExpr(*placing, "true as _removed")
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._write(label, change)
+        self._write(label, change, by_period=by_period)
         self._compact(label)
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows`` into the table; ``combine`` reduces any rows to one per key.
 
-        The stored rows are only scanned for the keys of a small step, not shuffled.
+        Only the periods of ``rows`` are scanned, and for a small step they are not shuffled. Such
+        a step is kept in one folder until the next compaction, since it would make tiny files.
         """
-        if label in self.labels():
-            return
+        commits = self.log.current()
         incoming = combine(rows.select(*self.columns))
-        if commits := self.log.current():
-            incoming = stage(incoming)
-            versions = self._scan(commits).join(incoming, self.key, "left_semi")
-            current = (
-                versions.unionByName(incoming, allowMissingColumns=True)
-                .withColumn("_last_step", F.max("_step").over(Window.partitionBy(*self.key)))
-                .where("_step is null or (_step = _last_step and _removed is null)")
-            )
-            incoming = combine(current.select(*self.columns))
-        self.upsert(label, incoming)
+        if not commits or label in self.labels():
+            self.upsert(label, incoming)
+            return
+        incoming = stage(incoming)
+        days = F.collect_set(F.unix_date(self._period()))
+        count, touched = incoming.agg(F.count("*"), days).first()
+        versions = self._scan(commits, F.unix_date("_period").isin(touched))
+        current = (
+            versions.join(incoming, self.key, "left_semi")
+            .unionByName(incoming, allowMissingColumns=True)
+            .withColumn("_last_step", F.max("_step").over(Window.partitionBy(*self.key)))
+            .where("_step is null or (_step = _last_step and _removed is null)")
+        )
+        merged = combine(current.select(*self.columns))
+        self.upsert(label, merged, by_period=count > SMALL_STEP_ROWS or len(touched) == 1)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -150,19 +180,38 @@ class StoredTable:
         rows = self.read() if commits[0].since == FIRST_COMMIT else self._latest(commits)
         self._write(label, rows, commits[0].since)
 
-    def _write(self, label: str, rows: DataFrame, since: int | None = None) -> None:
+    def _write(
+        self, label: str, rows: DataFrame, since: int | None = None, by_period: bool = True
+    ) -> None:
+        rows = rows.withColumn("_period", F.when(F.lit(by_period), self._period()))
+        if self.periods and by_period:
+            rows = rows.hint("rebalance", "_period")
         with self.log.publish(label, since) as commit:
-            rows.withColumn("_step", F.lit(commit.number)).write.parquet(commit.folder)
-
-    def _latest(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._scan(commits)
+            writer = rows.withColumn("_step", F.lit(commit.number)).write
+            writer.parquet(commit.folder, partitionBy="_period" if self.periods else None)
+
+    def _period(self, value: Column | None = None) -> Column:
+        """The first day of the period of ``value``, or else of each row; null without periods."""
+        if not self.periods:
+            return F.lit(None).cast("date")
+        value = F.col(self.periods.column) if value is None else value
+        is_date = StructType.fromDDL(self.schema)[self.periods.column].dataType == DateType()
+        day = value if is_date else utc_date(value)
+        return F.trunc(day, "month") if self.periods.monthly else day
+
+    def _latest(self, commits: Sequence[Commit], wanted: Column | None = None) -> DataFrame:
+        rows = self._scan(commits, wanted)
         if not self.key or len(commits) == 1:
             return rows
-        changed = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("_step").alias("_step"))
+        later = self._scan(commits[1:], wanted)
+        changed = later.groupBy(*self.key).agg(F.max("_step").alias("_step"))
         same_key = [f"old.{name} = new.{name}" for name in self.key]
         replaced = F.expr(" and ".join([*same_key, "old._step < new._step"]))
         return rows.alias("old").join(changed.alias("new"), replaced, "left_anti")
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _step int, _removed boolean")
-        return reader.parquet(*(commit.folder for commit in commits))
+    def _scan(self, commits: Sequence[Commit], wanted: Column | None = None) -> DataFrame:
+        """All versions of the rows in the ``wanted`` periods and in folders without a period."""
+        schema = f"{self.schema}, _step int, _removed boolean, _period date, commit string"
+        reader = self.spark.read.schema(schema).option("basePath", self.log.path)
+        rows = reader.parquet(*(commit.folder for commit in commits)).drop("commit")
+        return rows if wanted is None else rows.where(F.col("_period").isNull() | wanted)
