@@ -29,19 +29,34 @@ def run_folder(path: str, run_date: date) -> str:
 
 def write_run(rows: DataFrame, path: str, run_date: date) -> DataFrame:
     """Replace one ``run_date`` partition of a table, also when the run gave no rows."""
-    return write_table(rows, run_folder(path, run_date))
+    dated = rows.withColumn("run_date", F.lit(str(run_date)))
+    write_partitions(dated, path, "run_date", covered=[run_date])
+    return _read_back(rows, run_folder(path, run_date))
 
 
 def write_dates(rows: DataFrame, path: str, column: str, covered: Sequence[date] = ()) -> DataFrame:
-    """Replace the partitions for the dates in ``rows`` and return the whole table.
+    """``write_partitions`` for rows of many dates, which are first brought together by date."""
+    present = set(files.list_names(rows.sparkSession, path))
+    outdated = [day for day in covered if f"{column}={day}" in present]
+    return write_partitions(rows.hint("rebalance", column), path, column, outdated)
 
-    Dates in ``covered`` lose their earlier rows even if they have none now.
+
+def write_partitions(
+    rows: DataFrame, path: str, column: str, covered: Sequence[date | str]
+) -> DataFrame:
+    """Replace the partitions for the values of ``column`` in ``rows`` and return the whole table.
+
+    Values in ``covered`` that have no rows now get an empty partition. Old rows go only after all
+    new ones are written, so a failed write leaves the table as it was.
     """
-    present = set(files.list_names(rows.sparkSession, path)) if covered else set()
-    for partition in present & {f"{column}={day}" for day in covered}:
-        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}")
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    spark = rows.sparkSession
+    partitions = (f"{path}/{column}={value}" for value in covered)
+    before = {partition: files.list_names(spark, partition) for partition in partitions}
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    for partition, names in before.items():
+        if files.list_names(spark, partition) == names:
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
     return _read_back(rows, path)
 
 
