@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilwatch.functions.numbers import is_true, percent_change
@@ -95,11 +95,12 @@ def tight_episodes(indicators: DataFrame) -> DataFrame:
 
 
 def pullbacks(bars: DataFrame, peak_bars: int) -> DataFrame:
-    """The stretches from one peak up to the next, with their depth and mean volume.
+    """The stretches from one peak up to the next, with their depth and volume down to the low.
 
     A peak is a positive close above the ``peak_bars`` closes before it and not under as many after
     it. ``bar_date`` is the peak's, and ``regained_on`` the first day back above it, if that comes
-    no later than the next peak.
+    no later than the next peak. The way back up is left out of the mean volume, because that is
+    where a breakout has its surge.
     """
     close = F.col("close_px")
     top_before = rolling_max("close_px", peak_bars, skip=1)
@@ -108,17 +109,20 @@ def pullbacks(bars: DataFrame, peak_bars: int) -> DataFrame:
     is_peak = is_true((close > top_before) & (close >= top_after) & confirmed)
     peak = F.last(F.when(F.col("is_peak"), close), ignorenulls=True).over(so_far(by_date()))
     at_next_peak = F.when(later("peak") > F.col("peak"), later("bar_date"))
+    stretch = Window.partitionBy("ticker", "pullback")
+    low_date = F.min(F.struct(close, "bar_date")).over(stretch)["bar_date"]
     return (
         bars.where(close > 0)
         .withColumn("is_peak", is_peak)
         .withColumns({"pullback": stretch_no(F.col("is_peak")), "peak": peak})
         .where(F.col("pullback") > 0)
+        .withColumn("falling", F.col("bar_date") <= low_date)
         .groupBy("ticker", "pullback", "peak")
         .agg(
             F.min("bar_date").alias("bar_date"),
             F.max("bar_date").alias("end_date"),
             ((1 - F.min(close) / F.col("peak")) * 100).alias("depth"),
-            F.avg("volume").alias("volume"),
+            F.avg(F.when(F.col("falling"), F.col("volume"))).alias("volume"),
             F.min(F.when(close > F.col("peak"), F.col("bar_date"))).alias("regained_on"),
         )
         .withColumn("regained_on", F.coalesce("regained_on", at_next_peak))

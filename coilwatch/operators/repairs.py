@@ -12,7 +12,7 @@ from coilwatch.operators.quality import bad_prints, missed_sessions
 from coilwatch.operators.series import by_date, earlier, later, stretch_no
 
 # Old shares become this many new ones in a split, and the other way round in a consolidation.
-SPLIT_RATIOS = (2, 3, 4, 5, 10, 20)
+SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 10, 20)
 SPLIT_TOLERANCE = 0.1
 SETTLING_BARS = 3
 FROZEN_BARS = 10
@@ -24,15 +24,16 @@ _FAULTS = ("missed_sessions", "bad_prints", "partial_bars")
 def split_jumps(bars: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> DataFrame:
     """The bars on which the close jumped by about a usual ``split_ratio``, and stayed there.
 
-    Unlike around a bad print, the closes on either side agree among themselves. A jump is
-    ``announced`` if the source's adjustment factor makes up for it.
+    Unlike around a bad print, ``SETTLING_BARS`` closes on either side agree among themselves. A
+    jump is ``announced`` if the source's adjustment factor makes up for it.
     """
     jump = F.col("jump")
     ratios = [ratio for usual in SPLIT_RATIOS for ratio in (float(usual), 1 / usual)]
     matches = (F.when(F.abs(jump / ratio - 1) <= tolerance, ratio) for ratio in ratios)
     split_ratio = F.coalesce(*matches)
     recent = by_date().rowsBetween(1 - SETTLING_BARS, 0)
-    settled = F.max("close_px").over(recent) <= F.min("close_px").over(recent) * _SETTLED_RANGE
+    narrow = F.max("close_px").over(recent) <= F.min("close_px").over(recent) * _SETTLED_RANGE
+    settled = narrow & (F.count("*").over(recent) == SETTLING_BARS)
     return (
         bars.where("close_px > 0")
         .withColumns({"settled": settled, "factor": stated_factor()})

@@ -24,8 +24,11 @@ def drawn(ticker, corners, volumes=(9e5, 1e5)):
 
 def test_drawn_bases_are_told_from_their_lookalikes(spark, tmp_path):
     base = [80, 100, 80, 99, 89.1, 98, 93.1]
+    broke = drawn("BROKE", [*base, 110])
+    for surging in broke[-4:]:
+        surging["volume"] = 3e6
     charts = [
-        *drawn("BROKE", [*base, 110]),
+        *broke,
         *drawn("FORMING", [*base, 97]),
         *drawn("FADED", [*base, 96, 60]),
         *drawn("LOUDER", [*base, 110], volumes=(1e5, 9e5)),
@@ -50,13 +53,14 @@ def bases_of(bars):
     ]
     runs = []
     for start, end in pairwise([*peaks, len(bars)]):
-        depth = (1 - min(closes[start:end]) / closes[start]) * 100
+        low = closes.index(min(closes[start:end]), start)
+        depth = (1 - closes[low] / closes[start]) * 100
         step = {
             "from": bars[start][1],
             "to": bars[end - 1][1],
             "peak": closes[start],
             "depth": depth,
-            "volume": fmean(volume for *_, volume in bars[start:end]),
+            "volume": fmean(volume for *_, volume in bars[start : low + 1]),
         }
         last = runs[-1][-1] if runs else step
         calmer = depth < last["depth"] <= 35 and step["volume"] < last["volume"]
