@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coilwatch.operators.skew import spread
+from coilwatch.operators.skew import spread, spread_join
 from coilwatch.operators.vectors import as_lists, as_matrix
 from coilwatch.session import materialize
 
@@ -24,6 +24,7 @@ MISS_RATE = 0.002
 BLOCK_ROWS = 2_000
 
 _BUCKET_ROWS = 256
+_LEAST_BITS = 2
 _SIGNATURE_BITS = 512
 _TILE = ["low_block", "high_block"]
 
@@ -35,10 +36,14 @@ class Bands:
     count: int
     bits: int
 
+    @property
+    def picks(self) -> np.ndarray:
+        """The bits that each band looks at."""
+        return np.random.default_rng(1).integers(_SIGNATURE_BITS, size=(self.count, self.bits))
+
     def keys(self, signs: np.ndarray) -> np.ndarray:
         """For each row of signature bits, its bucket in every band."""
-        picks = np.random.default_rng(1).integers(_SIGNATURE_BITS, size=(self.count, self.bits))
-        return signs[:, picks] @ (1 << np.arange(self.bits, dtype=np.int64))
+        return signs[:, self.picks] @ (1 << np.arange(self.bits, dtype=np.int64))
 
 
 def pairs_within(
@@ -79,9 +84,8 @@ def market_pairs(
     correlate at ``sure_from``.
     """
     same_bit = 1 - math.acos(sure_from) / math.pi
-    bits = math.ceil(math.log2(max(vectors.count() / _BUCKET_ROWS, 1)))
-    same_key = same_bit**bits
-    bands = Bands(math.ceil(math.log(miss_rate, 1 - same_key)) if same_key < 1 else 1, bits)
+    bits = math.ceil(math.log2(max(vectors.count() / _BUCKET_ROWS, 2**_LEAST_BITS)))
+    bands = Bands(math.ceil(math.log(miss_rate, 1 - same_bit**bits)), bits)
     noise = math.sqrt(same_bit * (1 - same_bit) / _SIGNATURE_BITS)
     least_share = same_bit + NormalDist().inv_cdf(miss_rate) * noise
     least_product = (2 * least_share - 1) * _SIGNATURE_BITS
@@ -112,8 +116,16 @@ def market_pairs(
 def index_pairs(
     vectors: DataFrame, members: DataFrame, threshold: float = LINK_CORRELATION
 ) -> DataFrame:
-    """``ticker_a`` and ``ticker_b`` of all correlated pairs that share an index; none is missed."""
-    pairs = pairs_within(materialize(members), vectors, ["index_name"], threshold)
+    """``ticker_a`` and ``ticker_b`` of all correlated pairs that share an index; none is missed.
+
+    Of indexes with the very same members, told by a 128-bit hash, only the first is searched.
+    """
+    members = materialize(members)
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "ticker")).alias(f"half_{seed}") for seed in (1, 2))
+    contents = members.groupBy("index_name").agg(*halves)
+    searched = contents.groupBy("half_1", "half_2").agg(F.min("index_name").alias("index_name"))
+    members = materialize(spread_join(members, searched, ["index_name"]))
+    pairs = pairs_within(members, vectors, ["index_name"], threshold)
     return pairs.select("ticker_a", "ticker_b").distinct()
 
 
@@ -156,6 +168,11 @@ def _close_pairs(
     left, right = lows[at_low], highs[at_high]
     kept = np.flatnonzero((left < right) | (low != high))
     if bands and len(kept):
-        for keys in bands.keys(_signs(tile)).T[: tile["band"][0].as_py()]:
-            kept = kept[keys[left[kept]] != keys[right[kept]]]
+        matched, places = np.unique([left, right], return_inverse=True)
+        signs = _signs(tile.take(matched))
+        for bits in bands.picks[: tile["band"][0].as_py()]:
+            keys = signs[:, bits] @ (1 << np.arange(bands.bits))
+            kept = kept[keys[places[0, kept]] != keys[places[1, kept]]]
+            if not len(kept):
+                break
     return left[kept], right[kept], products[at_low[kept], at_high[kept]]

@@ -1,8 +1,10 @@
 """Nearest chart shapes, through an inverted file of cells around sampled landmarks.
 
 Every shape lives in the cell of its nearest landmark and searches the cells of its nearest few.
-Landmarks are drawn from the shapes, so crowded regions get more cells. A cell that is still too
-large is cut into tiles, never capped.
+Landmarks are drawn from the shapes, so crowded regions get more cells, and there are enough of them
+to keep the usual cell under a fixed size. Once they are too many to compare each shape with all of
+them, they are searched in the same way, through cells of their own. A cell that is still too large
+is cut into tiles, never capped.
 """
 
 import math
@@ -14,16 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coilwatch.operators.skew import spread
+from coilwatch.operators.skew import spread, spread_join
 from coilwatch.operators.vectors import as_lists, as_matrix
-from coilwatch.session import materialize
+from coilwatch.session import materialize, stage
 
 MATCHES = 5
 PROBES = 12
 BLOCK_ROWS = 2_000
 
-# Bounds the broadcast of landmarks: 12 MB for shapes of 90 closes.
-_MAX_CELLS = 16_384
+_CELL_SHAPES = 256
 _ROWS_PER_PRODUCT = 512
 
 
@@ -35,12 +36,15 @@ def nearest_shapes(
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("ticker"))
     numbered = shapes.withColumn("copy_no", copy_no)
     eligible = materialize(numbered.where(F.col("copy_no") <= matches + 1))
-    cells = min(_MAX_CELLS, math.ceil(2 * math.sqrt(eligible.count())))
-    distinct = eligible.where(F.col("copy_no") == 1)
-    landmarks = distinct.orderBy(F.xxhash64("ticker"), "ticker").limit(cells).toArrow()
-
     # Each cell holds its landmark, so one probe more than the matches always finds enough others.
-    located = _with_nearest_cells(shapes, landmarks, max(probes, matches + 1))
+    return _nearest(shapes, eligible, matches, max(probes, matches + 1), block_rows)
+
+
+def _nearest(
+    shapes: DataFrame, eligible: DataFrame, matches: int, probes: int, block_rows: int
+) -> DataFrame:
+    """For each of ``shapes``, the nearest others among the ``eligible`` ones."""
+    located = materialize(_with_cells(shapes, _landmarks(eligible), probes, block_rows))
     seekers = located.select("ticker", "vector", F.explode("cells").alias("cell"))
     residents = located.join(eligible.select("ticker"), "ticker", "left_semi").select(
         "ticker", "vector", F.get("cells", 0).alias("cell")
@@ -60,8 +64,26 @@ def nearest_shapes(
     return ranked.where(F.col("match_no") <= matches)
 
 
-def _with_nearest_cells(shapes: DataFrame, landmarks: pa.Table, probes: int) -> DataFrame:
-    shared = shapes.sparkSession.sparkContext.broadcast(landmarks.select(["ticker", "vector"]))
+def _landmarks(eligible: DataFrame) -> DataFrame:
+    """Distinct shapes drawn by a hash; the one with the least is always among them."""
+    distinct = eligible.where(F.col("copy_no") == 1)
+    count = max(distinct.count(), 1)
+    share = max(2 / math.sqrt(count), 1 / _CELL_SHAPES)
+    draw = F.xxhash64(F.lit(count), "ticker") / 2.0**64 + 0.5
+    (least,) = distinct.agg(F.min(draw)).first()
+    return materialize(distinct.where(draw <= max(share, least or 0)))
+
+
+def _with_cells(shapes: DataFrame, landmarks: DataFrame, probes: int, block_rows: int) -> DataFrame:
+    """Add ``cells``, the nearest landmarks in order. A landmark's first cell is its own."""
+    if landmarks.count() > block_rows:
+        own = landmarks.selectExpr("ticker", "0 as match_no", "ticker as match_ticker")
+        near = own.union(_nearest(shapes, landmarks, probes, probes, block_rows).drop("distance"))
+        cells = F.sort_array(F.collect_list(F.struct("match_no", "match_ticker")))["match_ticker"]
+        return shapes.join(near.groupBy("ticker").agg(cells.alias("cells")), "ticker")
+
+    few = landmarks.select("ticker", "vector").toArrow().sort_by("ticker")
+    shared = shapes.sparkSession.sparkContext.broadcast(few)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, names = as_matrix(shared.value), shared.value["ticker"].combine_chunks()
@@ -73,7 +95,7 @@ def _with_nearest_cells(shapes: DataFrame, landmarks: pa.Table, probes: int) ->
                 yield rows.append_column("cells", as_lists(_smallest(remoteness, probes)))
 
     schema = "ticker string, vector array<double>, cells array<bigint>"
-    return materialize(shapes.mapInArrow(locate, schema))
+    return shapes.mapInArrow(locate, schema)
 
 
 def _in_tiles(seekers: DataFrame, residents: DataFrame, block_rows: int) -> DataFrame:
@@ -86,7 +108,7 @@ def _in_tiles(seekers: DataFrame, residents: DataFrame, block_rows: int) -> Data
         F.greatest(F.ceil(F.count_if(seeks) / block_rows), F.lit(1)).alias("seeker_blocks"),
         F.greatest(F.ceil(F.count_if(~seeks) / block_rows), F.lit(1)).alias("resident_blocks"),
     )
-    rows = rows.join(F.broadcast(blocks), "cell")
+    rows = spread_join(rows, stage(blocks), ["cell"])
     for side, is_own in (("seeker", seeks), ("resident", ~seeks)):
         count = F.col(f"{side}_blocks")
         own, every = F.array(F.pmod(F.xxhash64("ticker"), count)), F.sequence(F.lit(0), count - 1)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.numbers import is_true
 from coilwatch.functions.tickers import add_suffix
+from coilwatch.operators.skew import spread_join
 from coilwatch.session import materialize, stage
 from coilwatch.sources.tables import BAR_VALUES
 
@@ -20,7 +21,7 @@ def follow_chains(fixes: DataFrame) -> DataFrame:
     moves_on = F.col("name") != F.col("successor")
     onward = renames.where(moves_on).select(F.col("name").alias("successor"), moves_on.alias("on"))
     walks = materialize(
-        renames.join(onward, "successor", "left").select(
+        spread_join(renames, onward, ["successor"], "left").select(
             F.col("name").alias("symbol"),
             F.col("successor").alias("reached"),
             moves_on.cast("bigint").alias("hops"),
@@ -73,15 +74,11 @@ def stitch(bars: DataFrame, chains: DataFrame) -> DataFrame:
 
 
 def _double_reach(walks: DataFrame) -> DataFrame:
-    return (
-        walks.where("not ended")
-        .alias("head")
-        .join(walks.alias("tail"), F.col("head.reached") == F.col("tail.symbol"))
-        .selectExpr(
-            "head.symbol",
-            "tail.reached",
-            "head.hops + tail.hops as hops",
-            "head.excluded or tail.excluded as excluded",
-            "tail.ended",
-        )
+    tails = walks.select(F.col("symbol").alias("reached"), F.struct("*").alias("tail"))
+    return spread_join(walks.where("not ended"), tails, ["reached"]).selectExpr(
+        "symbol",
+        "tail.reached",
+        "hops + tail.hops as hops",
+        "excluded or tail.excluded as excluded",
+        "tail.ended",
     )

@@ -143,12 +143,12 @@ def test_similar_charts(spark, sample_market):
     assert_good_matches(found, *named_series("chart_series", sample_market))
 
 
-@pytest.mark.parametrize("count", [3, 2_400])
-def test_nearest_shapes_when_a_third_are_copies(spark, count):
+@pytest.mark.parametrize(("count", "block_rows"), [(3, 200), (2_400, 200), (900, 30)])
+def test_nearest_shapes_when_a_third_are_copies(spark, count, block_rows):
     matrix = standardized(np.random.default_rng(4).normal(size=(count, 90)).cumsum(axis=1))
     matrix[::3] = matrix[1]
     names, shapes = vector_table(spark, matrix)
-    assert_good_matches(neighbours.nearest_shapes(shapes, block_rows=200), names, matrix)
+    assert_good_matches(neighbours.nearest_shapes(shapes, block_rows=block_rows), names, matrix)
 
 
 def test_chart_shape_clusters(spark, sample_market, tmp_path):
