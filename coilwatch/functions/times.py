@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coilwatch.settings import RUN_START_UTC
+from coilwatch.settings import INDIA_TIME, RUN_START_UTC
 
 DAY = timedelta(days=1)
 
@@ -30,6 +30,11 @@ def is_between(day: str, first: date, last: date) -> Column:
     return F.expr(f"{day} >= date '{first}' and {day} <= date '{last}'")
 
 
+def date_constant(day: date) -> Column:
+    """A date of any year as a constant."""
+    return F.expr(f"date '{day}'")
+
+
 def day_start(day: date) -> Column:
     """Midnight UTC at the start of ``day``, as a constant that a scan can filter by."""
     return F.timestamp_micros(F.lit(micros(day - date(1970, 1, 1))))
@@ -41,10 +46,23 @@ def run_start(day: Column | str) -> Column:
     return F.timestamp_micros(midnight + micros(RUN_START_UTC))
 
 
-def first_run_date(instant: Column | str) -> Column:
-    """The first day whose daily run starts at or after ``instant``."""
-    last_run_before = _floor_divide(F.unix_micros(instant) - micros(RUN_START_UTC) - 1, micros(DAY))
-    return F.date_from_unix_date((last_run_before + 1).cast("int"))
+def india_date(instant: Column | str) -> Column:
+    """The calendar day in India at an instant."""
+    return utc_date(shifted(instant, INDIA_TIME.utcoffset(None)))
+
+
+def india_time_text(instant: Column | str) -> Column:
+    """An instant as reports show it, such as ``05 Jun 2025, 16:07 IST``."""
+    local = shifted(instant, INDIA_TIME.utcoffset(None))
+    hour = F.pmod(slot_no(local, timedelta(hours=1)), F.lit(24))
+    minute = F.pmod(slot_no(local, timedelta(minutes=1)), F.lit(60))
+    day = F.date_format(india_date(instant), "dd MMM yyyy")
+    return F.format_string("%s, %02d:%02d IST", day, hour, minute)
+
+
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """An instant moved by an exact length of time, whatever the clocks do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(by))
 
 
 def _floor_divide(value: Column, divisor: int) -> Column:

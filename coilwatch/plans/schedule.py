@@ -13,7 +13,7 @@ from coilwatch.functions.literals import records_table
 from coilwatch.operators import past_runs
 from coilwatch.operators.bars import distinct_dates, fetch_dates
 from coilwatch.operators.gates import with_metrics
-from coilwatch.operators.lists import RESULT_SCHEMA, rank_winners, with_result_row
+from coilwatch.operators.lists import RESULT_COLUMNS, RESULT_SCHEMA
 from coilwatch.operators.past_runs import Run
 from coilwatch.operators.universe import list_equities, requests
 from coilwatch.plans import inputs
@@ -145,11 +145,9 @@ class _Backlog:
     def _screen(self, days: Sequence[date]) -> DataFrame:
         """Write the results of these dates, and return their rows for the run log."""
         runs = [Run(day) for day in days]
-        winners = past_runs.past_winners(self.deliveries, runs, self.settings)
-        on_list = with_result_row(winners.join(self.listed, "ticker", "left_semi"))
-        ranked = rank_winners(materialize(on_list), ["run_date"])
-        write_dates(ranked.drop("ticker"), f"{self.folder}/results", "run_date", covered=days)
-        counts = past_runs.run_counts(self.deliveries, self.listed, ranked, runs, self.settings)
+        ranked, counts = past_runs.screen_list(self.deliveries, self.listed, runs, self.settings)
+        results = ranked.select("run_date", *RESULT_COLUMNS)
+        write_dates(results, f"{self.folder}/results", "run_date", covered=days)
         return counts.withColumn("error", F.lit(None).cast("string"))
 
     def _record(self, outcomes: DataFrame) -> None:

@@ -1,22 +1,4 @@
--- uses: daily_runs as runs, run_scores, run_last_bars, download_plan, universe_load
-WITH listed AS (
-    FROM run_scores SEMI JOIN (FROM download_plan WHERE list_name = 'main') USING (ticker)
-),
-counted AS (
-    SELECT run_date, count(ticker) AS symbols_screened, count(*) FILTER (passes) AS breakouts,
-           coalesce(list(
-               symbol ORDER BY printf('%.2f', relative_strength)::DOUBLE DESC, symbol, ticker
-           ) FILTER (passes), []) AS winners
-    FROM runs LEFT JOIN listed USING (run_date)
-    GROUP BY run_date
-)
-SELECT run_date,
-       CASE WHEN NOT EXISTS (FROM universe_load WHERE list_name = 'main') THEN 'no_symbols'
-            WHEN symbols_screened = 0 THEN 'no_data'
-            WHEN run_date NOT IN (SELECT run_date FROM run_last_bars WHERE ticker = '^NSEI')
-                THEN 'no_benchmark'
-            ELSE 'ok'
-       END AS status,
-       symbols_screened, breakouts, winners,
+-- uses: daily_runs as runs, run_outcomes
+SELECT run_date, status, symbols_screened, breakouts, winners,
        [name FOR name IN winners IF NOT list_contains(earlier, name)] AS new_winners
-FROM (SELECT *, coalesce(lag(winners) OVER (ORDER BY run_date), []) AS earlier FROM counted)
+FROM (SELECT *, coalesce(lag(winners) OVER (ORDER BY run_date), []) AS earlier FROM run_outcomes)

@@ -67,7 +67,7 @@ def test_days_are_utc_days_also_before_the_epoch(evaluate):
     assert evaluate(times.utc_date, instants, "timestamp") == [each.date() for each in instants]
 
 
-def test_a_delivery_at_the_very_start_of_a_run_belongs_to_it(evaluate):
-    start = at(date(2025, 6, 30), 10, 30)
-    found = evaluate(times.first_run_date, [start, start + timedelta(microseconds=1)], "timestamp")
-    assert found == [date(2025, 6, 30), date(2025, 7, 1)]
+def test_times_are_shown_as_in_india(evaluate):
+    instants = [at(date(2025, 6, 4), 18, 30) - timedelta(microseconds=back) for back in (0, 1)]
+    shown = evaluate(times.india_time_text, instants, "timestamp")
+    assert shown == ["05 Jun 2025, 00:00 IST", "04 Jun 2025, 23:59 IST"]
