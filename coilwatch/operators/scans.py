@@ -1,79 +1,68 @@
 """Which of a chat's requests start a scan, when a scan also answers those that follow it closely.
 
 Whether a request starts one depends on all requests before it, yet a busy chat must not fall to a
-single task. Time is cut into blocks. All that a block needs of the past is the last scan before
-it, which can only decide among the block's first few requests. So each block is worked through
-once for each of those, the short tables of outcomes are chained per chat, and each block is then
-finished on its own.
+single task. So every request looks up, in one sliced sort, the first request that would be free
+after a scan of its own. A request after a long pause surely starts a scan, and the other starters
+lie on the pointers from there. These are followed in jumps that double in length.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coilwatch.functions.numbers import is_true
-from coilwatch.functions.times import micros, slot_no
+from coilwatch.functions.times import micros
+from coilwatch.operators import skew
+from coilwatch.session import materialize
 
 SCAN_TIME = timedelta(seconds=60)
 
-_SCANS_PER_BLOCK = 60
-_REQUEST = "struct<at: bigint, id: bigint>"
+_REQUEST = ["update_id", "chat_id", "sent_at"]
 
 
 def assign_scans(requests: DataFrame, scan_time: timedelta = SCAN_TIME) -> DataFrame:
     """Add ``starts_scan`` and ``served_by`` to distinct ``update_id``, ``chat_id``, ``sent_at``."""
-    wait, block_length = micros(scan_time), scan_time * _SCANS_PER_BLOCK
-
-    def is_free(last_scan: Column, request: Column) -> Column:
-        return ~is_true(request["at"] < last_scan["at"] + wait)
+    numbered = materialize(_with_next_free(requests, scan_time))
+    starters = _starters(numbered.select("chat_id", "no", "next_no"))
+    marked = numbered.join(starters.withColumn("starts", F.lit(True)), ["chat_id", "no"], "left")
+    scan = skew.running_max(F.when(F.col("starts"), F.struct("no", "update_id")))
+    return skew.over_groups(marked, ["chat_id"], ["no"], scan=scan).select(
+        *_REQUEST,
+        F.col("starts").isNotNull().alias("starts_scan"),
+        F.col("scan.update_id").alias("served_by"),
+    )
 
-    def next_scan(last_scan: Column, request: Column) -> Column:
-        return F.when(is_free(last_scan, request), request).otherwise(last_scan)
 
-    def outcome(opener: Column) -> Column:
-        closer = F.aggregate("instants", opener.cast(_REQUEST), next_scan)
-        return F.struct(opener.alias("opener"), closer.alias("closer"))
+def _with_next_free(requests: DataFrame, scan_time: timedelta) -> DataFrame:
+    """Number each chat's requests, and add ``next_no``: the first at least ``scan_time`` later.
 
-    def cross_block(last_scans: Column, block: Column) -> Column:
-        last_scan = F.element_at(last_scans, -1)
-        possible = F.filter(block["outcomes"], lambda each: is_free(last_scan, each["opener"]))
-        return F.array_append(last_scans, F.coalesce(F.get(possible, 0)["closer"], last_scan))
+    The end of each request's scan is sorted in among the requests, before those of that instant.
+    """
+    is_request, seen = F.col("is_request"), F.col("seen")
+    moment = F.unix_micros("sent_at") + F.when(is_request, 0).otherwise(micros(scan_time))
+    events = requests.withColumn("is_request", F.explode(F.lit([False, True])))
+    counted = skew.over_groups(
+        events.withColumn("moment", moment),
+        ["chat_id"],
+        ["moment", "is_request", "update_id"],
+        seen=skew.running_sum(is_request.cast("int")),
+    )
+    return counted.groupBy(*_REQUEST).agg(F.min(seen).alias("no"), F.max(seen + 1).alias("next_no"))
 
-    def admit(scans: Column, request: Column) -> Column:
-        free = is_free(F.element_at(scans, -1), request)
-        return F.when(free, F.array_append(scans, request)).otherwise(scans)
 
-    instant = F.struct(F.unix_micros("sent_at").alias("at"), F.min("update_id").alias("id"))
-    contested_until = F.col("block") * micros(block_length) + wait
-    contested = F.size(F.filter("instants", lambda each: each["at"] < contested_until))
-    blocks = (
-        requests.groupBy("chat_id", "sent_at")
-        .agg(instant.alias("instant"))
-        .groupBy("chat_id", slot_no("sent_at", block_length).alias("block"))
-        .agg(F.sort_array(F.collect_list("instant")).alias("instants"))
-    )
-    no_scan_yet = F.array(F.lit(None).cast(_REQUEST))
-    inherited = (
-        blocks.withColumn("outcomes", F.transform(F.slice("instants", 1, contested + 1), outcome))
-        .groupBy("chat_id")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "outcomes"))).alias("blocks"))
-        .withColumn("scan", F.aggregate("blocks", no_scan_yet, cross_block))
-        .select("chat_id", "blocks.block", "scan")
-        .select("chat_id", F.inline(F.arrays_zip("block", "scan")))
-    )
-    begun = F.filter("scans", lambda scan: scan["at"] <= F.col("at"))
-    served = (
-        blocks.join(inherited, ["chat_id", "block"])
-        .withColumn("scans", F.aggregate("instants", F.array("scan"), admit))
-        .select("chat_id", "scans", F.inline("instants"))
-        .select(
-            "chat_id",
-            F.timestamp_micros("at").alias("sent_at"),
-            F.element_at(begun, -1)["id"].alias("served_by"),
-        )
-    )
-    starts_scan = F.col("served_by") == F.col("update_id")
-    return requests.join(served, ["chat_id", "sent_at"]).select(
-        "update_id", "chat_id", "sent_at", starts_scan.alias("starts_scan"), "served_by"
-    )
+def _starters(jumps: DataFrame) -> DataFrame:
+    """The ``no`` of each request on the chain from a chat's first, and of its end."""
+    firsts = jumps.where("no = 1").select("chat_id", "no")
+    after_pause = jumps.where("next_no = no + 1").select("chat_id", "next_no")
+    known = firsts.union(after_pause)
+    # Jumps from before a pause lead to known starters, from which all beyond is reached.
+    jumps = jumps.where("next_no > no + 1")
+    while True:
+        reached = known.join(jumps, ["chat_id", "no"]).select("chat_id", "next_no")
+        found = materialize(reached.subtract(known))
+        if found.isEmpty():
+            return known
+        known = known.union(found)
+        onward = jumps.toDF("chat_id", "next_no", "beyond")
+        doubled = skew.spread_join(jumps, onward, ["chat_id", "next_no"])
+        jumps = materialize(doubled.selectExpr("chat_id", "no", "beyond as next_no"))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coilwatch.functions.times import micros, slot_no
+from coilwatch.functions.times import date_constant, slot_no
 from coilwatch.operators import skew, trades
 from coilwatch.operators.series import rolling_max, rolling_sum, so_far
 from coilwatch.operators.trades import TRADE_ORDER, TRADING_DAY
@@ -49,9 +49,9 @@ class LevelAlerts(TradeStream):
         """The ``level`` of each ticker and day in the portion that has one."""
         version = table_versions(self.spark, self.data_dir, "raw_bars")
         if not self._known or self._known.version != version or self._known.since > first_day:
-            since = first_day - _LATE_TRADE_ALLOWANCE
+            since = first_day - min(_LATE_TRADE_ALLOWANCE, first_day - date.min)
             levels = trades.levels(inputs.bars(self.spark, self.data_dir), self.level())
-            current = stage(levels.where(F.col("valid_until") >= since))
+            current = stage(levels.where(F.col("valid_until") >= date_constant(since)))
             self._known = _Levels(current, since, version)
         return trades.with_level(portion.select(*TRADING_DAY).distinct(), self._known.rows)
 
@@ -69,7 +69,7 @@ class ResistanceCrosses(LevelAlerts):
     def alerts(self) -> StoredTable:
         """The first trade above the resistance, per ticker and day."""
         schema = f"{_TRADE_SCHEMA}, resistance double, within_chase boolean"
-        return self.stored("resistance_alerts", schema, *TRADING_DAY)
+        return self.stored("resistance_alerts", schema, *TRADING_DAY, by_day="trade_date")
 
     def level(self) -> Column:
         resistance = rolling_max("high_px", self.settings.spans.resistance_bars)
@@ -110,28 +110,27 @@ class VolumeAlerts(LevelAlerts):
     @cached_property
     def tape(self) -> StoredTable:
         """Every trade that counts."""
-        return self.stored("counted_trades", _TRADE_SCHEMA)
+        return self.stored("counted_trades", f"{_TRADE_SCHEMA}, minute bigint", by_day="trade_date")
 
     @cached_property
     def minutes(self) -> StoredTable:
         """What each portion added to the volume of a ticker's minute."""
         schema = "ticker string, trade_date date, minute bigint, volume bigint"
-        return self.stored("minute_volumes", schema)
+        return self.stored("minute_volumes", schema, by_day="trade_date")
 
     def level(self) -> Column:
         return rolling_sum("volume", max(self.settings.spans.volume_bars - 1, 1))
 
     def apply(self, portion: DataFrame, label: str) -> None:
         minute = slot_no("traded_at", _MINUTE).alias("minute")
-        self.tape.upsert(label, portion)
+        self.tape.upsert(label, portion.select("*", minute))
         per_minute = portion.groupBy(*TRADING_DAY, minute).agg(*trades.trade_totals("volume"))
         self.minutes.upsert(label, per_minute)
 
         first_day, first_minute = portion.agg(F.min("trade_date"), F.min(minute)).first()
-        known_minutes = self.minutes.read().where(F.col("trade_date") >= first_day)
+        known_minutes = self.minutes.read(since=date_constant(first_day))
         deciding = self._deciding_minutes(known_minutes, self.levels_for(portion, first_day))
-        since = F.timestamp_micros(F.lit(first_minute * micros(_MINUTE)))
-        recent = self.tape.read().where(F.col("traded_at") >= since).select("*", minute)
+        recent = self.tape.read(date_constant(first_day)).where(F.col("minute") >= first_minute)
         in_order = skew.over_groups(
             recent.join(deciding, [*TRADING_DAY, "minute"]),
             TRADING_DAY,

@@ -5,9 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coilwatch.functions.times import date_constant
 from coilwatch.operators.bars import BAR_KEY, clean_bars
 from coilwatch.operators.gates import GATE_FLAGS
-from coilwatch.operators.history import in_span, with_origin
+from coilwatch.operators.history import in_span, span_start, with_origin
 from coilwatch.operators.scorecard import judge, last_bars
 from coilwatch.plans.store import bar_store, merge_load
 from coilwatch.session import materialize, stage
@@ -73,7 +74,8 @@ class Rescreen(StreamJob):
         return judge(latest, self.settings).select(*self.scorecard.columns)
 
     def _history(self) -> DataFrame:
-        stored = self.bars.read().where(in_span(self.settings) & ~F.col("withdrawn"))
+        first_day = date_constant(span_start(self.settings.run_date, self.settings))
+        stored = self.bars.read(first_day).where(in_span(self.settings) & ~F.col("withdrawn"))
         return with_origin(stored.select(*self._retried.columns), self._retried)
 
     @cached_property

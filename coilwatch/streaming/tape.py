@@ -7,13 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilwatch.functions.times import micros, utc_date
+from coilwatch.functions.times import micros, shifted, utc_date
 from coilwatch.operators import trades
 from coilwatch.sources.stored import StoredTable
 from coilwatch.streaming.runner import StreamJob
 
 # Spark drops a row that lies exactly on the watermark, so allow a little more than the delay.
 _WATERMARK = f"{(trades.MAX_DELAY + timedelta(seconds=1)).total_seconds():.0f} seconds"
+# Spark's watermark starts in 1970 and drops all before. So it follows a clock that is this many
+# whole days ahead, on which even the year 1 comes later.
+_CLOCK_LEAD = timedelta(days=730_000)
 
 
 def timely_trades(ticks: DataFrame) -> DataFrame:
@@ -23,14 +26,17 @@ def timely_trades(ticks: DataFrame) -> DataFrame:
     slower of the two, so a trade stamped in the future cannot make the honest ones look late.
     """
     in_time = trades.valid_rows(ticks.where(~trades.is_late()))
-    timely = in_time.withWatermark("traded_at", _WATERMARK)
+    timely = in_time.withColumn("clock", shifted("traded_at", _CLOCK_LEAD))
     receiving_clock = (
-        ticks.select(F.col("received_at").alias("traded_at"))
-        .withWatermark("traded_at", _WATERMARK)
-        .where(F.col("traded_at").isNull())
+        ticks.select(shifted("received_at", _CLOCK_LEAD).alias("clock"))
+        .withWatermark("clock", _WATERMARK)
+        .where(F.col("clock").isNull())
+    )
+    return (
+        timely.withWatermark("clock", _WATERMARK)
+        .unionByName(receiving_clock, allowMissingColumns=True)
+        .dropDuplicates([*trades.TRADE, "clock"])
     )
-    both = timely.unionByName(receiving_clock, allowMissingColumns=True)
-    return both.dropDuplicates(list(trades.TRADE))
 
 
 class TradeStream(StreamJob):
@@ -59,8 +65,9 @@ class DailyBars(TradeStream):
         return self.stored("live_bars", schema, "ticker", "bar_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        days = timely_trades(stream).groupBy("ticker", F.window("traded_at", "1 day"))
-        return days.agg(*trades.trade_totals()).withColumn("bar_date", utc_date("window.start"))
+        days = timely_trades(stream).groupBy("ticker", F.window("clock", "1 day"))
+        bar_date = utc_date(shifted("window.start", -_CLOCK_LEAD))
+        return days.agg(*trades.trade_totals()).withColumn("bar_date", bar_date)
 
     def side_outputs(self, stream: DataFrame) -> Mapping[str, DataFrame]:
         reason = F.when(trades.is_late(), "late").otherwise(trades.invalid_reason())
@@ -92,9 +99,9 @@ class SlidingActivity(TradeStream):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             timely_trades(stream)
-            .groupBy("ticker", F.window("traded_at", self.length, self.step))
+            .groupBy("ticker", F.window("clock", self.length, self.step))
             .agg(*trades.trade_totals("trades", "volume", "high_px", "vwap"))
-            .withColumn("interval_start", F.col("window.start"))
+            .withColumn("interval_start", shifted("window.start", -_CLOCK_LEAD))
         )
 
     def apply(self, portion: DataFrame, label: str) -> None:
@@ -118,12 +125,12 @@ class TradingSpells(TradeStream):
             "ticker string, first_trade_at timestamp, last_trade_at timestamp, trades bigint, "
             "volume bigint"
         )
-        return self.stored("spells", schema, "ticker", "first_trade_at")
+        return self.stored("spells", schema, "ticker", "last_trade_at", by_day="last_trade_at")
 
     def apply(self, portion: DataFrame, label: str) -> None:
         (earliest,) = portion.agg(F.min(F.unix_micros("traded_at"))).first()
         reach = F.timestamp_micros(F.lit(earliest - micros(trades.SPELL_GAP)))
-        reached = self.spells.read().where(F.col("last_trade_at") >= reach)
+        reached = self.spells.read(since=reach)
         merged = trades.join_bursts(reached.unionByName(trades.bursts(portion)))
         self.spells.upsert(label, merged, remove=reached)
 

@@ -86,3 +86,11 @@ def test_a_chat_that_never_pauses_is_decided_in_blocks(spark):
         expected.append((number, scans[chat][0]))
     table = spark.createDataFrame(requests, "update_id bigint, chat_id string, sent_at timestamp")
     assert tuples(assign_scans(table), "update_id", "served_by") == sorted(expected)
+
+
+def test_a_flood_of_requests_within_seconds_is_served_by_one_scan_a_minute(spark):
+    flood = spark.range(400_000).selectExpr(
+        "id as update_id", "'busy' as chat_id", "timestamp_micros(id * 1000) as sent_at"
+    )
+    served = assign_scans(flood).groupBy("served_by").count()
+    assert tuples(served) == [(n * 60_000, 60_000 if n < 6 else 40_000) for n in range(7)]
