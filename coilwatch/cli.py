@@ -100,7 +100,6 @@ def _live_defaults() -> dict[str, Any]:
     return {
         "run_date": now.astimezone(INDIA_TIME).date(),
         "until": (now - RUN_START_UTC).date(),
-        "before": now.date(),
         "strict": True,
     }
 

@@ -16,6 +16,9 @@ from coilwatch.sources.constituent_csv import parse_files
 
 FULL_LIST_SYMBOLS = 400
 
+SNAPSHOT_SCHEMA = (
+    "file_id bigint, index_name string, fetched_at timestamp, members array<struct<symbol: string>>"
+)
 SPELL_KEY = ("index_name", "symbol", "spell_no")
 SPELL_SCHEMA = (
     "index_name string, symbol string, spell_no int, valid_from timestamp, valid_to timestamp, "
@@ -76,16 +79,26 @@ def spells(parsed: DataFrame) -> DataFrame:
     return _join_stretches(_one_snapshot_stretches(_snapshots(parsed)))
 
 
-def changed_spells(stored: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The spells that snapshots newer than the ``stored`` ones open, extend or close.
+def as_snapshots(parsed: DataFrame) -> DataFrame:
+    """The files that have members, as in ``SNAPSHOT_SCHEMA``."""
+    members = F.transform("members", lambda member: F.struct(member["symbol"].alias("symbol")))
+    return parsed.where(F.array_size("members") > 0).withColumn("members", members)
+
+
+def overtaken_indexes(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The indexes for which ``parsed`` has a snapshot older than one in the ``stored`` spells."""
+    merged = stored.groupBy("index_name").agg(F.max("last_seen").alias("merged"))
+    oldest = parsed.groupBy("index_name").agg(F.min(_stamp()).alias("oldest"))
+    return oldest.join(merged, "index_name").where("oldest <= merged").select("index_name")
+
+
+def changed_spells(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """The spells that snapshots ``newer`` than all of their index open, extend or close.
 
     A symbol's last stored spell acts as one more snapshot: directly before the new ones if it is
     open, and a gap earlier if it is closed, where it only hands on its number.
     """
-    merged = stored.groupBy("index_name").agg(F.max("last_seen").alias("merged"))
-    fresh = _snapshots(
-        parsed.join(merged, "index_name", "left").where(~is_true(_stamp() <= F.col("merged")))
-    )
+    fresh = _snapshots(newer)
     first_fresh = fresh.where(F.col("snapshot_no") == 1).select("index_name", "stamp.fetched_at")
     newest_first = Window.partitionBy("index_name", "symbol").orderBy(F.desc("spell_no"))
     carried = (

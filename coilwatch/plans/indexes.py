@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from coilwatch.errors import report_failure
 from coilwatch.operators import membership
+from coilwatch.operators.membership import SPELL_KEY
 from coilwatch.operators.skew import spread
 from coilwatch.plans import inputs
-from coilwatch.session import materialize, output_folder
+from coilwatch.session import materialize, output_folder, stage
 from coilwatch.sources.constituent_csv import member_rows, parse_files
 from coilwatch.sources.outputs import report
 from coilwatch.sources.stored import StoredTable
@@ -76,15 +77,30 @@ def membership_history(
 ) -> DataFrame:
     """Keep ``membership``, the periods in which each symbol belonged to each index.
 
-    With it, past screens can use the members of their day instead of today's survivors. A run
-    merges only the downloads newer than the last one merged for their index; to take in an older
-    download that turned up late, build into a new folder.
+    With it, past screens can use the members of their day instead of today's survivors. A run adds
+    the downloads that it has not seen to ``snapshots`` and merges them. An index for which an older
+    download turns up late is built again from all its snapshots.
     """
-    path = f"{output_folder(spark, output_dir)}/membership"
-    table = StoredTable(spark, path, membership.SPELL_SCHEMA, membership.SPELL_KEY)
-    parsed = inputs.constituents(spark, data_dir)
-    if table.labels():
-        table.upsert(f"merge-{uuid.uuid4().hex}", membership.changed_spells(table.read(), parsed))
-    else:
-        table.replace("first-build", membership.spells(parsed))
+    folder = output_folder(spark, output_dir)
+    table = StoredTable(spark, f"{folder}/membership", membership.SPELL_SCHEMA, SPELL_KEY)
+    snapshots = StoredTable(spark, f"{folder}/snapshots", membership.SNAPSHOT_SCHEMA)
+    _merge_snapshots(snapshots, table)
+    downloads = inputs.constituent_files(spark, data_dir)
+    unseen = downloads.join(snapshots.read(), "file_id", "left_anti")
+    snapshots.upsert(uuid.uuid4().hex, membership.as_snapshots(parse_files(unseen)))
+    _merge_snapshots(snapshots, table)
     return table.read().drop("last_seen")
+
+
+def _merge_snapshots(snapshots: StoredTable, table: StoredTable) -> None:
+    """Merge the last step of ``snapshots``, unless that has been done."""
+    for label in snapshots.labels() - table.labels():
+        if not table.labels():
+            table.replace(label, membership.spells(snapshots.read()))
+            continue
+        stored, added = table.read(), snapshots.written_by(label)
+        late = stage(membership.overtaken_indexes(stored, added))
+        continued = membership.changed_spells(stored, added.join(late, "index_name", "left_anti"))
+        rebuilt = membership.spells(snapshots.read().join(late, "index_name", "left_semi"))
+        outdated = stored.join(late, "index_name", "left_semi")
+        table.upsert(label, continued.unionByName(rebuilt), remove=outdated)

@@ -1,24 +1,28 @@
 """Jobs that keep stored tables current while bars are delivered, corrected and withdrawn."""
 
-from datetime import date
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coilwatch.functions.times import DAY, day_start
+from coilwatch.functions.literals import records_table
+from coilwatch.functions.times import DAY, date_constant, day_start, utc_date
 from coilwatch.operators import revisions
-from coilwatch.operators.bars import BAR_KEY, clean_bars, fetch_dates
+from coilwatch.operators.bars import BAR_KEY, clean_bars, of_tickers
 from coilwatch.operators.indicators import INDICATORS, with_indicators
-from coilwatch.session import output_folder
+from coilwatch.session import output_folder, stage
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources.outputs import write_table
-from coilwatch.sources.stored import StoredTable
+from coilwatch.sources.stored import Periods, StoredTable
 from coilwatch.sources.tables import conform, read_deliveries, read_table
 
+_LEDGER_SCHEMA = "ingest_seq bigint, day date, label string"
+
 
 def bar_store(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored table with the last delivery of every bar."""
-    return StoredTable(spark, f"{output_dir}/bar_store", revisions.BAR_STORE_SCHEMA, BAR_KEY)
+    """The stored table with the last delivery of every bar, in folders by month."""
+    path, months = f"{output_dir}/bar_store", Periods("bar_date", monthly=True)
+    return StoredTable(spark, path, revisions.BAR_STORE_SCHEMA, BAR_KEY, periods=months)
 
 
 def merge_load(store: StoredTable, label: str, load: DataFrame) -> None:
@@ -27,22 +31,45 @@ def merge_load(store: StoredTable, label: str, load: DataFrame) -> None:
     store.merge(label, rows, revisions.combine_store_rows)
 
 
+def merge_daily_loads(deliveries: DataFrame, output_dir: str) -> StoredTable:
+    """Merge into the bar store, one UTC day at a time, the deliveries that it does not have yet.
+
+    A load is named by its day and its content. ``merged_deliveries`` lists the rows of every load
+    before it is merged, and an entry counts once the store has that load. So a day that has grown
+    adds only its new rows, wherever an earlier attempt stopped.
+    """
+    spark, store = deliveries.sparkSession, bar_store(deliveries.sparkSession, output_dir)
+    path = f"{output_dir}/merged_deliveries"
+    ledger = StoredTable(spark, path, _LEDGER_SCHEMA, periods=Periods("day"))
+    dated = deliveries.withColumn("day", utc_date("fetched_at"))
+    label = F.concat_ws("_", F.col("day").cast("string"), _content()).alias("label")
+    applied = store.labels()
+    loads = dated.groupBy("day").agg(label).collect()
+    due = sorted(load for load in loads if load.label not in applied)
+    if due:
+        names = records_table(spark, (load.asDict() for load in due), "day date, label string")
+        recent = dated.where(F.col("fetched_at") >= day_start(due[0].day))
+        ledger.upsert(uuid.uuid4().hex, recent.join(F.broadcast(names), "day"))
+    for day, name in due:
+        load = deliveries.where(F.col("fetched_at") >= day_start(day))
+        load = load.where(F.col("fetched_at") < day_start(day + DAY))
+        if earlier := [each for each in applied if each.startswith(f"{day}_")]:
+            merged = ledger.read(since=date_constant(day)).where(F.col("label").isin(earlier))
+            load = load.join(merged, "ingest_seq", "left_anti")
+        merge_load(store, name, load)
+    return store
+
+
 def bar_store_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, before: date | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge each UTC day's downloads into ``bar_store``, starting at the first day not yet in it.
+    """Merge each UTC day's downloads into ``bar_store``, as far as they are not yet in it.
 
-    A load writes only the bars that it touches and becomes visible all at once. A day is merged
-    only once, so pass today as ``before`` while its downloads are still coming in.
+    A load writes only the bars that it touches and becomes visible all at once. Rows that turn up
+    for a day that was merged before are taken in by the next run.
     """
-    store = bar_store(spark, output_folder(spark, output_dir))
     deliveries = read_table(spark, data_dir, "raw_bars")
-    fetched_at, applied = F.col("fetched_at"), store.labels()
-    for day in fetch_dates(deliveries, before and before - DAY):
-        if str(day) not in applied:
-            that_day = (fetched_at >= day_start(day)) & (fetched_at < day_start(day + DAY))
-            merge_load(store, str(day), deliveries.where(that_day))
-    return store.read()
+    return merge_daily_loads(deliveries, output_folder(spark, output_dir)).read()
 
 
 def bar_versions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -65,21 +92,35 @@ def indicator_refresh(
 ) -> DataFrame:
     """Bring the stored ``indicators`` up to date, rewriting a ticker only from its first change on.
 
-    An empty store is first filled from what had been fetched before the run date. Returns the
-    inserts, updates and deletes; a repeat on the same deliveries returns them again and changes
-    nothing.
+    An empty store is first filled from what had been fetched before the run date. After that only
+    the tickers whose deliveries have changed are cleaned and compared. Returns the inserts, updates
+    and deletes; a repeat on the same deliveries returns them again and changes nothing.
     """
-    store = indicator_store(spark, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    store = indicator_store(spark, folder)
+    sources = StoredTable(spark, f"{folder}/indicator_sources", "ticker string, content string")
     deliveries = read_table(spark, data_dir, "raw_bars")
     if not store.labels():
-        known = clean_bars(deliveries.where(F.col("fetched_at") < day_start(settings.run_date)))
-        first_rows = with_indicators(known, settings.spans).withColumn("action", F.lit("insert"))
-        store.replace("first-build", first_rows)
-
-    label = "{}-rows-through-{}".format(*deliveries.agg(F.count("*"), F.max("ingest_seq")).first())
-    if label not in store.labels():
-        bars = clean_bars(deliveries)
-        tails, deleted = revisions.indicator_changes(store.read(), bars, settings.spans)
+        known = deliveries.where(F.col("fetched_at") < day_start(settings.run_date))
+        first_rows = with_indicators(clean_bars(known), settings.spans)
+        store.replace("first-build", first_rows.withColumn("action", F.lit("insert")))
+        sources.replace("first-build", known.groupBy("ticker").agg(_content()))
+
+    (label,) = deliveries.agg(_content()).first()
+    if label not in sources.labels():
+        now = stage(deliveries.groupBy("ticker").agg(_content()))
+        both = now.unionByName(sources.read()).groupBy("ticker", "content").count()
+        touched = stage(both.where(F.col("count") == 1))
+        stored = of_tickers(store.read(), touched)
+        bars = of_tickers(clean_bars(deliveries), touched)
+        tails, deleted = revisions.indicator_changes(stored, bars, settings.spans)
         store.upsert(label, tails, remove=deleted)
+        sources.replace(label, now)
     changes = store.written_by(label).fillna("delete", ["action"])
     return changes.select(*BAR_KEY, "action", *INDICATORS)
+
+
+def _content() -> Column:
+    """A name for a set of deliveries that changes when one is added or taken away."""
+    checksum = F.hex(F.bit_xor(F.xxhash64("ingest_seq")))
+    return F.concat_ws("_", F.count("*"), checksum).alias("content")
