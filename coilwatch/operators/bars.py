@@ -88,15 +88,16 @@ def own_factor() -> Column:
     return F.when(stated, F.try_divide("adj_close", "close_px"))
 
 
-def stated_factor() -> Column:
+def stated_factor(*within: str) -> Column:
     """The latest adjustment that the ticker stated up to this bar, or else 1."""
-    return F.coalesce(F.last(own_factor(), ignorenulls=True).over(so_far(by_date())), F.lit(1.0))
+    latest = F.last(own_factor(), ignorenulls=True).over(so_far(by_date(*within)))
+    return F.coalesce(latest, F.lit(1.0))
 
 
-def adjust_prices(bars: DataFrame) -> DataFrame:
+def adjust_prices(bars: DataFrame, *within: str) -> DataFrame:
     """Scale the prices by the ``stated_factor``, which is added as ``factor``."""
     scaled = {name: F.col(name) * F.col("factor") for name in PRICES}
-    return bars.withColumn("factor", stated_factor()).withColumns(scaled)
+    return bars.withColumn("factor", stated_factor(*within)).withColumns(scaled)
 
 
 def resample(bars: DataFrame, periods: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.functions.tickers import display_symbol
 from coilwatch.functions.times import is_between
-from coilwatch.operators.bars import clean_bars, is_blank, last_copies
+from coilwatch.operators.bars import adjust_prices, clean_bars
 from coilwatch.operators.series import newest_first
 from coilwatch.settings import DEFAULTS, ScreenSettings
 
@@ -36,9 +36,16 @@ def in_span(settings: ScreenSettings) -> Column:
     return is_between("bar_date", span_start(settings.run_date, settings), settings.run_date)
 
 
-def clean_span(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:
-    """The clean bars of each source within the run's history."""
-    return clean_bars(deliveries.where(in_span(settings)), SOURCE_KEY)
+def clean_span(
+    deliveries: DataFrame, settings: ScreenSettings = DEFAULTS, adjusted: bool = False
+) -> DataFrame:
+    """The clean bars of each source within the run's history, at ``adjusted`` prices if asked."""
+    if not adjusted:
+        return clean_bars(deliveries.where(in_span(settings)), SOURCE_KEY)
+    # The factor of the first bars may have been stated before the span.
+    so_far = deliveries.where(is_between("bar_date", date.min, settings.run_date))
+    bars = clean_bars(so_far, SOURCE_KEY).repartition("ticker")
+    return adjust_prices(bars, "origin").drop("factor").where(in_span(settings))
 
 
 def keep_chosen_source(
@@ -64,18 +71,14 @@ def usable_history(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -
     return keep_chosen_source(clean_span(deliveries, settings), "1", settings.min_bars)
 
 
-def source_lengths(deliveries: DataFrame, settings: ScreenSettings = DEFAULTS) -> DataFrame:
-    """Per delivered ticker: ``batch_bars`` and ``retry_bars`` in the span, and ``usable``."""
-    counted = in_span(settings) & ~is_blank()
-    lengths = (
-        last_copies(deliveries, SOURCE_KEY)
-        .groupBy("ticker")
-        .agg(
-            F.count_if(counted & (F.col("origin") == "batch")).alias("batch_bars"),
-            F.count_if(counted & (F.col("origin") == "retry")).alias("retry_bars"),
-        )
-    )
-    return lengths.withColumn("usable", F.greatest("batch_bars", "retry_bars") >= settings.min_bars)
+def source_lengths(deliveries: DataFrame, bars: DataFrame, min_bars: int) -> DataFrame:
+    """Per delivered ticker its ``batch_bars`` and ``retry_bars``, and the ``origin`` if usable."""
+    tickers = deliveries.select("ticker")
+    rows = tickers.unionByName(bars.select("ticker", "origin"), allowMissingColumns=True)
+    origins = ("batch", "retry")
+    lengths = (F.count_if(F.col("origin") == origin).alias(f"{origin}_bars") for origin in origins)
+    enough = (F.when(F.col(f"{origin}_bars") >= min_bars, origin) for origin in origins)
+    return rows.groupBy("ticker").agg(*lengths).withColumn("origin", F.coalesce(*enough))
 
 
 def close_charts(bars: DataFrame, length: int) -> DataFrame:

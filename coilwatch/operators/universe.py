@@ -88,6 +88,7 @@ def list_entries(
 
     The lists are those of ``lines`` and ``wanted_lists``. One without any token takes the entries
     of the bundle and is marked ``from_bundle``; rows with a null token only say that it exists.
+    A list with a null line could not be read: it gets no bundle, and ``from_bundle`` is null.
     Making the ticker resolves the symbol again, so a second rename takes effect there.
     """
     written = _first_places(tokens(lines))
@@ -95,11 +96,12 @@ def list_entries(
     bundled = bundle.select(
         page, tidy_symbol(F.col("symbol")).alias("token"), _place("entry_id", F.lit(0))
     )
+    every_page = F.sequence(F.lit(0), F.lit(_BUNDLE_PAGES - 1))
     borrowed = (
         _lists_without_tokens(lines, wanted_lists)
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(_BUNDLE_PAGES - 1))))
+        .withColumn("page", F.explode_outer(F.when(F.col("from_bundle"), every_page)))
         .join(bundled, "page", "left")
-        .select("list_name", "token", "place", F.lit(True).alias("from_bundle"))
+        .select("list_name", "token", "place", "from_bundle")
     )
     entries = written.withColumn("from_bundle", F.lit(False)).unionByName(borrowed)
     symbol = F.col("symbol")
@@ -175,13 +177,15 @@ def _first_places(written: DataFrame) -> DataFrame:
 
 
 def _lists_without_tokens(lines: DataFrame, wanted_lists: DataFrame) -> DataFrame:
+    text = F.col("line_text")
     return (
-        lines.select("list_name", has_words(F.col("line_text")).alias("filled"))
-        .unionByName(wanted_lists.selectExpr("list_name", "false as filled"))
+        lines.select("list_name", is_true(has_words(text)), text.isNotNull())
+        .union(wanted_lists.select("list_name", F.lit(False), F.lit(True)))
+        .toDF("list_name", "filled", "readable")
         .groupBy("list_name")
-        .agg(F.bool_or("filled").alias("filled"))
+        .agg(F.bool_or("filled").alias("filled"), F.bool_and("readable").alias("readable"))
         .where("not filled")
-        .select("list_name")
+        .select("list_name", F.when(F.col("readable"), True).alias("from_bundle"))
     )
 
 

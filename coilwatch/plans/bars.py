@@ -13,7 +13,7 @@ from coilwatch.operators.benchmark import equities
 from coilwatch.operators.patterns import adjustment_jumps
 from coilwatch.operators.renames import follow_chains, stitch
 from coilwatch.plans import inputs
-from coilwatch.session import materialize, output_folder
+from coilwatch.session import output_folder, stage
 from coilwatch.settings import CHART_BARS, DEFAULTS, ScreenSettings
 from coilwatch.sources import outputs
 from coilwatch.sources.tables import BAR_VALUES, read_table
@@ -41,15 +41,17 @@ def history_load(
     them, or was never delivered, the run fails.
     """
     deliveries = inputs.both_sources(spark, data_dir)
-    lengths = materialize(history.source_lengths(deliveries, settings))
+    bars = stage(history.clean_span(deliveries, settings).select(*BAR_KEY, "origin", *BAR_VALUES))
+    lengths = stage(history.source_lengths(deliveries, bars, settings.min_bars))
     outputs.report(
-        lengths.where("not usable").drop("usable"),
+        lengths.where("origin is null").drop("origin"),
         f"{output_folder(spark, output_dir)}/unusable_tickers",
         "history is too short",
     )
-    if lengths.where(F.col("usable") & (F.col("ticker") == settings.benchmark)).isEmpty():
+    chosen = lengths.where("origin is not null")
+    if chosen.where(F.col("ticker") == settings.benchmark).isEmpty():
         report_failure(f"the benchmark {settings.benchmark} has no usable history", strict=strict)
-    return history.usable_history(deliveries, settings).select(*BAR_KEY, "origin", *BAR_VALUES)
+    return bars.join(chosen, ["ticker", "origin"], "left_semi").select(*bars.columns)
 
 
 def price_history(
@@ -100,12 +102,13 @@ def ticks_to_daily_bars(
     """Build daily bars from the trade feed and store them by date in ``tape_bars``.
 
     A resent trade counts once. Invalid rows go to ``quarantined_ticks`` with the reason. A rerun
-    replaces the dates that its feed covers and keeps the others.
+    replaces the dates that its feed covers, in both tables, and keeps the others.
     """
     folder = output_folder(spark, output_dir)
     ticks = read_table(spark, data_dir, "trade_ticks")
     invalid = ticks.withColumn("reason", trades.invalid_reason()).dropna(subset="reason")
-    outputs.write_table(invalid, f"{folder}/quarantined_ticks")
-    bars = trades.daily_bars(trades.valid_trades(ticks))
     covered = distinct_dates(ticks, utc_date("traded_at"))
+    dated = invalid.withColumn("trade_date", utc_date("traded_at"))
+    outputs.write_dates(dated, f"{folder}/quarantined_ticks", "trade_date", covered)
+    bars = trades.daily_bars(trades.valid_trades(ticks))
     return outputs.write_dates(bars, f"{folder}/tape_bars", "bar_date", covered)

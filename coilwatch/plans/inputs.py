@@ -12,8 +12,10 @@ from coilwatch.operators.indicators import with_indicators
 from coilwatch.operators.lists import ListScreen
 from coilwatch.operators.signals import judge_every_bar
 from coilwatch.operators.skew import on_all_cores
+from coilwatch.session import output_folder, stage
 from coilwatch.settings import DEFAULT_LIST, ScreenSettings
 from coilwatch.sources.constituent_csv import check_files, parse_files
+from coilwatch.sources.outputs import report
 from coilwatch.sources.symbol_files import read_symbol_file, read_symbol_folder
 from coilwatch.sources.tables import read_deliveries, read_table
 
@@ -88,18 +90,25 @@ def default_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_lists(spark: SparkSession, data_dir: str, symbol_folder: str | None = None) -> DataFrame:
     """The entries of every list that exists or has subscribers, from text files or the table."""
     if symbol_folder:
-        lines = read_symbol_folder(spark, symbol_folder)
+        lines = stage(read_symbol_folder(spark, symbol_folder))
+        unreadable = lines.where(F.col("line_text").isNull()).select("list_name")
+        report(unreadable, output_folder(spark, None), "symbol file cannot be read")
     else:
         lines = read_table(spark, data_dir, "symbol_lines")
     return entries_of(spark, data_dir, lines, read_table(spark, data_dir, "alert_targets"))
 
 
 def screen_default_list(
-    spark: SparkSession, data_dir: str, settings: ScreenSettings, symbol_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: ScreenSettings,
+    symbol_file: str | None = None,
+    adjusted: bool = False,
 ) -> ListScreen:
     """A run of the screen for the default list."""
     entries, deliveries = default_list(spark, data_dir, symbol_file), both_sources(spark, data_dir)
-    return ListScreen(entries, deliveries, settings, listed_only=bool(symbol_file))
+    listed_only = bool(symbol_file)
+    return ListScreen(entries, deliveries, settings, listed_only=listed_only, adjusted=adjusted)
 
 
 def screen_all_lists(

@@ -1,17 +1,19 @@
 """Symbol lists as UTF-8 text files that people can edit."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import records_table
 from coilwatch.functions.text import drop_byte_order_mark
-from coilwatch.session import output_folder
+from coilwatch.session import output_folder, stage
 from coilwatch.sources import files
 from coilwatch.sources.tables import SCHEMAS, empty_table
 
 _LONGEST_NAME = 200
+_ARCHIVE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 # On a local disk Hadoop keeps a checksum beside every file that it wrote, and would refuse the file
 # once somebody has edited it.
@@ -33,18 +35,33 @@ def read_symbol_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder with one file per list, as rows of ``symbol_lines``.
 
     A list is named after its file, ``NAME.txt``, or lies in ``list_name=NAME/`` as written by
-    ``write_symbol_folder``. A file that cannot be read counts as empty and stops no other list.
+    ``write_symbol_folder``. A list that cannot be read whole gets a null line and stops no
+    other. That is so for a damaged archive, and for a name that starts with an underscore or a
+    dot, which Spark hides from every reader.
     """
-    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    text = reader.options(**_WITHOUT_CHECKSUMS).text(str(folder), recursiveFileLookup=True)
-    # One blank line for each file, so that an empty file still makes a list.
-    paths = records_table(spark, ({"path": path} for path in text.inputFiles()), "path string")
-    blanks = paths.select(
-        F.lit(-1).cast("bigint").alias("line_id"),
-        _list_name(F.col("path")).alias("list_name"),
-        F.lit("").alias("line_text"),
-    )
-    return _numbered_lines(text, _list_name(F.col("path"))).unionByName(blanks)
+
+    def text(whole: bool = False) -> DataFrame:
+        options = {"ignoreMissingFiles": True, "ignoreCorruptFiles": whole, **_WITHOUT_CHECKSUMS}
+        return spark.read.options(**options).text(str(folder), whole, recursiveFileLookup=True)
+
+    def one_line_each(paths: DataFrame, line: str | None) -> DataFrame:
+        return paths.select(F.lit(-1), list_name, F.lit(line).cast("string"))
+
+    path, list_name = F.col("_metadata.file_path"), _list_name(F.col("path"))
+    lines = _numbered_lines(text().where(~path.rlike(_ARCHIVE)), list_name)
+    # Read in one piece, a damaged archive gives nothing rather than its first lines.
+    archives = text(whole=True).where(path.rlike(_ARCHIVE))
+    archives = stage(archives.select(path.alias("path"), "value"))
+    content = F.split(drop_byte_order_mark(F.make_valid_utf8("value")), r"\r\n|\r|\n")
+    unpacked = archives.select("path", F.posexplode(content)).select("pos", list_name, "col")
+
+    listed = files.input_paths(text())
+    damaged = listed.where(F.col("path").rlike(_ARCHIVE)).join(archives, "path", "left_anti")
+    misnamed = files.list_names(spark, folder, "[_.]*.{txt,gz,bz2}")
+    hidden = records_table(spark, ({"path": quote(name)} for name in misnamed), "path string")
+    # A blank line for each file lets an empty one still make a list.
+    blanks = one_line_each(listed, "")
+    return lines.union(unpacked).union(blanks).union(one_line_each(damaged.union(hidden), None))
 
 
 def write_symbol_file(symbols: DataFrame, path: str, comments: Sequence[str]) -> None:

@@ -1,6 +1,8 @@
 """Stored tables, and the jobs that keep them current in steps."""
 
 from datetime import timedelta
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,6 +15,7 @@ from coilwatch.plans import store
 from coilwatch.plans.bars import ticks_to_daily_bars
 from coilwatch.plans.indexes import membership_history
 from coilwatch.plans.signals import signal_history
+from coilwatch.sources import outputs
 from coilwatch.sources.stored import StoredTable
 from coilwatch.sources.tables import read_table
 from tests import markets
@@ -79,13 +82,52 @@ def test_readers_see_neither_a_failed_step_nor_a_later_one(table, rows):
 
 def test_loads_can_come_in_any_order_and_twice(spark, market, tmp_path):
     deliveries = read_table(spark, market, "raw_bars")
-    bars = store.bar_store(spark, str(tmp_path))
     for day in fetch_dates(deliveries)[:-3:-1] * 2:
-        store.merge_load(bars, str(day), deliveries.where(utc_date("fetched_at") == day))
+        store.merge_daily_loads(deliveries.where(utc_date("fetched_at") == day), str(tmp_path))
     finished = store.bar_store_upsert(spark, market, output_dir=str(tmp_path))
     assert_same(finished, run_sql("bar_store_upsert", market))
 
 
+def test_days_merged_in_parts_and_with_a_crash_lose_nothing(spark, market, tmp_path, monkeypatch):
+    deliveries = read_table(spark, market, "raw_bars")
+    store.merge_daily_loads(deliveries.where("ingest_seq % 3 = 0"), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "merge_load", lambda *_: 1 / 0)
+        store.merge_daily_loads(deliveries.where("ingest_seq % 3 < 2"), str(tmp_path))
+    finished = store.bar_store_upsert(spark, market, output_dir=str(tmp_path))
+    assert_same(finished, run_sql("bar_store_upsert", market))
+
+
+def test_a_small_load_and_a_recent_read_open_no_other_month(spark, tmp_path):
+    history = markets.flat_series("A", 100)
+    output = f"{tmp_path}/out"
+    store.bar_store_upsert(spark, write_market(tmp_path, raw_bars=history), output_dir=output)
+    # Made up damage: any scan of an earlier month now fails.
+    earlier = list(Path(output).glob("bar_store/*/_period=2025-0[1-5]-01/*.parquet"))
+    for path in earlier:
+        path.write_bytes(b"not Parquet")
+    correction = markets.bar("A", RUN_DATE, 7.0, fetched_at=at(RUN_DATE, hour=12))
+    data = write_market(tmp_path, raw_bars=[*history, correction])
+    bars = store.merge_daily_loads(read_table(spark, data, "raw_bars"), output)
+    assert len(earlier) >= 4
+    assert tuples(bars.read(since=F.lit(RUN_DATE)), "close_px", "deliveries") == [(7.0, 2)]
+
+
+@pytest.mark.parametrize("whole_run", [False, True])
+def test_a_failed_write_leaves_the_old_rows(spark, rows, tmp_path, whole_run):
+    def write(new):
+        if whole_run:
+            outputs.write_run(new, str(tmp_path), RUN_DATE)
+        else:
+            dated = new.withColumn("day", F.lit(RUN_DATE))
+            outputs.write_dates(dated, str(tmp_path), "day", covered=[RUN_DATE])
+
+    write(rows(a=1))
+    with pytest.raises(PySparkException):
+        write(rows(a=2).withColumn("value", F.raise_error("lost").cast("int")))
+    assert tuples(spark.read.parquet(str(tmp_path)), "name", "value") == [("a", 1)]
+
+
 def test_refreshed_indicators_equal_a_full_build_and_stay_so(spark, market, tmp_path):
     first = store.indicator_refresh(spark, market, output_dir=str(tmp_path))
     stored = store.indicator_store(spark, str(tmp_path))
@@ -106,9 +148,12 @@ def test_a_withdrawn_bar_is_deleted_and_only_the_tail_after_it_rewritten(spark,
     assert tuples(changes, "bar_date", "action") == expected
 
 
-def test_membership_built_in_stages_equals_one_build(spark, market, tmp_path):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_membership_built_in_stages_equals_one_build(spark, market, tmp_path, in_order):
     files = read_rows(market, "constituent_files")
     files.sort(key=lambda file: (file["fetched_at"], file["file_id"]))
+    if not in_order:
+        Random(0).shuffle(files)
     for known in (9, 25, len(files), len(files)):
         data = write_market(tmp_path, constituent_files=files[:known])
         spells = membership_history(spark, data, output_dir=f"{tmp_path}/out")
@@ -137,3 +182,7 @@ def test_invalid_trades_are_quarantined_and_resent_ones_count_once(spark, tmp_pa
     assert tuples(bars, "volume", "trades") == [(5, 1)]
     quarantined = spark.read.parquet(f"{data}/out/quarantined_ticks")
     assert tuples(quarantined, "trade_id", "reason") == [(2, "invalid_price"), (3, "invalid_qty")]
+    next_day = [{**tick, "traded_at": now + timedelta(days=1)} for tick in ticks[:1]]
+    write_market(tmp_path, trade_ticks=next_day)
+    ticks_to_daily_bars(spark, data, output_dir=f"{data}/out")
+    assert spark.read.parquet(f"{data}/out/quarantined_ticks").count() == 2
