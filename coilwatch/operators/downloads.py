@@ -1,11 +1,10 @@
-"""Requesting bars in batches, and putting the batches of a run side by side."""
+"""The bars of wide downloads, and the batches of a run side by side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.operators import skew
 from coilwatch.operators.bars import drop_blanks, with_finite_values
-from coilwatch.operators.universe import DOWNLOAD_BATCH_SIZE, download_batches
 from coilwatch.session import materialize
 from coilwatch.sources import wide_csv
 from coilwatch.sources.tables import BAR_VALUES
@@ -13,16 +12,6 @@ from coilwatch.sources.tables import BAR_VALUES
 _USUAL_DATES_PER_RUN = 500
 
 
-def shared_batches(
-    entries: DataFrame, benchmark: str, batch_size: int = DOWNLOAD_BATCH_SIZE
-) -> DataFrame:
-    """The download batches of all lists taken as one, so that no ticker is asked for twice."""
-    pooled = entries.withColumns(
-        {"list_name": F.lit("all"), "from_bundle": F.lit(False), "place": F.col("ticker")}
-    )
-    return download_batches(pooled, benchmark, batch_size).drop("list_name")
-
-
 def wide_bars(downloads: DataFrame) -> DataFrame:
     """The clean bars of wide files, per ``run_id`` and ``download_id``."""
     return drop_blanks(with_finite_values(wide_csv.long_rows(downloads)))

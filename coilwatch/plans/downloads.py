@@ -1,18 +1,28 @@
 """Jobs that fetch daily bars and unpack what the source sent."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilwatch.operators import downloads
 from coilwatch.operators.bars import clean_bars
 from coilwatch.operators.history import in_span, span_start
-from coilwatch.operators.universe import DOWNLOAD_BATCH_SIZE
+from coilwatch.operators.skew import spread_join
+from coilwatch.operators.universe import DOWNLOAD_BATCH_SIZE, download_batches
 from coilwatch.plans import inputs
-from coilwatch.session import materialize, output_folder
+from coilwatch.session import materialize, output_folder, stage
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources import wide_csv
-from coilwatch.sources.outputs import report, write_table
-from coilwatch.sources.quotes import ArchivedQuotes, LiveQuotes, QuoteClient, QuoteSource
+from coilwatch.sources.outputs import report
+from coilwatch.sources.quotes import (
+    PLANNED_BATCH,
+    LiveQuotes,
+    QuoteClient,
+    QuoteSource,
+    RecordedQuotes,
+)
+from coilwatch.sources.tables import append_deliveries
 
 
 def history_download(
@@ -25,38 +35,40 @@ def history_download(
     batch_size: int = DOWNLOAD_BATCH_SIZE,
     settings: ScreenSettings = DEFAULTS,
 ) -> DataFrame:
-    """Fetch the history of every planned ticker in batches, then ask for the short ones alone.
+    """Fetch the history of every planned batch, then ask for the short tickers alone.
 
-    The answers land as ``raw_bars.parquet`` and ``retry_bars.parquet``, ready for the other jobs.
-    With a ``client`` they come from a live source and are also kept verbatim in ``answers``;
-    without one, from the earlier downloads in the data folder. Returns one row per ticker with the
-    bars that each attempt brought.
+    The answers are added to ``raw_bars.parquet`` and ``retry_bars.parquet``, ready for the other
+    jobs; earlier rows always stay. With a ``client`` they come from a live source and are also kept
+    verbatim in ``answers``; without one, from the recorded ``quote_answers``. Returns one row per
+    list and ticker with the bars that each attempt brought.
     """
     folder = output_folder(spark, output_dir)
-    source: QuoteSource = ArchivedQuotes(data_dir)
-    if client:
-        source = LiveQuotes(client, f"{folder}/answers")
     first_day = span_start(settings.run_date, settings)
+    source: QuoteSource = RecordedQuotes(data_dir)
+    if client:
+        source = LiveQuotes(client, f"{folder}/answers/{settings.run_date}-{uuid.uuid4().hex}")
 
-    def land(requests: DataFrame, request_id: str, table: str, count: str) -> DataFrame:
-        """Fetch into ``table``, and return each ticker's number of clean bars as ``count``."""
-        numbered = requests.selectExpr(f"bigint({request_id}) as batch_id", "ticker")
-        answers = source.fetch(numbered, table, first_day, settings.run_date)
-        landed = write_table(answers, f"{folder}/{table}.parquet").where(in_span(settings))
-        return clean_bars(landed).groupBy("ticker").agg(F.count("*").alias(count))
+    def land(requests: DataFrame, request: list[str], table: str, count: str) -> DataFrame:
+        """Fetch into ``table``, and return each ticker's number of new clean bars as ``count``."""
+        numbered = requests.withColumn("batch_id", F.xxhash64(F.lit(settings.run_date), *request))
+        answers = stage(source.fetch(numbered, table, first_day, settings.run_date))
+        append_deliveries(answers, folder, table)
+        bars = clean_bars(answers.where(in_span(settings)))
+        return bars.groupBy("ticker").agg(F.count("*").alias(count))
 
     entries = inputs.all_lists(spark, data_dir, symbol_folder)
-    plan = materialize(downloads.shared_batches(entries, settings.benchmark, batch_size))
-    batch = land(plan, "batch_no", "raw_bars", "batch_bars")
+    plan = materialize(download_batches(entries, settings.benchmark, batch_size))
     attempted = materialize(
-        plan.join(batch, "ticker", "left")
+        plan.select("ticker")
+        .distinct()
+        .join(land(plan, PLANNED_BATCH, "raw_bars", "batch_bars"), "ticker", "left")
         .fillna(0)
         .withColumn("retried", F.col("batch_bars") < settings.min_bars)
     )
-    retry = land(attempted.where("retried"), "pos", "retry_bars", "retry_bars")
+    retry = land(attempted.where("retried"), ["ticker"], "retry_bars", "retry_bars")
     usable = F.greatest("batch_bars", "retry_bars") >= settings.min_bars
-    outcome = attempted.drop("pos").join(retry, "ticker", "left").fillna(0)
-    return outcome.withColumn("usable", usable)
+    outcome = attempted.join(retry, "ticker", "left").fillna(0).withColumn("usable", usable)
+    return spread_join(plan.select("ticker", *PLANNED_BATCH), outcome, ["ticker"])
 
 
 def wide_to_long(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

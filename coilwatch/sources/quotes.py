@@ -1,4 +1,4 @@
-"""Where requests for daily bars are answered: a live service, or an archive of past downloads."""
+"""Where requests for daily bars are answered: a live service, or its recorded answers."""
 
 import logging
 from collections.abc import Callable, Iterator
@@ -12,33 +12,58 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coilwatch.operators.skew import spread_join
+from coilwatch.functions.times import is_between
 from coilwatch.session import stage
 from coilwatch.sources.outputs import write_table
-from coilwatch.sources.tables import SCHEMAS, conform, read_deliveries
+from coilwatch.sources.tables import PRICES, SCHEMAS, conform, read_table
 from coilwatch.sources.wide_csv import long_rows
 
+PLANNED_BATCH = ["list_name", "batch_no"]
+TICKS_PER_UNIT = 20
+
 # Takes tickers, the first day and the last day, and returns their bars as one wide CSV text.
 QuoteClient = Callable[[list[str], date, date], str]
 
 
 class QuoteSource(Protocol):
-    """Answers requests, given as rows of ``batch_id`` and ``ticker``, with raw bars."""
+    """Answers requests with raw bars.
+
+    A request is the rows of ``ticker`` that share a ``batch_id``. Those of a planned batch also
+    have its ``list_name`` and ``batch_no``.
+    """
 
     def fetch(self, requests: DataFrame, table: str, first: date, last: date) -> DataFrame:
         """``table`` is where the answers will land: ``raw_bars`` or ``retry_bars``."""
 
 
 @dataclass(frozen=True)
-class ArchivedQuotes:
-    """Answers from the downloads in a data folder, to cut a working set without any network."""
+class RecordedQuotes:
+    """Unpacks the answers that a gateway has recorded in ``quote_answers`` and ``failed_batches``.
+
+    A ticker's first answer belongs to its batch, unless all its batches failed as a whole, and its
+    last answer to the retry. An answer with an error status gives no bars, even if it carries some.
+    """
 
     data_dir: str
 
     def fetch(self, requests: DataFrame, table: str, first: date, last: date) -> DataFrame:
-        archive = read_deliveries(requests.sparkSession, self.data_dir, table)
-        in_range = archive.where(F.col("bar_date").between(first, last)).drop("batch_id")
-        return conform(spread_join(in_range, stage(requests), ["ticker"]), table)
+        spark, pick = requests.sparkSession, F.max
+        if table == "raw_bars":
+            failures = read_table(spark, self.data_dir, "failed_batches")
+            failed = failures.where(F.col("run_date") == last).select(*PLANNED_BATCH).distinct()
+            requests, pick = requests.join(failed, PLANNED_BATCH, "left_anti"), F.min
+        answers = read_table(spark, self.data_dir, "quote_answers")
+        chosen = answers.groupBy("ticker").agg(pick("answer_id").alias("answer_id"))
+        asked = requests.groupBy("ticker").agg(F.min("batch_id").alias("batch_id"))
+        prices = {name: F.col(name.replace("_px", "_ticks")) / TICKS_PER_UNIT for name in PRICES}
+        rows = (
+            answers.where(F.col("http_status") == 200)
+            .join(stage(chosen.join(asked, "ticker").drop("ticker")), "answer_id")
+            .selectExpr("batch_id", "ticker", "answered_at as fetched_at", "inline(bars)")
+            .where(is_between("bar_date", first, last))
+            .withColumns(prices | {"ingest_seq": F.monotonically_increasing_id()})
+        )
+        return conform(rows, table)
 
 
 @dataclass(frozen=True)

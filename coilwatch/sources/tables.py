@@ -40,6 +40,18 @@ SCHEMAS = {
         "attempted_at timestamp, http_status int"
     ),
     "bot_messages": "update_id bigint, chat_id string, sent_at timestamp, body string",
+    "quote_answers": (
+        "answer_id bigint, ticker string, answered_at timestamp, http_status int, "
+        "bars array<struct<bar_date: date, open_ticks: bigint, high_ticks: bigint, "
+        "low_ticks: bigint, close_ticks: bigint, volume: bigint>>"
+    ),
+    "failed_batches": (
+        "failure_id bigint, run_date date, list_name string, batch_no int, http_status int"
+    ),
+    "chat_answers": (
+        "answer_id bigint, target_id bigint, run_date date, chat_id string, http_status int, "
+        "wait_ms int"
+    ),
 }
 
 _OPTIONAL_COLUMNS = {"adj_close"}
@@ -51,6 +63,8 @@ _OPTIONAL_TABLES = {
     "excluded_symbols",
     "alert_targets",
     "delivery_log",
+    "failed_batches",
+    "chat_answers",
 }
 
 
@@ -121,3 +135,14 @@ def read_deliveries(spark: SparkSession, data_dir: str, table: str = "raw_bars")
             raise
         log.error("%s, so it gives no bars", error)
         return empty_table(spark, RAW_BAR_SCHEMA)
+
+
+def append_deliveries(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Add downloaded bars to a table of a data folder, numbered after all that it has."""
+    spark, path, first = rows.sparkSession, f"{data_dir}/{table}.parquet", 0
+    if existing := find_table(spark, data_dir, table):
+        if not files.is_folder(spark, path):
+            raise FileExistsError(f"{existing} is no Parquet folder, so nothing can be added to it")
+        stored = spark.read.schema(RAW_BAR_SCHEMA).parquet(path)
+        (first,) = stored.selectExpr("nvl(max(ingest_seq) + 1, 0)").first()
+    rows.withColumn("ingest_seq", rows["ingest_seq"] + first).write.parquet(path, "append")

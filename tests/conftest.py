@@ -10,7 +10,7 @@ from coilwatch.operators.skew import GROUP_ROWS_SETTING
 from coilwatch.session import build_session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
     """A local session in a time zone far from UTC, on which no result may depend."""
     settings = {
@@ -36,5 +36,7 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_market() -> str:
-    """A data folder with about a hundred tickers."""
+    """A data folder with about a hundred tickers. Tests that need it are skipped without one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

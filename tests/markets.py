@@ -5,12 +5,15 @@ import io
 import math
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta, timezone
+from functools import cache
 from pathlib import Path
 from random import Random
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coilwatch.settings import DEFAULTS
 from coilwatch.sources.tables import BAR_VALUES, SCHEMAS
@@ -21,14 +24,6 @@ RUN_DATE = DEFAULTS.run_date
 FIRST_DOWNLOAD = RUN_DATE - timedelta(days=4)
 BENCHMARK = DEFAULTS.benchmark
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
 _NO_NUMBER = (None, math.nan, math.inf, -math.inf)
 
 
@@ -130,6 +125,8 @@ def awkward_market(folder: Path, seed: int = 1) -> str:
     batch += breakout_series("HALT.NS", last=RUN_DATE - timedelta(days=40))
     batch.append(bar("COPY.NS", RUN_DATE, 1.0, close_px=None, fetched_at=at(RUN_DATE, hour=30)))
     batch.append(bar("BLANK.NS", RUN_DATE, 1.0, volume=math.nan))
+    batch += [bar("SPLIT.NS", day, 90.0 if n < 5 else 45.0) for n, day in enumerate(sessions(9))]
+    batch += breakout_series("EAGER.NS", jump=20)
     batch.append(bar("UNDATED.NS", date.min, 1.0))
     retry = breakout_series("SHORT.NS") + _wandering_bars(dice, "ALFA.NS", sessions(230), drift=0)
     symbols += ["LEAD", "COPY", "SHORT", "HALT", "BLANK"]
@@ -180,9 +177,9 @@ def constituent_file(dice: Random, symbols: Sequence[str]) -> dict[str, Any]:
     }
 
 
+@cache
 def _schema(table: str) -> pa.Schema:
-    fields = (field.split() for field in SCHEMAS[table].split(","))
-    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+    return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
 
 
 def _with_copies(dice: Random, rows: Rows) -> Rows:

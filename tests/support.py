@@ -8,7 +8,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coilwatch import statements
 from coilwatch.sources.tables import SCHEMAS
@@ -23,8 +24,8 @@ def run_sql(name: str, data_dir: Path | str) -> pa.Table:
             if path.exists():
                 connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
             else:
-                columns = SCHEMAS[table].replace("timestamp", "timestamptz")
-                connection.execute(f"CREATE TABLE {table} ({columns})")
+                schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+                connection.register(table, schema.empty_table())
         return connection.sql(statements.statement(name)).to_arrow_table()
 
 

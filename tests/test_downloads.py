@@ -1,11 +1,25 @@
-"""Fetching bars in batches, from a made-up quote service and from an archive."""
+"""Fetching bars in batches, from a made-up quote service and from recorded answers."""
+
+from datetime import timedelta
+
+import pytest
 
 from coilwatch.plans.bars import history_load
 from coilwatch.plans.downloads import history_download
+from coilwatch.settings import ScreenSettings
 from coilwatch.sources.quotes import url_client
 from coilwatch.sources.wide_csv import FIELDS
-from tests.markets import BENCHMARK, RUN_DATE, lines, sessions, write_market
-from tests.support import assert_same, run_sql, tuples
+from tests.markets import (
+    BENCHMARK,
+    RUN_DATE,
+    at,
+    lines,
+    rows_of,
+    sessions,
+    simple_market,
+    write_market,
+)
+from tests.support import read_rows, run_sql, tuples
 
 
 def test_short_and_failed_tickers_are_asked_for_again_alone(spark, tmp_path):
@@ -22,23 +36,62 @@ def test_short_and_failed_tickers_are_asked_for_again_alone(spark, tmp_path):
     market = write_market(tmp_path, symbol_lines=lines(main="a b poison", other="b cut d"))
     output = f"{tmp_path}/out"
     fetched = history_download(spark, market, output_dir=output, client=client, batch_size=2)
-    assert tuples(fetched, "ticker", "batch_no", "batch_bars", "retry_bars", "usable") == [
-        ("A.NS", 1, 220, 0, True),
-        ("B.NS", 1, 220, 0, True),
-        ("CUT.NS", 2, 100, 220, True),
-        ("D.NS", 2, 100, 220, True),
-        ("POISON.NS", 3, 0, 0, False),
-        (BENCHMARK, 3, 0, 220, True),
+    assert tuples(fetched, "list_name", "batch_no", "ticker", "batch_bars", "retry_bars") == [
+        ("main", 1, "A.NS", 220, 0),
+        ("main", 1, "B.NS", 220, 0),
+        ("main", 2, "POISON.NS", 0, 0),
+        ("main", 2, BENCHMARK, 220, 0),
+        ("other", 1, "B.NS", 220, 0),
+        ("other", 1, "CUT.NS", 100, 220),
+        ("other", 2, "D.NS", 220, 0),
+        ("other", 2, BENCHMARK, 220, 0),
     ]
+    assert tuples(fetched.where("not usable"), "ticker") == [("POISON.NS",)]
     assert history_load(spark, output, strict=True).count() == 5 * 220
 
+    history_download(spark, market, output_dir=output, client=lambda *_: 1 / 0)
+    assert history_load(spark, output, strict=True).count() == 5 * 220
+
+
+def test_a_download_never_replaces_the_bars_of_the_data_folder(spark, tmp_path):
+    market = simple_market(tmp_path)
+    before = read_rows(market, "raw_bars")
+    with pytest.raises(FileExistsError):
+        history_download(spark, market, output_dir=market, client=lambda *_: 1 / 0)
+    assert read_rows(market, "raw_bars") == before
+
+
+def test_recorded_answers_are_unpacked_and_failed_batches_retried(spark, tmp_path):
+    def bars(ticks, count=3):
+        return [(day, ticks, ticks, ticks, ticks, 10) for day in sessions(count)]
+
+    tomorrow = [(RUN_DATE + timedelta(days=1), 1, 1, 1, 1, 1)]
+    answers = [
+        ("A.NS", 200, bars(20) + bars(41, 1) + tomorrow),
+        ("B.NS", 503, bars(20)),
+        ("B.NS", 200, bars(60)),
+        ("C.NS", 200, bars(80)),
+        (BENCHMARK, 200, None),
+    ]
+    recorded = [(n, ticker, at(RUN_DATE), *rest) for n, (ticker, *rest) in enumerate(answers)]
+    market = write_market(
+        tmp_path,
+        symbol_lines=lines(main="a b c"),
+        quote_answers=rows_of("quote_answers", recorded),
+        failed_batches=rows_of("failed_batches", [(1, RUN_DATE, "main", 2, None)]),
+    )
+    options = {"output_dir": f"{tmp_path}/out", "settings": ScreenSettings(min_bars=3)}
+    fetched = history_download(spark, market, batch_size=2, **options)
+    expected = [("A.NS", 3, 0), ("B.NS", 0, 3), ("C.NS", 0, 3), (BENCHMARK, 0, 0)]
+    assert tuples(fetched, "ticker", "batch_bars", "retry_bars") == expected
+    loaded = history_load(spark, f"{tmp_path}/out", **options).where(f"bar_date = '{RUN_DATE}'")
+    assert tuples(loaded, "ticker", "close_px") == [("A.NS", 2.05), ("B.NS", 3.0), ("C.NS", 4.0)]
+
 
-def test_what_an_archive_lands_loads_like_the_archive(spark, sample_market, tmp_path):
-    fetched = history_download(spark, sample_market, output_dir=str(tmp_path))
-    planned = set(tuples(run_sql("download_plan", sample_market), "ticker"))
-    assert tuples(fetched, "ticker") == sorted(planned)
-    archived = history_load(spark, sample_market).join(fetched, "ticker", "left_semi")
-    assert_same(history_load(spark, str(tmp_path)), archived)
+def test_the_batches_are_those_of_the_plan(spark, sample_market):
+    fetched, columns = history_download(spark, sample_market), ("list_name", "batch_no", "ticker")
+    assert tuples(fetched, *columns) == tuples(run_sql("download_plan", sample_market), *columns)
+    assert fetched.where("usable").count() > fetched.count() / 2
 
 
 def test_a_url_client_fills_in_its_template(tmp_path):
