@@ -1,4 +1,4 @@
-"""Posting outbox messages to a chat service from within tasks."""
+"""Posting outbox messages to a chat service, or settling them by its recorded answers."""
 
 import json
 from collections.abc import Callable, Iterator
@@ -7,22 +7,29 @@ from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from coilwatch.operators import skew
 
 # Takes a bot token and a JSON payload, posts it and returns the HTTP status.
 Post = Callable[[str, dict[str, Any]], int]
 
 # Chat services refuse texts over 4,096 UTF-16 units; the margin is for emoji, which take two.
 MESSAGE_LIMIT = 3_900
+TIMEOUT_SECONDS = 30
 
 ATTEMPT_SCHEMA = (
-    "target_id bigint, chat_no int, chat_id string, parts int, outcome string, http_status int, "
-    "attempted_at timestamp"
+    "target_id bigint, chat_no int, chat_id string, update_id bigint, outcome string, "
+    "http_status int, attempted_at timestamp"
 )
+_ADDRESS = ("target_id", "chat_no", "chat_id", "update_id")
 
 
-def http_post(url_template: str, timeout: float = 30) -> Post:
+def http_post(url_template: str, timeout: float = TIMEOUT_SECONDS) -> Post:
     """A ``Post`` to a URL in which ``{token}`` is filled in."""
 
     def post(token: str, payload: dict[str, Any]) -> int:
@@ -51,27 +58,51 @@ def split_message(text: str, limit: int = MESSAGE_LIMIT) -> list[str]:
     return [*parts, text[start:]]
 
 
-def post_messages(messages: DataFrame, post: Post | None, connections: int = 8) -> DataFrame:
-    """One attempt per row of the outbox with ``bot_token`` and ``text``; None posts nothing.
+def post_messages(messages: DataFrame, post: Post, connections: int = 8) -> DataFrame:
+    """One attempt per row of the outbox with ``bot_token`` and ``text``.
 
     Every action on the result posts again, so write it once. A task that is lost halfway is
     repeated, which makes delivery at least once.
     """
+    schema = to_arrow_schema(StructType.fromDDL(ATTEMPT_SCHEMA))
 
-    def attempt_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame(_attempt(message, post) for message in frame.to_dict("records"))
+    def attempt_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            attempts = [_attempt(message, post) for message in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(attempts, schema)
 
     by_chat = messages.repartition(connections, "target_id", "chat_id")
-    return by_chat.mapInPandas(attempt_all, ATTEMPT_SCHEMA)
+    return by_chat.mapInArrow(attempt_all, ATTEMPT_SCHEMA)
+
 
+def settle_messages(messages: DataFrame, answers: DataFrame) -> DataFrame:
+    """The attempts that recorded ``answers`` stand for: a chat's n-th goes with its n-th message.
 
-def _attempt(message: dict[str, Any], post: Post | None) -> dict[str, Any]:
-    parts = split_message(message["text"])
-    outcome, status = _post_parts(message, parts, post) if post else ("dry_run", None)
+    An answer that took longer than the timeout counts as none. A message for which none was
+    recorded stays ``not_posted``.
+    """
+    chat, turn = ["target_id", "chat_id"], skew.row_number()
+    queued = skew.over_groups(messages.select(*_ADDRESS), chat, ["update_id", "chat_no"], turn=turn)
+    answered = skew.over_groups(answers.distinct(), chat, ["answer_id"], turn=turn)
+    status = F.when(F.col("wait_ms") > 1000 * TIMEOUT_SECONDS, None).otherwise(F.col("http_status"))
+    outcome = (
+        F.when(F.col("answer_id").isNull(), "not_posted")
+        .when(status.isNull(), "no_answer")
+        .when(status >= 400, "refused")
+        .otherwise("sent")
+    )
+    return queued.join(answered, [*chat, "turn"], "left").select(
+        *_ADDRESS,
+        outcome.alias("outcome"),
+        status.alias("http_status"),
+        F.current_timestamp().alias("attempted_at"),
+    )
+
+
+def _attempt(message: dict[str, Any], post: Post) -> dict[str, Any]:
+    outcome, status = _post_parts(message, split_message(message["text"]), post)
     return {
-        **{name: message[name] for name in ("target_id", "chat_no", "chat_id")},
-        "parts": len(parts),
+        **{name: message[name] for name in _ADDRESS},
         "outcome": outcome,
         "http_status": status,
         "attempted_at": datetime.now(timezone.utc),

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from coilwatch.operators.alerts import format_reports
-from coilwatch.plans import alerts
+from coilwatch.plans import alerts, runs
 from coilwatch.sources import chat
-from tests.markets import rows_of, simple_market
+from tests.markets import RUN_DATE, at, rows_of, simple_market
 from tests.support import tuples
 
 TOKEN = "made-up-token"
@@ -64,6 +64,37 @@ def test_a_rerun_adds_no_copy_and_skipped_targets_have_reasons(spark, dispatched
     assert tuples(skipped, "target_id", "skip_reason") == reasons
 
 
+def test_runs_of_the_default_list_leave_the_other_lists_in_the_outbox(spark, dispatched):
+    market, output = dispatched
+
+    def stored():
+        tables = ("outbox", "reports", "skipped_targets")
+        return [tuples(spark.read.parquet(f"{output}/{table}")) for table in tables]
+
+    before = stored()
+    for job in (runs.daily_screen_run, runs.dashboard_refresh):
+        job(spark, market, output_dir=output, alert=True)
+        assert stored() == before
+
+
+def test_recorded_answers_settle_the_messages_that_the_log_does_not_show_as_sent(spark, tmp_path):
+    answers = [("a", 429, 5), ("a", 200, None), ("b", 200, 30_000), ("c", 200, 30_001)]
+    recorded = [(number, 1, RUN_DATE, *answer) for number, answer in enumerate(answers)]
+    market = simple_market(
+        tmp_path,
+        alert_targets=rows_of("alert_targets", [(1, "main", TOKEN, "a,b,a,c,d,done")]),
+        chat_answers=rows_of("chat_answers", recorded[::-1] * 2),
+        delivery_log=rows_of("delivery_log", [(1, 1, RUN_DATE, "done", at(RUN_DATE), 200)]),
+    )
+    assert tuples(alerts.alert_send(spark, market), "chat_no", "outcome", "http_status") == [
+        (1, "refused", 429),
+        (2, "sent", 200),
+        (3, "sent", 200),
+        (4, "no_answer", None),
+        (5, "not_posted", None),
+    ]
+
+
 def test_sending_goes_past_failures_and_a_rerun_serves_only_those(spark, dispatched):
     market, output = dispatched
 
@@ -76,16 +107,18 @@ def test_sending_goes_past_failures_and_a_rerun_serves_only_those(spark, dispatc
         attempts = alerts.alert_send(spark, market, output_dir=output, post=post, connections=2)
         return tuples(attempts, "chat_id", "outcome", "http_status")
 
-    assert {outcome for _, outcome, _ in send(None)} == {"dry_run"}
+    assert {outcome for _, outcome, _ in send(None)} == {"not_posted"}
     assert send(unreliable) == [
         ("blocked", "refused", 403),
         ("open", "sent", 200),
         ("open", "sent", 200),
         ("silent", "no_answer", None),
     ]
+    owed = alerts.alert_resend_queue(spark, market, output_dir=output)
+    assert tuples(owed, "chat_id", "last_status") == [("blocked", 403), ("silent", None)]
     assert send(lambda token, payload: 200) == [("blocked", "sent", 200), ("silent", "sent", 200)]
     assert send(unreliable) == []
-    outcomes = alerts.delivery_outcomes(spark, output)
+    outcomes = alerts.delivery_outcomes(spark, market, output_dir=output)
     assert tuples(outcomes, "target_id", "attempts", "chats_reached") == [(1, 5, 3), (2, 1, 1)]
     for path in Path(output).rglob("part-*.parquet"):
         assert TOKEN not in str(pq.read_table(path).to_pylist())
