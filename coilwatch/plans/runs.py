@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coilwatch.errors import report_failure
 from coilwatch.operators.gates import METRICS
-from coilwatch.operators.lists import RESULT_COLUMNS, RESULT_SCHEMA
+from coilwatch.operators.lists import RESULT_COLUMNS, RESULT_SCHEMA, ListScreen
 from coilwatch.plans import inputs
 from coilwatch.plans.alerts import queue_alerts, write_reports
 from coilwatch.session import output_folder
@@ -34,23 +34,29 @@ def daily_screen_run(
     ``alert`` queues the report for its subscribers. Symbols without usable history are reported
     and skipped. Without any symbols, usable data or benchmark the run fails.
     """
-    folder, run_date = output_folder(spark, output_dir), settings.run_date
     screen = inputs.screen_default_list(spark, data_dir, settings, symbol_file)
-    winners = screen.winners.select(*RESULT_COLUMNS)
-    results = outputs.write_run(winners, f"{folder}/results", run_date)
-    status = outputs.write_run(screen.summary, f"{folder}/summaries", run_date).first().status
-    outputs.report(
-        screen.missing.select("symbol"),
-        outputs.run_folder(f"{folder}/missing_symbols", run_date),
-        "no usable history",
-    )
-    if alert:
-        queue_alerts(screen, inputs.default_targets(spark, data_dir), folder)
-    else:
-        write_reports(screen, folder)
-    if status != "ok":
-        report_failure(f"the screen of {run_date} stopped with {status}", strict=strict)
-    return results
+    targets = inputs.default_targets(spark, data_dir) if alert else None
+    return _publish_run(screen, targets, output_folder(spark, output_dir), strict)
+
+
+def adjusted_screen_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    symbol_file: str | None = None,
+    settings: ScreenSettings = DEFAULTS,
+    alert: bool = True,
+    strict: bool = False,
+) -> DataFrame:
+    """Run the end-of-day job on prices adjusted for splits and dividends, which distort breakouts.
+
+    It is ``daily_screen_run`` in every other respect. Its tables go to the subfolder ``adjusted``,
+    so both can run on one output folder.
+    """
+    screen = inputs.screen_default_list(spark, data_dir, settings, symbol_file, adjusted=True)
+    targets = inputs.default_targets(spark, data_dir) if alert else None
+    return _publish_run(screen, targets, f"{output_folder(spark, output_dir)}/adjusted", strict)
 
 
 def watchlist_screen_runs(
@@ -150,5 +156,26 @@ def read_dashboard(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]
     }
 
 
+def _publish_run(
+    screen: ListScreen, targets: DataFrame | None, folder: str, strict: bool
+) -> DataFrame:
+    run_date = screen.settings.run_date
+    winners = screen.winners.select(*RESULT_COLUMNS)
+    results = outputs.write_run(winners, f"{folder}/results", run_date)
+    status = outputs.write_run(screen.summary, f"{folder}/summaries", run_date).first().status
+    outputs.report(
+        screen.missing.select("symbol"),
+        outputs.run_folder(f"{folder}/missing_symbols", run_date),
+        "no usable history",
+    )
+    if targets is not None:
+        queue_alerts(screen, targets, folder)
+    else:
+        write_reports(screen, folder)
+    if status != "ok":
+        report_failure(f"the screen of {run_date} stopped with {status}", strict=strict)
+    return results
+
+
 def _dashboard(spark: SparkSession, output_dir: str) -> CommitLog:
     return CommitLog(spark, f"{output_dir}/dashboard")

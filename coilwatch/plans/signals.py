@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from coilwatch.operators import market, membership, signals
 from coilwatch.operators.bars import BAR_KEY, clean_bars
 from coilwatch.operators.gates import VERDICT
+from coilwatch.operators.portfolio import equity_curve
 from coilwatch.plans import inputs
-from coilwatch.session import output_folder
+from coilwatch.session import output_folder, stage
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources.stored import StoredTable
-from coilwatch.sources.tables import read_deliveries
+from coilwatch.sources.tables import BAR_VALUES, read_deliveries
 
 _SIGNAL_SCHEMA = (
     "ticker string, bar_date date, day_rank int, close_px double, volume double, "
@@ -96,6 +97,19 @@ def trailing_stop_exits(
     return signals.trailing_stops(inputs.judged_bars(spark, data_dir, settings), stop_ranges)
 
 
+def portfolio_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stop_ranges: float = signals.STOP_RANGES,
+    settings: ScreenSettings = DEFAULTS,
+) -> DataFrame:
+    """Follow an account that holds all signals in equal parts, day by day, beside the benchmark."""
+    bars = stage(inputs.bars(spark, data_dir).select(*BAR_KEY, *BAR_VALUES))
+    exits = stage(signals.trailing_stops(signals.judge_every_bar(bars, settings), stop_ranges))
+    return equity_curve(bars, exits, settings.benchmark)
+
+
 def signal_cooldown(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 """The end-of-day jobs: what they write, how they fail, and what a rerun does."""
 
+import gzip
 from dataclasses import replace
 from datetime import timedelta
 
@@ -84,6 +85,49 @@ def test_each_file_is_a_list_and_a_broken_one_stops_no_other(spark, market, tmp_
     assert runs.read_list_results(spark, output, "unknown").isEmpty()
 
 
+def test_a_list_that_cannot_be_read_whole_is_reported(spark, market, tmp_path, caplog):
+    folder = tmp_path / "lists"
+    folder.mkdir()
+    packed = gzip.compress("\n".join(["strong", *map(str, range(50_000))]).encode())
+    # Made up: an archive whose download broke off.
+    (folder / "cut.txt.gz").write_bytes(packed[: len(packed) // 2])
+    (folder / "packed.txt.gz").write_bytes(gzip.compress(b"# mine\r\nstrong\r\ndull"))
+    (folder / "_100% mine.txt").write_text("strong")
+    (folder / "empty.txt").touch()
+    summary = runs.run_summary(spark, market, symbol_folder=str(folder))
+    assert tuples(summary, "list_name", "status", "from_bundle", "universe_size") == [
+        ("_100% mine", "unreadable", None, 0),
+        ("cut", "unreadable", None, 0),
+        ("empty", "ok", True, 2),
+        ("main", "ok", True, 2),
+        ("packed", "ok", False, 2),
+    ]
+    assert "list_name=cut" in caplog.text
+
+
+def test_an_adjusted_run_sees_the_breakout_that_a_split_hides(spark, tmp_path, output):
+    series = markets.breakout_series("STRONG.NS")
+    for row in series[:-20]:
+        row.update({name: 2 * row[name] for name in ("open_px", "high_px", "low_px", "close_px")})
+    series[-20]["adj_close"] = series[-20]["close_px"]
+    stated_long_ago = markets.bar("STRONG.NS", RUN_DATE - timedelta(days=900), 50.0, adj_close=25.0)
+    bars = [*flat_series(markets.BENCHMARK), stated_long_ago, *series]
+    market = simple_market(tmp_path / "data", raw_bars=bars)
+    assert runs.daily_screen_run(spark, market, output_dir=output).isEmpty()
+    adjusted = runs.adjusted_screen_run(spark, market, output_dir=output)
+    assert tuples(adjusted, "symbol", "close_px", "resistance_50") == [("STRONG", 167.5, 165.0)]
+    assert spark.read.parquet(f"{output}/results").isEmpty()
+
+
+def test_a_delivery_at_the_very_start_of_a_run_belongs_to_it(spark, tmp_path):
+    start = at(RUN_DATE, 10, 30)
+    in_time, late = (markets.breakout_series(ticker) for ticker in ("STRONG.NS", "STEADY.NS"))
+    in_time[-1]["fetched_at"], late[-1]["fetched_at"] = start, start + timedelta(microseconds=1)
+    market = simple_market(tmp_path, raw_bars=flat_series(markets.BENCHMARK) + in_time + late)
+    found = tuples(schedule.scheduled_screen_runs(spark, market), "run_date", "winners")
+    assert found[-1] == (RUN_DATE, ["STRONG"])
+
+
 def test_the_dashboard_keeps_its_last_good_run(spark, market, tmp_path, output):
     assert runs.read_dashboard(spark, output) == {}
     assert runs.dashboard_refresh(spark, market, output_dir=output, settings=UNREACHABLE).isEmpty()
@@ -102,15 +146,15 @@ def test_charts_are_looked_up_by_ticker(spark, market, output):
 
 
 def test_a_failed_run_blocks_no_other_and_is_caught_up(spark, market, output, monkeypatch):
-    screen, attempted = past_runs.past_winners, []
+    screen, attempted = past_runs.screen_list, []
 
-    def failing_twice(deliveries, due, settings):
+    def failing_twice(deliveries, listed, due, settings):
         attempted.append([run.run_date for run in due])
         if len(attempted) <= 2:
             raise OSError("the disk is gone")
-        return screen(deliveries, due, settings)
+        return screen(deliveries, listed, due, settings)
 
-    monkeypatch.setattr(past_runs, "past_winners", failing_twice)
+    monkeypatch.setattr(past_runs, "screen_list", failing_twice)
     second_day = FIRST_DOWNLOAD + timedelta(days=1)
     stopped = schedule.scheduled_screen_runs(spark, market, output_dir=output, until=second_day)
     assert tuples(stopped, "run_date", "status") == [(FIRST_DOWNLOAD, "failed"), (second_day, "ok")]
@@ -134,7 +178,7 @@ def test_many_runs_in_one_pass_equal_single_runs(spark, tmp_path):
         for in_hindsight in (False, True)
     ]
     together = past_runs.past_winners(deliveries, every_run, settings)
-    for day, in_hindsight in (every_run[place] for place in (0, 1, 6, 77)):
+    for day, in_hindsight, _ in (every_run[place] for place in (0, 1, 6, 77)):
         known = F.lit(in_hindsight) | (F.col("fetched_at") <= at(day, 10, 30))
         alone = scorecard(deliveries.where(known), replace(settings, run_date=day)).where("passes")
         own = together.where((F.col("run_date") == day) & (F.col("in_hindsight") == in_hindsight))

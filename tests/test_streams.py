@@ -1,14 +1,17 @@
 """Streams give the same tables however they are cut, and wherever they are stopped."""
 
-from datetime import timedelta
+import os
+from datetime import date, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coilwatch.errors import RunFailedError
+from coilwatch.plans.alerts import alert_send, request_outbox
 from coilwatch.settings import ScreenSettings
 from coilwatch.sources.stored import StoredTable
-from coilwatch.streaming import chat, intraday, rescreen, tape
+from coilwatch.streaming import chat, intraday, on_demand, rescreen, runner, tape
 from tests import markets
 from tests.markets import RUN_DATE, at, rows_of, write_file
 from tests.support import assert_same, read_rows, run_sql, tuples
@@ -22,6 +25,7 @@ STREAMS = [
     (intraday.ResistanceCrosses, "stream_resistance_crosses", False),
     (chat.RunRequests, "stream_run_requests", False),
     (chat.CommandReplies, "bot_command_replies", False),
+    (on_demand.OnDemandRuns, "on_demand_screen_runs", False),
     (rescreen.Rescreen, "stream_rescreen", False),
 ]
 
@@ -57,6 +61,9 @@ def test_a_crash_within_a_portion_changes_nothing(
     expected = run_sql(statement, market)
     assert expected.num_rows
     assert_same(restart(), expected)
+    if "queued" in expected.column_names:
+        queued = request_outbox(spark, f"{tmp_path}/out").read()
+        assert queued.count() == sum(expected["queued"].to_pylist()) > 0
 
 
 def test_a_stopped_replay_goes_on_where_it_was(spark, market, tmp_path, monkeypatch):
@@ -124,3 +131,65 @@ def test_the_listener_answers_a_failed_screen_and_recovers(spark, tmp_path):
     assert tuples(ask(3), "update_id", "reply", "breakouts") == expected
     owed = listener.queue.read().join(listener.replies.read(), "report_id", "left")
     assert tuples(owed, "update_id") == [(2,)]
+
+
+def test_a_file_of_any_age_is_read(spark, tmp_path):
+    for number, days_old in enumerate([0, 400]):
+        # A chat message made up for the test.
+        message = rows_of("bot_messages", [(number, "7", at(RUN_DATE), "/run")])
+        path = tmp_path / "inbox" / f"{number}.parquet"
+        write_file(path, "bot_messages", message)
+        os.utime(path, (0, path.stat().st_mtime - days_old * 86_400))
+        found = chat.RunRequests(spark, "", f"{tmp_path}/out").follow(str(path.parent))
+    assert tuples(found, "update_id", "served_by") == [(0, 0), (1, 0)]
+
+
+def test_a_replay_takes_in_early_trades_and_added_rows_or_fails(spark, tmp_path):
+    def replay(*days):
+        ticks = rows_of("trade_ticks", [(1, "A", at(day, 0), 1.0, 1, at(day, 0)) for day in days])
+        data = markets.write_market(tmp_path, trade_ticks=ticks)
+        return tuples(tape.stream_daily_bars(spark, data, output_dir=f"{data}/out"), "bar_date")
+
+    days = [date(1969, 7, 20), date(1970, 1, 1)]
+    assert replay(*days) == [(day,) for day in days]
+    assert replay(*days, RUN_DATE) == [(day,) for day in (*days, RUN_DATE)]
+    with pytest.raises(RunFailedError, match="arrived before"):
+        replay(*days, RUN_DATE, date(2000, 1, 1))
+
+
+def test_a_table_can_be_cut_into_ten_thousand_portions(spark):
+    rows = spark.range(50_000).selectExpr("timestamp_seconds(id) as arrived")
+    cut = tuples(runner.in_portions(rows, "arrived", 10_000))
+    portions = [portion for _, portion in cut]
+    assert portions == sorted(portions)
+    assert len(set(portions)) == 10_000
+
+
+def test_each_request_sees_its_own_moment_and_its_report_gets_sent(spark, tmp_path):
+    data, output = tmp_path / "data", f"{tmp_path}/out"
+
+    def ask(*moments):
+        # Chat messages, like the token below, are made up for the test.
+        messages = [(int(moment.timestamp()), "7", moment, "/run") for moment in moments]
+        path = tmp_path / "inbox" / f"{len(moments)}.parquet"
+        write_file(path, "bot_messages", rows_of("bot_messages", messages))
+        return on_demand.OnDemandRuns(spark, str(data), output).follow(str(path.parent))
+
+    ask(at(date(2025, 1, 1)))
+    targets = [(1, "main", "made-up-token", "5, 6"), (2, "main", None, "8")]
+    markets.simple_market(data, alert_targets=rows_of("alert_targets", targets))
+    replies = ask(at(date(2025, 6, 1)), at(RUN_DATE, 9, 59, 59), at(RUN_DATE), at(RUN_DATE, 19))
+    assert [row[1:] for row in tuples(replies, "sent_at", "report_time", "reply", "queued")] == [
+        ("01 Jan 2025, 15:30 IST", "failed", 0),
+        ("01 Jun 2025, 15:30 IST", "no_data", 0),
+        ("30 Jun 2025, 15:29 IST", "no_breakouts", 0),
+        ("30 Jun 2025, 15:30 IST", "report", 2),
+        ("01 Jul 2025, 00:30 IST", "report", 2),
+    ]
+
+    def post(token, payload):
+        return 200 if "30 Jun 2025, 15:30 IST_\n\n🟢 *2 Breakout" in payload["text"] else 400
+
+    for expected in ([("5", "sent"), ("6", "sent")], []):
+        attempts = alert_send(spark, str(data), output_dir=output, post=post, connections=1)
+        assert tuples(attempts, "chat_id", "outcome") == expected
