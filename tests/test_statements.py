@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -14,15 +15,19 @@ JOBS = {name: job for name, job in catalog.jobs().items() if name in statements.
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_market, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, run side by side because small jobs leave most cores idle."""
-    folders = {"sample": sample_market, "awkward": awkward_market(tmp_path_factory.mktemp("data"))}
+    folders = {"awkward": awkward_market(tmp_path_factory.mktemp("data"))}
+    with suppress(pytest.skip.Exception):
+        folders["sample"] = request.getfixturevalue("sample_market")
 
     def compare(market: str, name: str) -> None:
         session = spark.newSession()
         if market == "awkward":
             session.conf.set(GROUP_ROWS_SETTING, "3")
-        assert_same(JOBS[name](session, folders[market]), run_sql(name, folders[market]))
+        expected = run_sql(name, folders[market])
+        assert expected.num_rows, "two empty results would prove nothing"
+        assert_same(JOBS[name](session, folders[market]), expected)
 
     cases = [
         (item.callspec.params["market"], item.callspec.params["name"])
@@ -30,11 +35,13 @@ def comparisons(request, spark, sample_market, tmp_path_factory) -> Iterator[dic
         if item.module is request.module
     ]
     with ThreadPoolExecutor(6) as pool:
-        yield {case: pool.submit(compare, *case) for case in cases}
+        yield {case: pool.submit(compare, *case) for case in cases if case[0] in folders}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("market", ["sample", "awkward"])
 def test_job_returns_what_its_statement_says(comparisons, market, name):
+    if (market, name) not in comparisons:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     comparisons[market, name].result()
