@@ -93,7 +93,7 @@ class PairTable:
 
 
 class Vocabulary:
-    """Byte strings by rank. It is read on the driver and travels to the tasks."""
+    """Byte strings by rank. It is read once and travels with the tasks."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):

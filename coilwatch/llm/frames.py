@@ -7,18 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coilwatch.operators.skew import group_rows, on_all_cores, spread_join
+from coilwatch.operators.skew import group_rows, on_all_cores, spread, spread_join
 from coilwatch.session import stage
+from coilwatch.sources import files
 
 DOCUMENT_KEY = ["id", "variant"]
 
 _LAST_ID = 2**63 - 1
+_SMALL_TABLE_BYTES = 128 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of documents, dealt out anew if it is too small to keep every core busy."""
+    docs = spark.read.parquet(path)
+    _, size, file_count = files.fingerprint(spark, path)
+    is_small = size < _SMALL_TABLE_BYTES and file_count < spark.sparkContext.defaultParallelism
+    return spread(docs, "doc_id") if is_small else docs
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table of a data folder, in enough parts to keep every core busy."""
-    return on_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    """The ``documents`` table of a data folder."""
+    return read_corpus(spark, f"{data_dir}/documents.parquet")
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the model to the ``quality`` in ``labels``; null labels are ignored.
 
-    The hashed features of at most ``sample_size`` labelled documents are brought to the driver.
+    The hashed features of at most ``sample_size`` labelled documents are collected for this.
     ``metadata`` are categorical columns of ``docs``, in which null is a category of its own.
     Without any label, the model scores everything 0.5.
     """

@@ -72,7 +72,7 @@ def learn_rules(
 ) -> list[Rule]:
     """Learn the ordered rules that reject the documents whose ``quality`` in ``labels`` is 0.
 
-    The measures of at most ``sample_size`` labelled documents are brought to the driver. Learning
+    The measures of at most ``sample_size`` labelled documents are collected for this. Learning
     ends at the first rule that catches under ``min_support`` poor documents or whose catch is less
     poor than ``min_precision``. Unless both labels occur there are no rules.
     """

@@ -96,8 +96,8 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 def calibrate(docs: DataFrame, false_discoveries: float) -> Limits:
     """The highest grade of regularity that counts as random, by encoding and band.
 
-    Every distinct candidate of the corpus counts once. Only one row per encoding and band reaches
-    the driver. A band in which no limit keeps to ``false_discoveries`` gets none.
+    Every distinct candidate of the corpus counts once. Only one row per encoding and band is
+    collected. A band in which no limit keeps to ``false_discoveries`` gets none.
     """
     trials = (
         docs.select(F.inline(batches.over_texts(_trials, _TRIALS, "text")))

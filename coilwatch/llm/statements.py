@@ -1,4 +1,4 @@
-"""Plain SQL that states what two of the jobs return, for checking them with DuckDB on small data."""
+"""Plain SQL that states what two of the jobs return, to check them with DuckDB on small data."""
 
 REPEATED_PASSAGES = r"""
 WITH split AS (

@@ -52,8 +52,8 @@ def write_token_files(
     """Tokenize ``docs`` into one file per range of ids in ``folder``, and return the manifest.
 
     The folder must be new and reachable by all executors through Arrow. The tokenizer is a JSON
-    file of the ``tokenizers`` library, read on the driver. No special tokens are added, and their
-    spelling in a text is ordinary text.
+    file of the ``tokenizers`` library, which executors need not see. No special tokens are added,
+    and their spelling in a text is ordinary text.
 
     A null or empty text gives just the end id. A null ``doc_id`` comes last, texts under one id are
     ordered by a hash, and repeated rows are written again. Other columns are ignored.

@@ -15,7 +15,7 @@ TEXTS = st.lists(st.text(alphabet="ab\x00é \n\t\x1c", max_size=40), min_size=2,
 @given(TEXTS)
 def test_words_and_their_hashes_follow_the_word_pattern(texts):
     words = batches.Words.of(pa.array(texts)[1:])
-    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    found = [bytes(words.data[start:end]).decode() for start, end in zip(words.starts, words.ends)]
     assert found == [word for text in texts[1:] for word in plain.words(text)]
     assert words.counts.tolist() == [len(plain.words(text)) for text in texts[1:]]
     hashes = words.hashes().tolist()

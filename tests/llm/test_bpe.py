@@ -41,7 +41,7 @@ def test_ties_and_tokens_that_no_merge_reaches_agree_at_every_length(seed):
 
 
 def test_odd_long_and_repeated_texts_make_the_round_trip(spark, vocabulary):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 200_000), prose(2, 4_000).replace(" ", ""), "a" * 9_000]
+    texts = [*ODD_TEXTS * 2, prose(1, 200_000), prose(2, 4_000).replace(" ", ""), "a" * 9_000]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]), "ids")
     result = docs.withColumn("ids", bpe.encode("text", vocabulary))
     rows = result.withColumn("decoded", bpe.decode("ids", vocabulary)).collect()

@@ -12,8 +12,8 @@ def fingerprints(spark, *texts) -> list[bytes]:
 
 
 def test_order_and_blank_lines_do_not_matter_but_copies_and_spelling_do(spark):
-    same = ["one a\ntwo\nthree", "three\n\none a\ntwo\n", "one a\ntwo\nthree"]
-    others = ["one a\ntwo\ntwo\nthree", "one  a\ntwo\nthree", "a one\ntwo\nthree", "one a two three"]
+    same = ["a b\nc\nd", "d\n\na b\nc\n", "a b\nc\nd"]
+    others = ["a b\nc\nc\nd", "a  b\nc\nd", "b a\nc\nd", "a b c d"]
     found = fingerprints(spark, *same, *others)
     assert len(set(found[:3])) == 1
     assert len(set(found)) == 1 + len(others)

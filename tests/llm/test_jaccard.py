@@ -72,9 +72,8 @@ def test_every_link_between_different_sets_is_listed_once(cramped_spark, texts):
     wanted = plain.links({doc_id: texts[doc_id] for doc_id in names.values()}, 5, 0.8)
     assert len(wanted) > 100
     assert sorted(pairs.collect()) == [(*pair, index) for pair, index in sorted(wanted.items())]
-    assert dict(members.collect()) == {
-        doc_id: names[plain.shingles(text, 5)] for doc_id, text in texts.items() if plain.words(text)
-    }
+    sets = {doc_id: plain.shingles(text, 5) for doc_id, text in texts.items()}
+    assert dict(members.collect()) == {doc_id: names[own] for doc_id, own in sets.items() if own}
 
 
 def test_one_row_stays_of_ties_repeated_rows_and_very_long_copies(spark):

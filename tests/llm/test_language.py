@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 from coilwatch.llm.language import identify_languages, learn_profiles
 from tests.llm.corpora import ODD_TEXTS, assert_carried, frame, prose, with_clashing_columns
 
@@ -57,7 +55,8 @@ def test_short_unseen_texts_are_recognised_whatever_their_other_columns_say(spar
 
 def test_of_equally_near_languages_the_first_wins(spark):
     docs = frame(spark, [("same words", "b"), ("same words", "a")], SCHEMA)
-    assert {row[2:] for row in identify_languages(docs, learn_profiles(docs)).collect()} == {("a", 1)}
+    rows = identify_languages(docs, learn_profiles(docs)).collect()
+    assert {row[2:] for row in rows} == {("a", 1)}
 
 
 def test_without_training_rows_every_text_is_undetermined(spark):

@@ -46,8 +46,8 @@ def test_unseen_documents_are_judged_right(spark, model):
 
 
 def test_an_interaction_of_words_and_metadata_is_learned(spark):
-    rows = [(n, ("up", "down")[n % 2], n % 2 ^ n // 2 % 2, ("a", None)[n // 2 % 2]) for n in range(200)]
-    docs = frame(spark, rows, f"{SCHEMA}, site string")
+    kinds = [("up", 0, "a"), ("down", 1, "a"), ("up", 1, None), ("down", 0, None)]
+    docs = frame(spark, [(n, *kinds[n % 4]) for n in range(200)], f"{SCHEMA}, site string")
     scored = score_quality(docs, train_quality_model(docs, docs, metadata=["site"])).collect()
     assert all(row.predicted == row.quality for row in scored)
 

@@ -35,7 +35,7 @@ def test_copies_shared_passages_and_loops_among_odd_and_long_texts(spark):
 
 
 @pytest.mark.parametrize("min_words", [1, 9])
-def test_an_anchor_whose_first_occurrence_has_other_flanks_loses_nothing(splitting_spark, min_words):
+def test_nothing_is_lost_where_the_first_seed_has_other_flanks(splitting_spark, min_words):
     chance = random.Random(min_words)
     texts = {n: " ".join(chance.choices("abc", k=chance.randint(0, 80))) for n in range(80)}
     assert_like_brute_force(splitting_spark, texts, min_words)

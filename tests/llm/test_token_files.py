@@ -11,7 +11,9 @@ from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing_columns
 
 
-@pytest.mark.parametrize(("name", "digits"), [(TOKENIZER_FILE, 1_200_000), ("word_bpe_49k.json", 9)])
+@pytest.mark.parametrize(
+    ("name", "digits"), [(TOKENIZER_FILE, 1_200_000), ("word_bpe_49k.json", 9)]
+)
 def test_documents_come_back_in_order_also_across_batches(spark, tmp_path, name, digits):
     texts = [*ODD_TEXTS, " 1" * digits, *(prose(n, n) for n in range(60))]
     rows = [*enumerate(texts, -5), (10**15, "twice"), (10**15, "twice"), (None, "last")]
