@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilwatch.llm import bpe
-from coilwatch.llm.frames import stow, tokenizer_file, unstow
+from coilwatch.llm.frames import read_corpus, stow, tokenizer_file, unstow
 from coilwatch.llm.jaccard import drop_near_duplicates
 from coilwatch.llm.jobs import RANK_FILE, standard_mix
 from coilwatch.llm.language import identify_languages, learn_profiles
 from coilwatch.llm.parity import Similarity
 from coilwatch.llm.secret_scan import redact_secrets
-from coilwatch.operators.skew import on_all_cores
 from coilwatch.session import build_session, output_folder
 
 MIN_LANGUAGE_SCORE = 0.2
@@ -70,11 +69,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, writing each result as Parquet."""
     folder = output_folder(spark, output_dir)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    path = f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        stage(spark, on_all_cores(docs, "doc_id"), sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        docs, path = read_corpus(spark, path), f"{folder}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 if __name__ == "__main__":
