@@ -4,8 +4,8 @@
 2. Each set lists some blocks of its sketch, of which similar sets must share several (``parity``).
    Most sets share too few with anyone and are done; only the others fetch their text.
 3. These suspects are dealt into cells of bounded size, near copies mostly into the same one.
-4. The join on equal blocks sends a set to a meeting with each cell that has such a block. A meeting
-   is one task over at most two cells. It compares sketches and verifies the close pairs.
+4. A join on equal blocks tells which cells must meet. A meeting is one task over at most two cells.
+   It compares sketches by their Hamming distance and verifies the close pairs.
 
 Candidate pairs never become rows. To find groups, each cell first meets by itself; after that, only
 sets that are not yet connected meet, so a large group of near copies costs linear work.
@@ -75,8 +75,8 @@ def similar_pairs(
     """
     members, sets = _fold_copies(docs, similarity)
     suspects, texts = _suspects(docs, sets, similarity)
-    probes = _probes(store(_in_cells(suspects)).withColumn("group", F.col("set_no")))
-    links = _meet(_seats_across(probes), texts, similarity, spanning=False)
+    apart = suspects.withColumns({"group": F.col("set_no"), "cell": F.col("set_no")})
+    links = _meet(_seats_across(apart), texts, similarity, spanning=False)
     for end in ("low", "high"):
         names = sets.select(F.col("set_no").alias(end), F.col("first").alias(f"first_{end}"))
         links = spread_join(store(links), names, [end])
@@ -96,13 +96,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     suspects = store(_in_cells(suspects))
     groups = connect(_meet(_seats_at_home(suspects), texts, similarity, spanning=True))
 
-    # Sets that found no link at home move together, so that the others have few cells to meet.
-    labelled = store(suspects.join(groups.toDF("set_no", "group"), "set_no", "left"))
-    labelled = labelled.withColumn("first_cell", F.col("cell"))
-    strays = labelled.where("group is null").withColumn("group", F.col("set_no"))
-    strays = _in_cells(strays.withColumn("home", F.xxhash64("home")))
-    probes = store(_probes(labelled.where("group is not null").unionByName(strays)))
-    seats = store(_seats_across(probes, met_in="first_cell"))
+    labelled = suspects.join(groups.toDF("set_no", "group"), "set_no", "left")
+    seats = store(_seats_across(store(labelled.withColumn("group", F.coalesce("group", "set_no")))))
     if not seats.isEmpty():
         links = _meet(seats, texts, similarity, spanning=True)
         groups = connect(links.select("low", "high").union(groups))
@@ -220,43 +215,46 @@ def _in_cells(suspects: DataFrame) -> DataFrame:
     return rows.withColumn("cell", cell).drop("group_size", "cells")
 
 
-def _probes(suspects: DataFrame) -> DataFrame:
-    rows = suspects.withColumn("block", F.explode("probes"))
-    return rows.drop("probes", "n_shingles", "home", "host")
-
-
 def _seats_at_home(suspects: DataFrame) -> DataFrame:
     """A meeting for every cell. The host joins all cells of its home and so connects them."""
     guests = F.explode(F.array("set_no", "host")).alias("set_no")
     return suspects.select(guests, "cell", F.col("cell").alias("other_cell")).distinct()
 
 
-def _seats_across(probes: DataFrame, met_in: str = "set_no") -> DataFrame:
-    """Seat each set with every cell in which a set of another ``group`` shares one of its probes.
+def _seats_across(suspects: DataFrame) -> DataFrame:
+    """A meeting for every two cells in which sets of different ``group`` share a probe.
 
-    A block whose sets all agree in ``met_in`` needs no meeting. Elsewhere the sets of its largest
-    group are joined only with the cells that hold an outsider, and outsiders with all cells.
+    The sets that have such a probe move into new cells around the largest group that they share one
+    with, its members apart from the others, so a block has few cells. Through a block, the cells of
+    its main group meet only those that hold an outsider.
     """
-    ends = F.min(met_in).alias("least"), F.max(met_in).alias("greatest")
-    open_blocks = store(
+    probes = suspects.withColumn("block", F.explode("probes")).drop("probes", "home", "host")
+    outsider = (F.col("group") != F.col("main.group")).alias("outsider")
+    unsettled = store(
+        spread_join(probes, _open_blocks(probes), ["block"])
+        .groupBy("set_no", "n_shingles", "group")
+        .agg(F.max("main").alias("main"), F.collect_list(F.struct("block", outsider)).alias("open"))
+        .withColumn("home", F.xxhash64("main.group", outsider))
+    )
+    members = store(_in_cells(unsettled).select("set_no", "cell", "open"))
+    listed = store(members.select("cell", F.inline("open")).distinct())
+    welcomes = F.explode(F.array(F.lit(True), ~F.col("outsider"))).alias("outsider")
+    others = listed.select("block", welcomes, F.col("cell").alias("other_cell")).distinct()
+    meetings = spread_join(listed, others, ["block", "outsider"]).select("cell", "other_cell")
+    return members.select("set_no", "cell").join(meetings.distinct(), "cell")
+
+
+def _open_blocks(probes: DataFrame) -> DataFrame:
+    """The blocks whose sets lie in neither one ``group`` nor one ``cell``, and their main group."""
+    ends = F.min("cell").alias("least"), F.max("cell").alias("greatest")
+    is_open = (F.count("*") > 1) & (F.min("least") < F.max("greatest"))
+    return store(
         probes.groupBy("block", "group")
         .agg(F.count("*").alias("sets"), *ends)
         .groupBy("block")
-        .agg(
-            F.max(F.struct("sets", "group"))["group"].alias("main_group"),
-            ((F.count("*") > 1) & (F.min("least") < F.max("greatest"))).alias("is_open"),
-        )
+        .agg(F.max(F.struct("sets", "group")).alias("main"), is_open.alias("is_open"))
         .where("is_open")
     )
-    probes = store(
-        spread_join(probes, open_blocks, ["block"]).select(
-            "block", "set_no", "cell", (F.col("group") != F.col("main_group")).alias("outsider")
-        )
-    )
-    welcomes = F.explode(F.array(F.lit(True), ~F.col("outsider"))).alias("outsider")
-    cells = probes.select("block", welcomes, F.col("cell").alias("other_cell")).distinct()
-    seats = spread_join(probes, cells, ["block", "outsider"])
-    return seats.select("set_no", "cell", "other_cell").distinct()
 
 
 def _meet(seats: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
