@@ -9,7 +9,7 @@ The first lanes come from SHAKE-128 and decide equality; there are enough of the
 not against an attacker. The others are a count sketch of the paragraph's word sequences, from
 which ``likeness`` tells how much two texts share even where no whole paragraph agrees.
 
-All functions are column expressions that work row by row, without a shuffle.
+Everything here works row by row, without a shuffle.
 """
 
 from hashlib import shake_128
@@ -17,7 +17,7 @@ from hashlib import shake_128
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coilwatch.llm import batches
@@ -30,6 +30,17 @@ _LANES = IDENTITY_LANES + SKETCH_LANES
 _SKETCH_WORDS = 4
 
 
+def compare_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``, and compare it with the text columns ``others``.
+
+    Each of those gives ``NAME_fingerprint`` and its ``likeness`` as ``near_NAME``. Null texts count
+    as empty, equal texts get equal fingerprints, and ``doc_id`` plays no part.
+    """
+    theirs = {f"{name}_fingerprint": fingerprint(name) for name in others}
+    near = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others}
+    return docs.withColumns({"fingerprint": fingerprint("text")} | theirs).withColumns(near)
+
+
 def fingerprint(text: Column | str) -> Column:
     """The 512-byte fingerprint of a whole text; all zeros if it is null or has no paragraph."""
     return batches.over_texts(lambda texts: _packed(_summed_paragraphs(texts)), "binary", text)

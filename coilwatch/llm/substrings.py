@@ -2,7 +2,7 @@
 
 1. Every window of ``min_words`` words picks as its anchor the shorter run of words with the least
    hash (winnowing; Schleimer and others, 2003). Equal windows pick the same anchor, and
-   neighbouring windows mostly share theirs, so about one word in seven gives a row.
+   neighbouring windows mostly share theirs, so only a small share of the words gives a row.
 2. Anchors that occur more than once are the seeds. Only they fetch the words on their flanks.
 3. Each seed is joined with the first occurrence of its anchor, and the match is extended word by
    word in both directions.
@@ -239,9 +239,9 @@ def _least_places(values: np.ndarray, width: int) -> np.ndarray:
 def _excerpts(words: Words, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
     """The text of ``counts`` words from each of ``firsts`` on."""
     starts = words.starts.take(firsts, mode="clip")
-    lengths = np.where(counts > 0, words.ends[firsts + counts - 1] - starts, 0)
-    data = words.data[batches.ranges(starts, lengths)]
-    return batches.byte_strings(data, batches.offsets_of(lengths)).cast(pa.string())
+    ends = np.where(counts > 0, words.ends[firsts + counts - 1], starts)
+    text = words.data.tobytes()
+    return pa.array([text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.string())
 
 
 def _cut(texts: pa.Array, repeats: pa.Array) -> pa.StructArray:

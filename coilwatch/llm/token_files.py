@@ -106,10 +106,11 @@ class TokenFile:
         self._reader = pa.ipc.open_file(source)
         self._batch_rows = int(self._reader.schema.metadata[b"batch_rows"])
         self.sequence_length = self._reader.schema.field("input_ids").type.list_size
+        last = self._reader.num_record_batches - 1
+        self._sequences = last * self._batch_rows + len(self._reader.get_batch(last))
 
     def __len__(self) -> int:
-        last = self._reader.num_record_batches - 1
-        return last * self._batch_rows + len(self._reader.get_batch(last))
+        return self._sequences
 
     def __getitem__(self, sequence: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """The ids and the bit mask of a sequence, both as views of the file."""

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from coilwatch.llm.fingerprints import delete_paragraphs, fingerprint, insert_paragraphs, likeness
+from coilwatch.llm.fingerprints import (
+    compare_texts,
+    delete_paragraphs,
+    fingerprint,
+    insert_paragraphs,
+    likeness,
+)
 from tests.llm.corpora import ODD_TEXTS, assert_carried, frame, prose, with_clashing_columns
 
 
@@ -49,8 +55,11 @@ def test_likeness_estimates_the_share_of_common_words(spark):
     assert found[1:4] == pytest.approx([0.8, 0.5, 0], abs=0.12)
 
 
-def test_other_columns_and_empty_tables_do_no_harm(spark):
-    docs = with_clashing_columns(frame(spark, [(None, "a")]), "fingerprint")
-    result = docs.withColumn("fingerprint", fingerprint("text"))
-    assert_carried(result, result.collect())
-    assert fingerprints(spark) == []
+def test_repeated_rows_other_columns_and_empty_tables_do_no_harm(spark):
+    docs = frame(spark, [(None, "a", "a")] * 2, "doc_id long, text string, other string")
+    result = compare_texts(with_clashing_columns(docs, "fingerprint", "near_other"), "other")
+    rows = result.collect()
+    assert_carried(result, rows)
+    assert rows[0] == rows[1]
+    assert (rows[0].fingerprint, rows[0].near_other) == (rows[0].other_fingerprint, 1)
+    assert compare_texts(frame(spark, [])).collect() == []
