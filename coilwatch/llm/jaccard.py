@@ -41,6 +41,8 @@ DEFAULT_CELL_SETS = 1_000
 
 # A longer set takes the room of several in its cell.
 _SHINGLES_PER_SEAT = 1_000
+# Copies and hot blocks are recognised within this much text at a time.
+_LANE_BYTES = 4 << 20
 _DIGEST = ["digest", "digest_rest"]
 _SUMMARY = "digest long, digest_rest long, n_shingles long, common_blocks long"
 _LINKS = "low long, high long, similarity double"
@@ -190,7 +192,8 @@ def _shared_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _list_blocks(
     similarity: Similarity, parts: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in parts:
+    shares = (whole[part] for whole in parts for part in batches.chunks(whole["text"], _LANE_BYTES))
+    for batch in shares:
         seen, found = set(), []
         for part in batches.chunks(batch["text"]):
             sets = similarity.sets(batch["text"][part])

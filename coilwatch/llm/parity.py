@@ -68,20 +68,9 @@ class Similarity:
 
     def sets(self, texts: pa.Array) -> ShingleSets:
         """The shingles of each text, with A to Z in lower case. A short text is one shingle."""
-        data, bounds = batches.text_bytes(texts)
-        lowered = data | (data - ord("A") < 26).view(np.uint8) << 5
-        words = Words.of(batches.byte_strings(lowered, bounds))
-        counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
-        complete = batches.ranges(words.offsets[1:] - counts, counts)
-        shingles = batches.trailing_hashes(words, self.shingle_words)[complete]
-
-        offsets = batches.offsets_of(counts)
-        for start, end in pairwise(offsets.tolist()):
-            shingles[start:end].sort()
-        is_new = np.ones(len(shingles) + 1, bool)
-        is_new[1:-1] = shingles[1:] != shingles[:-1]
-        is_new[offsets] = True
-        return ShingleSets(shingles[is_new[:-1]], batches.offsets_of(is_new)[offsets])
+        parts = [self._sets_of_chunk(texts[part]) for part in batches.chunks(texts)]
+        offsets = batches.offsets_of(np.concatenate([part.sizes for part in parts]))
+        return ShingleSets(np.concatenate([part.shingles for part in parts]), offsets)
 
     def allowed_difference(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The greatest symmetric difference at which sets of these sizes are similar."""
@@ -148,6 +137,22 @@ class Similarity:
                         others, allowed = others[apart], allowed[apart]
         return links
 
+    def _sets_of_chunk(self, texts: pa.Array) -> ShingleSets:
+        data, bounds = batches.text_bytes(texts)
+        lowered = data | (data - ord("A") < 26).view(np.uint8) << 5
+        words = Words.of(batches.byte_strings(lowered, bounds))
+        counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
+        complete = batches.ranges(words.offsets[1:] - counts, counts)
+        shingles = batches.trailing_hashes(words, self.shingle_words)[complete]
+
+        offsets = batches.offsets_of(counts)
+        for start, end in pairwise(offsets.tolist()):
+            shingles[start:end].sort()
+        is_new = np.ones(len(shingles) + 1, bool)
+        is_new[1:-1] = shingles[1:] != shingles[:-1]
+        is_new[offsets] = True
+        return ShingleSets(shingles[is_new[:-1]], batches.offsets_of(is_new)[offsets])
+
     def _ratio(self) -> tuple[int, int]:
         return Fraction(f"{self.threshold:.6f}").as_integer_ratio()
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilwatch.llm import batches, randomness
-from coilwatch.llm.frames import with_fields
+from coilwatch.llm.frames import stow, unstow, with_fields
 
 # Known shapes of secrets: the pattern, the group that is measured, and its least length.
 BASE_RULES = {
@@ -72,25 +72,29 @@ def scan_secrets(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
     limits = calibrate(docs, false_discoveries)
 
     def findings(texts: pa.Array) -> pa.Array:
-        found = [[span._asdict() for span in find_spans(text, limits)] for text in _suspects(texts)]
-        span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-        return batches.records(secrets=pa.array(found, pa.list_(span)))
+        found = [find_spans(text, limits) for text in _suspects(texts)]
+        return batches.records(secrets=_span_lists(found))
 
     return with_fields(docs, batches.over_texts(findings, _FINDINGS, "text"), _FINDINGS)
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mask: str = "[SECRET]", false_discoveries: float = 0.01
+) -> DataFrame:
     """Scan as ``scan_secrets`` does, and replace the spans in ``text`` by ``mask``.
 
     Overlapping spans get one mask. Texts without a finding, null ones too, stay as they are.
     """
+    limits, schema = calibrate(docs, false_discoveries), f"{_FINDINGS}, masked string"
 
-    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([_masked(*pair, mask) if pair[1] else None for pair in pairs], pa.string())
+    def redactions(texts: pa.Array) -> pa.Array:
+        suspects = _suspects(texts)
+        found = [find_spans(text, limits) for text in suspects]
+        masked = [_masked(*pair, mask) if pair[1] else None for pair in zip(suspects, found)]
+        return batches.records(secrets=_span_lists(found), masked=pa.array(masked, pa.string()))
 
-    changed = batches.over_texts(masked, "string", "text", "secrets")
-    return scan_secrets(docs).withColumn("text", F.coalesce(changed, "text"))
+    rows = with_fields(stow(docs, "text"), batches.over_texts(redactions, schema, "text"), schema)
+    return unstow(rows.withColumn("text", F.coalesce("masked", "text")), docs, "text", "secrets")
 
 
 def calibrate(docs: DataFrame, false_discoveries: float) -> Limits:
@@ -187,10 +191,15 @@ def _decoy_grades(text: str, encoding: str, length: int) -> list[int]:
     return _grades(values[starts[:, None] + np.arange(length)], encoding)
 
 
-def _masked(text: str, spans: list[dict], mask: str) -> str:
+def _span_lists(found: list[list[Span]]) -> pa.Array:
+    span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    return pa.array(found, pa.list_(span))
+
+
+def _masked(text: str, spans: list[Span], mask: str) -> str:
     parts, reached = [], 0
-    for span in spans:
-        if span["start"] >= reached:
-            parts += [text[reached : span["start"]], mask]
-        reached = max(reached, span["end"])
+    for _, start, end in spans:
+        if start >= reached:
+            parts += [text[reached:start], mask]
+        reached = max(reached, end)
     return "".join([*parts, text[reached:]])
