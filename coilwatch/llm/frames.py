@@ -51,10 +51,10 @@ def document_key() -> list[Column]:
     """The columns of ``DOCUMENT_KEY``, which tell documents apart and put them in order.
 
     A null ``doc_id`` sorts last. Different texts under one id are different documents, ordered by
-    a hash; rows that agree in both are one document.
+    a 64-bit hash; rows that agree in both are one document.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    return [doc_id.alias("id"), F.hash("text").alias("variant")]
+    return [doc_id.alias("id"), F.xxhash64("text").alias("variant")]
 
 
 def with_fields(docs: DataFrame, record: Column, schema: str) -> DataFrame:

@@ -35,7 +35,7 @@ from coilwatch.llm.frames import (
 )
 
 _PLACE = [*DOCUMENT_KEY, "start"]
-_ANCHORS = "id long, variant int, start int, anchor long, lane int"
+_ANCHORS = "id long, variant long, start int, anchor long, lane int"
 _FLANKED = f"{_ANCHORS}, is_first boolean, n_before int, n_after int, before string, after string"
 _REMAINDER = "kept_text string, n_words long, n_removed long"
 
