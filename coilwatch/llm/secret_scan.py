@@ -1,12 +1,14 @@
 """Finding and redacting credentials, by known patterns and by how random a token looks.
 
-Every long run of key characters is a candidate. Its encoding is inferred, and a battery of tests
-gives it a regularity. Short strings pass such tests by luck, and a corpus holds very many long
-words, so a fixed limit would not do. Instead each candidate brings decoys: strings of its length
-and alphabet cut from the ordinary words of its own text. For each encoding and band of lengths,
-the limit is the highest at which the decoys that pass, scaled to the number of candidates, stay
-within the allowed share of the candidates that pass (Benjamini and Hochberg, 1995; Elias and Gygi,
-2007).
+Every long run of key characters is a candidate, and so is each long part of it between separators,
+since keys also stand in paths and names. A candidate's encoding is inferred, and a battery of tests
+gives it a regularity.
+
+Short strings pass such tests by luck, and a corpus holds very many long words, so a fixed limit
+would not do. Instead each candidate brings decoys: strings of its length and alphabet cut from the
+ordinary words of its own text. For each encoding and band of lengths, the limit is the highest at
+which the decoys that pass, scaled to the number of candidates, stay within the allowed share of the
+candidates that pass (Benjamini and Hochberg, 1995; Elias and Gygi, 2007).
 """
 
 import re
@@ -40,6 +42,7 @@ KINDS = (*BASE_RULES, "random")
 LENGTH_BANDS = (20, 24, 32, 48, 64, 128)
 
 _CANDIDATE = rf"([A-Za-z0-9+/_-]{{{LENGTH_BANDS[0]},}})={{0,2}}"
+_PART = re.compile(rf"([A-Za-z0-9]{{{LENGTH_BANDS[0]},}})={{0,2}}")
 _ANY_FINDING = "|".join([_CANDIDATE, *(pattern for pattern, _, _ in BASE_RULES.values())])
 _DECOYS = 32
 _GRADES_PER_UNIT = 8
@@ -64,8 +67,8 @@ def scan_secrets(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
     """Add ``secrets``, the spans found in each text, ordered by start and then as in ``KINDS``.
 
     A base span is a whole match of its rule; spans of different kinds may overlap. A ``random``
-    span is a candidate within the limit of its band that the base spans do not cover. About the
-    share ``false_discoveries`` of the distinct tokens within a limit may be ordinary words.
+    span is a candidate within the limit of its band that no other spans cover. About the share
+    ``false_discoveries`` of the distinct tokens within a limit may be ordinary words.
 
     A null or empty text has no spans. Repeated rows get the same spans and do not move the limits.
     """
@@ -137,11 +140,11 @@ def find_spans(text: str, limits: Limits) -> list[Span]:
     known = bytearray(len(text))
     for _, start, end in spans:
         known[start:end] = b"\1" * (end - start)
-    spans += [
-        Span("random", *match.span())
-        for match, encoding, band, grade in _candidates(text)
-        if grade <= limits.get((encoding, band), -1) and 0 in known[slice(*match.span(1))]
-    ]
+    for match, encoding, band, grade in _candidates(text):
+        start, end = match.span(1)
+        if grade <= limits.get((encoding, band), -1) and 0 in known[start:end]:
+            known[start:end] = b"\1" * (end - start)
+            spans.append(Span("random", *match.span()))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
@@ -150,9 +153,17 @@ def _suspects(texts: pa.Array) -> list[str]:
     return pc.if_else(pc.match_substring_regex(texts, _ANY_FINDING), texts, "").to_pylist()
 
 
+def _runs_and_parts(text: str) -> Iterator[re.Match]:
+    """Each long run of key characters, followed by its long parts if it has separators."""
+    for run in re.finditer(_CANDIDATE, text):
+        yield run
+        if not run[1].isalnum():
+            yield from _PART.finditer(text, *run.span())
+
+
 def _candidates(text: str) -> Iterator[tuple[re.Match, str, int, int]]:
     """Each candidate with its encoding, its band of lengths and its grade."""
-    for match in re.finditer(_CANDIDATE, text):
+    for match in _runs_and_parts(text):
         # The capital that starts a sentence does not make a word's alphabet any larger.
         token = match[1].lower() if match[1].istitle() and match[1].isalpha() else match[1]
         if not token.isdigit() and (encoding := randomness.infer_encoding(token)):

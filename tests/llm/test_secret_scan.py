@@ -46,6 +46,16 @@ def test_random_keys_are_found_among_many_long_words(spark):
     assert not any(found[n] for n in tokens.keys() - keys.keys())
 
 
+def test_a_key_is_found_inside_a_path_or_a_name(spark):
+    leads = ["https://example.org/hooks/team-chat/", "production_service_account_credentials_" * 3]
+    keys = {n: random_key(n, "base62", 24 + n % 16) for n in range(60)}
+    texts = {n: f"{leads[n % 2]}{key} {prose(n, 150)}" for n, key in keys.items()}
+    texts |= {-n: f"{leads[n % 2]}{prose(n, 9).replace(' ', '')} {prose(n, 150)}" for n in (1, 2)}
+    masked = {row.doc_id: row.text for row in redact_secrets(frame(spark, texts), "#").collect()}
+    assert sum(masked[n] == texts[n].replace(key, "#") for n, key in keys.items()) >= 57
+    assert all(masked[n] == texts[n] for n in (-1, -2))
+
+
 def test_copies_of_a_text_do_not_move_the_limits(spark):
     rows = [(n, f"{random_key(n, 'base36', 22)} {prose(n, 80)}") for n in range(20)]
     limits = calibrate(frame(spark, rows), 0.01)
