@@ -16,7 +16,7 @@ from coilwatch.llm.quality_model import score_quality, train_quality_model
 from coilwatch.llm.quality_rules import apply_rules, learn_rules
 from coilwatch.llm.secret_scan import BASE_RULES, scan_secrets
 from coilwatch.llm.substrings import remove_repeats
-from coilwatch.llm.token_files import read_token_files, write_token_files
+from coilwatch.llm.token_files import read_token_files, shards_for, write_token_files
 from coilwatch.session import output_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -102,7 +102,8 @@ def token_file_round_trip(
     """Write all texts as token files to ``tokens``, and read every document back from them."""
     folder = f"{output_folder(spark, output_dir)}/tokens"
     tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
-    write_token_files(read_documents(spark, data_dir), folder, tokenizer, end_id)
+    shards = shards_for(spark, f"{data_dir}/documents.parquet")
+    write_token_files(read_documents(spark, data_dir), folder, tokenizer, end_id, shards=shards)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

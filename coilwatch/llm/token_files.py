@@ -15,13 +15,16 @@ a file that nobody reads.
 import json
 import os
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,6 +37,8 @@ from coilwatch.llm.frames import DOCUMENT_KEY, document_key, store, whole_text
 from coilwatch.operators.skew import spread, task_count
 from coilwatch.sources import files
 
+SHARD_BYTES = 256 << 20
+
 _MANIFEST = "manifest.parquet"
 _FILES = "shard long, file string, documents long, sequences long, tokens long"
 _BATCH_TOKENS = 1 << 20
@@ -48,9 +53,12 @@ def write_token_files(
     end_id: int,
     sequence_length: int = 2048,
     pad_id: int = 0,
+    shards: int | None = None,
 ) -> DataFrame:
     """Tokenize ``docs`` into one file per range of ids in ``folder``, and return the manifest.
 
+    There are at most ``shards`` ranges, by default one per shuffle partition; see ``shards_for``.
+
     The folder must be new and reachable by all executors through Arrow. The tokenizer is a JSON
     file of the ``tokenizers`` library, which executors need not see. No special tokens are added,
     and their spelling in a text is ordinary text.
@@ -66,7 +74,7 @@ def write_token_files(
     writer = _ShardWriter(files.uri(spark, folder), definition, end_id, sequence_length, pad_id)
     written = store(
         docs.select("doc_id", *document_key(), whole_text().alias("text"))
-        .repartitionByRange(task_count(spark), *DOCUMENT_KEY)
+        .repartitionByRange(shards or task_count(spark), *DOCUMENT_KEY)
         .sortWithinPartitions(*DOCUMENT_KEY)
         .select(F.col("doc_id").cast("bigint"), "text")
         .mapInArrow(writer.write, _FILES)
@@ -81,6 +89,11 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/{_MANIFEST}")
 
 
+def shards_for(spark: SparkSession, table: str, shard_bytes: int = SHARD_BYTES) -> int:
+    """Enough shards for a stored table that a file, and what a lost task wastes, stays bounded."""
+    return max(task_count(spark), -(-files.fingerprint(spark, table).size // shard_bytes))
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the documents back: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids``.
 
@@ -96,6 +109,26 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
+class TokenSequences:
+    """Random access to the sequences of all files that the manifest of a folder lists, in order."""
+
+    def __init__(self, uri: str, open_files: int = 256) -> None:
+        system, path = fs.FileSystem.from_uri(f"{uri}/{_MANIFEST}")
+        manifest = pq.read_table(path, filesystem=system).sort_by("shard")
+        self._uris = [f"{uri}/{name}" for name in manifest["file"].to_pylist()]
+        self._firsts = batches.offsets_of(manifest["sequences"].to_numpy()).tolist()
+        self._open = lru_cache(open_files)(TokenFile)
+
+    def __len__(self) -> int:
+        return self._firsts[-1]
+
+    def __getitem__(self, sequence: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the bit mask of a sequence, both as views of its file."""
+        sequence = range(len(self))[sequence]
+        shard = bisect_right(self._firsts, sequence) - 1
+        return self._open(self._uris[shard])[sequence - self._firsts[shard]]
+
+
 class TokenFile:
     """Random access to the sequences of one file, which is memory-mapped if it is local."""
 

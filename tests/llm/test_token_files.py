@@ -6,7 +6,13 @@ import pytest
 
 from coilwatch.llm.frames import tokenizer_file
 from coilwatch.llm.jobs import TOKENIZER_FILE
-from coilwatch.llm.token_files import TokenFile, read_token_files, write_token_files
+from coilwatch.llm.token_files import (
+    TokenFile,
+    TokenSequences,
+    read_token_files,
+    shards_for,
+    write_token_files,
+)
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing_columns
 
@@ -48,11 +54,27 @@ def test_sequences_and_masks_are_views_of_the_listed_files(spark, tmp_path):
     assert stream == [each for ids in encoded for each in [*ids, 70_000]]
 
 
+def test_files_grow_in_number_with_the_table_and_read_as_one_list(spark, tmp_path):
+    texts, table, folder = [prose(n, 40) for n in range(60)], f"{tmp_path}/docs", f"{tmp_path}/ids"
+    frame(spark, enumerate(texts)).write.parquet(table)
+    docs, shards = spark.read.parquet(table), shards_for(spark, table, shard_bytes=2_000)
+    manifest = write_token_files(docs, folder, tokenizer_file(TOKENIZER_FILE), 2, 64, shards=shards)
+    assert manifest.count() == shards > shards_for(spark, table)
+
+    sequences = TokenSequences(folder, open_files=1)
+    backwards = [sequences[-place] for place in range(1, len(sequences) + 1)]
+    stream = [each for ids, mask in backwards[::-1] for each in ids[mask.to_pylist()]]
+    assert stream == [each for ids in plain.token_ids(TOKENIZER_FILE, texts) for each in [*ids, 2]]
+    with pytest.raises(IndexError):
+        sequences[len(sequences)]
+
+
 def test_a_file_that_a_lost_task_left_is_not_read_and_no_folder_is_replaced(spark, tmp_path):
     empty, tokenizer = frame(spark, []), tokenizer_file(TOKENIZER_FILE)
     assert write_token_files(empty, str(tmp_path), tokenizer, 2).collect() == []
     # Made up: what a task might leave behind when its executor is lost.
     (tmp_path / "tokens-000000-lost.arrow").write_bytes(b"ARROW1")
     assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert len(TokenSequences(str(tmp_path))) == 0
     with pytest.raises(FileExistsError):
         write_token_files(empty, str(tmp_path), tokenizer, 2)
