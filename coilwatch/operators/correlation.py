@@ -11,9 +11,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coilwatch.operators.groups import linked_groups
 from coilwatch.operators.skew import spread, spread_join
 from coilwatch.operators.vectors import as_lists, as_matrix
 from coilwatch.session import materialize
@@ -27,6 +28,8 @@ _BUCKET_ROWS = 256
 _LEAST_BITS = 2
 _SIGNATURE_BITS = 512
 _TILE = ["low_block", "high_block"]
+_HALVES = ["half_1", "half_2"]
+_LEADING_INDEXES = 8
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,8 @@ def pairs_within(
 ) -> DataFrame:
     """Every pair of stored ``members`` that share a bucket and correlate at ``threshold`` or more.
 
-    With ``bands``, a pair is reported only by the first band in which it shares a bucket.
+    With ``bands``, a pair is reported only by the first band in which it shares a bucket. If the
+    members list ``earlier`` buckets, a pair that has one of these in common is left to that one.
     """
 
     def exact_pairs(tile: pa.Table) -> pa.Table:
@@ -113,6 +117,36 @@ def market_pairs(
     return pairs_within(members, vectors, bucket, threshold, block_rows, bands)
 
 
+def index_groups(
+    vectors: DataFrame, members: DataFrame, threshold: float = LINK_CORRELATION
+) -> DataFrame:
+    """The ``linked_groups`` of the ``index_pairs``; twins are counted instead of being paired."""
+    if threshold > 1:
+        raise ValueError("no correlation is above 1")
+    members = materialize(members)
+    twins = with_twins(vectors, members)
+    firsts = twins.where("ticker = first_twin").select("ticker", "twins")
+    searched = spread_join(members, firsts.select("ticker"), ["ticker"])
+    groups = linked_groups(firsts, index_pairs(vectors, searched, threshold), weight="twins")
+    groups = groups.withColumnRenamed("ticker", "first_twin")
+    return spread_join(twins, groups, ["first_twin"]).drop("first_twin", "twins")
+
+
+def with_twins(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``ticker`` of ``vectors`` with its ``first_twin`` and its ``twins``, itself included.
+
+    Twins have the same vector and belong to the same indexes, told by a 128-bit hash. So they are
+    linked with each other and with the same others. A ticker outside all indexes has no twin.
+    """
+    indexes = members.groupBy("ticker").agg(*_set_hash("index_name"))
+    outsider = F.when(F.col(_HALVES[0]).isNull(), F.col("ticker"))
+    halves = (F.xxhash64(F.lit(half), half, outsider, "vector").alias(half) for half in _HALVES)
+    hashed = materialize(vectors.join(indexes, "ticker", "left").select("ticker", *halves))
+    kin = hashed.groupBy(*_HALVES).agg(F.min("ticker"), F.count("*"))
+    twins = spread_join(hashed, kin.toDF(*_HALVES, "first_twin", "twins"), _HALVES)
+    return materialize(twins.drop(*_HALVES))
+
+
 def index_pairs(
     vectors: DataFrame, members: DataFrame, threshold: float = LINK_CORRELATION
 ) -> DataFrame:
@@ -121,14 +155,37 @@ def index_pairs(
     Of indexes with the very same members, told by a 128-bit hash, only the first is searched.
     """
     members = materialize(members)
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "ticker")).alias(f"half_{seed}") for seed in (1, 2))
-    contents = members.groupBy("index_name").agg(*halves)
-    searched = contents.groupBy("half_1", "half_2").agg(F.min("index_name").alias("index_name"))
-    members = materialize(spread_join(members, searched, ["index_name"]))
-    pairs = pairs_within(members, vectors, ["index_name"], threshold)
+    contents = members.groupBy("index_name").agg(*_set_hash("ticker"), F.count("*").alias("size"))
+    searched = contents.groupBy(*_HALVES, "size").agg(F.min("index_name").alias("index_name"))
+    members = with_earlier_indexes(materialize(spread_join(members, searched, ["index_name"])))
+    pairs = pairs_within(materialize(members), vectors, ["index_name"], threshold)
     return pairs.select("ticker_a", "ticker_b").distinct()
 
 
+def with_earlier_indexes(members: DataFrame) -> DataFrame:
+    """Each stored membership with the ticker's ``earlier`` indexes, those of greater ``size``.
+
+    A link then comes only from the first index that its pair shares. Just the few leading indexes
+    of a ticker are listed, which bounds a row; a pair that meets only beyond them may come again.
+    """
+    in_order = Window.partitionBy("ticker").orderBy(F.desc("size"), "index_name")
+    leading = (
+        members.withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= _LEADING_INDEXES)
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "index_name"))).alias("leading"))
+        .withColumn("leading", F.col("leading.index_name"))
+    )
+    place = F.array_position("leading", F.col("index_name")).cast("int")
+    earlier = F.when(place > 0, F.slice("leading", 1, place - 1)).otherwise(F.col("leading"))
+    listed = spread_join(members, leading, ["ticker"])
+    return listed.select("index_name", "ticker", earlier.alias("earlier"))
+
+
+def _set_hash(column: str) -> list[Column]:
+    return [F.bit_xor(F.xxhash64(F.lit(half), column)).alias(half) for half in _HALVES]
+
+
 def _in_tiles(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
     """Hash a bucket into blocks, and repeat each row for every pair of blocks that has its own."""
     oversized = (
@@ -157,6 +214,17 @@ def _signs(tile: pa.Table) -> np.ndarray:
     return np.unpackbits(as_matrix(tile, "signature").view(np.uint8), axis=1)
 
 
+def _met_earlier(tile: pa.Table) -> np.ndarray:
+    """For every two rows of a tile, whether they have an ``earlier`` bucket in common."""
+    earlier = tile["earlier"].combine_chunks()
+    seats = pa.table({"bucket": earlier.flatten(), "row": earlier.value_parent_indices()})
+    buckets = seats.group_by("bucket", use_threads=False).aggregate([("row", "list")])
+    met = np.zeros((len(tile), len(tile)), bool)
+    for rows in buckets["row_list"].to_pylist():
+        met[np.ix_(rows, rows)] = True
+    return met
+
+
 def _close_pairs(
     tile: pa.Table, matrix: np.ndarray, least: float, bands: Bands | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,6 +235,8 @@ def _close_pairs(
     at_low, at_high = np.nonzero(products >= least)
     left, right = lows[at_low], highs[at_high]
     kept = np.flatnonzero((left < right) | (low != high))
+    if "earlier" in tile.column_names and len(kept):
+        kept = kept[~_met_earlier(tile)[left[kept], right[kept]]]
     if bands and len(kept):
         matched, places = np.unique([left, right], return_inverse=True)
         signs = _signs(tile.take(matched))

@@ -11,26 +11,26 @@ from coilwatch.operators.skew import spread_join
 from coilwatch.session import materialize
 
 
-def linked_groups(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
+def linked_groups(tickers: DataFrame, pairs: DataFrame, weight: str | None = None) -> DataFrame:
     """Per ticker the least ticker and size of its group, and its number of direct links.
 
-    ``pairs`` holds each link once, with ``ticker_a`` before ``ticker_b``.
+    ``pairs`` holds each link once, with ``ticker_a`` before ``ticker_b``. With ``weight``, a ticker
+    stands for as many as that column says, which are linked with each other and share its links.
     """
+    count = F.col(weight) if weight else F.lit(1)
+    nodes = tickers.select("ticker", count.cast("bigint").alias("weight"))
     edges = materialize(pairs.selectExpr("ticker_a as low", "ticker_b as high"))
-    links = _both_ways(edges).groupBy("node").count().toDF("ticker", "links")
-    stars = star_forest(edges)
-    sizes = stars.groupBy("low").agg(F.count("*") + 1).toDF("group_ticker", "group_size")
+    ends = spread_join(_both_ways(edges), nodes.toDF("neighbour", "weight"), ["neighbour"])
+    links = ends.groupBy("node").agg(F.sum("weight")).toDF("ticker", "links")
     members = materialize(
-        tickers.select("ticker")
-        .join(stars.withColumnRenamed("high", "ticker"), "ticker", "left")
+        nodes.join(star_forest(edges).withColumnRenamed("high", "ticker"), "ticker", "left")
         .join(links, "ticker", "left")
         .withColumn("group_ticker", F.coalesce("low", "ticker"))
+        .withColumn("links", F.expr("coalesce(links, 0) + weight - 1"))
     )
-    return (
-        spread_join(members, sizes, ["group_ticker"], "left")
-        .fillna({"group_size": 1, "links": 0})
-        .select("ticker", "group_ticker", "group_size", "links")
-    )
+    sizes = members.groupBy("group_ticker").agg(F.sum("weight").alias("group_size"))
+    sized = spread_join(members, sizes, ["group_ticker"])
+    return sized.select("ticker", "group_ticker", "group_size", "links")
 
 
 def star_forest(edges: DataFrame) -> DataFrame:

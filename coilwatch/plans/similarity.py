@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from coilwatch.functions.literals import doubles
 from coilwatch.operators import clusters, correlation, neighbours, vectors
 from coilwatch.operators.factors import leading_factors, loadings
-from coilwatch.operators.groups import linked_groups
 from coilwatch.operators.membership import current_members
 from coilwatch.plans import inputs
 from coilwatch.session import output_folder
@@ -36,7 +35,7 @@ def comovement_groups(
     """Group index members that move together, directly or through others: they are one bet."""
     _, returns = _return_vectors(spark, data_dir, settings)
     members = current_members(inputs.constituents(spark, data_dir))
-    return linked_groups(returns, correlation.index_pairs(returns, members, threshold))
+    return correlation.index_groups(returns, members, threshold)
 
 
 def return_factors(

@@ -110,6 +110,30 @@ def test_comovement_groups(spark, sample_market):
     assert tuples(similarity.comovement_groups(spark, sample_market)) == components(names, links)
 
 
+def test_twins_are_counted_and_overlapping_indexes_lose_no_link(splitting_spark):
+    random = np.random.default_rng(5)
+    matrix = standardized(random.normal(size=(90, 9))) / 3
+    matrix[::3] = matrix[1]
+    names, vectors = vector_table(splitting_spark, matrix)
+    belongs = random.random((90, 60)) < np.linspace(0, 0.3, 90)[:, None]
+    belongs[:6], belongs[30:60:3] = False, belongs[80]
+    rows = [(f"I{index}", names[ticker]) for ticker, index in np.argwhere(belongs)]
+    members = splitting_spark.createDataFrame(rows, "index_name string, ticker string")
+    indexes = dict(zip(names, belongs))
+    links = {(a, b) for a, b in pairs_from(names, matrix, 0.7) if (indexes[a] & indexes[b]).any()}
+    assert tuples(correlation.index_groups(vectors, members)) == components(names, links)
+
+
+def test_a_link_comes_only_from_the_first_index_that_its_pair_shares(spark):
+    matrix = standardized(np.random.default_rng(6).normal(size=(60, 9))) / 3
+    names, vectors = vector_table(spark, matrix)
+    rows = [(f"I{size}", name, size) for size in range(5, 61, 5) for name in names[:size]]
+    members = spark.createDataFrame(rows, "index_name string, ticker string, size long")
+    listed = correlation.with_earlier_indexes(members)
+    found = correlation.pairs_within(listed, vectors, ["index_name"], 0.7, block_rows=25)
+    assert tuples(found, "ticker_a", "ticker_b") == sorted(pairs_from(names, matrix, 0.7))
+
+
 def test_groups_span_long_paths_and_hubs(spark):
     names = [f"N{number}" for number in np.random.default_rng(3).permutation(300)]
     joined = [*zip(names[:150], names[1:151]), *((names[200], name) for name in names[201:])]
