@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coilwatch.functions.literals import records_table
@@ -25,10 +25,10 @@ def bar_store(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, path, revisions.BAR_STORE_SCHEMA, BAR_KEY, periods=months)
 
 
-def merge_load(store: StoredTable, label: str, load: DataFrame) -> None:
+def merge_load(store: StoredTable, label: str, load: DataFrame, extent: Row | None = None) -> None:
     """Check a load of raw bars against the declared schema and merge it, once per label."""
     rows = revisions.as_store_rows(conform(load, "raw_bars"))
-    store.merge(label, rows, revisions.combine_store_rows)
+    store.merge(label, rows, revisions.combine_store_rows, extent)
 
 
 def merge_daily_loads(deliveries: DataFrame, output_dir: str) -> StoredTable:
@@ -44,19 +44,20 @@ def merge_daily_loads(deliveries: DataFrame, output_dir: str) -> StoredTable:
     dated = deliveries.withColumn("day", utc_date("fetched_at"))
     label = F.concat_ws("_", F.col("day").cast("string"), _content()).alias("label")
     applied = store.labels()
-    loads = dated.groupBy("day").agg(label).collect()
+    loads = dated.groupBy("day").agg(label, store.extent()).collect()
     due = sorted(load for load in loads if load.label not in applied)
     if due:
-        names = records_table(spark, (load.asDict() for load in due), "day date, label string")
+        named = ({"day": load.day, "label": load.label} for load in due)
+        names = records_table(spark, named, "day date, label string")
         recent = dated.where(F.col("fetched_at") >= day_start(due[0].day))
         ledger.upsert(uuid.uuid4().hex, recent.join(F.broadcast(names), "day"))
-    for day, name in due:
+    for day, name, extent in due:
         load = deliveries.where(F.col("fetched_at") >= day_start(day))
         load = load.where(F.col("fetched_at") < day_start(day + DAY))
         if earlier := [each for each in applied if each.startswith(f"{day}_")]:
             merged = ledger.read(since=date_constant(day)).where(F.col("label").isin(earlier))
             load = load.join(merged, "ingest_seq", "left_anti")
-        merge_load(store, name, load)
+        merge_load(store, name, load, extent)
     return store
 
 

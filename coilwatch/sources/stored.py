@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -140,29 +140,45 @@ class StoredTable:
         self._write(label, change, by_period=by_period)
         self._compact(label)
 
-    def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def extent(self) -> Column:
+        """The aggregate that tells ``merge`` how many rows come and which periods they touch."""
+        periods = F.collect_set(F.unix_date(self._period())).alias("periods")
+        return F.struct(F.count("*").alias("rows"), periods).alias("extent")
+
+    def merge(
+        self,
+        label: str,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        extent: Row | None = None,
+    ) -> None:
         """Fold ``rows`` into the table; ``combine`` reduces any rows to one per key.
 
         Only the periods of ``rows`` are scanned, and for a small step they are not shuffled. Such
         a step is kept in one folder until the next compaction, since it would make tiny files.
+
+        Rows that are cheap to read twice need not be staged if the caller gives their ``extent``.
         """
         commits = self.log.current()
         incoming = combine(rows.select(*self.columns))
         if not commits or label in self.labels():
             self.upsert(label, incoming)
             return
-        incoming = stage(incoming)
-        days = F.collect_set(F.unix_date(self._period()))
-        count, touched = incoming.agg(F.count("*"), days).first()
+        if extent is None:
+            rows = incoming = stage(incoming)
+            (extent,) = incoming.agg(self.extent()).first()
+        count, touched = extent
+        is_small = count <= SMALL_STEP_ROWS
+        keys = F.broadcast(rows.select(*self.key)) if is_small else incoming
         versions = self._scan(commits, F.unix_date("_period").isin(touched))
         current = (
-            versions.join(incoming, self.key, "left_semi")
+            versions.join(keys, self.key, "left_semi")
             .unionByName(incoming, allowMissingColumns=True)
             .withColumn("_last_step", F.max("_step").over(Window.partitionBy(*self.key)))
             .where("_step is null or (_step = _last_step and _removed is null)")
         )
         merged = combine(current.select(*self.columns))
-        self.upsert(label, merged, by_period=count > SMALL_STEP_ROWS or len(touched) == 1)
+        self.upsert(label, merged, by_period=not is_small or len(touched) == 1)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Replace the whole table."""
