@@ -11,6 +11,7 @@ import base64
 import heapq
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import chain
 from pathlib import Path
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coilwatch.llm import batches
-from coilwatch.llm.fragments import SPLIT_PATTERN, encode_by_fragments
+from coilwatch.llm.fragments import SPLIT_PATTERN, encode_by_fragments, worker_memo
 
 _NONE = np.iinfo(np.int32).max
 _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
@@ -100,6 +101,7 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         by_rank = {rank: token for token, rank in ranks.items()}
         self.ranks = dict(ranks)
+        self.digest = sha256(repr(self.ranks).encode()).hexdigest()
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self.pairs = PairTable.of(ranks)
@@ -113,7 +115,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts."""
         lengths = pc.binary_length(self.tokens).fill_null(0).to_numpy()
-        return encode_by_fragments(texts, self._encode_strings, lengths)
+        return encode_by_fragments(texts, self._encode_strings, lengths, worker_memo(self.digest))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""

@@ -1,9 +1,11 @@
-"""Encoding each distinct word of a batch only once, for byte-level vocabularies."""
+"""Encoding a recurring word only once, for byte-level vocabularies."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from coilwatch.llm import batches
 
@@ -12,26 +14,65 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The first bytes of all white space characters in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+# Which code points of up to two bytes are Latin, Greek or Cyrillic letters.
+_IS_LETTER = np.array([point < 0x500 and chr(point).isalpha() for point in range(0x800)])
 _FRAGMENTS_PER_STRING = 32
+_MEMO_BYTES = 40 << 20
+
+
+class Memo:
+    """The ids of the most recently met fragments, in at most ``size`` bytes. It only saves time."""
+
+    def __init__(self, size: int = _MEMO_BYTES) -> None:
+        self._size = size
+        self._entries = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def ids(self, fragments: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct fragments; ``encode`` gets those that are not remembered."""
+        known, ids = self._entries
+        places = pc.index_in(known, fragments).fill_null(-1).to_numpy()
+        rows = np.full(len(fragments), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(new := fragments.filter(rows < 0)):
+            rows[rows < 0] = len(known) + np.arange(len(new))
+            known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, encode(new)])
+
+        # An entry takes its bytes, four for each id, and twelve for its two offsets.
+        sizes = pc.binary_length(known).to_numpy() + 4 * ids.value_lengths().to_numpy() + 12
+        latest_first = np.append(rows, np.flatnonzero(places < 0))
+        kept = latest_first[sizes[latest_first].cumsum() <= self._size]
+        self._entries = known.take(kept), ids.take(kept)
+        return ids.take(rows)
+
+
+@lru_cache(maxsize=1)
+def worker_memo(vocabulary_digest: str) -> Memo:
+    """The memo that the tasks of one Python worker share while they use the same vocabulary."""
+    return Memo()
 
 
 def encode_by_fragments(
-    texts: pa.Array, encode: Callable[[list[str]], np.ndarray], token_lengths: np.ndarray
+    texts: pa.Array,
+    encode: Callable[[list[str]], np.ndarray],
+    token_lengths: np.ndarray,
+    memo: Memo,
 ) -> pa.ListArray:
     """The ids of each text, exactly as ``encode`` gives them for the whole text.
 
-    Under ``SPLIT_PATTERN`` a space that is followed by a visible character always starts a new
-    piece. The fragments between such spaces can therefore be encoded in any context.
+    Under ``SPLIT_PATTERN`` the last of a run of letters always ends a piece. Before a visible
+    character, a space always starts one and a line feed is one by itself. The fragments between
+    such places can therefore be encoded apart from their context.
 
     ``encode`` returns the ids of some strings end to end, and ``token_lengths`` has the number of
     bytes for which each id stands.
     """
     data, bounds = batches.text_bytes(texts)
     is_cut = np.append(_opens_piece(data, bounds), True)
-    is_cut[bounds] = True
+    is_cut[bounds] = is_cut[_cuts_at_marks(data, bounds)] = True
     cuts = np.flatnonzero(is_cut)
     fragments = batches.byte_strings(data, cuts).dictionary_encode()
-    encoded = _encode_distinct(fragments.dictionary, encode, token_lengths).take(fragments.indices)
+    distinct = memo.ids(fragments.dictionary, lambda new: _encode_new(new, encode, token_lengths))
+    encoded = distinct.take(fragments.indices)
     return batches.lists(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
 
@@ -42,7 +83,19 @@ def _opens_piece(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return opens
 
 
-def _encode_distinct(
+def _cuts_at_marks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where punctuation follows a letter, and around each line feed before a visible character."""
+    marks = 1 + np.flatnonzero((data[1:] < ord("A")) & (data[1:] != 0x20))
+    lead, last = data[marks - 2].astype(np.int32), data[marks - 1]
+    two_bytes = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0)
+    after_letters = marks[_IS_LETTER[np.where(last < 0x80, last, two_bytes)]]
+    feeds = marks[data[marks] == 0x0A]
+    feeds = feeds[bounds[np.searchsorted(bounds, feeds + 1)] > feeds + 1]
+    feeds = feeds[~_MAY_BE_SPACE[data[feeds + 1]] & (data[feeds + 1] > 0x20)]
+    return np.concatenate([after_letters, feeds, feeds + 1])
+
+
+def _encode_new(
     fragments: pa.Array, encode: Callable[[list[str]], np.ndarray], token_lengths: np.ndarray
 ) -> pa.ListArray:
     """Encode fragments many to a string, and hand the ids back to them by counting bytes."""

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coilwatch.llm import batches
-from coilwatch.llm.fragments import encode_by_fragments
+from coilwatch.llm.fragments import Memo, encode_by_fragments
 from coilwatch.llm.frames import DOCUMENT_KEY, document_key, store, whole_text
 from coilwatch.operators.skew import spread, task_count
 from coilwatch.sources import files
@@ -178,7 +178,7 @@ class TokenFile:
 
 
 class _Encoder:
-    """Runs a tokenizer; a plain byte-level one only on the distinct words of each batch."""
+    """Runs a tokenizer; a plain byte-level one only on the words that it does not remember."""
 
     def __init__(self, definition: str) -> None:
         # Spark gives a task one core, so the library's own threads would only get in the way.
@@ -188,12 +188,14 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = True
         self.token_lengths = _byte_lengths(json.loads(definition))
+        self.greatest_id = max(self.tokenizer.get_vocab().values())
+        self.memo = Memo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self.token_lengths is None:
             arrays = [np.array(ids, np.int32) for ids in self._id_lists(texts.to_pylist())]
             return pa.array(arrays, pa.list_(pa.int32()))
-        return encode_by_fragments(texts, self._ids, self.token_lengths)
+        return encode_by_fragments(texts, self._ids, self.token_lengths, self.memo)
 
     def _ids(self, strings: list[str]) -> np.ndarray:
         return np.fromiter(chain.from_iterable(self._id_lists(strings)), np.int32)
@@ -205,6 +207,12 @@ class _Encoder:
                 yield encoding.ids
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> _Encoder:
+    """The encoder that the tasks of one Python worker share."""
+    return _Encoder(definition)
+
+
 def _byte_lengths(definition: dict) -> np.ndarray | None:
     """The bytes per id, if the tokenizer does nothing but split by the usual pattern and merge."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -238,8 +246,8 @@ class _ShardWriter:
         first = next(parts, None)
         if first is None:
             return
-        encoder = _Encoder(self.definition)
-        greatest = max(*encoder.tokenizer.get_vocab().values(), self.end_id, self.pad_id)
+        encoder = _worker_encoder(self.definition)
+        greatest = max(encoder.greatest_id, self.end_id, self.pad_id)
         shard = TaskContext.get().partitionId()
         name = f"tokens-{shard:06}-{uuid.uuid4().hex}.arrow"
         system, path = fs.FileSystem.from_uri(f"{self.folder}/{name}")
