@@ -11,6 +11,7 @@ import base64
 import heapq
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from itertools import chain
 from pathlib import Path
@@ -23,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coilwatch.llm import batches
-from coilwatch.llm.fragments import SPLIT_PATTERN, encode_by_fragments, worker_memo
+from coilwatch.llm.fragments import MEMO_BYTES, SPLIT_PATTERN, encode_by_fragments, worker_memo
 
 _NONE = np.iinfo(np.int32).max
 _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
@@ -32,9 +33,13 @@ _CHUNK_BYTES = 4 << 20
 _DECODED_ROWS = 256
 
 
-def encode(text: Column | str, vocabulary: "Vocabulary") -> Column:
-    """The token ids of a whole text, without special tokens; none for a null or empty one."""
-    return batches.over_texts(vocabulary.encode, "array<int>", text, chunk_bytes=_CHUNK_BYTES)
+def encode(text: Column | str, vocabulary: "Vocabulary", memo_bytes: int = MEMO_BYTES) -> Column:
+    """The token ids of a whole text, without special tokens; none for a null or empty one.
+
+    Each Python worker spends up to ``memo_bytes`` on remembering the ids of recent words.
+    """
+    encoded = partial(vocabulary.encode, memo_bytes=memo_bytes)
+    return batches.over_texts(encoded, "array<int>", text, chunk_bytes=_CHUNK_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: "Vocabulary") -> Column:
@@ -112,10 +117,11 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, memo_bytes: int = MEMO_BYTES) -> pa.ListArray:
         """The ids of each of some non-null texts."""
         lengths = pc.binary_length(self.tokens).fill_null(0).to_numpy()
-        return encode_by_fragments(texts, self._encode_strings, lengths, worker_memo(self.digest))
+        memo = worker_memo(self.digest, memo_bytes)
+        return encode_by_fragments(texts, self._encode_strings, lengths, memo)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""

@@ -11,19 +11,19 @@ from coilwatch.llm import batches
 
 # The pattern by which byte-level vocabularies split a text into pieces that are encoded apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MEMO_BYTES = 40 << 20
 
 # The first bytes of all white space characters in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 # Which code points of up to two bytes are Latin, Greek or Cyrillic letters.
 _IS_LETTER = np.array([point < 0x500 and chr(point).isalpha() for point in range(0x800)])
 _FRAGMENTS_PER_STRING = 32
-_MEMO_BYTES = 40 << 20
 
 
 class Memo:
     """The ids of the most recently met fragments, in at most ``size`` bytes. It only saves time."""
 
-    def __init__(self, size: int = _MEMO_BYTES) -> None:
+    def __init__(self, size: int = MEMO_BYTES) -> None:
         self._size = size
         self._entries = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
@@ -46,9 +46,9 @@ class Memo:
 
 
 @lru_cache(maxsize=1)
-def worker_memo(vocabulary_digest: str) -> Memo:
+def worker_memo(vocabulary_digest: str, size: int) -> Memo:
     """The memo that the tasks of one Python worker share while they use the same vocabulary."""
-    return Memo()
+    return Memo(size)
 
 
 def encode_by_fragments(

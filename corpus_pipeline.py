@@ -19,6 +19,8 @@ from coilwatch.llm.secret_scan import redact_secrets
 from coilwatch.session import build_session, output_folder
 
 MIN_LANGUAGE_SCORE = 0.2
+# The earlier stages leave the executors little memory to spare.
+ENCODING_MEMO_BYTES = 4 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each text into ``token_ids``; a null or empty text has none."""
-    ids = bpe.encode("text", bpe.Vocabulary.read(tokenizer_file(RANK_FILE)))
+    ids = bpe.encode("text", bpe.Vocabulary.read(tokenizer_file(RANK_FILE)), ENCODING_MEMO_BYTES)
     encoded = docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
