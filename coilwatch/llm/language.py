@@ -18,8 +18,11 @@ from coilwatch.llm.frames import whole_text, with_fields
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 500
+# Long texts reach up to about this score just by sharing their script with a profile.
+CHANCE_SCORE = 0.3
 
 _VERDICT = "lang_pred string, score double"
+_CONTEST = "nearest long, score double, runner_up double"
 # Three code points of 21 bits fit into one integer, so no two sequences share a code.
 _ORDER = 3
 _BITS = 21
@@ -39,19 +42,32 @@ class Profiles:
         """The nearest language of each text, and its closeness."""
         verdict, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            grams, lengths = _top_grams(texts, self.size)
-            rows = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-            theirs = self.ranks[rows]
-            listed = (self.grams[rows] == grams)[:, None] & (theirs >= 0)
-            moved = np.abs(theirs - batches.ranges(0, lengths).astype(np.int32)[:, None])
-            offsets = batches.offsets_of(lengths)
-            distances = batches.run_sums(np.where(listed, moved, self.size), offsets)
+            distances, lengths = self._distances(texts)
             judged = lengths > 0
             verdict[judged] = distances[judged].argmin(axis=1)
             score[judged] = 1 - distances[judged].min(axis=1) / (self.size * lengths[judged])
         names = pa.array([*self.languages, UNDETERMINED])
         return batches.records(lang_pred=names.take(verdict), score=score)
 
+    def contest(self, texts: pa.Array) -> pa.StructArray:
+        """The number of each text's nearest language, its score, and the next best score or 0."""
+        distances, lengths = self._distances(texts)
+        judged = lengths > 0
+        scores = np.zeros((len(texts), len(self.languages) + 1))
+        scores[judged, :-1] = 1 - distances[judged] / (self.size * lengths[judged, None])
+        runner_up, score = np.sort(scores)[:, -2:].T
+        return batches.records(nearest=scores.argmax(axis=1), score=score, runner_up=runner_up)
+
+    def _distances(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distance of each text from each language, and the length of each text's profile."""
+        grams, lengths = _top_grams(texts, self.size)
+        rows = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        theirs = self.ranks[rows]
+        listed = (self.grams[rows] == grams)[:, None] & (theirs >= 0)
+        moved = np.abs(theirs - batches.ranges(0, lengths).astype(np.int32)[:, None])
+        offsets = batches.offsets_of(lengths)
+        return batches.run_sums(np.where(listed, moved, self.size), offsets), lengths
+
 
 def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
     """Rank the ``size`` most frequent sequences of each ``lang``, counted over all its texts.
@@ -80,6 +96,26 @@ def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
     return Profiles(languages.tolist(), grams, ranks, size)
 
 
+def learn_limits(docs: DataFrame, profiles: Profiles) -> dict[str, float]:
+    """The least score at which a text counts as written in each language, from all labelled rows.
+
+    A row's second best score is what it would get if its language were unknown. The limit lies
+    halfway between the mean best and second best scores of the rows nearest to the language. To
+    spare untypical texts, it is at most halfway from ``CHANCE_SCORE`` to the lowest of their scores
+    that reaches it. Rows without a language or a known sequence teach nothing, and repeated rows
+    count again.
+    """
+    if not profiles.languages:
+        return {}
+    labelled = docs.where(F.col("lang").isNotNull()).select("text")
+    rows = with_fields(labelled, batches.over_texts(profiles.contest, _CONTEST, "text"), _CONTEST)
+    score = F.col("score")
+    halfway = F.avg(score + F.col("runner_up")) / 2
+    ceiling = (CHANCE_SCORE + F.min(F.when(score >= CHANCE_SCORE, score))) / 2
+    limits = dict(rows.where(score > 0).groupBy("nearest").agg(F.least(halfway, ceiling)).collect())
+    return {name: limits.get(place, CHANCE_SCORE) for place, name in enumerate(profiles.languages)}
+
+
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Add ``lang_pred`` and ``score``, from the text of each row alone.
 

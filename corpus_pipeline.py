@@ -13,12 +13,11 @@ from coilwatch.llm import bpe
 from coilwatch.llm.frames import read_corpus, stow, tokenizer_file, unstow
 from coilwatch.llm.jaccard import drop_near_duplicates
 from coilwatch.llm.jobs import RANK_FILE, standard_mix
-from coilwatch.llm.language import identify_languages, learn_profiles
+from coilwatch.llm.language import identify_languages, learn_limits, learn_profiles
 from coilwatch.llm.parity import Similarity
 from coilwatch.llm.secret_scan import redact_secrets
 from coilwatch.session import build_session, output_folder
 
-MIN_LANGUAGE_SCORE = 0.2
 # The earlier stages leave the executors little memory to spare.
 ENCODING_MEMO_BYTES = 4 << 20
 
@@ -26,13 +25,16 @@ ENCODING_MEMO_BYTES = 4 << 20
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or are far from every language labelled in ``docs``.
 
-    If no row has a language, only texts without a letter go.
+    How far is too far is learned from the labelled rows. A text of a few words may stay whatever
+    its language. If no row has a language, only texts without a letter go.
     """
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    limits = learn_limits(docs, profiles)
+    limit_of = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))
     judged = identify_languages(stow(docs, "text"), profiles)
-    return unstow(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
+    return unstow(judged.where(F.col("score") >= limit_of[F.col("lang_pred")]), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ CLASHING_NAMES = (
 _SYLLABLES = {
     "north": "th er an in st ing ed ou wh ly".split(),
     "south": "ci ón ra os ll ta ñe mi do que".split(),
+    "west": "en er ch ge ein st und ie ah lo".split(),
     "east": "ка ро ни ст во ле ть да мы жи".split(),
 }
 

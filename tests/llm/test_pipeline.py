@@ -42,6 +42,16 @@ def test_each_stage_does_its_work(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("labelled", [["north"], ["north", "south"]])
+def test_an_unlabelled_language_in_the_same_script_goes_and_short_texts_stay(spark, labelled):
+    known = [(prose(n, 100, lang), lang) for lang in labelled for n in range(30)]
+    known += [(prose(n, 1 + n % 10, lang), None) for lang in labelled for n in range(30, 60)]
+    unknown = [(prose(n, 60 + 10 * n, "west"), None) for n in range(30)]
+    docs = frame(spark, known + unknown, "text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()
+    assert Counter(map(tuple, kept)) == Counter(known)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_on_its_own(spark, stage):
     rows = [(n, text, None, None, None) for text in ODD_TEXTS for n in (None, 1, 1)]
