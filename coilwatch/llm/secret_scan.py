@@ -38,8 +38,8 @@ BASE_RULES = {
 }
 KINDS = (*BASE_RULES, "random")
 
-# The shortest candidate of each band.
-LENGTH_BANDS = (20, 24, 32, 48, 64, 128)
+# The shortest candidate of each band. Below the first, the battery hardly tells keys from words.
+LENGTH_BANDS = (16, 20, 24, 32, 48, 64, 128)
 
 _CANDIDATE = rf"([A-Za-z0-9+/_-]{{{LENGTH_BANDS[0]},}})={{0,2}}"
 _PART = re.compile(rf"([A-Za-z0-9]{{{LENGTH_BANDS[0]},}})={{0,2}}")

@@ -56,6 +56,18 @@ def test_a_key_is_found_inside_a_path_or_a_name(spark):
     assert all(masked[n] == texts[n] for n in (-1, -2))
 
 
+@pytest.mark.parametrize("lead", ["", "production_service_account_credentials_" * 3])
+def test_keys_of_16_to_19_characters_are_masked_and_words_as_long_stay(spark, lead):
+    keys = {n: random_key(n, "base62", 16 + n % 4) for n in range(100)}
+    words = {n: prose(n, 10).replace(" ", "")[: 16 + n % 4] for n in range(100, 500)}
+    texts = {n: f"{lead}{token} {prose(n, 150)}" for n, token in (keys | words).items()}
+    masked = {row.doc_id: row.text for row in redact_secrets(frame(spark, texts), "#").collect()}
+    found = [key for n, key in keys.items() if masked[n] == texts[n].replace(key, "#")]
+    assert len(found) >= 50
+    assert {len(key) for key in found} == {16, 17, 18, 19}
+    assert all(masked[n] == texts[n] for n in words)
+
+
 def test_copies_of_a_text_do_not_move_the_limits(spark):
     rows = [(n, f"{random_key(n, 'base36', 22)} {prose(n, 80)}") for n in range(20)]
     limits = calibrate(frame(spark, rows), 0.01)
