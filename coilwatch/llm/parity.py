@@ -119,6 +119,8 @@ class Similarity:
         sets = self.sets(texts)
         sizes, sketches = sets.sizes, sets.folded_sketches()
         ours, theirs = np.flatnonzero(sides == sides[0]), np.flatnonzero(sides != sides[0])
+        if 0 < len(theirs) < len(ours):
+            ours, theirs = theirs, ours
         groups, links = np.arange(len(sizes)), []
         for place, row in enumerate(ours.tolist()):
             others = theirs if len(theirs) else ours[:place]

@@ -89,6 +89,33 @@ def test_one_row_stays_of_ties_repeated_rows_and_very_long_copies(spark):
     assert sorted(row.doc_id for row in kept) == [1, 3, 4, 5, 6]
 
 
+def test_a_set_attends_only_the_meetings_that_its_own_blocks_call_for(spark):
+    crowd = [(number, 20, [-1, number], 0) for number in range(40)]
+    pairs = [(100 + number, 20, [number // 2], 100 + number // 2 * 2) for number in range(80)]
+    rows = [*crowd, *pairs, (99, 20, [-1], 99)]
+    suspects = frame(spark, rows, "set_no long, n_shingles long, probes array<long>, group long")
+    suspects = suspects.selectExpr("*", "group as cell")
+    # Each meets its own cell, its one pair and the lone set, and none of the 39 other pairs.
+    assert jaccard._seats_across(suspects).where("set_no < 40").count() == 3 * len(crowd)
+
+
+def test_blocks_travel_in_packs_and_exactly_the_shared_ones_come_out(texts):
+    similarity, column = Similarity(), pa.array([text or "" for text in texts.values()])
+    sets, holders = similarity.sets(column), {}
+    rows, blocks = similarity.blocks(sets)
+    for digest, block in zip(sets.digests()[0][rows].tolist(), blocks.tolist()):
+        holders.setdefault(block, set()).add(digest)
+
+    (packs,) = jaccard._list_blocks(similarity, 7, [pa.record_batch({"text": column})])
+    assert len(packs) == 7
+    found = {}
+    for bucket in range(7):
+        for row in jaccard._shared_in_bucket(pa.table(packs.slice(bucket, 1))).to_pylist():
+            found.setdefault(row["block"], set()).add(row["digest"])
+    assert found == {block: digests for block, digests in holders.items() if len(digests) > 1}
+    assert not list(jaccard._list_blocks(similarity, 7, [pa.record_batch({"text": [" "]})]))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard.similar_groups(frame(spark, [])).collect() == []
 
