@@ -3,11 +3,13 @@
 import os
 from datetime import date, timedelta
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from coilwatch.errors import RunFailedError
+from coilwatch.operators import past_runs
 from coilwatch.plans.alerts import alert_send, request_outbox
 from coilwatch.settings import ScreenSettings
 from coilwatch.sources.stored import StoredTable
@@ -193,3 +195,26 @@ def test_each_request_sees_its_own_moment_and_its_report_gets_sent(spark, tmp_pa
     for expected in ([("5", "sent"), ("6", "sent")], []):
         attempts = alert_send(spark, str(data), output_dir=output, post=post, connections=1)
         assert tuples(attempts, "chat_id", "outcome") == expected
+
+
+def test_hundreds_of_different_moments_share_one_pass(spark, tmp_path, monkeypatch):
+    market, series = markets.flat_series(markets.BENCHMARK), markets.breakout_series("A.NS")
+    moments = [at(RUN_DATE, 11, 0, second) for second in range(300)]
+    # In turn the benchmark, the breakout and a high before it spoil the signal and are restored.
+    faults = [(market[-1], "close_px", 900.0), (series[-1], "volume", None)]
+    faults.append((series[-3], "high_px", 900.0))
+    cycle = [copy for bar, name, value in faults for copy in ({**bar, name: value}, bar)]
+    revised = [{**cycle[no % 6], "fetched_at": moment} for no, moment in enumerate(moments)]
+    data = markets.write_market(
+        tmp_path, raw_bars=market + series + revised, symbol_lines=markets.lines(main="a")
+    )
+    # Chat messages made up for the test.
+    messages = [(no, "7", moment, "/run") for no, moment in enumerate(moments)]
+    write_file(tmp_path / "inbox" / "0.parquet", "bot_messages", rows_of("bot_messages", messages))
+    screen = Mock(wraps=past_runs.screen_list)
+    monkeypatch.setattr(past_runs, "screen_list", screen)
+
+    replies = on_demand.OnDemandRuns(spark, data).follow(f"{tmp_path}/inbox")
+    expected = [(no, 1, ["A"] * (no % 2)) for no in range(len(moments))]
+    assert tuples(replies, "update_id", "symbols_screened", "winners") == expected
+    assert screen.call_count == 1
