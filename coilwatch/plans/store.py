@@ -50,7 +50,7 @@ def merge_daily_loads(deliveries: DataFrame, output_dir: str) -> StoredTable:
         named = ({"day": load.day, "label": load.label} for load in due)
         names = records_table(spark, named, "day date, label string")
         recent = dated.where(F.col("fetched_at") >= day_start(due[0].day))
-        ledger.upsert(uuid.uuid4().hex, recent.join(F.broadcast(names), "day"))
+        ledger.upsert(uuid.uuid4().hex, recent.join(F.broadcast(names), "day"), arranged=True)
     for day, name, extent in due:
         load = deliveries.where(F.col("fetched_at") >= day_start(day))
         load = load.where(F.col("fetched_at") < day_start(day + DAY))

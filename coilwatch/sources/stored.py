@@ -5,6 +5,7 @@ marker do not count. The marker carries the step's label, so the markers are als
 what has been applied. A table has one writer at a time. Nothing here deletes files.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from coilwatch.functions.times import utc_date
+from coilwatch.operators.skew import sift
 from coilwatch.session import stage
 from coilwatch.sources import files
 from coilwatch.sources.tables import empty_table
@@ -23,6 +25,8 @@ from coilwatch.sources.tables import empty_table
 COMPACT_AFTER = 24
 FIRST_COMMIT = 1
 SMALL_STEP_ROWS = 100_000
+SMALL_CHANGE_BYTES = 2 << 20
+MERGE_TASK_ROWS = 500_000
 
 
 class Commit(NamedTuple):
@@ -127,9 +131,17 @@ class StoredTable:
         return self._scan([commit]).select(*self.columns)
 
     def upsert(
-        self, label: str, rows: DataFrame, remove: DataFrame | None = None, by_period: bool = True
+        self,
+        label: str,
+        rows: DataFrame,
+        remove: DataFrame | None = None,
+        by_period: bool = True,
+        arranged: bool = False,
     ) -> None:
-        """Replace the rows of every key in ``rows``, and drop the other keys in ``remove``."""
+        """Replace the rows of every key in ``rows``, and drop the other keys in ``remove``.
+
+        Rows that are ``arranged`` so that each partition has few periods are not shuffled again.
+        """
         if label in self.labels():
             return
         change = rows.select(*self.columns)
@@ -137,7 +149,7 @@ class StoredTable:
             placing = {*self.key, self.periods.column} if self.periods else self.key
             removals = remove.selectExpr(*placing, "true as _removed")
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._write(label, change, by_period=by_period)
+        self._write(label, change, by_period=by_period, arranged=arranged)
         self._compact(label)
 
     def extent(self) -> Column:
@@ -154,37 +166,50 @@ class StoredTable:
     ) -> None:
         """Fold ``rows`` into the table; ``combine`` reduces any rows to one per key.
 
-        Only the periods of ``rows`` are scanned, and for a small step they are not shuffled. Such
-        a step is kept in one folder until the next compaction, since it would make tiny files.
+        Only the periods of ``rows`` are scanned, and stored rows with other keys are dropped before
+        any shuffle. A large step is shuffled once, in an order that serves both ``combine`` and the
+        folders. A small one stays in one folder until the next compaction, to avoid tiny files.
 
-        Rows that are cheap to read twice need not be staged if the caller gives their ``extent``.
+        Rows that are cheap to read again need not be staged if the caller gives their ``extent``.
         """
-        commits = self.log.current()
-        incoming = combine(rows.select(*self.columns))
-        if not commits or label in self.labels():
-            self.upsert(label, incoming)
+        if label in self.labels():
             return
+        commits, rows = self.log.current(), rows.select(*self.columns)
         if extent is None:
-            rows = incoming = stage(incoming)
-            (extent,) = incoming.agg(self.extent()).first()
+            rows = stage(combine(rows))
+            (extent,) = rows.agg(self.extent()).first()
         count, touched = extent
         is_small = count <= SMALL_STEP_ROWS
-        keys = F.broadcast(rows.select(*self.key)) if is_small else incoming
-        versions = self._scan(commits, F.unix_date("_period").isin(touched))
-        current = (
-            versions.join(keys, self.key, "left_semi")
-            .unionByName(incoming, allowMissingColumns=True)
-            .withColumn("_last_step", F.max("_step").over(Window.partitionBy(*self.key)))
-            .where("_step is null or (_step = _last_step and _removed is null)")
-        )
-        merged = combine(current.select(*self.columns))
-        self.upsert(label, merged, by_period=not is_small or len(touched) == 1)
+        if commits:
+            rows = rows.unionByName(self._held(commits, rows.select(*self.key), extent))
+        if is_small:
+            self.upsert(label, combine(rows), by_period=not commits or len(touched) == 1)
+            return
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(count / MERGE_TASK_ROWS))
+        leading = [name for name in self.key if self.periods and name == self.periods.column]
+        ranges = rows.repartitionByRange(tasks, *dict.fromkeys([*leading, *self.key]))
+        self.upsert(label, combine(ranges), arranged=bool(leading))
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Replace the whole table."""
         if label not in self.labels():
             self._write(label, rows.select(*self.columns), since=FIRST_COMMIT)
 
+    def _held(self, commits: Sequence[Commit], keys: DataFrame, extent: Row) -> DataFrame:
+        """The current rows of the ``keys`` of one step."""
+        count, touched = extent
+        is_small = count <= SMALL_STEP_ROWS
+        versions = self._scan(commits, F.unix_date("_period").isin(touched))
+        if not is_small:
+            versions, _ = sift(versions, keys, self.key, count)
+        current = (
+            versions.join(F.broadcast(keys) if is_small else keys, self.key, "left_semi")
+            .withColumn("_last_step", F.max("_step").over(Window.partitionBy(*self.key)))
+            .where("_step = _last_step and _removed is null")
+            .select(*self.columns)
+        )
+        return current if is_small else stage(current)
+
     def _compact(self, label: str) -> None:
         """Join the commits from the first one that is no larger than all after it together."""
         commits = self.log.current()
@@ -197,10 +222,15 @@ class StoredTable:
         self._write(label, rows, commits[0].since)
 
     def _write(
-        self, label: str, rows: DataFrame, since: int | None = None, by_period: bool = True
+        self,
+        label: str,
+        rows: DataFrame,
+        since: int | None = None,
+        by_period: bool = True,
+        arranged: bool = False,
     ) -> None:
         rows = rows.withColumn("_period", F.when(F.lit(by_period), self._period()))
-        if self.periods and by_period:
+        if self.periods and by_period and not arranged:
             rows = rows.hint("rebalance", "_period")
         with self.log.publish(label, since) as commit:
             writer = rows.withColumn("_step", F.lit(commit.number)).write
@@ -219,8 +249,18 @@ class StoredTable:
         rows = self._scan(commits, wanted)
         if not self.key or len(commits) == 1:
             return rows
-        later = self._scan(commits[1:], wanted)
-        changed = later.groupBy(*self.key).agg(F.max("_step").alias("_step"))
+        last_step = F.max("_step").alias("_step")
+        sizes = (files.fingerprint(self.spark, commit.folder).size for commit in commits[1:])
+        if sum(sizes) <= SMALL_CHANGE_BYTES:
+            later = self._scan(commits[1:], wanted)
+            return self._without_older(rows, later.groupBy(*self.key).agg(last_step))
+        # Too many keys to broadcast. Few have several versions, and only their rows need the join.
+        steps = rows.groupBy(*self.key).agg(last_step, F.min("_step").alias("_first_step"))
+        changed = stage(steps.where("_first_step < _step"))
+        doubtful, settled = sift(rows, changed, self.key, changed.count())
+        return settled.unionByName(self._without_older(doubtful, changed))
+
+    def _without_older(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         same_key = [f"old.{name} = new.{name}" for name in self.key]
         replaced = F.expr(" and ".join([*same_key, "old._step < new._step"]))
         return rows.alias("old").join(changed.alias("new"), replaced, "left_anti")

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from coilwatch.functions.times import utc_date
 from coilwatch.operators.bars import BAR_KEY, fetch_dates
 from coilwatch.operators.indicators import INDICATORS
+from coilwatch.operators.skew import sift
 from coilwatch.plans import store
 from coilwatch.plans.bars import ticks_to_daily_bars
 from coilwatch.plans.indexes import membership_history
@@ -98,6 +100,30 @@ def test_days_merged_in_parts_and_with_a_crash_lose_nothing(spark, market, tmp_p
     assert_same(finished, run_sql("bar_store_upsert", market))
 
 
+def test_sifting_loses_no_match_and_lets_few_other_rows_through(spark):
+    keys = spark.range(0, 50_000, 100).selectExpr("int(id) as id")
+    likely, rest = sift(spark.range(50_000), keys, ["id"], 500)
+    assert rest.where("id % 100 = 0").isEmpty()
+    assert 500 <= likely.count() == 50_000 - rest.count() < 600
+
+
+def test_large_steps_join_only_sifted_rows_and_keep_removals(spark, table, rows, monkeypatch):
+    def total(versions):
+        return versions.groupBy("name").agg(F.sum("value").cast("int").alias("value"))
+
+    sifting = Mock(wraps=sift)
+    monkeypatch.setattr("coilwatch.sources.stored.sift", sifting)
+    monkeypatch.setattr("coilwatch.sources.stored.SMALL_STEP_ROWS", 0)
+    monkeypatch.setattr("coilwatch.sources.stored.SMALL_CHANGE_BYTES", 0)
+    table.merge("first", rows(a=1, b=1, c=1, d=1).union(rows(a=1)), total)
+    table.upsert("second", rows(e=1), remove=rows(b=0, c=0))
+    for _ in range(2):
+        table.merge("third", rows(a=5, b=5), total)
+    assert tuples(table.read()) == [("a", 7), ("b", 5), ("d", 1), ("e", 1)]
+    assert tuples(table.written_by("third")) == [("a", 7), ("b", 5)]
+    assert sifting.call_count == 2
+
+
 def test_a_small_load_and_a_recent_read_open_no_other_month(spark, tmp_path):
     history = markets.flat_series("A", 100)
     output = f"{tmp_path}/out"
