@@ -57,7 +57,8 @@ class Rescreen(StreamJob):
         return self.stored(f"scorecard/{self.settings.run_date}", _SCORECARD_SCHEMA)
 
     def apply(self, portion: DataFrame, label: str) -> None:
-        merge_load(self.bars, label, portion)
+        (extent,) = portion.agg(self.bars.extent()).first()
+        merge_load(self.bars, label, portion, extent)
         if self.latest.labels():
             touched = stage(portion.select("ticker").distinct())
             history = self._history().join(touched, "ticker", "left_semi")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from coilwatch.errors import RunFailedError
 from coilwatch.operators import past_runs
 from coilwatch.plans.alerts import alert_send, request_outbox
+from coilwatch.session import stage
 from coilwatch.settings import ScreenSettings
 from coilwatch.sources.stored import StoredTable
 from coilwatch.streaming import chat, intraday, on_demand, rescreen, runner, tape
@@ -218,3 +219,19 @@ def test_hundreds_of_different_moments_share_one_pass(spark, tmp_path, monkeypat
     expected = [(no, 1, ["A"] * (no % 2)) for no in range(len(moments))]
     assert tuples(replies, "update_id", "symbols_screened", "winners") == expected
     assert screen.call_count == 1
+
+
+def test_large_portions_are_merged_without_a_staged_copy(spark, tmp_path, monkeypatch):
+    staging = Mock(wraps=stage)
+    monkeypatch.setattr("coilwatch.sources.stored.stage", staging)
+    monkeypatch.setattr("coilwatch.sources.stored.SMALL_STEP_ROWS", 0)
+    monkeypatch.setattr("coilwatch.sources.stored.SMALL_CHANGE_BYTES", 0)
+    *series, last = markets.breakout_series("A.NS")
+    bars = [*series, {**last, "volume": 1.0}, *markets.flat_series(markets.BENCHMARK), last]
+    rows = read_rows(markets.write_market(tmp_path, raw_bars=bars), "raw_bars")
+    job = rescreen.Rescreen(spark, str(tmp_path))
+    for name, portion in (("first", rows[:300]), ("second", rows[300:])):
+        write_file(tmp_path / "inbox" / f"{name}.parquet", "raw_bars", portion)
+        scores = job.follow(f"{tmp_path}/inbox")
+    assert tuples(scores, "ticker", "passes") == [("A.NS", True)]
+    assert {call.args[0].count() for call in staging.call_args_list} == {1}
