@@ -9,7 +9,7 @@ from coilwatch.functions.numbers import is_true
 from coilwatch.operators import skew
 from coilwatch.operators.bars import BAR_KEY, stated_factor
 from coilwatch.operators.quality import bad_prints, missed_sessions
-from coilwatch.operators.series import by_date, earlier, later, stretch_no
+from coilwatch.operators.series import by_date, by_ticker, earlier, later, stretch_no
 
 # Old shares become this many new ones in a split, and the other way round in a consolidation.
 SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 10, 20)
@@ -35,7 +35,7 @@ def split_jumps(bars: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> DataFram
     narrow = F.max("close_px").over(recent) <= F.min("close_px").over(recent) * _SETTLED_RANGE
     settled = narrow & (F.count("*").over(recent) == SETTLING_BARS)
     return (
-        bars.where("close_px > 0")
+        by_ticker(bars.where("close_px > 0"))
         .withColumns({"settled": settled, "factor": stated_factor()})
         .withColumns(
             {
@@ -57,8 +57,11 @@ def split_jumps(bars: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> DataFram
 def frozen_runs(bars: DataFrame, min_bars: int = FROZEN_BARS) -> DataFrame:
     """One row per unbroken run of at least ``min_bars`` bars with the very same close."""
     moved = is_true(F.col("close_px") != earlier("close_px"))
+    lone = moved & is_true(F.col("close_px") != later("close_px"))
     return (
-        bars.withColumns({"run": stretch_no(moved), "next_date": later("bar_date")})
+        by_ticker(bars)
+        .withColumns({"run": stretch_no(moved), "next_date": later("bar_date"), "lone": lone})
+        .where(~F.col("lone") | F.lit(min_bars <= 1))
         .groupBy("ticker", "run", "close_px")
         .agg(
             F.min("bar_date").alias("start_date"),

@@ -1,13 +1,19 @@
 """The shape of the plans that carry the most data."""
 
+import math
+import re
+
 import pytest
 
 from coilwatch.operators.history import clean_span
 from coilwatch.operators.scorecard import last_bars
+from coilwatch.operators.series import TASK_BYTES_SETTING
 from coilwatch.plans import inputs
 from coilwatch.plans.indicators import contraction_episodes, indicator_table, moving_average_crosses
 from coilwatch.plans.quality import tape_reconciliation
+from coilwatch.plans.repairs import frozen_price_runs, suspected_splits
 from coilwatch.plans.signals import gate_history, trailing_stop_exits
+from tests import markets
 
 
 @pytest.fixture
@@ -19,6 +25,18 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def ticker_tasks(spark, plan_of, tmp_path):
+    """The tasks of each shuffle by ticker, for a job on bars that should fill seven."""
+    folder = tmp_path / "some bars"
+    data = markets.simple_market(folder)
+    session = spark.newSession()
+    size = (folder / "raw_bars.parquet").stat().st_size
+    session.conf.set(TASK_BYTES_SETTING, math.ceil(size / 7))
+    shuffle = re.compile(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\)")
+    return lambda job: [int(tasks) for tasks in shuffle.findall(plan_of(job(session, data)))]
+
+
 @pytest.mark.parametrize("job", [indicator_table, contraction_episodes])
 def test_indicators_fold_copies_first_and_shuffle_twice(spark, sample_market, plan_of, job):
     plan = plan_of(job(spark, sample_market))
@@ -50,3 +68,8 @@ def test_following_signals_adds_no_shuffle(spark, sample_market, plan_of):
 def test_reconciliation_reads_only_the_dates_of_the_feed(spark, sample_market, plan_of):
     details = plan_of(tape_reconciliation(spark, sample_market), "formatted")
     assert "GreaterThanOrEqual(bar_date," in details
+
+
+@pytest.mark.parametrize("job", [frozen_price_runs, suspected_splits])
+def test_the_search_for_faults_gets_more_tasks_with_more_bars(ticker_tasks, job):
+    assert ticker_tasks(job) == [7]
