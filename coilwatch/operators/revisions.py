@@ -1,12 +1,19 @@
 """How redelivered bars change what is stored: merged rows, versions and indicator tails."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilwatch.operators import skew
-from coilwatch.operators.bars import BAR_KEY, is_blank, last_copy, traded_volume, with_finite_values
+from coilwatch.operators.bars import (
+    BAR_KEY,
+    clean_bars,
+    is_blank,
+    last_copy,
+    traded_volume,
+    with_finite_values,
+)
 from coilwatch.operators.indicators import with_indicators
-from coilwatch.session import stage
+from coilwatch.operators.series import by_ticker, whole
 from coilwatch.settings import Spans
 from coilwatch.sources.tables import BAR_VALUES, PRICES
 
@@ -80,23 +87,32 @@ def versions(deliveries: DataFrame) -> DataFrame:
 
 
 def indicator_changes(
-    stored: DataFrame, bars: DataFrame, spans: Spans = Spans()
+    stored: DataFrame, deliveries: DataFrame, spans: Spans = Spans()
 ) -> tuple[DataFrame, DataFrame]:
-    """What makes ``stored`` match ``bars``: rows to write with their ``action``, keys to delete.
+    """What makes ``stored`` match the clean bars: rows to write with ``action``, keys to delete.
 
     Indicators look only backwards, so nothing before a ticker's first changed bar is touched, and
-    tickers without one are not computed at all.
+    tickers without one are not computed at all. Cleaning, comparing and the indicators share one
+    shuffle by ticker, so ``deliveries`` should come from ``fold_crowded``.
     """
-    key = list(BAR_KEY)
-    inputs = F.struct(*INDICATOR_INPUTS)
-    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    differences = stage(
-        stored.select(*key, inputs.alias("old"))
-        .join(bars.select(*key, inputs.alias("new")), key, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*key, action.alias("action"))
+    values = [*BAR_KEY, *INDICATOR_INPUTS]
+    both = stored.selectExpr(*values, "0L as ingest_seq", "false as is_new").union(
+        deliveries.selectExpr(*values, "ingest_seq", "true as is_new")
+    )
+    bars = clean_bars(by_ticker(both), [*BAR_KEY, "is_new"])
+
+    # The old and the new state of a bar are neighbours in this order.
+    series = Window.partitionBy("ticker").orderBy("bar_date", "is_new")
+    is_new, own = F.col("is_new"), F.struct("bar_date", *INDICATOR_INPUTS)
+    other = F.when(is_new, F.lag(own).over(series)).otherwise(F.lead(own).over(series))
+    in_both = F.col("other.bar_date") == F.col("bar_date")
+    changed_on = F.when(~own.eqNullSafe(F.col("other")), F.col("bar_date"))
+    compared = (
+        bars.withColumn("other", other)
+        .withColumn("action", F.when(in_both, "update").when(is_new, "insert").otherwise("delete"))
+        .withColumn("first_change", F.min(changed_on).over(whole(series)))
+        .where("first_change is not null")
     )
-    first_changes = differences.groupBy("ticker").agg(F.min("bar_date").alias("first_change"))
-    changed = bars.join(differences, key, "left").join(first_changes, "ticker")
+    changed = compared.where(is_new).select(*values, "action", "first_change")
     tails = with_indicators(changed, spans).where("bar_date >= first_change")
-    return tails.fillna("update", ["action"]), differences.where("action = 'delete'")
+    return tails, compared.where("action = 'delete'").select(*BAR_KEY, "action")

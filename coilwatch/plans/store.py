@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from coilwatch.functions.literals import records_table
 from coilwatch.functions.times import DAY, date_constant, day_start, utc_date
 from coilwatch.operators import revisions
-from coilwatch.operators.bars import BAR_KEY, clean_bars, of_tickers
+from coilwatch.operators.bars import BAR_KEY, clean_bars, fold_crowded, of_tickers
 from coilwatch.operators.indicators import INDICATORS, with_indicators
+from coilwatch.operators.series import by_ticker
 from coilwatch.session import output_folder, stage
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources.outputs import write_table
@@ -103,7 +104,7 @@ def indicator_refresh(
     deliveries = read_table(spark, data_dir, "raw_bars")
     if not store.labels():
         known = deliveries.where(F.col("fetched_at") < day_start(settings.run_date))
-        first_rows = with_indicators(clean_bars(known), settings.spans)
+        first_rows = with_indicators(clean_bars(by_ticker(fold_crowded(known))), settings.spans)
         store.replace("first-build", first_rows.withColumn("action", F.lit("insert")))
         sources.replace("first-build", known.groupBy("ticker").agg(_content()))
 
@@ -113,8 +114,8 @@ def indicator_refresh(
         both = now.unionByName(sources.read()).groupBy("ticker", "content").count()
         touched = stage(both.where(F.col("count") == 1))
         stored = of_tickers(store.read(), touched)
-        bars = of_tickers(clean_bars(deliveries), touched)
-        tails, deleted = revisions.indicator_changes(stored, bars, settings.spans)
+        delivered = of_tickers(fold_crowded(deliveries), touched)
+        tails, deleted = revisions.indicator_changes(stored, delivered, settings.spans)
         store.upsert(label, tails, remove=deleted)
         sources.replace(label, now)
     changes = store.written_by(label).fillna("delete", ["action"])

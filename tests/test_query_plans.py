@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from coilwatch.operators.bars import CROWDED_TICKER_ROWS, clean_bars, fold_crowded
 from coilwatch.operators.history import clean_span
+from coilwatch.operators.revisions import indicator_changes
 from coilwatch.operators.scorecard import last_bars
 from coilwatch.operators.series import TASK_BYTES_SETTING
 from coilwatch.plans import inputs
@@ -13,7 +15,10 @@ from coilwatch.plans.indicators import contraction_episodes, indicator_table, mo
 from coilwatch.plans.quality import tape_reconciliation
 from coilwatch.plans.repairs import frozen_price_runs, suspected_splits
 from coilwatch.plans.signals import gate_history, trailing_stop_exits
+from coilwatch.session import stage
+from coilwatch.sources.tables import read_deliveries
 from tests import markets
+from tests.support import assert_same
 
 
 @pytest.fixture
@@ -73,3 +78,18 @@ def test_reconciliation_reads_only_the_dates_of_the_feed(spark, sample_market, p
 @pytest.mark.parametrize("job", [frozen_price_runs, suspected_splits])
 def test_the_search_for_faults_gets_more_tasks_with_more_bars(ticker_tasks, job):
     assert ticker_tasks(job) == [7]
+
+
+def test_cleaning_comparing_and_refreshing_share_one_shuffle(spark, plan_of, tmp_path):
+    deliveries = read_deliveries(spark, markets.simple_market(tmp_path))
+    tails, _ = indicator_changes(stage(clean_bars(deliveries)), deliveries)
+    assert plan_of(tails).count("Exchange") == 1
+
+
+def test_only_crowded_tickers_are_folded_ahead_of_the_shuffle(spark, tmp_path):
+    copies = markets.flat_series(markets.BENCHMARK, 2) * CROWDED_TICKER_ROWS
+    data = markets.write_market(tmp_path, raw_bars=copies + markets.flat_series("A", 3) * 2)
+    deliveries = read_deliveries(spark, data)
+    folded = fold_crowded(deliveries)
+    assert folded.count() == 2 + 6
+    assert_same(clean_bars(folded), clean_bars(deliveries))
