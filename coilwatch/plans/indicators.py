@@ -17,19 +17,19 @@ from coilwatch.settings import DEFAULTS, ScreenSettings, Spans
 
 def atr_series(spark: SparkSession, data_dir: str, *, spans: Spans = Spans()) -> DataFrame:
     """Compute each bar's true range and its fast and slow exponential averages."""
-    ranged = with_average_ranges(inputs.bars(spark, data_dir), spans)
+    ranged = with_average_ranges(inputs.series(spark, data_dir), spans)
     return ranged.select(*BAR_KEY, "true_range", "atr_10", "atr_50")
 
 
 def atr_seeded_series(spark: SparkSession, data_dir: str, *, spans: Spans = Spans()) -> DataFrame:
     """Compute the average true range as charting tools do, starting from a plain mean."""
-    ranged = with_seeded_ranges(inputs.bars(spark, data_dir), spans)
+    ranged = with_seeded_ranges(inputs.series(spark, data_dir), spans)
     return ranged.select(*BAR_KEY, "seeded_atr_10", "seeded_atr_50")
 
 
 def indicator_table(spark: SparkSession, data_dir: str, *, spans: Spans = Spans()) -> DataFrame:
     """Attach the eight indicators of the screen to every bar; an incomplete span gives null."""
-    indicators = with_indicators(inputs.bars(spark, data_dir), spans)
+    indicators = with_indicators(inputs.series(spark, data_dir), spans)
     return indicators.select(*BAR_KEY, "close_px", "volume", *INDICATORS)
 
 
@@ -37,7 +37,7 @@ def moving_average_crosses(
     spark: SparkSession, data_dir: str, *, spans: Spans = Spans()
 ) -> DataFrame:
     """List the days on which a ticker's fast mean crossed its slow one, turning its trend."""
-    return patterns.mean_crosses(with_indicators(inputs.bars(spark, data_dir), spans))
+    return patterns.mean_crosses(with_indicators(inputs.series(spark, data_dir), spans))
 
 
 def contraction_episodes(
@@ -59,5 +59,5 @@ def contraction_pattern_search(
     This is the pattern for which the contraction gate is a shortcut. A base comes with its pivot,
     the last peak, and a status: it ``broke_out`` above the pivot, is ``forming`` or has ``faded``.
     """
-    bars = equities(inputs.bars(spark, data_dir), settings.benchmark)
+    bars = equities(inputs.series(spark, data_dir), settings.benchmark)
     return patterns.contracting_bases(bars, shape)

@@ -60,7 +60,7 @@ def signal_forward_returns(
     settings: ScreenSettings = DEFAULTS,
 ) -> DataFrame:
     """Measure what each signal earned some bars later, by itself and against the benchmark."""
-    return signals.forward_returns(inputs.bars(spark, data_dir), settings, horizons)
+    return signals.forward_returns(inputs.series(spark, data_dir), settings, horizons)
 
 
 def signal_performance(
@@ -71,7 +71,7 @@ def signal_performance(
     settings: ScreenSettings = DEFAULTS,
 ) -> DataFrame:
     """Sum up the screen's track record per horizon: by month, by year and overall."""
-    returns = signals.forward_returns(inputs.bars(spark, data_dir), settings, horizons)
+    returns = signals.forward_returns(inputs.series(spark, data_dir), settings, horizons)
     return signals.track_record(returns)
 
 

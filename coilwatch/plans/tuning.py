@@ -56,14 +56,14 @@ def window_sweep(
     settings: ScreenSettings = DEFAULTS,
 ) -> DataFrame:
     """Compare other lengths for the resistance, the volume mean and the return over all history."""
-    return tuning.sweep_windows(inputs.bars(spark, data_dir), settings, grid)
+    return tuning.sweep_windows(inputs.series(spark, data_dir), settings, grid)
 
 
 def contraction_rule_variants(
     spark: SparkSession, data_dir: str, *, settings: ScreenSettings = DEFAULTS
 ) -> DataFrame:
     """Show which signals depend on how exactly a volatility contraction is defined."""
-    return tuning.contraction_readings(inputs.bars(spark, data_dir), settings)
+    return tuning.contraction_readings(inputs.series(spark, data_dir), settings)
 
 
 def approx_gate_quantiles(

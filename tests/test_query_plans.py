@@ -15,6 +15,7 @@ from coilwatch.plans.indicators import contraction_episodes, indicator_table, mo
 from coilwatch.plans.quality import tape_reconciliation
 from coilwatch.plans.repairs import frozen_price_runs, suspected_splits
 from coilwatch.plans.signals import gate_history, trailing_stop_exits
+from coilwatch.plans.tuning import contraction_rule_variants
 from coilwatch.session import stage
 from coilwatch.sources.tables import read_deliveries
 from tests import markets
@@ -93,3 +94,12 @@ def test_only_crowded_tickers_are_folded_ahead_of_the_shuffle(spark, tmp_path):
     folded = fold_crowded(deliveries)
     assert folded.count() == 2 + 6
     assert_same(clean_bars(folded), clean_bars(deliveries))
+
+
+@pytest.mark.parametrize(
+    ("job", "tasks"),
+    [(contraction_rule_variants, [7, 2]), (gate_history, [7, 2]), (indicator_table, [7])],
+)
+def test_indicators_get_more_tasks_with_more_bars(ticker_tasks, job, tasks):
+    # The second shuffle holds only the benchmark's calendar.
+    assert ticker_tasks(job) == tasks
