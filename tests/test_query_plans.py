@@ -6,7 +6,7 @@ import re
 import pytest
 
 from coilwatch.operators.bars import CROWDED_TICKER_ROWS, clean_bars, fold_crowded
-from coilwatch.operators.history import clean_span
+from coilwatch.operators.history import clean_span, close_charts, usable_history
 from coilwatch.operators.revisions import indicator_changes
 from coilwatch.operators.scorecard import last_bars
 from coilwatch.operators.series import TASK_BYTES_SETTING
@@ -103,3 +103,10 @@ def test_only_crowded_tickers_are_folded_ahead_of_the_shuffle(spark, tmp_path):
 def test_indicators_get_more_tasks_with_more_bars(ticker_tasks, job, tasks):
     # The second shuffle holds only the benchmark's calendar.
     assert ticker_tasks(job) == tasks
+
+
+def test_charts_get_more_tasks_with_more_bars(ticker_tasks):
+    def charts(session, data):
+        return close_charts(usable_history(inputs.both_sources(session, data)), 90)
+
+    assert ticker_tasks(charts) == [7]
