indicator_refresh: count, fold and compare the bars only once

Symptom: A refresh scanned raw_bars nine times and compared the old and new bars twice, once for the rows to write and once for the deletes.
Evidence: On 6,130,428 deliveries (0.10 GB) it read 61,323,043 rows, and read 709 MB of shuffle where it had written 433 MB. Five scans only counted or checksummed rows.
Fix: One tally per ticker now gives the labels, the touched tickers and the crowded ones. Crowded tickers are folded once for both states, and deletes come out of the same pass as inserts and updates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3274 -> 2603 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.95 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 18349 -> 12590 s, shuffle 26.17 -> 26.19 GB, spill 0.00 -> 0.00 GB, read 29.60 -> 23.89 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2360 -> 2085 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.81 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -64,15 +64,20 @@ def clean_bars(deliveries: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame
     return drop_blanks(last_copies(deliveries, key))
 
 
-def fold_crowded(deliveries: DataFrame) -> DataFrame:
+def fold_crowded(
+    deliveries: DataFrame, key: Sequence[str] = BAR_KEY, counts: DataFrame | None = None
+) -> DataFrame:
     """The deliveries, with only the last copies of those tickers that have very many rows.
 
-    No ticker is hot after this, so one shuffle by ticker can serve both cleaning and windows.
+    No ticker is hot after this, so one shuffle by ticker can serve both cleaning and windows. The
+    folded rows are staged, so each use of the result is one pass over ``deliveries``. A caller that
+    has every ticker's ``count`` already saves another by giving these ``counts``.
     """
-    counts = deliveries.groupBy("ticker").count().where(F.col("count") > CROWDED_TICKER_ROWS)
-    tickers = stage(counts)
+    if counts is None:
+        counts = deliveries.groupBy("ticker").count()
+    tickers = stage(counts.where(F.col("count") > CROWDED_TICKER_ROWS).select("ticker"))
     crowded, others = sift(deliveries, tickers, ["ticker"], tickers.count())
-    folded = last_copies(crowded)
+    folded = stage(last_copies(crowded, key))
     return others.select(folded.columns).union(folded)
 
 

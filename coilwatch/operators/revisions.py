@@ -1,6 +1,6 @@
 """How redelivered bars change what is stored: merged rows, versions and indicator tails."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coilwatch.operators import skew
@@ -30,6 +30,8 @@ INDICATOR_STORE_SCHEMA = (
     "vol_sma_20 double, resistance_50 double, return_50d double, action string"
 )
 
+_LAST_UNIX_DATE = 2**31 - 1
+
 
 def as_store_rows(deliveries: DataFrame) -> DataFrame:
     """Each delivery as a row of the bar store.
@@ -88,8 +90,8 @@ def versions(deliveries: DataFrame) -> DataFrame:
 
 def indicator_changes(
     stored: DataFrame, deliveries: DataFrame, spans: Spans = Spans()
-) -> tuple[DataFrame, DataFrame]:
-    """What makes ``stored`` match the clean bars: rows to write with ``action``, keys to delete.
+) -> tuple[DataFrame, Column]:
+    """What makes ``stored`` match the clean bars: rows with ``action``, and which are deletes.
 
     Indicators look only backwards, so nothing before a ticker's first changed bar is touched, and
     tickers without one are not computed at all. Cleaning, comparing and the indicators share one
@@ -107,12 +109,19 @@ def indicator_changes(
     other = F.when(is_new, F.lag(own).over(series)).otherwise(F.lead(own).over(series))
     in_both = F.col("other.bar_date") == F.col("bar_date")
     changed_on = F.when(~own.eqNullSafe(F.col("other")), F.col("bar_date"))
-    compared = (
+    is_deleted = F.col("action") == "delete"
+    changed = (
         bars.withColumn("other", other)
         .withColumn("action", F.when(in_both, "update").when(is_new, "insert").otherwise("delete"))
+        .where(is_new | is_deleted)
         .withColumn("first_change", F.min(changed_on).over(whole(series)))
         .where("first_change is not null")
+        .select(*values, "action", "first_change", F.col("bar_date").alias("own_date"))
     )
-    changed = compared.where(is_new).select(*values, "action", "first_change")
-    tails = with_indicators(changed, spans).where("bar_date >= first_change")
-    return tails, compared.where("action = 'delete'").select(*BAR_KEY, "action")
+
+    # Deleted bars go behind their ticker's last one, where no other bar's indicators see them.
+    # Splitting them off instead would run the whole comparison a second time.
+    place = F.when(is_deleted, F.date_from_unix_date(F.lit(_LAST_UNIX_DATE)))
+    placed = changed.withColumn("bar_date", place.otherwise(F.col("bar_date")))
+    rows = with_indicators(placed, spans).withColumn("bar_date", F.col("own_date")).drop("own_date")
+    return rows.where(is_deleted | F.expr("bar_date >= first_change")), is_deleted

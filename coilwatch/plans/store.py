@@ -43,7 +43,7 @@ def merge_daily_loads(deliveries: DataFrame, output_dir: str) -> StoredTable:
     path = f"{output_dir}/merged_deliveries"
     ledger = StoredTable(spark, path, _LEDGER_SCHEMA, periods=Periods("day"))
     dated = deliveries.withColumn("day", utc_date("fetched_at"))
-    label = F.concat_ws("_", F.col("day").cast("string"), _content()).alias("label")
+    label = F.concat_ws("_", F.col("day").cast("string"), _content(*_tally())).alias("label")
     applied = store.labels()
     loads = dated.groupBy("day").agg(label, store.extent()).collect()
     due = sorted(load for load in loads if load.label not in applied)
@@ -102,27 +102,36 @@ def indicator_refresh(
     store = indicator_store(spark, folder)
     sources = StoredTable(spark, f"{folder}/indicator_sources", "ticker string, content string")
     deliveries = read_table(spark, data_dir, "raw_bars")
-    if not store.labels():
-        known = deliveries.where(F.col("fetched_at") < day_start(settings.run_date))
-        first_rows = with_indicators(clean_bars(by_ticker(fold_crowded(known))), settings.spans)
-        store.replace("first-build", first_rows.withColumn("action", F.lit("insert")))
-        sources.replace("first-build", known.groupBy("ticker").agg(_content()))
+    marked = deliveries.withColumn("known", F.col("fetched_at") < day_start(settings.run_date))
+    tallies = stage(marked.groupBy("ticker", "known").agg(*_tally()))
+    count = F.coalesce(F.sum("count"), F.lit(0)).alias("count")
+    content = _content(count, F.bit_xor("checksum"))
 
-    (label,) = deliveries.agg(_content()).first()
+    (label,) = tallies.agg(content).first()
     if label not in sources.labels():
-        now = stage(deliveries.groupBy("ticker").agg(_content()))
-        both = now.unionByName(sources.read()).groupBy("ticker", "content").count()
+        now = tallies.groupBy("ticker").agg(count, content)
+        folded = fold_crowded(marked, [*BAR_KEY, "known"], counts=now)
+        if not store.labels():
+            known = clean_bars(by_ticker(folded.where("known")))
+            first_rows = with_indicators(known, settings.spans)
+            store.replace("first-build", first_rows.withColumn("action", F.lit("insert")))
+            sources.replace("first-build", tallies.where("known").groupBy("ticker").agg(content))
+
+        both = now.drop("count").unionByName(sources.read()).groupBy("ticker", "content").count()
         touched = stage(both.where(F.col("count") == 1))
-        stored = of_tickers(store.read(), touched)
-        delivered = of_tickers(fold_crowded(deliveries), touched)
-        tails, deleted = revisions.indicator_changes(stored, delivered, settings.spans)
-        store.upsert(label, tails, remove=deleted)
+        stored, delivered = of_tickers(store.read(), touched), of_tickers(folded, touched)
+        tails, is_deleted = revisions.indicator_changes(stored, delivered, settings.spans)
+        store.upsert(label, tails, remove=is_deleted)
         sources.replace(label, now)
     changes = store.written_by(label).fillna("delete", ["action"])
     return changes.select(*BAR_KEY, "action", *INDICATORS)
 
 
-def _content() -> Column:
+def _tally() -> tuple[Column, Column]:
+    """The ``count`` and ``checksum`` of deliveries; those of parts combine by sum and by xor."""
+    return F.count("*").alias("count"), F.bit_xor(F.xxhash64("ingest_seq")).alias("checksum")
+
+
+def _content(count: Column, checksum: Column) -> Column:
     """A name for a set of deliveries that changes when one is added or taken away."""
-    checksum = F.hex(F.bit_xor(F.xxhash64("ingest_seq")))
-    return F.concat_ws("_", F.count("*"), checksum).alias("content")
+    return F.concat_ws("_", count, F.hex(checksum)).alias("content")

@@ -134,12 +134,13 @@ class StoredTable:
         self,
         label: str,
         rows: DataFrame,
-        remove: DataFrame | None = None,
+        remove: DataFrame | Column | None = None,
         by_period: bool = True,
         arranged: bool = False,
     ) -> None:
         """Replace the rows of every key in ``rows``, and drop the other keys in ``remove``.
 
+        ``remove`` can also be a condition, which marks those of ``rows`` whose keys are to go.
         Rows that are ``arranged`` so that each partition has few periods are not shuffled again.
         """
         if label in self.labels():
@@ -147,8 +148,14 @@ class StoredTable:
         change = rows.select(*self.columns)
         if remove is not None:
             placing = {*self.key, self.periods.column} if self.periods else self.key
-            removals = remove.selectExpr(*placing, "true as _removed")
-            change = change.unionByName(removals, allowMissingColumns=True)
+            if isinstance(remove, Column):
+                change = change.withColumn("_removed", F.when(remove, True))
+                others = (name for name in self.columns if name not in placing)
+                stays = F.col("_removed").isNull()
+                change = change.withColumns({name: F.when(stays, F.col(name)) for name in others})
+            else:
+                removals = remove.selectExpr(*placing, "true as _removed")
+                change = change.unionByName(removals, allowMissingColumns=True)
         self._write(label, change, by_period=by_period, arranged=arranged)
         self._compact(label)
 

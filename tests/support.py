@@ -7,7 +7,8 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,24 @@ from coilwatch import statements
 from coilwatch.sources.tables import SCHEMAS
 
 
+class ReadCounter:
+    """Counts the rows of the tables that it watches, anew in every pass over them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._total = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        """The rows read so far."""
+        return self._total.value
+
+    def watch(self, table: DataFrame) -> DataFrame:
+        """The same table, counted ahead of any later filter."""
+        total = self._total
+        counted = F.udf(lambda: total.add(1) or True, "boolean").asNondeterministic()
+        return table.where(counted())
+
+
 def run_sql(name: str, data_dir: Path | str) -> pa.Table:
     """The result of a statement of the library, computed by DuckDB over a data folder."""
     with duckdb.connect() as connection:

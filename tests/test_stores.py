@@ -1,6 +1,6 @@
 """Stored tables, and the jobs that keep them current in steps."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 from unittest.mock import Mock
@@ -22,7 +22,7 @@ from coilwatch.sources.stored import StoredTable
 from coilwatch.sources.tables import read_table
 from tests import markets
 from tests.markets import RUN_DATE, at, awkward_market, write_market
-from tests.support import assert_same, read_rows, run_sql, tuples
+from tests.support import ReadCounter, assert_same, read_rows, run_sql, tuples
 
 SCHEMA = "name string, value int"
 
@@ -50,6 +50,13 @@ def test_the_latest_step_decides_and_a_label_applies_once(table, rows):
     assert table.labels() == {"first", "second/2.0"}
 
 
+def test_a_condition_marks_the_keys_to_remove(table, rows):
+    table.upsert("first", rows(a=1, b=1, c=1))
+    table.upsert("second", rows(a=2, b=0, c=None), remove=F.col("value") == 0)
+    assert tuples(table.read()) == [("a", 2), ("c", None)]
+    assert tuples(table.written_by("second")) == [("a", 2), ("b", None), ("c", None)]
+
+
 @pytest.mark.parametrize(("base_rows", "rewritten"), [(2, True), (20_000, False)])
 def test_compaction_keeps_rows_and_removals_and_spares_a_large_base(
     spark, table, rows, base_rows, rewritten
@@ -174,6 +181,41 @@ def test_a_withdrawn_bar_is_deleted_and_only_the_tail_after_it_rewritten(spark,
     assert tuples(changes, "bar_date", "action") == expected
 
 
+def test_a_refresh_counts_and_folds_its_deliveries_once(spark, market, monkeypatch):
+    deliveries, counter = read_table(spark, market, "raw_bars"), ReadCounter(spark)
+    monkeypatch.setattr(store, "read_table", lambda *_: counter.watch(deliveries))
+    monkeypatch.setattr("coilwatch.operators.bars.CROWDED_TICKER_ROWS", 250)
+    assert_same(store.indicator_refresh(spark, market), run_sql("indicator_refresh", market))
+    # To count, to fold crowded tickers, for the first build and for the comparison.
+    assert counter.rows == 4 * deliveries.count()
+
+
+def test_a_refresh_bears_null_keys_repeated_rows_and_no_rows(spark, tmp_path):
+    # Made up damage: rows without a ticker, a date or a time of fetching, and every row twice.
+    first, second, third = markets.sessions(3)
+    early, late = {"fetched_at": at(markets.FIRST_DOWNLOAD)}, {"fetched_at": at(RUN_DATE)}
+    bars = [
+        markets.bar("A", first, 1.0, **early),
+        markets.bar("A", second, 1.0, **early),
+        markets.bar("A", first, 1.0, bar_date=None, **early),
+        markets.bar(None, first, 1.0, **early),
+        markets.bar(None, first, 2.0, **late),
+        markets.bar("A", second, 1.0, volume=None, **late),
+        markets.bar("A", third, 1.0, fetched_at=None),
+        markets.bar("A", date.max, 1.0, **late),
+    ]
+    twice = [{**row, "ingest_seq": number} for number, row in enumerate(bars)] * 2
+    changes = store.indicator_refresh(spark, write_market(tmp_path, raw_bars=twice))
+    # Were the deleted bars counted, the last one would have the five that a streak needs.
+    assert tuples(changes, "ticker", "bar_date", "action", "vcp_streak") == [
+        ("A", None, "delete", None),
+        ("A", second, "delete", None),
+        ("A", third, "insert", None),
+        ("A", date.max, "insert", None),
+    ]
+    assert store.indicator_refresh(spark, write_market(tmp_path, raw_bars=[])).isEmpty()
+
+
 @pytest.mark.parametrize("in_order", [True, False])
 def test_membership_built_in_stages_equals_one_build(spark, market, tmp_path, in_order):
     files = read_rows(market, "constituent_files")
