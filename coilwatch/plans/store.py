bar_store_upsert: let small loads share one scan of the store

Symptom: Every daily load scanned all stored rows of the months it touched, and a few corrections touch nearly every month.
Evidence: On 6,130,428 deliveries (0.10 GB) the job read 110,242,211 rows, 65 million of them in twelve scans of the store for loads of under 30,000 rows each.
Fix: Consecutive loads that are small beside the store look up their keys together. Each then reads only that excerpt and the steps after it, and is still committed on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1579 -> 1420 s, shuffle 3.34 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 22.01 -> 8.52 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6396 -> 5501 s, shuffle 23.36 -> 24.34 GB, spill 0.00 -> 0.00 GB, read 167.25 -> 59.66 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1529 -> 1220 s, shuffle 3.25 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 19.66 -> 7.95 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,6 +1,7 @@
 """Jobs that keep stored tables current while bars are delivered, corrected and withdrawn."""
 
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from coilwatch.operators.series import by_ticker
 from coilwatch.session import output_folder, stage
 from coilwatch.settings import DEFAULTS, ScreenSettings
 from coilwatch.sources.outputs import write_table
-from coilwatch.sources.stored import Periods, StoredTable
+from coilwatch.sources.stored import Excerpt, Periods, StoredTable
 from coilwatch.sources.tables import conform, read_deliveries, read_table
 
 _LEDGER_SCHEMA = "ingest_seq bigint, day date, label string"
@@ -26,10 +27,16 @@ def bar_store(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, path, revisions.BAR_STORE_SCHEMA, BAR_KEY, periods=months)
 
 
-def merge_load(store: StoredTable, label: str, load: DataFrame, extent: Row | None = None) -> None:
+def merge_load(
+    store: StoredTable,
+    label: str,
+    load: DataFrame,
+    extent: Row | None = None,
+    excerpt: Excerpt | None = None,
+) -> None:
     """Check a load of raw bars against the declared schema and merge it, once per label."""
     rows = revisions.as_store_rows(conform(load, "raw_bars"))
-    store.merge(label, rows, revisions.combine_store_rows, extent)
+    store.merge(label, rows, revisions.combine_store_rows, extent, excerpt)
 
 
 def merge_daily_loads(deliveries: DataFrame, output_dir: str) -> StoredTable:
@@ -38,6 +45,8 @@ def merge_daily_loads(deliveries: DataFrame, output_dir: str) -> StoredTable:
     A load is named by its day and its content. ``merged_deliveries`` lists the rows of every load
     before it is merged, and an entry counts once the store has that load. So a day that has grown
     adds only its new rows, wherever an earlier attempt stopped.
+
+    Loads that are small beside the store share one scan of it; each is still a step of its own.
     """
     spark, store = deliveries.sparkSession, bar_store(deliveries.sparkSession, output_dir)
     path = f"{output_dir}/merged_deliveries"
@@ -52,13 +61,17 @@ def merge_daily_loads(deliveries: DataFrame, output_dir: str) -> StoredTable:
         names = records_table(spark, named, "day date, label string")
         recent = dated.where(F.col("fetched_at") >= day_start(due[0].day))
         ledger.upsert(uuid.uuid4().hex, recent.join(F.broadcast(names), "day"), arranged=True)
+    merged_rows = sum(load.extent.rows for load in loads if load.label in applied)
+    groups, excerpt = {group[0].day: group for group in _lookup_groups(due, merged_rows)}, None
     for day, name, extent in due:
+        if day in groups:
+            excerpt = _look_up(store, dated, groups[day])
         load = deliveries.where(F.col("fetched_at") >= day_start(day))
         load = load.where(F.col("fetched_at") < day_start(day + DAY))
         if earlier := [each for each in applied if each.startswith(f"{day}_")]:
             merged = ledger.read(since=date_constant(day)).where(F.col("label").isin(earlier))
             load = load.join(merged, "ingest_seq", "left_anti")
-        merge_load(store, name, load, extent)
+        merge_load(store, name, load, extent, excerpt)
     return store
 
 
@@ -127,6 +140,34 @@ def indicator_refresh(
     return changes.select(*BAR_KEY, "action", *INDICATORS)
 
 
+def _lookup_groups(due: Sequence[Row], merged_rows: int) -> Iterator[list[Row]]:
+    """The loads in consecutive groups that are worth one look-up in a store of ``merged_rows``.
+
+    Every load reads all that was looked up for its group, so a group ends before these reads add
+    up to another scan of the store.
+    """
+    group, rows = [], 0
+    for load in due:
+        if group and (len(group) + 1) * (rows + load.extent.rows) > merged_rows:
+            yield group
+            group, rows, merged_rows = [], 0, merged_rows + rows
+        group.append(load)
+        rows += load.extent.rows
+    if group:
+        yield group
+
+
+def _look_up(store: StoredTable, dated: DataFrame, group: Sequence[Row]) -> Excerpt | None:
+    """The stored bars that a group of loads touches; a single load finds its own."""
+    if len(group) == 1:
+        return None
+    days, fetched_at = [load.day for load in group], F.col("fetched_at")
+    # Only the range reaches the scan. Days within it may have been merged before.
+    in_range = (fetched_at >= day_start(days[0])) & (fetched_at < day_start(days[-1] + DAY))
+    keys = dated.where(in_range & F.col("day").isin(*map(date_constant, days)))
+    return store.excerpt(keys, [load.extent for load in group])
+
+
 def _tally() -> tuple[Column, Column]:
     """The ``count`` and ``checksum`` of deliveries; those of parts combine by sum and by xor."""
     return F.count("*").alias("count"), F.bit_xor(F.xxhash64("ingest_seq")).alias("checksum")

@@ -79,6 +79,13 @@ class Periods(NamedTuple):
     monthly: bool = False
 
 
+class Excerpt(NamedTuple):
+    """The rows that some keys of a table had after the commit ``number``."""
+
+    rows: DataFrame
+    number: int
+
+
 class StoredTable:
     """A table in which the latest step that names a key decides that key's rows.
 
@@ -164,12 +171,24 @@ class StoredTable:
         periods = F.collect_set(F.unix_date(self._period())).alias("periods")
         return F.struct(F.count("*").alias("rows"), periods).alias("extent")
 
+    def excerpt(self, keys: DataFrame, extents: Sequence[Row]) -> Excerpt:
+        """Look up in one scan the ``keys`` of several coming merges, which have these ``extents``.
+
+        The table must have had a step.
+        """
+        commits = self.log.current()
+        touched = sorted({period for extent in extents for period in extent.periods})
+        extent = Row(rows=sum(extent.rows for extent in extents), periods=touched)
+        held = self._held(commits, keys.select(*self.key).distinct(), extent)
+        return Excerpt(stage(held), commits[-1].number)
+
     def merge(
         self,
         label: str,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         extent: Row | None = None,
+        excerpt: Excerpt | None = None,
     ) -> None:
         """Fold ``rows`` into the table; ``combine`` reduces any rows to one per key.
 
@@ -178,6 +197,7 @@ class StoredTable:
         folders. A small one stays in one folder until the next compaction, to avoid tiny files.
 
         Rows that are cheap to read again need not be staged if the caller gives their ``extent``.
+        With an ``excerpt`` that covers their keys, only it and the steps after it are read.
         """
         if label in self.labels():
             return
@@ -188,7 +208,8 @@ class StoredTable:
         count, touched = extent
         is_small = count <= SMALL_STEP_ROWS
         if commits:
-            rows = rows.unionByName(self._held(commits, rows.select(*self.key), extent))
+            held = self._held(commits, rows.select(*self.key), extent, excerpt)
+            rows = rows.unionByName(held if is_small else stage(held))
         if is_small:
             self.upsert(label, combine(rows), by_period=not commits or len(touched) == 1)
             return
@@ -202,20 +223,37 @@ class StoredTable:
         if label not in self.labels():
             self._write(label, rows.select(*self.columns), since=FIRST_COMMIT)
 
-    def _held(self, commits: Sequence[Commit], keys: DataFrame, extent: Row) -> DataFrame:
+    def _held(
+        self,
+        commits: Sequence[Commit],
+        keys: DataFrame,
+        extent: Row,
+        excerpt: Excerpt | None = None,
+    ) -> DataFrame:
         """The current rows of the ``keys`` of one step."""
         count, touched = extent
         is_small = count <= SMALL_STEP_ROWS
-        versions = self._scan(commits, F.unix_date("_period").isin(touched))
+        versions = self._scan_from(excerpt, commits, F.unix_date("_period").isin(touched))
         if not is_small:
             versions, _ = sift(versions, keys, self.key, count)
-        current = (
+        return (
             versions.join(F.broadcast(keys) if is_small else keys, self.key, "left_semi")
             .withColumn("_last_step", F.max("_step").over(Window.partitionBy(*self.key)))
             .where("_step = _last_step and _removed is null")
             .select(*self.columns)
         )
-        return current if is_small else stage(current)
+
+    def _scan_from(
+        self, excerpt: Excerpt | None, commits: Sequence[Commit], wanted: Column
+    ) -> DataFrame:
+        """Like ``_scan``, with the ``excerpt`` in place of the commits that it was taken from."""
+        # A rewrite of the whole table forgets removals, so an older excerpt would revive rows.
+        if excerpt is None or excerpt.number < commits[0].number:
+            return self._scan(commits, wanted)
+        rows = excerpt.rows.selectExpr("*", f"{excerpt.number} _step", "boolean(null) _removed")
+        if later := [commit for commit in commits if commit.number > excerpt.number]:
+            rows = rows.unionByName(self._scan(later, wanted).select(rows.columns))
+        return rows
 
     def _compact(self, label: str) -> None:
         """Join the commits from the first one that is no larger than all after it together."""

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from coilwatch.functions.times import utc_date
@@ -18,7 +19,7 @@ from coilwatch.plans.bars import ticks_to_daily_bars
 from coilwatch.plans.indexes import membership_history
 from coilwatch.plans.signals import signal_history
 from coilwatch.sources import outputs
-from coilwatch.sources.stored import StoredTable
+from coilwatch.sources.stored import FIRST_COMMIT, StoredTable
 from coilwatch.sources.tables import read_table
 from tests import markets
 from tests.markets import RUN_DATE, at, awkward_market, write_market
@@ -131,6 +132,63 @@ def test_large_steps_join_only_sifted_rows_and_keep_removals(spark, table, rows,
     assert sifting.call_count == 2
 
 
+def test_an_excerpt_yields_to_later_steps_also_after_a_compaction(table, rows):
+    def total(versions):
+        return versions.groupBy("name").agg(F.sum("value").cast("int").alias("value"))
+
+    table.upsert("first", rows(a=1, b=1, c=1))
+    extent = Row(rows=3, periods=[])
+    excerpt = table.excerpt(rows(a=0, b=0, c=0), [extent])
+    table.upsert("second", rows(a=2), remove=rows(b=0, c=0))
+    table.merge("third", rows(a=5, b=5), total, extent, excerpt)
+    table.upsert("fourth", rows(d=1))
+    assert len(table.log.current()) == 1
+    table.merge("fifth", rows(a=5, c=5), total, extent, excerpt)
+    assert tuples(table.read()) == [("a", 12), ("b", 5), ("c", 5), ("d", 1)]
+
+
+@pytest.mark.parametrize("small_step_rows", [100_000, 2])
+def test_small_loads_share_one_scan_of_the_store(spark, tmp_path, monkeypatch, small_step_rows):
+    history = [{**row, "fetched_at": at(RUN_DATE)} for row in markets.flat_series("A", 40)]
+    corrections = [
+        markets.bar(ticker, RUN_DATE, float(delay), fetched_at=at(RUN_DATE + timedelta(delay)))
+        for delay, tickers in enumerate(["AB", "ABC", "A"], start=1)
+        for ticker in tickers
+    ]
+    data = write_market(tmp_path, raw_bars=history + corrections[::-1])
+    scan, scanned = StoredTable._scan, []
+
+    def noted_scan(table, commits, wanted=None):
+        scanned.extend(commit.number for commit in commits)
+        return scan(table, commits, wanted)
+
+    monkeypatch.setattr(StoredTable, "_scan", noted_scan)
+    monkeypatch.setattr("coilwatch.sources.stored.SMALL_STEP_ROWS", small_step_rows)
+    bars = store.merge_daily_loads(read_table(spark, data, "raw_bars"), f"{tmp_path}/out")
+    assert scanned.count(FIRST_COMMIT) == 1
+    assert len(bars.labels()) == 4
+    assert_same(bars.read(), run_sql("bar_store_upsert", data))
+
+
+def test_loads_bear_null_keys_repeated_rows_and_no_rows(spark, tmp_path):
+    # Made up damage: rows without a ticker or a date, and rows that come twice.
+    history = [{**row, "fetched_at": at(RUN_DATE)} for row in markets.flat_series("A", 40)]
+    odd = [
+        {**history[-1], **key, "ingest_seq": 50 + late, "fetched_at": at(RUN_DATE, hour=24 * late)}
+        for late in (1, 2)
+        for key in ({}, {"ticker": None}, {"bar_date": None})
+    ]
+    bars = store.bar_store_upsert(spark, write_market(tmp_path, raw_bars=history + odd * 2))
+    assert tuples(bars.where("deliveries > 1"), *BAR_KEY, "ingest_seq", "deliveries") == [
+        (None, RUN_DATE, 51, 2),
+        (None, RUN_DATE, 52, 2),
+        ("A", None, 51, 2),
+        ("A", None, 52, 2),
+        ("A", RUN_DATE, 52, 5),
+    ]
+    assert store.bar_store_upsert(spark, write_market(tmp_path, raw_bars=[])).isEmpty()
+
+
 def test_a_small_load_and_a_recent_read_open_no_other_month(spark, tmp_path):
     history = markets.flat_series("A", 100)
     output = f"{tmp_path}/out"
