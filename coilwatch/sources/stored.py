@@ -132,6 +132,18 @@ class StoredTable:
             rows = rows.where(F.col(self.periods.column) >= since)
         return rows.where("_removed is null").select(*self.columns)
 
+    def versions(self, since: Column) -> DataFrame:
+        """Like ``read``, but in one plain scan that leaves the replaced rows in.
+
+        This is for callers that sort the rows by key anyway. The greatest ``_step`` of a key
+        decides, and a removed key has nulls in all other columns.
+        """
+        commits = self.log.current()
+        if not commits:
+            return empty_table(self.spark, f"{self.schema}, _step int")
+        rows = self._scan(commits, F.col("_period") >= self._period(since))
+        return rows.where(F.col(self.periods.column) >= since).select(*self.columns, "_step")
+
     def written_by(self, label: str) -> DataFrame:
         """The rows that one step wrote; a removed key has nulls in all other columns."""
         commit = next(commit for commit in self.log.commits() if commit.label == label)

@@ -2,11 +2,11 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coilwatch.functions.times import date_constant
-from coilwatch.operators.bars import BAR_KEY, clean_bars
+from coilwatch.operators.bars import BAR_KEY, clean_bars, is_blank
 from coilwatch.operators.gates import GATE_FLAGS
 from coilwatch.operators.history import in_span, span_start, with_origin
 from coilwatch.operators.scorecard import judge, last_bars
@@ -57,10 +57,10 @@ class Rescreen(StreamJob):
         return self.stored(f"scorecard/{self.settings.run_date}", _SCORECARD_SCHEMA)
 
     def apply(self, portion: DataFrame, label: str) -> None:
-        (extent,) = portion.agg(self.bars.extent()).first()
-        merge_load(self.bars, label, portion, extent)
+        seen = Observation()
+        touched = stage(portion.observe(seen, self.bars.extent()).select("ticker").distinct())
+        merge_load(self.bars, label, portion, seen.get["extent"])
         if self.latest.labels():
-            touched = stage(portion.select("ticker").distinct())
             history = self._history().join(touched, "ticker", "left_semi")
             self.latest.upsert(label, last_bars(history, self.settings), remove=touched)
         else:
@@ -75,9 +75,22 @@ class Rescreen(StreamJob):
         return judge(latest, self.settings).select(*self.scorecard.columns)
 
     def _history(self) -> DataFrame:
+        """The clean bars of both sources within the span.
+
+        Replaced versions of a bar are dropped in the shuffle and the order that ``last_bars`` needs
+        anyway. Compaction bounds how many there are, so no ticker is hot.
+        """
         first_day = date_constant(span_start(self.settings.run_date, self.settings))
-        stored = self.bars.read(first_day).where(in_span(self.settings) & ~F.col("withdrawn"))
-        return with_origin(stored.select(*self._retried.columns), self._retried)
+        stored = self.bars.versions(first_day).where(in_span(self.settings))
+        retried = self._retried.withColumn("_step", F.lit(0))
+        series = Window.partitionBy("ticker", "origin").orderBy(F.desc("bar_date"), F.desc("_step"))
+        return (
+            with_origin(stored.select(*retried.columns), retried)
+            .repartition("ticker")
+            .withColumn("replaced", F.lag("bar_date").over(series).eqNullSafe(F.col("bar_date")))
+            .where(~F.col("replaced") & ~is_blank())
+            .drop("replaced", "_step")
+        )
 
     @cached_property
     def _retried(self) -> DataFrame:

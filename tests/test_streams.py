@@ -10,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from coilwatch.errors import RunFailedError
 from coilwatch.operators import past_runs
+from coilwatch.operators.scorecard import last_bars
 from coilwatch.plans.alerts import alert_send, request_outbox
 from coilwatch.session import stage
 from coilwatch.settings import ScreenSettings
 from coilwatch.sources.stored import StoredTable
+from coilwatch.sources.tables import read_table
 from coilwatch.streaming import chat, intraday, on_demand, rescreen, runner, tape
 from tests import markets
 from tests.markets import RUN_DATE, at, rows_of, write_file
-from tests.support import assert_same, read_rows, run_sql, tuples
+from tests.support import ReadCounter, assert_same, read_rows, run_sql, tuples
 
 # Each job, its statement, and whether its files must come in order of arrival.
 STREAMS = [
@@ -235,3 +237,39 @@ def test_large_portions_are_merged_without_a_staged_copy(spark, tmp_path, monkey
         scores = job.follow(f"{tmp_path}/inbox")
     assert tuples(scores, "ticker", "passes") == [("A.NS", True)]
     assert {call.args[0].count() for call in staging.call_args_list} == {1}
+
+
+def test_a_rescreen_reads_stored_bars_in_one_scan_and_shuffle(spark, tmp_path, monkeypatch, capsys):
+    # Made up damage: rows without a ticker or a date, and rows that come twice.
+    monkeypatch.setattr("coilwatch.sources.stored.SMALL_CHANGE_BYTES", 0)
+    history = [row for ticker in "ABC" for row in markets.flat_series(ticker)]
+    keyless = [{**history[0], "ticker": None}, {**history[0], "bar_date": None}]
+    corrections = [
+        markets.bar("A", RUN_DATE, 7.0, ingest_seq=2_000),
+        markets.bar("B", RUN_DATE, 7.0, ingest_seq=0),
+        markets.bar("C", RUN_DATE, 7.0, ingest_seq=2_001, volume=None),
+        markets.bar("D", RUN_DATE, 7.0, ingest_seq=2_002, close_px=None),
+    ]
+    portions = [history + markets.flat_series("D", 210), corrections * 2]
+    job = rescreen.Rescreen(spark, str(tmp_path))
+    assert job.result().isEmpty()
+    for number, portion in enumerate(portions):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", "raw_bars", portion + keyless)
+        scores = job.follow(f"{tmp_path}/inbox")
+    expected = [("A", RUN_DATE, 7.0), ("B", RUN_DATE, 100.0), ("C", markets.sessions(2)[0], 100.0)]
+    assert tuples(scores, "ticker", "bar_date", "close_px") == expected
+    last_bars(job._history()).explain()
+    plan = capsys.readouterr().out
+    # One scan is that of the retries, and one sort that of the tickers' last bars.
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort [")] == [2, 1, 2]
+
+
+def test_one_pass_tells_the_size_and_the_tickers_of_a_portion(spark, tmp_path, monkeypatch):
+    merging, counter = Mock(), ReadCounter(spark)
+    monkeypatch.setattr(rescreen, "merge_load", merging)
+    data = markets.write_market(tmp_path, raw_bars=markets.flat_series("A", 30))
+    job = rescreen.Rescreen(spark, data)
+    for label in ("first", "second"):
+        job.apply(counter.watch(read_table(spark, data, "raw_bars")), label)
+    rows, months = merging.call_args.args[3]
+    assert (counter.rows, rows, len(months)) == (2 * 30, 30, 2)
